@@ -1,0 +1,94 @@
+"""The few file operations that the jobs need besides Spark's readers and writers."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that the session can reach: HDFS, an object store or a disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def listing(self) -> dict[str, int]:
+        """Names and sizes of a folder's entries, but for those that Spark treats as hidden."""
+        if not self.exists():
+            return {}
+        sizes = {
+            entry.getPath().getName(): entry.getLen()
+            for entry in self._files.listStatus(self._path)
+        }
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+class OwnFolder(Location):
+    """A folder with a new, unique name. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class Note:
+    """A small JSON value that survives a stop in the middle of writing it.
+
+    Writes alternate between two files and carry a serial number. A half-written file does not
+    parse, which leaves the other in force; so no atomic rename is needed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._copies = [Location(spark, f"{path}.{side}.json") for side in range(2)]
+
+    def read(self, default: Any = None) -> Any:
+        newest = self._newest()
+        return newest["value"] if newest else default
+
+    def write(self, value: Any) -> None:
+        newest = self._newest()
+        serial = newest["serial"] + 1 if newest else 0
+        self._copies[serial % 2].write_text(json.dumps({"serial": serial, "value": value}))
+
+    def _newest(self) -> dict | None:
+        whole = filter(None, (_parse(copy) for copy in self._copies if copy.exists()))
+        return max(whole, key=lambda entry: entry["serial"], default=None)
+
+
+def _parse(copy: Location) -> dict | None:
+    """The content of one file of a note, or None if it was cut short."""
+    try:
+        return json.loads(copy.read_text())
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise

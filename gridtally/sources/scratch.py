@@ -1,0 +1,46 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new path that every executor can reach, under one folder per Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark).rstrip('/')}/gridtally-{application}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from the shared folder.
+
+    This cuts the lineage and survives the loss of any executor. Unlike `checkpoint()`, it also
+    lets Spark prune columns and choose a join strategy from the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_dir(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The stored size of everything the query reads; huge where Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return Path(_local_root().name).as_uri()
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="gridtally-")
