@@ -1,0 +1,205 @@
+"""Tables that watch the streams: traffic, reporting sessions, silent meters and confirmations."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gridtally.functions.time import DAY, TICK, floor_time, micros, period_no, shift, utc_date
+from gridtally.functions.values import all_present, is_finite
+from gridtally.operators.joins import lookup_join
+from gridtally.plans.readings import READING_KEY, is_usable, reading_date
+from gridtally.plans.topology import registered_meters
+from gridtally.sources.inputs import Inputs
+from gridtally.sources.layout import Layout
+from gridtally.sources.merges import upsert_into
+from gridtally.sources.scratch import scratch_dir
+from gridtally.sources.tables import Table
+from gridtally.streaming.runner import Batch, Streams, drain, upsert_once
+
+TRAFFIC_LAYOUT = Layout(cluster_by=("slot_start",))
+SESSIONS_LAYOUT = Layout("reading_date", ("meter_id",))
+NEWEST_LAYOUT = Layout(cluster_by=("meter_id",))
+CONFIRMATIONS_LAYOUT = Layout("reading_date", READING_KEY)
+
+# A pause longer than this ends a reporting session.
+SESSION_GAP = timedelta(minutes=30)
+# A meter is silent if its newest reading is further than this behind the fleet's.
+SILENCE = timedelta(hours=12)
+# A delivery is confirmed by those that arrive at most this much earlier or later.
+CONFIRMATION_WINDOW = DAY
+
+
+def track_traffic(feeds: Streams, table: Table) -> None:
+    """Keep counts and the range of finite values per feed and quarter-hour."""
+
+    def apply(batch: Batch) -> None:
+        finite = F.when(is_finite("reading_value"), F.col("reading_value"))
+        single = batch.rows.where(F.isnotnull("reading_timestamp")).select(
+            "feed",
+            floor_time("reading_timestamp", TICK).alias("slot_start"),
+            F.lit(1).alias("row_count"),
+            F.isnull("reading_value").cast("int").alias("null_values"),
+            finite.alias("min_value"),
+            finite.alias("max_value"),
+        )
+        upsert_once(table, batch, single, lambda rows: _add_traffic(rows, "slot_start"))
+
+    drain(feeds, table, apply)
+
+
+def sliding_traffic(quarter_hours: DataFrame) -> DataFrame:
+    """One-hour windows that slide by 15 minutes. Made of quarter-hours, they repeat no delivery."""
+    windows = _add_traffic(quarter_hours, F.window("slot_start", "1 hour", "15 minutes"))
+    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    return windows.select("feed", *bounds, "row_count", "null_values", "min_value", "max_value")
+
+
+def _add_traffic(rows: DataFrame, period) -> DataFrame:
+    return rows.groupBy("feed", period).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_values").alias("null_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
+def track_sessions(feeds: Streams, table: Table) -> None:
+    """Keep each meter's sessions, cut at midnight so that a batch rewrites only its own dates."""
+
+    def merge(parts: DataFrame) -> DataFrame:
+        # Parts that start within one gap-long period belong together. Adding them up first leaves
+        # the window 48 rows per meter and date at most.
+        period = period_no("session_start", SESSION_GAP).alias("period")
+        keys = ["meter_id", "reading_date"]
+        return join_sessions(_add_sessions(parts, [*keys, period]), keys)
+
+    def apply(batch: Batch) -> None:
+        instant = F.col("reading_timestamp")
+        single = batch.rows.where(all_present(*READING_KEY)).select(
+            "meter_id",
+            utc_date(instant).alias("reading_date"),
+            instant.alias("session_start"),
+            instant.alias("session_end"),
+            F.lit(1).alias("deliveries"),
+        )
+        upsert_once(table, batch, single, merge)
+
+    drain(feeds, table, apply)
+
+
+def join_sessions(parts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Join the parts of sessions that overlap or lie no more than `SESSION_GAP` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = parts.withColumn("opens", F.col("session_start") > shift(reach, SESSION_GAP))
+    numbered = numbered.withColumn("session", F.count_if("opens").over(in_order))
+    return _add_sessions(numbered, [*keys, "session"]).drop("session")
+
+
+def _add_sessions(parts: DataFrame, keys: Sequence) -> DataFrame:
+    return parts.groupBy(*keys).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+
+
+def track_newest_readings(feeds: Streams, table: Table) -> None:
+    """Keep each meter's newest reading and latest arrival, passing over clocks that run ahead."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("last_reading", "value_arrival", "latest_value")).alias("newest")
+        merged = rows.groupBy("meter_id").agg(newest, F.max("last_arrival").alias("last_arrival"))
+        return merged.select("meter_id", "newest.*", "last_arrival")
+
+    def apply(batch: Batch) -> None:
+        instant, arrival = F.col("reading_timestamp"), F.col("arrival_timestamp")
+        single = batch.rows.where(is_usable() & (instant <= arrival)).select(
+            "meter_id",
+            instant.alias("last_reading"),
+            F.when(F.isnotnull("reading_value"), arrival).alias("value_arrival"),
+            F.col("reading_value").alias("latest_value"),
+            arrival.alias("last_arrival"),
+        )
+        upsert_into(table, single, merge)
+
+    drain(feeds, table, apply)
+
+
+def flag_silent_meters(newest: DataFrame, topology: DataFrame) -> DataFrame:
+    """One row per registered meter, with its newest reading and whether it `is_silent`."""
+    meters = lookup_join(registered_meters(topology), newest.drop("value_arrival"), ["meter_id"])
+    fleet_newest = meters.agg(F.max("last_reading")).scalar()
+    behind = shift("last_reading", SILENCE) < fleet_newest
+    return meters.withColumn("is_silent", F.coalesce(behind, F.lit(True)))
+
+
+def track_confirmations(feeds: Streams, table: Table, main_feed: int = 1) -> None:
+    """Keep, for each reading and arrival, how often the main feed delivered it around that time.
+
+    `checked` marks the rows that another feed delivered, `in_main` those of the main feed.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        arrivals = rows.groupBy(*READING_KEY, "arrival_timestamp").agg(
+            F.bool_or("in_main").alias("in_main"), F.bool_or("checked").alias("checked")
+        )
+        # The window holds one row per batch that named the reading, however many copies it had.
+        reach = micros(CONFIRMATION_WINDOW)
+        by_arrival = Window.partitionBy(*READING_KEY).orderBy(F.unix_micros("arrival_timestamp"))
+        nearby = by_arrival.rangeBetween(-reach, reach)
+        main_arrival = F.when(F.col("in_main"), F.col("arrival_timestamp"))
+        return arrivals.select(
+            "*",
+            F.count(main_arrival).over(nearby).alias("confirmations"),
+            F.min(main_arrival).over(nearby).alias("confirmed_at"),
+            reading_date(),
+        )
+
+    def apply(batch: Batch) -> None:
+        in_main = F.col("feed") == main_feed
+        flags = [in_main.alias("in_main"), (~in_main).alias("checked")]
+        usable = batch.rows.where(is_usable())
+        rows = usable.select(*READING_KEY, "arrival_timestamp", *flags, reading_date())
+        upsert_into(table, rows, merge)
+
+    drain(feeds, table, apply)
+
+
+def stream_sliding_traffic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Monitor each feed's volume and value range in one-hour windows that slide by 15 minutes."""
+    table = Table(spark, out_dir or scratch_dir(spark, "traffic"), TRAFFIC_LAYOUT)
+    track_traffic(Inputs(spark, data_dir).feed_streams(), table)
+    return sliding_traffic(table.read())
+
+
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Track each meter's unbroken reporting sessions; a late row may unite two."""
+    table = Table(spark, out_dir or scratch_dir(spark, "sessions"), SESSIONS_LAYOUT)
+    track_sessions(Inputs(spark, data_dir).feed_streams(), table)
+    return join_sessions(table.read())
+
+
+def stream_silent_meters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep each meter's newest reading, and flag the registered meters that have gone silent."""
+    inputs = Inputs(spark, data_dir)
+    table = Table(spark, out_dir or scratch_dir(spark, "newest-readings"), NEWEST_LAYOUT)
+    track_newest_readings(inputs.feed_streams(), table)
+    return flag_silent_meters(table.read(), inputs.table("meter_topology"))
+
+
+def stream_feed_confirmation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show which of the second feed's deliveries the main feed confirms within a day."""
+    table = Table(spark, out_dir or scratch_dir(spark, "confirmations"), CONFIRMATIONS_LAYOUT)
+    track_confirmations(Inputs(spark, data_dir).feed_streams([1, 2]), table)
+    return table.read().where("checked").drop("in_main", "checked", "reading_date")
