@@ -114,12 +114,16 @@ def _sample_large_groups(
 
 
 def _binary_search(rows: DataFrame, name: str, cuts: Column, value: Column) -> DataFrame:
-    """One projection per step keeps the search inside generated code."""
-    found = F.col(name)
-    rows = rows.withColumns({name: F.when(cuts.isNotNull(), 0), "_sought": value})
+    """Count the cuts up to the value, unrolled so that it runs in generated code.
+
+    Each step goes through a one-row generator. Through plain projections, the optimizer would
+    inline the steps into any later filter, at a size exponential in their number.
+    """
+    rows, found = rows.withColumn("_sought", value), F.when(cuts.isNotNull(), 0)
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
         passed = F.get(cuts, found + (step - 1)) <= F.col("_sought")
-        rows = rows.withColumn(name, F.when(passed, found + step).otherwise(found))
+        advanced = found + F.when(passed, step).otherwise(0)
+        rows, found = rows.withColumn(name, F.explode(F.array(advanced))), F.col(name)
     return rows
 
 

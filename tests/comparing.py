@@ -14,12 +14,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name, schema in SCHEMAS.items():
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = str(path / "*.parquet" if path.is_dir() else path)
-                # Parquet statistics leave NaN out, so a filter pushed into the scan could lose it.
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [files])
+            files = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            # Parquet statistics leave NaN out, so a filter pushed into the scan could lose it.
+            files.select(*[column.split()[0] for column in schema.split(", ")]).create(name)
         return connection.sql(statement).to_arrow_table()
 
 
