@@ -31,3 +31,8 @@ def uniform_int(seed: int, *keys: ColumnOrName, low: int = 0, high: int) -> Colu
 def pick(labels: Sequence, seed: int, *keys: ColumnOrName) -> Column:
     """One of the labels, each as likely as any other."""
     return F.get(F.lit(list(labels)), uniform_int(seed, *keys, high=len(labels)))
+
+
+def hash_fraction(purpose: str, *keys: ColumnOrName) -> Column:
+    """A double in [0, 1). It is far cheaper than `uniform`, but only Spark can repeat it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *keys), 11) / 2.0**53

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.draws import hash_fraction
 from gridtally.sources.scratch import materialize, scanned_bytes
 
 LARGE_GROUP_SETTING = "spark.gridtally.largeGroupRows"
@@ -78,7 +79,7 @@ def find_cuts(
     sample = _sample_large_groups(rows, keys, columns, limit or large_group_rows(rows.sparkSession))
     if sample is None:
         return None
-    thinned = sample.where(_hash_fraction("thin", columns) * F.col("_sampled") < _CUTS_PER_GROUP)
+    thinned = sample.where(hash_fraction("thin", *columns) * F.col("_sampled") < _CUTS_PER_GROUP)
     points = thinned.groupBy("_group").agg(
         (F.count("*") + 1).alias("_slices"),
         *[
@@ -106,7 +107,7 @@ def _sample_large_groups(
         return None
     share = min(1.0, _SAMPLED_AT_LIMIT / limit)
     # Unlike `sample()`, a filter on a hash is pushed through aggregates down to the scan.
-    chosen = rows.where(_hash_fraction("sample", [*keys, *columns]) < share)
+    chosen = rows.where(hash_fraction("sample", *keys, *columns) < share)
     sample = materialize(chosen.select(_group_id(keys).alias("_group"), *columns).distinct())
     sizes = sample.groupBy("_group").agg(F.count("*").alias("_sampled"))
     large = sizes.where(F.col("_sampled") > limit * share)
@@ -136,7 +137,3 @@ def _sort_key(order: Sequence[str]) -> Column:
     if len(order) == 1:
         return F.col(order[0])
     return F.struct(*[F.col(name).alias(f"part_{i}") for i, name in enumerate(order)])
-
-
-def _hash_fraction(purpose: str, columns: Sequence[str]) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / 2.0**53

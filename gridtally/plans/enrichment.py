@@ -18,7 +18,7 @@ from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
 
 ENRICHED_LAYOUT = Layout(
-    "reading_date", ("reading_hour", "reading_timestamp", "meter_id", "region")
+    "reading_date", (("reading_hour", "reading_timestamp"), "meter_id", "region")
 )
 
 

@@ -134,6 +134,6 @@ def _store_readings(spark: SparkSession, data_dir: str, out_dir: str | None) ->
         readings = current_values(Inputs(spark, data_dir).deliveries())
         unarranged = Table(spark, table.path, replace(READINGS_LAYOUT, file_bytes=None))
         unarranged.create(
-            readings.select("reading_date", *READINGS_LAYOUT.cluster_by, "reading_value")
+            readings.select("reading_date", *READINGS_LAYOUT.cluster_columns, "reading_value")
         )
     return table

@@ -30,7 +30,7 @@ LOWEST_VALUE, HIGHEST_VALUE = 10.0, 500.0
 # Values have two decimals. Half a hundredth keeps floating-point noise from deciding a comparison.
 VALUE_TOLERANCE = 0.005
 
-READINGS_LAYOUT = Layout("reading_date", ("reading_hour", "reading_timestamp", "meter_id"))
+READINGS_LAYOUT = Layout("reading_date", (("reading_hour", "reading_timestamp"), "meter_id"))
 
 
 def is_usable() -> Column:

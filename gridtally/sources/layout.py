@@ -9,12 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.values import is_among
+from gridtally.functions.draws import hash_fraction
 from gridtally.operators.skew import find_cuts
+from gridtally.sources.scratch import materialize
 
 FILE_BYTES = 128 * 2**20
 
-# Each clustering column is reduced to its rank among this many bits' worth of quantiles.
+# Each axis is reduced to a rank of this many bits before the axes are interleaved.
 _RANK_BITS = 10
 # Rows that fit one file in all are written by this many tasks, which share the dates.
 _SMALL_WRITE_TASKS = 16
@@ -24,58 +25,76 @@ _SMALL_WRITE_TASKS = 16
 class Layout:
     """How a table's rows are laid out.
 
-    `date_column` names the date that the table is partitioned by. `cluster_by` are the columns
-    that scans should be able to skip files on, each as much as the others. With `file_bytes=None`
-    rows are written as they come, without a shuffle.
+    `date_column` names the date that the table is partitioned by. `cluster_by` lists the axes that
+    scans should be able to skip files on, each as much as the others. An axis is a column, or a
+    tuple of columns that rise together, such as an hour and its timestamps.
+
+    With `file_bytes=None`, rows are written as they come, without a shuffle.
     """
 
     date_column: str | None = None
-    cluster_by: Sequence[str] = ()
+    cluster_by: Sequence[str | tuple[str, ...]] = ()
     file_bytes: int | None = FILE_BYTES
 
     @property
     def partition_by(self) -> list[str]:
         return [self.date_column] if self.date_column else []
 
+    @property
+    def axes(self) -> list[tuple[str, ...]]:
+        return [(axis,) if isinstance(axis, str) else axis for axis in self.cluster_by]
+
+    @property
+    def cluster_columns(self) -> list[str]:
+        return [name for axis in self.axes for name in axis]
+
 
-def one_file_per_date(
-    rows: DataFrame, layout: Layout, tasks: int = _SMALL_WRITE_TASKS
-) -> DataFrame:
-    """Arrange rows of which every date is known to fit one file."""
+def one_file_per_date(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Arrange rows that are known to be no more than about one file in all."""
     if layout.date_column:
-        rows = rows.repartitionById(tasks, F.unix_date(layout.date_column))
+        rows = rows.repartitionById(_SMALL_WRITE_TASKS, F.unix_date(layout.date_column))
     else:
         rows = rows.repartition(1)
-    order = [*layout.partition_by, *layout.cluster_by]
+    order = [*layout.partition_by, *layout.cluster_columns]
     return rows.sortWithinPartitions(*order) if order else rows
 
 
 def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
     """Arrange the rows of a Parquet scan, whose measured size tells how many fill a file.
 
-    A date that fits one file gets one. Larger dates are cut into ranges of the Z-order, so that a
-    file spans a narrow range of every clustering column.
+    A clustered date gets a power of two of files, each an equal part of the Z-order. Such a part
+    is a box, so every file is narrow on every axis; ranges cut anywhere else would straddle the
+    jumps of the curve.
     """
     if layout.file_bytes is None:
         return stored
     if stored_bytes <= layout.file_bytes:
         return one_file_per_date(stored, layout)
 
-    day = F.col(layout.date_column) if layout.date_column else F.lit(None).cast("date")
-    counts = dict(stored.groupBy(day).count().collect())
-    file_rows = math.ceil(sum(counts.values()) * layout.file_bytes / stored_bytes)
-    large = {date: count for date, count in counts.items() if count > file_rows}
-    is_large = is_among(day, large)
+    sizes = materialize(stored.groupBy(*layout.partition_by).count())
+    dates, row_count = sizes.agg(F.count("*"), F.sum("count")).first()
+    if not row_count:
+        return stored
+    file_rows = math.ceil(row_count * layout.file_bytes / stored_bytes)
+    needed = F.greatest(F.col("count") / file_rows, F.lit(1.0))
+    files = F.pow(2, F.round(F.log2(needed))) if layout.cluster_by else F.round(needed)
 
-    small_dates = one_file_per_date(stored.where(~is_large), layout, len(counts) - len(large) or 1)
-    if not large:
-        return small_dates
-    files = round(sum(large.values()) / file_rows)
-    large_dates = _in_z_order(stored.where(is_large), layout, files, file_rows)
-    arranged = large_dates.unionByName(small_dates, allowMissingColumns=True)
-    # A partitioned write keeps an order only if it starts with the partition column.
-    order = [*layout.partition_by, "_z", *layout.cluster_by, "_origin"]
-    return arranged.sortWithinPartitions(*order).select(*stored.columns)
+    rows = _with_position(stored, layout, file_rows)
+    if layout.date_column:
+        per_date = sizes.select(F.col(layout.date_column).alias("_date"), files.alias("_files"))
+        rows = rows.join(per_date, F.equal_null(layout.date_column, "_date"))
+    else:
+        rows = rows.withColumn("_files", sizes.select(files).scalar())
+
+    # Offered more ranges than there are files, Spark gives every file a range of its own. A
+    # partitioned write keeps the sort only if it starts with the partition column.
+    ranges = 4 * (dates + row_count // file_rows)
+    return (
+        rows.withColumn("_file", F.floor(F.col("_position") * F.col("_files")))
+        .repartitionByRange(ranges, *layout.partition_by, "_file")
+        .sortWithinPartitions(*layout.partition_by, *(layout.cluster_columns or ["_origin"]))
+        .select(*stored.columns)
+    )
 
 
 def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
@@ -90,17 +109,24 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
     )
 
 
-def _in_z_order(stored: DataFrame, layout: Layout, files: int, file_rows: int) -> DataFrame:
-    # Where a row was stored breaks ties, so even copies of one row are spread over files.
-    origin = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-    rows = stored.withColumns({"_origin": origin, "_z": F.lit(0).cast("long")})
-
-    orderings = {name: [name] for name in layout.cluster_by}
-    cuts = orderings and find_cuts(stored, layout.partition_by, orderings, file_rows // 2 + 1)
-    if cuts:
-        bits = min(_RANK_BITS, 63 // len(orderings))
-        searches = {f"_rank_{name}": (name, order) for name, order in orderings.items()}
-        ranks = [(F.col(name) * 2**bits / F.col("_slices")).cast("long") for name in searches]
-        rows = cuts.locate(rows, **searches).withColumn("_z", interleave_bits(ranks, bits))
-    rows = rows.select(*stored.columns, "_z", "_origin")
-    return rows.repartitionByRange(files, *layout.partition_by, "_z", *layout.cluster_by, "_origin")
+def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFrame:
+    """Add `_position`, spread evenly over [0, 1) within a date: in Z-order, or else at random."""
+    file_no = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+    rows = stored.withColumn("_origin", file_no + F.col("_metadata.row_index")).withColumns(
+        {
+            "_salt": F.xxhash64("_origin"),
+            # Short runs of neighbouring rows stay together, which keeps them compressible.
+            "_position": hash_fraction("run", F.shiftright("_origin", 6)),
+        }
+    )
+    # The salt spreads a hot value over as many ranks as its share of the rows is worth.
+    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(layout.axes)}
+    cuts = orderings and find_cuts(rows, layout.partition_by, orderings, file_rows // 2 + 1)
+    if not cuts:
+        return rows
+
+    bits = min(_RANK_BITS, 52 // len(orderings))
+    searches = {f"_{name}": (name, order) for name, order in orderings.items()}
+    ranks = [(F.col(name) * 2**bits / F.col("_slices")).cast("long") for name in searches]
+    in_z_order = interleave_bits(ranks, bits) / 2.0 ** (bits * len(ranks))
+    return cuts.locate(rows, **searches).withColumn("_position", F.coalesce(in_z_order, "_position"))
