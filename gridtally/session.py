@@ -1,9 +1,11 @@
 """Spark session settings that the jobs rely on."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -43,6 +45,16 @@ def build_session(
     return configure(builder.getOrCreate())
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, so that one fills the cores that another leaves idle.
+
+    All of them have ended when this returns their results, or raises the first error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them.
 

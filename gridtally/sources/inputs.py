@@ -5,19 +5,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gridtally.operators.sets import union_all
 from gridtally.session import configure
 from gridtally.sources.filesystem import Location
 from gridtally.sources.schemas import FEEDS, SCHEMAS
 
+# A longer backlog is read in several micro-batches, oldest files first, so that a stop costs one.
+BATCH_BYTES = 256 * 2**30
+
 
 class Inputs:
     """Input tables stored as `<data_dir>/<table>.parquet`, each one file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES):
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
+        self._batch_bytes = batch_bytes
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -31,7 +37,7 @@ class Inputs:
         if Location(self.spark, path).is_file():
             # The file source refuses a plain file name, but takes a pattern that matches one.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
+        return self._stream_reader().schema(SCHEMAS[name]).parquet(path)
 
     def check_schema(self, name: str) -> None:
         """Raise unless the files hold every declared column, with its declared type."""
@@ -52,6 +58,30 @@ class Inputs:
         """Each feed as a stream by its table name, with the feed's number in `feed`."""
         return {FEEDS[number]: _numbered(self.stream(FEEDS[number]), number) for number in numbers}
 
+    def _stream_reader(self) -> DataStreamReader:
+        # By default, Spark skips a new file whose modification time is a week behind the newest.
+        return self.spark.readStream.options(
+            maxBytesPerTrigger=self._batch_bytes, maxFileAge="36500d"
+        )
+
+
+class CatalogInputs(Inputs):
+    """The same input tables, held in a namespace of Spark's catalog."""
+
+    def __init__(self, spark: SparkSession, namespace: str, batch_bytes: int = BATCH_BYTES):
+        super().__init__(spark, spark.catalog.getDatabase(namespace).locationUri, batch_bytes)
+        self._namespace = namespace
+
+    def path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self._namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+
+    def stream(self, name: str) -> DataFrame:
+        rows = self._stream_reader().table(f"{self._namespace}.{name}")
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
 
 def _numbered(rows: DataFrame, number: int) -> DataFrame:
     return rows.select(F.lit(number).alias("feed"), "*")

@@ -5,20 +5,20 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
 from gridtally.operators.skew import find_cuts
-from gridtally.sources.scratch import materialize
 
 FILE_BYTES = 128 * 2**20
 
 # Each axis is reduced to a rank of this many bits before the axes are interleaved.
 _RANK_BITS = 10
-# Rows that fit one file in all are written by this many tasks, which share the dates.
-_SMALL_WRITE_TASKS = 16
+# Small dates are dealt out to at least this many tasks.
+_FEWEST_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,10 @@ class Layout:
         return [name for axis in self.axes for name in axis]
 
 
-def one_file_per_date(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Arrange rows that are known to be no more than about one file in all."""
+def one_file_per_date(rows: DataFrame, layout: Layout, dates: int = 0) -> DataFrame:
+    """Arrange rows of which each date is known to fit one file; `dates` says how many there are."""
     if layout.date_column:
-        rows = rows.repartitionById(_SMALL_WRITE_TASKS, F.unix_date(layout.date_column))
+        rows = rows.repartitionById(max(dates, _FEWEST_TASKS), F.unix_date(layout.date_column))
     else:
         rows = rows.repartition(1)
     order = [*layout.partition_by, *layout.cluster_columns]
@@ -71,27 +71,28 @@ def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
     if stored_bytes <= layout.file_bytes:
         return one_file_per_date(stored, layout)
 
-    sizes = materialize(stored.groupBy(*layout.partition_by).count())
-    dates, row_count = sizes.agg(F.count("*"), F.sum("count")).first()
-    if not row_count:
+    day = F.col(layout.date_column) if layout.date_column else F.lit(None).cast("date")
+    counts = dict(stored.groupBy(day).count().collect())
+    if not counts:
         return stored
-    file_rows = math.ceil(row_count * layout.file_bytes / stored_bytes)
-    needed = F.greatest(F.col("count") / file_rows, F.lit(1.0))
-    files = F.pow(2, F.round(F.log2(needed))) if layout.cluster_by else F.round(needed)
+    file_rows = math.ceil(sum(counts.values()) * layout.file_bytes / stored_bytes)
+    needed = [max(count / file_rows, 1) for count in counts.values()]
+    files = [2 ** round(math.log2(n)) if layout.cluster_by else round(n) for n in needed]
 
-    rows = _with_position(stored, layout, file_rows)
+    rows = _with_position(stored, layout.axes if max(files) > 1 else [], layout, file_rows)
     if layout.date_column:
-        per_date = sizes.select(F.col(layout.date_column).alias("_date"), files.alias("_files"))
-        rows = rows.join(per_date, F.equal_null(layout.date_column, "_date"))
+        # One row per date, so its size is bounded by the calendar.
+        shares = stored.sparkSession.createDataFrame(
+            zip(counts, files, accumulate(files), strict=True), "_date date, _files int, _end int"
+        )
+        rows = rows.join(F.broadcast(shares), day.eqNullSafe(F.col("_date")))
     else:
-        rows = rows.withColumn("_files", sizes.select(files).scalar())
-
-    # Offered more ranges than there are files, Spark gives every file a range of its own. A
-    # partitioned write keeps the sort only if it starts with the partition column.
-    ranges = 4 * (dates + row_count // file_rows)
+        rows = rows.withColumns({"_files": F.lit(files[0]), "_end": F.lit(files[0])})
+    file_no = F.col("_end") - F.col("_files") + (F.col("_position") * F.col("_files")).cast("int")
+    # A partitioned write keeps the sort only if it starts with the partition column.
     return (
-        rows.withColumn("_file", F.floor(F.col("_position") * F.col("_files")))
-        .repartitionByRange(ranges, *layout.partition_by, "_file")
+        rows.select(*stored.columns, "_origin", file_no.alias("_file"))
+        .repartitionById(sum(files), "_file")
         .sortWithinPartitions(*layout.partition_by, *(layout.cluster_columns or ["_origin"]))
         .select(*stored.columns)
     )
@@ -109,7 +110,9 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
     )
 
 
-def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFrame:
+def _with_position(
+    stored: DataFrame, axes: Sequence[tuple[str, ...]], layout: Layout, file_rows: int
+) -> DataFrame:
     """Add `_position`, spread evenly over [0, 1) within a date: in Z-order, or else at random."""
     file_no = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
     rows = stored.withColumn("_origin", file_no + F.col("_metadata.row_index")).withColumns(
@@ -120,7 +123,7 @@ def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFra
         }
     )
     # The salt spreads a hot value over as many ranks as its share of the rows is worth.
-    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(layout.axes)}
+    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(axes)}
     cuts = orderings and find_cuts(rows, layout.partition_by, orderings, file_rows // 2 + 1)
     if not cuts:
         return rows
@@ -129,4 +132,5 @@ def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFra
     searches = {f"_{name}": (name, order) for name, order in orderings.items()}
     ranks = [(F.col(name) * 2**bits / F.col("_slices")).cast("long") for name in searches]
     in_z_order = interleave_bits(ranks, bits) / 2.0 ** (bits * len(ranks))
-    return cuts.locate(rows, **searches).withColumn("_position", F.coalesce(in_z_order, "_position"))
+    ranked = cuts.locate(rows, **searches)
+    return ranked.withColumn("_position", F.coalesce(in_z_order, "_position"))

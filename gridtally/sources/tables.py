@@ -63,6 +63,9 @@ class Table:
         """Names and sizes of the data files of one date."""
         return Location(self.spark, self._date_path(day)).listing()
 
+    def largest_date_bytes(self, dates: Dates) -> int:
+        return max((sum(self.file_sizes(day).values()) for day in dates), default=0)
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows, or those of some dates; the folders of other dates are not even listed."""
         state = self._state.read({})
@@ -95,19 +98,23 @@ class Table:
         self._writer(rows).mode("append").parquet(self.data_path)
         self._record_schema(state, rows)
 
-    def overwrite(self, rows: DataFrame, dates: Dates | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, dates: Dates | None = None, date_bytes: int | None = None
+    ) -> None:
         """Replace all rows, or those of some dates, by rows that do not come from this table.
 
-        The rows must lie on the given dates. If the write is stopped, run it again.
+        The rows must lie on the given dates. If the write is stopped, run it again. `date_bytes`
+        is about the size of the largest date at most; by default, that of all the query reads.
         """
         file_bytes = self.layout.file_bytes
-        if file_bytes and scanned_bytes(rows) > file_bytes:
+        if file_bytes and (scanned_bytes(rows) if date_bytes is None else date_bytes) > file_bytes:
             # Sizing and clustering files takes several passes, so compute the rows only once.
             self.rewrite(rows, dates)
             return
         state = self.recover()
         rows = rows if dates is None else _conform(rows, state)
-        self._replace(one_file_per_date(rows, self.layout) if file_bytes else rows, dates)
+        arranged = one_file_per_date(rows, self.layout, len(dates or ())) if file_bytes else rows
+        self._replace(arranged, dates)
         self._record_schema(state, rows)
 
     def rewrite(

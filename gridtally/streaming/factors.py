@@ -1,5 +1,7 @@
 """A keyed factor table that follows a stream of corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,9 @@ from gridtally.functions.values import all_present
 from gridtally.operators.upsert import latest_rows
 from gridtally.plans.factors import FACTOR_KEY, FACTORS_LAYOUT, largest_factors
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.merges import upsert_into
 from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
-from gridtally.streaming.runner import Batch, drain
+from gridtally.streaming.runner import upsert_streams
 
 
 def track_factors(updates: DataFrame, table: Table, initial: DataFrame) -> None:
@@ -22,12 +23,11 @@ def track_factors(updates: DataFrame, table: Table, initial: DataFrame) -> None:
         no_update = F.lit(None).cast("long")
         table.create(largest_factors(initial).withColumn("last_update_id", no_update))
 
-    def apply(batch: Batch) -> None:
-        keyed = batch.rows.where(all_present(*FACTOR_KEY))
-        changes = keyed.withColumnRenamed("update_id", "last_update_id")
-        upsert_into(table, changes, lambda rows: latest_rows(rows, FACTOR_KEY, ["last_update_id"]))
+    def prepare(rows: DataFrame) -> DataFrame:
+        return rows.where(all_present(*FACTOR_KEY)).withColumnRenamed("update_id", "last_update_id")
 
-    drain({"voltage_updates": updates}, table, apply)
+    merge = partial(latest_rows, keys=FACTOR_KEY, order_by=["last_update_id"])
+    upsert_streams({"voltage_updates": updates}, table, prepare, merge)
 
 
 def stream_factor_upsert(

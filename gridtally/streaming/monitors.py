@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import DAY, TICK, floor_time, micros, period_no, shift, utc_date
-from gridtally.functions.values import all_present, is_finite
+from gridtally.functions.values import ColumnOrName, all_present, is_finite
 from gridtally.operators.joins import lookup_join
 from gridtally.plans.readings import READING_KEY, is_usable, reading_date
 from gridtally.plans.topology import registered_meters
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.merges import upsert_into
 from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
-from gridtally.streaming.runner import Batch, Streams, drain, upsert_once
+from gridtally.streaming.runner import Streams, upsert_streams
 
 TRAFFIC_LAYOUT = Layout(cluster_by=("slot_start",))
 SESSIONS_LAYOUT = Layout("reading_date", ("meter_id",))
@@ -34,9 +34,9 @@ CONFIRMATION_WINDOW = DAY
 def track_traffic(feeds: Streams, table: Table) -> None:
     """Keep counts and the range of finite values per feed and quarter-hour."""
 
-    def apply(batch: Batch) -> None:
+    def prepare(deliveries: DataFrame) -> DataFrame:
         finite = F.when(is_finite("reading_value"), F.col("reading_value"))
-        single = batch.rows.where(F.isnotnull("reading_timestamp")).select(
+        return deliveries.where(F.isnotnull("reading_timestamp")).select(
             "feed",
             floor_time("reading_timestamp", TICK).alias("slot_start"),
             F.lit(1).alias("row_count"),
@@ -44,9 +44,9 @@ def track_traffic(feeds: Streams, table: Table) -> None:
             finite.alias("min_value"),
             finite.alias("max_value"),
         )
-        upsert_once(table, batch, single, lambda rows: _add_traffic(rows, "slot_start"))
 
-    drain(feeds, table, apply)
+    merge = partial(_add_traffic, period="slot_start")
+    upsert_streams(feeds, table, prepare, merge, idempotent=False)
 
 
 def sliding_traffic(quarter_hours: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def sliding_traffic(quarter_hours: DataFrame) -> DataFrame:
     return windows.select("feed", *bounds, "row_count", "null_values", "min_value", "max_value")
 
 
-def _add_traffic(rows: DataFrame, period) -> DataFrame:
+def _add_traffic(rows: DataFrame, period: ColumnOrName) -> DataFrame:
     return rows.groupBy("feed", period).agg(
         F.sum("row_count").alias("row_count"),
         F.sum("null_values").alias("null_values"),
@@ -75,18 +75,17 @@ def track_sessions(feeds: Streams, table: Table) -> None:
         keys = ["meter_id", "reading_date"]
         return join_sessions(_add_sessions(parts, [*keys, period]), keys)
 
-    def apply(batch: Batch) -> None:
+    def prepare(deliveries: DataFrame) -> DataFrame:
         instant = F.col("reading_timestamp")
-        single = batch.rows.where(all_present(*READING_KEY)).select(
+        return deliveries.where(all_present(*READING_KEY)).select(
             "meter_id",
             utc_date(instant).alias("reading_date"),
             instant.alias("session_start"),
             instant.alias("session_end"),
             F.lit(1).alias("deliveries"),
         )
-        upsert_once(table, batch, single, merge)
 
-    drain(feeds, table, apply)
+    upsert_streams(feeds, table, prepare, merge, idempotent=False)
 
 
 def join_sessions(parts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -98,7 +97,7 @@ def join_sessions(parts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Data
     return _add_sessions(numbered, [*keys, "session"]).drop("session")
 
 
-def _add_sessions(parts: DataFrame, keys: Sequence) -> DataFrame:
+def _add_sessions(parts: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return parts.groupBy(*keys).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -114,18 +113,17 @@ def track_newest_readings(feeds: Streams, table: Table) -> None:
         merged = rows.groupBy("meter_id").agg(newest, F.max("last_arrival").alias("last_arrival"))
         return merged.select("meter_id", "newest.*", "last_arrival")
 
-    def apply(batch: Batch) -> None:
+    def prepare(deliveries: DataFrame) -> DataFrame:
         instant, arrival = F.col("reading_timestamp"), F.col("arrival_timestamp")
-        single = batch.rows.where(is_usable() & (instant <= arrival)).select(
+        return deliveries.where(is_usable() & (instant <= arrival)).select(
             "meter_id",
             instant.alias("last_reading"),
             F.when(F.isnotnull("reading_value"), arrival).alias("value_arrival"),
             F.col("reading_value").alias("latest_value"),
             arrival.alias("last_arrival"),
         )
-        upsert_into(table, single, merge)
 
-    drain(feeds, table, apply)
+    upsert_streams(feeds, table, prepare, merge)
 
 
 def flag_silent_meters(newest: DataFrame, topology: DataFrame) -> DataFrame:
@@ -158,14 +156,13 @@ def track_confirmations(feeds: Streams, table: Table, main_feed: int = 1) -> Non
             reading_date(),
         )
 
-    def apply(batch: Batch) -> None:
+    def prepare(deliveries: DataFrame) -> DataFrame:
         in_main = F.col("feed") == main_feed
         flags = [in_main.alias("in_main"), (~in_main).alias("checked")]
-        usable = batch.rows.where(is_usable())
-        rows = usable.select(*READING_KEY, "arrival_timestamp", *flags, reading_date())
-        upsert_into(table, rows, merge)
+        usable = deliveries.where(is_usable())
+        return usable.select(*READING_KEY, "arrival_timestamp", *flags, reading_date())
 
-    drain(feeds, table, apply)
+    upsert_streams(feeds, table, prepare, merge)
 
 
 def stream_sliding_traffic(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from gridtally.operators.sets import union_all
 from gridtally.sources.filesystem import Location
-from gridtally.sources.merges import Merge, upsert_into
+from gridtally.sources.merges import upsert_into
 from gridtally.sources.tables import Table, no_rows
 
 Streams = Mapping[str, DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -21,11 +22,17 @@ class Batch(NamedTuple):
     number: int
 
 
-def drain(streams: Streams, target: Table, apply: Callable[[Batch], None]) -> None:
+def drain(
+    streams: Streams,
+    target: Table,
+    apply: Callable[[Batch], None],
+    prepare: Transform = lambda rows: rows,
+) -> None:
     """Apply everything that the named streams have gained since the last call, then return.
 
-    The streams' positions are kept beside the target table. A batch that was not finished is
-    delivered again, so `apply` must be safe to repeat.
+    `prepare` is the stateless part of the work. It runs on the streams themselves, where its
+    filters and projections reach the scan. The streams' positions are kept beside the target. A
+    batch that was not finished is delivered again, so `apply` must be safe to repeat.
 
     Streams that start together share a query, so that their rows cost one merge. Spark cannot add
     a source to a checkpoint; streams that join later therefore get a query of their own, which
@@ -37,22 +44,33 @@ def drain(streams: Streams, target: Table, apply: Callable[[Batch], None]) -> No
         def apply_batch(rows: DataFrame, number: int, source: str = source) -> None:
             apply(Batch(rows, source, number))
 
-        writer = union_all(streams[name] for name in source.split("+")).writeStream
+        writer = prepare(union_all(streams[name] for name in source.split("+"))).writeStream
         writer = writer.option("checkpointLocation", f"{checkpoints.path}/{source}")
         writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
     if not target.exists():
         # The streams have had no batch yet. An empty one creates the tables.
-        apply(Batch(no_rows(target.spark, union_all(streams.values()).schema), "none", 0))
+        nothing = no_rows(target.spark, union_all(streams.values()).schema)
+        apply(Batch(prepare(nothing), "no-stream", 0))
 
 
-def upsert_once(table: Table, batch: Batch, changes: DataFrame, merge: Merge) -> None:
-    """Upsert with a merge that counts or adds, and so must not see a batch twice."""
-    applied = table.progress(batch.source)
-    if applied is None or batch.number > applied:
-        upsert_into(table, changes, merge, progress={batch.source: batch.number})
-    else:
+def upsert_streams(
+    streams: Streams, table: Table, prepare: Transform, merge: Transform, idempotent: bool = True
+) -> None:
+    """Keep a keyed table current: `prepare` turns rows into changes, `merge` folds them in.
+
+    A merge that counts or adds is not `idempotent`. The table then records each batch's number
+    together with its rows, and a batch that comes again is skipped.
+    """
+
+    def apply(batch: Batch) -> None:
         table.recover()
+        if idempotent:
+            upsert_into(table, batch.rows, merge)
+        elif table.progress(batch.source) != batch.number:
+            upsert_into(table, batch.rows, merge, progress={batch.source: batch.number})
+
+    drain(streams, table, apply, prepare)
 
 
 def _sources(streams: Streams, checkpoints: Location) -> list[str]:
@@ -67,4 +85,6 @@ def _sources(streams: Streams, checkpoints: Location) -> list[str]:
             unattached -= names
         elif names & unattached:
             raise ValueError(f"The streams {sorted(names)} share a checkpoint; give all or none.")
-    return sources + ["+".join(sorted(unattached))] if unattached else sources
+    if unattached:
+        sources.append("+".join(sorted(unattached)))
+    return sources
