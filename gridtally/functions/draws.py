@@ -33,6 +33,6 @@ def pick(labels: Sequence, seed: int, *keys: ColumnOrName) -> Column:
     return F.get(F.lit(list(labels)), uniform_int(seed, *keys, high=len(labels)))
 
 
-def hash_fraction(purpose: str, *keys: ColumnOrName) -> Column:
+def hash_fraction(seed: int, *keys: ColumnOrName) -> Column:
     """A double in [0, 1). It is far cheaper than `uniform`, but only Spark can repeat it."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *keys), 11) / 2.0**53
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / 2.0**53

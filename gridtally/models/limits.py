@@ -4,6 +4,8 @@ A value is an outlier if it is further from the mean of the remaining values tha
 standard deviations.
 """
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.values import is_finite
 from gridtally.operators.percentiles import value_counts
+from gridtally.operators.sets import union_all
 from gridtally.operators.skew import split_large_groups
 from gridtally.plans.readings import VALUE_TOLERANCE, current_values
 from gridtally.session import ship_with_tasks
@@ -30,73 +33,82 @@ _LIMITS = {
 
 
 def clipped_limits(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Per meter with a finite value: how often outliers were discarded, and what was kept."""
+    """Per meter with a finite value: how often outliers were discarded, and what was kept.
+
+    A meter that fits one task costs one shuffle, however many passes it needs. A larger one is
+    reduced to the histogram of its values, and only if that is still too large does each pass
+    become a Spark job.
+    """
     finite = readings.where(is_finite("reading_value"))
     small, large = split_large_groups(finite, ["meter_id"], ["reading_timestamp"])
-    limits = _clip_within_tasks(small, deviations)
-    return limits if large is None else limits.unionByName(_clip_across_tasks(large, deviations))
-
-
-def _clip_within_tasks(readings: DataFrame, deviations: float) -> DataFrame:
-    """Meters that fit one task cost one shuffle, however many passes they need."""
-
-    def clip(values: np.ndarray) -> tuple:
-        total, passes = len(values), 0
-        while (far := abs(values - values.mean()) > deviations * values.std() + VALUE_TOLERANCE).any():
-            values, passes = values[~far], passes + 1
-        return passes, len(values), total - len(values), values.mean(), values.min(), values.max()
-
-    @F.pandas_udf(", ".join(map(" ".join, _LIMITS.items())))
-    def clip_each(meters: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, meters), columns=list(_LIMITS))
-
-    values = readings.groupBy("meter_id").agg(F.collect_list("reading_value").alias("values"))
-    return values.withColumn("limits", clip_each("values")).select("meter_id", "limits.*")
-
+    limits = [_clip_within_tasks(small, deviations, "reading_value")]
+    if large is not None:
+        counts = value_counts(large, ["meter_id"], "reading_value")
+        small, large = split_large_groups(counts, ["meter_id"], ["reading_value"])
+        limits.append(_clip_within_tasks(small, deviations, "reading_value", "count"))
+    if large is not None:
+        limits.append(_clip_across_tasks(large, deviations))
+    return union_all(limits)
+
+
+def _clip(deviations: float, values: np.ndarray, counts: np.ndarray | None = None) -> tuple:
+    """The `_LIMITS` of one meter's values, each of which occurs `counts` times."""
+    counts = np.ones(len(values), dtype=np.int64) if counts is None else counts
+    total = counts.sum()
+    for passes in itertools.count():
+        kept = counts.sum()
+        mean = (values * counts).sum() / kept
+        distance = np.abs(values - mean)
+        far = distance > deviations * np.sqrt((distance**2 * counts).sum() / kept) + VALUE_TOLERANCE
+        if not far.any():
+            return passes, kept, total - kept, mean, values.min(), values.max()
+        values, counts = values[~far], counts[~far]
+
+
+def _clip_within_tasks(rows: DataFrame, deviations: float, *columns: str) -> DataFrame:
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _LIMITS.items()))
+    def clip_each(*arrays: pd.Series) -> pd.DataFrame:
+        limits = [_clip(deviations, *meter) for meter in zip(*arrays, strict=True)]
+        return pd.DataFrame(limits, columns=list(_LIMITS))
+
+    meters = rows.groupBy("meter_id").agg(*[F.collect_list(name).alias(name) for name in columns])
+    return meters.withColumn("limits", clip_each(*columns)).select("meter_id", "limits.*")
+
+
+def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
+    value, count = F.col("reading_value"), F.col("count")
+    # Squares are taken around the median, because raw ones would drown a small spread.
+    offset = value - F.col("median")
+    mean_offset = F.sum(offset * count) / F.sum(count)
+    variance = F.sum(offset * offset * count) / F.sum(count) - mean_offset * mean_offset
 
-def _clip_across_tasks(readings: DataFrame, deviations: float) -> DataFrame:
-    """Larger meters take a Spark job per pass, over the histogram of their values."""
-    counts = value_counts(readings, ["meter_id"], "reading_value")
-    value = F.col("reading_value")
+    def describe(remaining: DataFrame, passes: int) -> DataFrame:
+        return remaining.groupBy("meter_id", "median", "total").agg(
+            F.lit(passes).alias("rounds"),
+            F.sum(count).alias("kept"),
+            (F.col("total") - F.sum(count)).alias("discarded"),
+            (F.col("median") + mean_offset).alias("mean_value"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"),
+            F.min(value).alias("low_limit"),
+            F.max(value).alias("high_limit"),
+        )
 
     def is_far(candidate: Column) -> Column:
         allowed = deviations * F.col("spread") + VALUE_TOLERANCE
         return F.abs(candidate - F.col("mean_value")) > allowed
 
-    unsettled = is_far(F.col("low_limit")) | is_far(F.col("high_limit"))
-    totals = materialize(_describe(counts, 0))
-    state, passes = totals, 0
+    meters = counts.groupBy("meter_id").agg(
+        F.percentile_approx(value, 0.5, 100).alias("median"), F.sum(count).alias("total")
+    )
+    state, passes = materialize(describe(counts.join(materialize(meters), "meter_id"), 0)), 0
+    low, high = F.col("low_limit"), F.col("high_limit")
+    unsettled = is_far(low) | is_far(high)
     while not state.where(unsettled).isEmpty():
         passes += 1
-        remaining = counts.join(state.where(unsettled), "meter_id").where(
-            value.between(F.col("low_limit"), F.col("high_limit")) & ~is_far(value)
-        )
-        described = _describe(remaining.select(*counts.columns), passes)
-        state = materialize(state.where(~unsettled).unionByName(described))
-    return (
-        state.join(totals.select("meter_id", F.col("kept").alias("total")), "meter_id")
-        .withColumn("discarded", F.col("total") - F.col("kept"))
-        .select("meter_id", *_LIMITS)
-    )
-
-
-def _describe(counts: DataFrame, passes: int) -> DataFrame:
-    """The mean comes first, because a sum of raw squares would lose a small spread."""
-    value, count = F.col("reading_value"), F.col("count")
-    mean = F.sum(value * count) / F.sum(count)
-    means = counts.groupBy("meter_id").agg(mean.alias("mean_value"))
-    squared = F.pow(value - F.col("mean_value"), 2)
-    return (
-        counts.join(means, "meter_id")
-        .groupBy("meter_id", "mean_value")
-        .agg(
-            F.lit(passes).alias("rounds"),
-            F.sum(count).alias("kept"),
-            F.sqrt(F.sum(squared * count) / F.sum(count)).alias("spread"),
-            F.min(value).alias("low_limit"),
-            F.max(value).alias("high_limit"),
-        )
-    )
+        candidates = counts.join(state.where(unsettled), "meter_id")
+        remaining = candidates.where(value.between(low, high) & ~is_far(value))
+        state = materialize(state.where(~unsettled).unionByName(describe(remaining, passes)))
+    return state.select("meter_id", *_LIMITS)
 
 
 def meter_limits_by_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

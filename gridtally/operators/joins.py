@@ -1,8 +1,8 @@
 """Left joins that attach dimension rows to facts.
 
 No side is ever forced into a broadcast, because dimensions grow with the fleet. Spark broadcasts
-one that is under its size threshold and shuffles otherwise. A key that is hot among the facts is
-then split by adaptive execution, which `session.RUNTIME_DEFAULTS` makes unconditional.
+one that is under its size threshold and shuffles otherwise. Where one key may hold many of the
+facts, pass both sides through `skew.salt_hot_keys` first.
 """
 
 from collections.abc import Sequence

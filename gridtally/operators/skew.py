@@ -1,4 +1,4 @@
-"""Find the groups that are too large for one task, and cut them into ordered slices.
+"""Find the groups that are too large for one task, and set them apart, salt them or slice them.
 
 Groups are sized from a sample. The sample decides only how the work is spread over tasks: every
 row is still processed, and results are exact whichever groups count as large.
@@ -16,11 +16,16 @@ from gridtally.sources.scratch import materialize, scanned_bytes
 LARGE_GROUP_SETTING = "spark.gridtally.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 250_000
 
+SALT = "_salt"
+
 # A group of just the limit leaves this many rows in the sample, which sizes it to about 7%.
 _SAMPLED_AT_LIMIT = 200
-# A group gets about 3,000 cuts at most, however large it is; the search covers 4,095.
+# However large a group is, it is spread over about this many tasks at most.
+_MOST_TASKS = 3_000
+# A binary search of this many steps covers 4,095 cuts.
 _SEARCH_STEPS = 12
-_CUTS_PER_GROUP = 3_000
+
+_SAMPLING_SEED, _THINNING_SEED = 1, 2
 
 
 def large_group_rows(spark: SparkSession) -> int:
@@ -28,6 +33,12 @@ def large_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
 
 
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether all that the dimension reads is well under Spark's own limit for broadcasting."""
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 2 * scanned_bytes(dimension) <= limit
+
+
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -35,14 +46,40 @@ def split_large_groups(
 
     `row_key` tells the rows of a group apart.
     """
-    sample = _sample_large_groups(rows, keys, row_key, large_group_rows(rows.sparkSession))
-    if sample is None:
+    large = _large_groups(rows, keys, row_key)
+    if large is None:
         return rows, None
-    large = materialize(sample.select("_group").distinct())
-    listed = _group_id(keys) == F.col("_group")
+    listed = _group_id(rows, keys) == F.col("_group")
     return rows.join(large, listed, "left_anti"), rows.join(large, listed, "left_semi")
 
 
+def salt_hot_keys(
+    facts: DataFrame,
+    dimensions: Sequence[DataFrame],
+    keys: Sequence[str],
+    row_key: Sequence[str] = (),
+) -> list[DataFrame]:
+    """Give facts and dimensions the column `SALT`, to be joined on together with the keys.
+
+    The facts of a hot key are dealt out to as many salts as they fill tasks, and that key's
+    dimension rows are repeated for each. All other rows get salt 0, as do all rows if the
+    dimensions will be broadcast. Give a `row_key` if some columns tell a key's facts apart.
+    """
+    large = None if all(map(fits_broadcast, dimensions)) else _large_groups(facts, keys, row_key)
+    if large is None:
+        return [rows.withColumn(SALT, F.lit(0)) for rows in (facts, *dimensions)]
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.join(large, _group_id(facts, keys) == F.col("_group"), "left")
+        return sized.select(*rows.columns, salt.alias(SALT))
+
+    salts = F.coalesce("_tasks", F.lit(1))
+    # Either choice is the same when a task is run again, which a random salt would not be.
+    dealt = F.pmod(F.xxhash64(*row_key) if row_key else F.spark_partition_id(), salts)
+    repeated = F.explode(F.sequence(F.lit(0), salts - 1))
+    return [with_salt(facts, dealt), *[with_salt(rows, repeated) for rows in dimensions]]
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Sorted cut points of every large group, for one or more orderings of its rows."""
@@ -76,10 +113,16 @@ def find_cuts(
 ) -> Cuts | None:
     """Choose cuts for the groups with more than `limit` distinct rows; None if there are none."""
     columns = list(dict.fromkeys(name for order in orderings.values() for name in order))
-    sample = _sample_large_groups(rows, keys, columns, limit or large_group_rows(rows.sparkSession))
-    if sample is None:
+    limit = limit or large_group_rows(rows.sparkSession)
+    if _is_tiny(rows):
         return None
-    thinned = sample.where(hash_fraction("thin", *columns) * F.col("_sampled") < _CUTS_PER_GROUP)
+    sample = materialize(_sample(rows, keys, columns, limit))
+    large = _sampled_sizes(sample, limit)
+    if large.isEmpty():
+        return None
+    thinned = sample.join(materialize(large), "_group").where(
+        hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < _MOST_TASKS
+    )
     points = thinned.groupBy("_group").agg(
         (F.count("*") + 1).alias("_slices"),
         *[
@@ -87,9 +130,7 @@ def find_cuts(
             for name, order in orderings.items()
         ],
     )
-    # Other rows may be located with these cuts, and equal keys of another type must hash alike.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    return Cuts(_group_id(typed_keys) if keys else None, materialize(points))
+    return Cuts(_group_id(rows, keys) if keys else None, materialize(points))
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -98,20 +139,38 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return cuts and cuts.locate(rows, _slice=("order", order)).drop("_slices")
 
 
-def _sample_large_groups(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int
-) -> DataFrame | None:
-    """Sampled `columns` of the large groups, with `_group` and its number of rows, `_sampled`."""
-    # An input with fewer bytes than one task may have rows is not worth a look.
-    if scanned_bytes(rows) < large_group_rows(rows.sparkSession):
+def _large_groups(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame | None:
+    """Each large `_group` with the `_tasks` it needs. Stored, so that Spark knows the list's size."""
+    if _is_tiny(rows):
         return None
+    limit = large_group_rows(rows.sparkSession)
+    large = materialize(_sampled_sizes(_sample(rows, keys, row_key, limit), limit))
+    return None if large.isEmpty() else large
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    """An input with fewer bytes than one task may have rows is not worth sampling."""
+    return scanned_bytes(rows) < large_group_rows(rows.sparkSession)
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> DataFrame:
+    """Sample the distinct values of the columns within each `_group`; without any, the rows."""
     share = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    group = _group_id(rows, keys).alias("_group")
+    if not columns:
+        return rows.select(group).sample(share, _SAMPLING_SEED)
     # Unlike `sample()`, a filter on a hash is pushed through aggregates down to the scan.
-    chosen = rows.where(hash_fraction("sample", *keys, *columns) < share)
-    sample = materialize(chosen.select(_group_id(keys).alias("_group"), *columns).distinct())
-    sizes = sample.groupBy("_group").agg(F.count("*").alias("_sampled"))
-    large = sizes.where(F.col("_sampled") > limit * share)
-    return None if large.isEmpty() else sample.join(large, "_group")
+    chosen = rows.where(hash_fraction(_SAMPLING_SEED, *keys, *columns) < share)
+    return chosen.select(group, *columns).distinct()
+
+
+def _sampled_sizes(sample: DataFrame, limit: int) -> DataFrame:
+    """The groups above the limit, with their rows in the sample and the tasks they would fill."""
+    tasks = F.ceil(F.count("*") / min(limit, _SAMPLED_AT_LIMIT))
+    sizes = sample.groupBy("_group").agg(
+        F.count("*").alias("_sampled"), F.least(tasks, F.lit(_MOST_TASKS)).alias("_tasks")
+    )
+    return sizes.where(F.col("_tasks") > 1)
 
 
 def _binary_search(rows: DataFrame, name: str, cuts: Column, value: Column) -> DataFrame:
@@ -128,9 +187,12 @@ def _binary_search(rows: DataFrame, name: str, cuts: Column, value: Column) -> D
     return rows
 
 
-def _group_id(keys: Sequence[Column | str]) -> Column:
-    """A hash joins null keys too, and groups that collide merely share their cuts."""
-    return F.xxhash64(F.lit("group"), *keys)
+def _group_id(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys, which joins null keys too; groups that collide are merely spread alike.
+
+    The keys are cast to their types in `rows`, so that equal keys of other frames hash the same.
+    """
+    return F.xxhash64(F.lit(0), *[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 
 
 def _sort_key(order: Sequence[str]) -> Column:

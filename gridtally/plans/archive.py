@@ -2,20 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import utc, utc_date
 from gridtally.functions.values import all_present
 from gridtally.operators.joins import lookup_join
 from gridtally.operators.sets import union_all
+from gridtally.operators.skew import SALT, salt_hot_keys
 from gridtally.plans.readings import CHANNELS, READING_KEY, is_plausible, reading_date
-from gridtally.plans.topology import registered_meters
+from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.schemas import FEEDS
-from gridtally.sources.scratch import scratch_dir
-from gridtally.sources.tables import Table
+from gridtally.sources.scratch import materialize, scratch_dir
+from gridtally.sources.tables import Dates, Table
 
 
 class Archive:
@@ -37,22 +38,26 @@ class Archive:
         new, unplaced = [], []
         for feed, rows in feeds.items():
             rows = rows.withColumns({"feed": F.lit(feed), "loaded_at": stamp})
-            resumed = feed in marks
-            is_new = arrival > F.timestamp_micros(F.lit(marks[feed])) if resumed else F.lit(True)
-            new.append(rows.where(arrival.isNotNull() & is_new))
+            new.append(rows.where(arrival > marks[feed] if feed in marks else arrival.isNotNull()))
             unplaced.append(rows.where(arrival.isNull()))
-        self.without_arrival.overwrite(union_all(unplaced).hint("rebalance"))
-        self.rows.append(union_all(new).withColumn("arrival_date", utc_date(arrival)))
+        side_by_side(
+            self.rows.spark,
+            lambda: self.rows.append(union_all(new).withColumn("arrival_date", utc_date(arrival))),
+            lambda: self.without_arrival.overwrite(union_all(unplaced).hint("rebalance")),
+        )
+
+    def _high_water_marks(self, feeds: set[int]) -> dict[int, Column]:
+        """Each feed's latest archived arrival. Mostly the last date is all that must be read."""
 
-    def _high_water_marks(self, feeds: set[int]) -> dict[int, int]:
-        """Each feed's latest archived arrival, in microseconds. It is mostly on the last date."""
-        dates, marks = self.rows.dates() if self.rows.exists() else set(), {}
-        for part in ({max(dates)}, dates) if dates else ():
-            latest = self.rows.read(part).groupBy("feed").agg(F.max("arrival_timestamp").alias("at"))
-            marks = dict(latest.select("feed", F.unix_micros("at")).collect())
-            if feeds <= marks.keys():
-                break
-        return marks
+        def latest(dates: Dates | None) -> dict[int, Column]:
+            marks = self.rows.read(dates).groupBy("feed")
+            marks = marks.agg(F.unix_micros(F.max("arrival_timestamp"))).collect()
+            return {feed: F.timestamp_micros(F.lit(mark)) for feed, mark in marks}
+
+        if not self.rows.dates():
+            return {}
+        recent = latest([max(self.rows.dates())])
+        return recent if feeds <= recent.keys() else latest(None)
 
 
 def with_failure_reason(deliveries: DataFrame, topology: DataFrame) -> DataFrame:
@@ -60,18 +65,21 @@ def with_failure_reason(deliveries: DataFrame, topology: DataFrame) -> DataFrame
 
     A null value or type alone breaks none, because it is a partial update.
     """
-    registered = registered_meters(topology).withColumn("registered", F.lit(True))
+    # The unknown meters are normally few, so that the deliveries need no shuffle to meet them.
+    unknown = except_distinct(deliveries.select("meter_id"), topology.select("meter_id"))
+    unknown = materialize(unknown).withColumn("unknown", F.lit(True))
+    salted, unknown = salt_hot_keys(deliveries, [unknown], ["meter_id"])
     rules = {
         "null_key": ~all_present(*READING_KEY),
         "null_arrival": F.isnull("arrival_timestamp"),
         "future_reading": F.col("reading_timestamp") > F.col("arrival_timestamp"),
         "unknown_type": ~F.col("reading_type").isin(*CHANNELS),
         "out_of_range": ~is_plausible(),
-        "unknown_meter": F.isnull("registered"),
+        "unknown_meter": F.col("unknown"),
     }
     reason = F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
-    judged = lookup_join(deliveries, registered, ["meter_id"]).withColumn("reason", reason)
-    return judged.drop("registered")
+    judged = lookup_join(salted, unknown, ["meter_id", SALT])
+    return judged.select(*deliveries.columns, reason.alias("reason"))
 
 
 def feed_append_resume(
@@ -109,6 +117,9 @@ def feed_validation_quarantine(
     out_dir = out_dir or scratch_dir(spark, "validation")
     accepted = Table(spark, f"{out_dir}/accepted", Layout(file_bytes=None))
     quarantine = Table(spark, f"{out_dir}/quarantine", Layout(file_bytes=None))
-    accepted.overwrite(judged.where(F.isnull("reason")).drop("reason"))
-    quarantine.overwrite(judged.where(F.isnotnull("reason")).hint("rebalance"))
+    side_by_side(
+        spark,
+        lambda: accepted.overwrite(judged.where(F.isnull("reason")).drop("reason")),
+        lambda: quarantine.overwrite(judged.where(F.isnotnull("reason")).hint("rebalance")),
+    )
     return quarantine.read()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import midnight, utc_date
 from gridtally.functions.values import is_among
 from gridtally.operators.joins import interval_join, lookup_join
+from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
 from gridtally.plans.factors import FACTOR_KEY
 from gridtally.plans.readings import current_readings, current_values
 from gridtally.plans.topology import END, INTERVAL_KEY, START, keyed_intervals
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.scratch import scratch_dir
-from gridtally.sources.tables import Table
+from gridtally.sources.tables import Table, distinct_dates
 
 ENRICHED_LAYOUT = Layout(
     "reading_date", (("reading_hour", "reading_timestamp"), "meter_id", "region")
@@ -33,24 +34,34 @@ def enrich(
     A reading appears once per combination of its factor rows and covering intervals. Lacking
     either, it stays, with nulls.
 
-    Give `dates` where the readings' dates are known. Both dimensions are then cut down to them,
-    and both joins are on meter and date, so that the readings are shuffled once and not twice.
+    Where the dimensions are too large to broadcast, hot meters are salted and the intervals are
+    spread over the readings' dates. Both joins are then on meter, date and salt, and the readings
+    are shuffled once. Give their `dates` where they are known, which spares a pass to find them.
     """
+    factors = factors.select(*FACTOR_KEY, "voltage_multiplier")
     intervals = intervals.select(*INTERVAL_KEY, "region", "update_timestamp")
-    interval_keys = ["meter_id"]
+    factor_keys, interval_keys = [*FACTOR_KEY, SALT], ["meter_id", SALT]
+    if not fits_broadcast(intervals):
+        dates = distinct_dates(readings, "reading_date") if dates is None else dates
+        intervals, interval_keys = with_covered_dates(intervals, dates), factor_keys
     if dates is not None:
         factors = factors.where(is_among("reading_date", dates))
-        intervals, interval_keys = with_covered_dates(intervals, dates), FACTOR_KEY
+    readings, factors, intervals = salt_hot_keys(
+        readings, [factors, intervals], ["meter_id"], ["reading_timestamp"]
+    )
+    if interval_keys == factor_keys:
+        # Spark's size estimate misses that the intervals were multiplied.
+        intervals = intervals.hint("merge")
 
     value = F.col("reading_value")
-    scaled = lookup_join(readings, factors.select(*FACTOR_KEY, "voltage_multiplier"), FACTOR_KEY)
-    scaled = scaled.withColumns(
+    scaled = lookup_join(readings, factors, factor_keys).withColumns(
         {
             "reading_value_multiplier": value * F.col("voltage_multiplier"),
             "reading_value_3": value * 3,
         }
     )
-    return interval_join(scaled, intervals, interval_keys, "reading_timestamp", START, END)
+    placed = interval_join(scaled, intervals, interval_keys, "reading_timestamp", START, END)
+    return placed.drop(SALT)
 
 
 def with_covered_dates(intervals: DataFrame, dates: Collection[date]) -> DataFrame:

@@ -8,6 +8,7 @@ from gridtally.operators.intervals import coverage_depth
 from gridtally.operators.joins import interval_join, lookup_join
 from gridtally.operators.ordered import equal_value_runs
 from gridtally.operators.percentiles import with_median_deviation
+from gridtally.operators.skew import SALT, salt_hot_keys
 from gridtally.plans.factors import FACTOR_KEY
 from gridtally.plans.readings import READING_KEY, VALUE_TOLERANCE, current_values
 from gridtally.plans.topology import END, INTERVAL_KEY, START
@@ -55,14 +56,12 @@ def enrichment_coverage(readings: DataFrame, factors: DataFrame, topology: DataF
     """
     factor_counts = factors.groupBy(*FACTOR_KEY).agg(F.count("*").alias("factors"))
     bounds = topology.select(*INTERVAL_KEY).dropna().distinct()
-    counted = interval_join(
-        lookup_join(readings, factor_counts, FACTOR_KEY),
-        coverage_depth(bounds, ["meter_id"], START, END),
-        ["meter_id"],
-        "reading_timestamp",
-        START,
-        END,
+    depths = coverage_depth(bounds, ["meter_id"], START, END)
+    readings, factor_counts, depths = salt_hot_keys(
+        readings, [factor_counts, depths], ["meter_id"], ["reading_timestamp"]
     )
+    counted = lookup_join(readings, factor_counts, [*FACTOR_KEY, SALT])
+    counted = interval_join(counted, depths, ["meter_id", SALT], "reading_timestamp", START, END)
     weight = F.coalesce("factors", F.lit(1)) * F.coalesce("depth", F.lit(1))
     return counted.groupBy("reading_date").agg(
         F.count("*").alias("readings"),

@@ -119,7 +119,7 @@ def _with_position(
         {
             "_salt": F.xxhash64("_origin"),
             # Short runs of neighbouring rows stay together, which keeps them compressible.
-            "_position": hash_fraction("run", F.shiftright("_origin", 6)),
+            "_position": hash_fraction(0, F.shiftright("_origin", 6)),
         }
     )
     # The salt spreads a hot value over as many ranks as its share of the rows is worth.

@@ -51,9 +51,10 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str] | None = No
     """
     date_column = table.layout.date_column
     if not table.exists():
-        table.create(rows.limit(0))
-    stored = table.read(distinct_dates(rows, date_column) if table.dates() else ())
-    unseen = rows.join(stored, list(keys), "left_anti") if keys else except_distinct(rows, stored)
+        unseen = rows if keys else rows.distinct()
+    else:
+        stored = table.read(distinct_dates(rows, date_column))
+        unseen = rows.join(stored, list(keys), "anti") if keys else except_distinct(rows, stored)
     table.append(unseen.hint("rebalance", date_column))
 
 

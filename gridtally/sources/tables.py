@@ -95,8 +95,9 @@ class Table:
         """Add the rows as they come, matching columns by name."""
         state = self.recover()
         rows = _conform(rows, state)
-        self._writer(rows).mode("append").parquet(self.data_path)
+        # Noted first, so that rows appended just before a stop are never overlooked.
         self._record_schema(state, rows)
+        self._writer(rows).mode("append").parquet(self.data_path)
 
     def overwrite(
         self, rows: DataFrame, dates: Dates | None = None, date_bytes: int | None = None
@@ -181,7 +182,7 @@ class Table:
             self._state.write({**state, "schema": schema})
 
     def _scan(self, schema: StructType, dates: Dates | None) -> DataFrame:
-        paths = [self.data_path]
+        paths = [self.data_path] if Location(self.spark, self.data_path).exists() else []
         if dates is not None:
             paths = sorted(self._date_path(day) for day in self.dates().intersection(dates))
         if not paths:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import is_among, is_finite
+from gridtally.operators.skew import SALT, salt_hot_keys
 from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.factors import FACTOR_KEY, largest_factors
 from gridtally.plans.readings import READING_KEY, is_usable, reading_date
@@ -43,9 +44,10 @@ def overloads(
     columns = [*READING_KEY, "arrival_timestamp", "reading_value"]
     delivered = deliveries.where(is_usable()).select(*columns, reading_date())
     factors = factors.where(is_among("reading_date", distinct_dates(delivered, "reading_date")))
+    delivered, factors = salt_hot_keys(delivered, [largest_factors(factors)], FACTOR_KEY)
     scaled = F.col("reading_value") * F.col("voltage_multiplier")
     alerts = (
-        delivered.join(largest_factors(factors), list(FACTOR_KEY))
+        delivered.join(factors, [*FACTOR_KEY, SALT])
         .where(is_finite(scaled) & (scaled > limit))
         .select(*columns, "voltage_multiplier", scaled.alias("scaled_value"), "reading_date")
     )

@@ -16,11 +16,13 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.enriched_readings_table,
     queries.enrichment_coverage_audit,
     queries.factor_change_feed,
+    queries.feed_validation_quarantine,
     queries.load_duration_curve,
     queries.meter_id_range_audit,
     queries.meter_job_end_to_end,
     queries.ninety_day_period_grid,
     queries.reading_spike_outliers,
+    queries.stream_overload_alerts,
     queries.stuck_meter_runs,
     queries.topology_interval_audit,
     queries.topology_timeline_repair,
