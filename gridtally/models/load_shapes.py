@@ -1,6 +1,7 @@
 """Group meters, and find their peers, by the shape of their daily load."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtally.models.features import HOURS, load_profiles
 from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.plans.readings import current_values
+from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.scratch import materialize, scratch_dir
@@ -18,7 +20,7 @@ from gridtally.sources.tables import Table
 Centres = Sequence[Sequence[float]]
 
 # k-means can settle in a poor split, so it is started from several seeds and the best is kept.
-_SEEDS = (1, 2, 3)
+_SEEDS = (1, 2, 3, 4)
 
 
 def fit_centres(profiles: DataFrame, segments: int) -> Centres:
@@ -26,7 +28,8 @@ def fit_centres(profiles: DataFrame, segments: int) -> Centres:
     if profiles.isEmpty():
         return [[1.0] * HOURS]
     vectors = profiles.select(array_to_vector("profile").alias("features"))
-    models = [KMeans(k=segments, seed=seed, maxIter=100).fit(vectors) for seed in _SEEDS]
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=100).fit, vectors) for seed in _SEEDS]
+    models = side_by_side(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre in best.clusterCenters()]
 
