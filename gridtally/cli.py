@@ -11,15 +11,19 @@ from gridtally.plans.meter_job import MeterJob
 from gridtally.session import build_session
 from gridtally.sources.inputs import CatalogInputs, Inputs
 from gridtally.sources.schemas import FEEDS
+from gridtally.sources.scratch import clear_scratch
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name in queries.__all__:
             print(f"{name}: {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
-    else:
-        options.action(spark or build_session(options.master), options)
+        return
+    try:
+        options.action(build_session(options.master), options)
+    finally:
+        clear_scratch()
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -27,11 +31,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         inputs = CatalogInputs(spark, options.namespace)
     else:
         inputs = Inputs(spark, options.inputs)
-    MeterJob(spark, options.output, decimals=options.decimals).run(
-        inputs.feed_streams(options.feeds),
-        inputs.table("meter_voltage"),
-        inputs.table("meter_topology"),
-    )
+    job = MeterJob(spark, options.output, decimals=options.decimals)
+    feeds = inputs.feed_streams(options.feeds)
+    job.run(feeds, inputs.table("meter_voltage"), inputs.table("meter_topology"))
+    if options.publish:
+        job.publish(options.publish)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="folder of the job's tables")
     job.add_argument("--feeds", type=int, nargs="+", choices=FEEDS, default=list(FEEDS))
     job.add_argument("--decimals", type=int, help="add exactly, at this many decimal places")
+    job.add_argument("--publish", help="catalog namespace to offer the job's tables in")
     job.set_defaults(action=_run_job)
 
     query = commands.add_parser("query", help="run one query, and show or save its result")

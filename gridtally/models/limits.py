@@ -18,7 +18,7 @@ from gridtally.operators.skew import split_large_groups
 from gridtally.plans.readings import VALUE_TOLERANCE, current_values
 from gridtally.session import ship_with_tasks
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import as_lookup, broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 
@@ -100,12 +100,12 @@ def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     meters = counts.groupBy("meter_id").agg(
         F.percentile_approx(value, 0.5, 100).alias("median"), F.sum(count).alias("total")
     )
-    state, passes = materialize(describe(counts.join(materialize(meters), "meter_id"), 0)), 0
+    state, passes = materialize(describe(counts.join(as_lookup(meters), "meter_id"), 0)), 0
     low, high = F.col("low_limit"), F.col("high_limit")
     unsettled = is_far(low) | is_far(high)
     while not state.where(unsettled).isEmpty():
         passes += 1
-        candidates = counts.join(state.where(unsettled), "meter_id")
+        candidates = counts.join(broadcast_if_small(state.where(unsettled)), "meter_id")
         remaining = candidates.where(value.between(low, high) & ~is_far(value))
         state = materialize(state.where(~unsettled).unionByName(describe(remaining, passes)))
     return state.select("meter_id", *_LIMITS)

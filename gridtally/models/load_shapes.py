@@ -14,7 +14,7 @@ from gridtally.plans.readings import current_values
 from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.scratch import materialize, scratch_dir
+from gridtally.sources.scratch import broadcast_if_small, materialize, scratch_dir
 from gridtally.sources.tables import Table
 
 Centres = Sequence[Sequence[float]]
@@ -54,7 +54,7 @@ def segment_meters(profiles: DataFrame, means: Table, segments: int = 4) -> Data
     means.overwrite(
         assigned.groupBy("segment").agg(F.count("*").alias("meters"), mean.alias("mean_profile"))
     )
-    return assigned.join(means.read(), "segment").select(
+    return assigned.join(broadcast_if_small(means.read()), "segment").select(
         "meter_id", "segment", _distance_to(F.col("mean_profile")).alias("distance")
     )
 

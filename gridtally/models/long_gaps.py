@@ -96,7 +96,8 @@ def _known_points(deliveries: DataFrame) -> DataFrame:
     in_time = F.col("first_arrival").between(
         shift(instant, EARLIEST_DELIVERY), shift(instant, LATEST_DELIVERY)
     )
-    return with_time_keys(readings.where(is_finite("reading_value") & in_time).drop("first_arrival"))
+    known = readings.where(is_finite("reading_value") & in_time)
+    return with_time_keys(known.drop("first_arrival"))
 
 
 def _gap_ticks(known: DataFrame, longer_than: int) -> DataFrame:

@@ -13,7 +13,7 @@ from gridtally.functions.values import floor_div
 from gridtally.operators.joins import lookup_join
 from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.skew import split_large_groups
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import as_lookup, materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -82,7 +82,7 @@ def with_median_deviation(
     def by_histogram(part: DataFrame, column: str, name: str) -> DataFrame:
         medians = percentiles_of_counts(value_counts(part, keys, column), keys, column, [50])
         medians = medians.select(*keys, "row_count", F.col("percentiles")[0].alias(name))
-        return lookup_join(part.drop("row_count"), materialize(medians), keys)
+        return lookup_join(part.drop("row_count"), as_lookup(medians), keys)
 
     def measure(part: DataFrame, with_median) -> DataFrame:
         centred = with_median(part, value, "median")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
-from gridtally.sources.scratch import materialize, scanned_bytes
+from gridtally.sources.scratch import as_lookup, materialize, scanned_bytes
 
 LARGE_GROUP_SETTING = "spark.gridtally.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 250_000
@@ -71,13 +71,16 @@ def salt_hot_keys(
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         sized = rows.join(large, _group_id(facts, keys) == F.col("_group"), "left")
-        return sized.select(*rows.columns, salt.alias(SALT))
+        return sized.withColumn(SALT, salt).drop(*large.columns)
 
     salts = F.coalesce("_tasks", F.lit(1))
-    # Either choice is the same when a task is run again, which a random salt would not be.
-    dealt = F.pmod(F.xxhash64(*row_key) if row_key else F.spark_partition_id(), salts)
-    repeated = F.explode(F.sequence(F.lit(0), salts - 1))
-    return [with_salt(facts, dealt), *[with_salt(rows, repeated) for rows in dimensions]]
+    # Either number is the same when a task is run again, which a random one would not be.
+    numbered = facts.withColumn(SALT, F.xxhash64(*row_key) if row_key else F.spark_partition_id())
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return [
+        with_salt(numbered, F.pmod(SALT, salts)),
+        *[with_salt(rows, every_salt) for rows in dimensions],
+    ]
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,6 @@ class Cuts:
             lists = [name for name in self.points.columns if name != "_group"]
             rows = rows.withColumns({name: self.points.select(name).scalar() for name in lists})
         else:
-            # The cuts are stored, so Spark broadcasts them only if their true size allows it.
             rows = rows.join(self.points, self.group_id == F.col("_group"), "left")
         for name, (ordering, order) in searches.items():
             rows = _binary_search(rows, name, F.col(f"_cuts_{ordering}"), _sort_key(order))
@@ -120,7 +122,7 @@ def find_cuts(
     large = _sampled_sizes(sample, limit)
     if large.isEmpty():
         return None
-    thinned = sample.join(materialize(large), "_group").where(
+    thinned = sample.join(as_lookup(large), "_group").where(
         hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < _MOST_TASKS
     )
     points = thinned.groupBy("_group").agg(
@@ -130,7 +132,7 @@ def find_cuts(
             for name, order in orderings.items()
         ],
     )
-    return Cuts(_group_id(rows, keys) if keys else None, materialize(points))
+    return Cuts(_group_id(rows, keys) if keys else None, as_lookup(points))
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -140,11 +142,11 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame | None:
-    """Each large `_group` with the `_tasks` it needs. Stored, so that Spark knows the list's size."""
+    """Each large `_group` with the `_tasks` it needs."""
     if _is_tiny(rows):
         return None
     limit = large_group_rows(rows.sparkSession)
-    large = materialize(_sampled_sizes(_sample(rows, keys, row_key, limit), limit))
+    large = as_lookup(_sampled_sizes(_sample(rows, keys, row_key, limit), limit))
     return None if large.isEmpty() else large
 
 

@@ -57,13 +57,21 @@ def merge_factor_updates(
 
 
 def factor_table_first_load(
-    spark: SparkSession, data_dir: str, namespace: str | None = None, reset: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str | None = None,
+    reset: bool = False,
+    attempts: int = 2,
 ) -> DataFrame:
-    """Set up a typed, date-partitioned factor table in the catalog, and fill it if it is empty."""
+    """Set up a typed, date-partitioned factor table in the catalog, and fill it if it is empty.
+
+    Of several `attempts` to load it, only the first that finds it empty adds rows.
+    """
     factors = Inputs(spark, data_dir).table("meter_voltage")
     location = None if namespace else scratch_dir(spark, "namespace")
     name = set_up_factor_table(spark, namespace or f"factors_{uuid4().hex}", location, reset)
-    catalog.load_if_empty(factors, name)
+    for _ in range(attempts):
+        catalog.load_if_empty(factors, name)
     return spark.table(name)
 
 

@@ -61,7 +61,8 @@ WITH deliveries AS (
      AND starting_timestamp <= reading_timestamp AND reading_timestamp < ending_timestamp
 ), merged_factors AS (
     SELECT v.meter_id,
-           if(u.update_id IS NULL, v.voltage_multiplier, u.voltage_multiplier) AS voltage_multiplier,
+           if(u.update_id IS NULL, v.voltage_multiplier, u.voltage_multiplier)
+               AS voltage_multiplier,
            v.reading_date
     FROM meter_voltage v
     LEFT JOIN (SELECT * FROM voltage_updates

@@ -2,4 +2,5 @@ SELECT meter_id, reading_timestamp, reading_value, reading_type, arrival_timesta
 FROM usable
 QUALIFY row_number() OVER (
     PARTITION BY meter_id, reading_timestamp
-    ORDER BY arrival_timestamp DESC, reading_value DESC NULLS LAST, reading_type DESC NULLS LAST) = 1
+    ORDER BY arrival_timestamp DESC, reading_value DESC NULLS LAST,
+             reading_type DESC NULLS LAST) = 1

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gridtally.functions.time import utc_date
 from gridtally.functions.values import ColumnOrName, all_present, as_column
 from gridtally.operators.changes import check_keys
 from gridtally.operators.upsert import latest_rows
+from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.merges import sync_into
@@ -93,16 +95,16 @@ def apply_copies(table: Table, copies: Mapping[int, DataFrame]) -> None:
 
     `changed_in` holds the number of the copy that last inserted or changed a row.
     """
+    table.recover()
     applied = table.progress("topology")
-    for number, copy in sorted(copies.items()):
-        if applied is not None and number <= applied:
-            continue
-        report = check_keys(copy, INTERVAL_KEY)
+    pending = [number for number in sorted(copies) if applied is None or number > applied]
+    checks = [partial(check_keys, copies[number], INTERVAL_KEY) for number in pending]
+    for number, report in zip(pending, side_by_side(table.spark, *checks), strict=True):
         if any(report):
             log.warning("Copy %d has %d rows with a null key and %d repeated keys", number, *report)
         sync_into(
             table,
-            with_bound_dates(keyed_intervals(copy)),
+            with_bound_dates(keyed_intervals(copies[number])),
             INTERVAL_KEY,
             stamp={"changed_in": F.lit(number)},
             progress={"topology": number},

@@ -21,9 +21,11 @@ def upsert_whole_rows(table: Table, deliveries: DataFrame) -> None:
 
     def merge(rows: DataFrame) -> DataFrame:
         order = ["arrival_timestamp", "reading_value", "reading_type"]
-        return latest_rows(rows.drop("reading_date"), READING_KEY, order).select("*", reading_date())
+        latest = latest_rows(rows.drop("reading_date"), READING_KEY, order)
+        return latest.select("*", reading_date())
 
-    upsert_into(table, deliveries.where(is_usable()).select("*", reading_date()), merge)
+    changes = deliveries.where(is_usable()).select("*", reading_date())
+    upsert_into(table, changes, READING_KEY, merge)
 
 
 def readings_by_feed_priority(deliveries: DataFrame) -> DataFrame:

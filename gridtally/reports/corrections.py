@@ -21,7 +21,7 @@ INTERIM_STATEMENT = timedelta(hours=72)
 
 
 def version_history(deliveries: DataFrame) -> DataFrame:
-    """Every value that a corrected reading has had, from one arrival to the next that changed it."""
+    """Every value of a corrected reading, from its arrival to the next that changed it."""
     offers = _offers(deliveries.where(F.isnotnull("reading_value")))
     changes = offers.withColumn("previous", F.lag("reading_value").over(_by_arrival()))
     versions = changes.where(differs("reading_value", "previous")).select(

@@ -52,7 +52,8 @@ def id_ranges(deliveries: DataFrame, topology: DataFrame) -> DataFrame:
     ids = materialize(sightings.dropna().groupBy(meter).agg(status.alias("status")))
 
     following = Running(F.min, F.struct(meter, "status"), "after")
-    placed = with_running(ids, [], ["meter_id"], next=following, lowest=Running(F.min, meter, "whole"))
+    lowest = Running(F.min, meter, "whole")
+    placed = with_running(ids, [], ["meter_id"], next=following, lowest=lowest)
     next_id = F.col("next.meter_id")
     goes_on = (next_id - 1 == meter) & (F.col("next.status") == F.col("status"))
     run_ends = materialize(placed.where(~F.coalesce(goes_on, F.lit(False))))

@@ -10,7 +10,7 @@ from gridtally.operators.rollups import top_per_group
 from gridtally.plans.enrichment import enrich_from_inputs, enriched_values
 from gridtally.plans.readings import current_readings
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import as_lookup, materialize
 
 CURRENT_VIEW = "current_readings"
 ENRICHED_VIEW = "enriched_readings"
@@ -59,8 +59,7 @@ def daily_peaks(enriched: DataFrame) -> DataFrame:
 def peak_shares(enriched: DataFrame) -> DataFrame:
     """Each meter's load in the highest quarter-hour of its region, and its share of it."""
     values = materialize(_slot_values(enriched))
-    # Stored, the peaks have a known size, which lets Spark pick their rows without a shuffle.
-    peaks = materialize(_peaks(_region_loads(values), ["region"]))
+    peaks = as_lookup(_peaks(_region_loads(values), ["region"]))
     return (
         values.join(peaks, ["region", "slot"])
         .groupBy("region", "meter_id", period_start("slot", TICK).alias("peak_start"), "peak_load")

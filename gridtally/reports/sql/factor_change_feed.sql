@@ -7,7 +7,8 @@ WITH stored AS (
                PARTITION BY meter_id, reading_date ORDER BY update_id) AS earlier
     FROM (SELECT DISTINCT * FROM voltage_updates) LEFT JOIN stored USING (meter_id, reading_date)
 )
-SELECT update_id, meter_id, reading_date, if(known, earlier, NULL) AS old_multiplier, new_multiplier,
+SELECT update_id, meter_id, reading_date,
+       if(known, earlier, NULL) AS old_multiplier, new_multiplier,
        CASE WHEN known IS NULL THEN 'unmatched'
             WHEN earlier IS DISTINCT FROM new_multiplier THEN 'changed'
             ELSE 'unchanged' END AS outcome

@@ -1,7 +1,8 @@
 WITH grid AS (
     SELECT *, period_start + INTERVAL 2160 HOUR AS period_end
     FROM (SELECT meter_id,
-                 unnest(range(TIMESTAMPTZ '2024-01-01 00:00:00Z', TIMESTAMPTZ '2025-01-01 00:00:00Z',
+                 unnest(range(TIMESTAMPTZ '2024-01-01 00:00:00Z',
+                              TIMESTAMPTZ '2025-01-01 00:00:00Z',
                               INTERVAL 2160 HOUR)) AS period_start
           FROM (SELECT DISTINCT meter_id FROM meter_topology WHERE meter_id IS NOT NULL))
 ), clipped AS (

@@ -2,7 +2,8 @@
 WITH heard AS (
     SELECT DISTINCT meter_id, time_bucket(INTERVAL 15 MINUTE, reading_timestamp) AS slot FROM usable
 ), bounds AS (
-    SELECT slot, lead(slot) OVER (ORDER BY slot) AS next_slot, row_number() OVER (ORDER BY slot) AS n
+    SELECT slot, lead(slot) OVER (ORDER BY slot) AS next_slot,
+           row_number() OVER (ORDER BY slot) AS n
     FROM (SELECT DISTINCT unnest([slot, slot + INTERVAL 15 MINUTE]) AS slot
           FROM (SELECT slot FROM heard
                 UNION SELECT time_bucket(INTERVAL 15 MINUTE, starting_timestamp) FROM intervals

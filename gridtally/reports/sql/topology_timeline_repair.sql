@@ -6,8 +6,9 @@ WITH pieces AS (
     SELECT p.*, region
     FROM pieces p JOIN meter_topology t
       ON t.meter_id = p.meter_id AND starting_timestamp <= bound AND bound < ending_timestamp
-    QUALIFY row_number() OVER (PARTITION BY p.meter_id, bound
-                               ORDER BY update_timestamp DESC NULLS LAST, region DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY p.meter_id, bound
+        ORDER BY update_timestamp DESC NULLS LAST, region DESC NULLS LAST) = 1
 ), marked AS (
     SELECT *, (lag(next_bound) OVER by_time IS DISTINCT FROM bound
                OR lag(region) OVER by_time IS DISTINCT FROM region)::INT AS opens

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, previous_no IS NULL OR previous_no IS DISTINCT FROM lag(snapshot_no) OVER same AS opens,
+    SELECT *,
+           previous_no IS NULL OR previous_no IS DISTINCT FROM lag(snapshot_no) OVER same AS opens,
            next_no IS NULL OR next_no IS DISTINCT FROM lead(snapshot_no) OVER same AS closes
     FROM copies
     WINDOW same AS (PARTITION BY meter_id, starting_timestamp, ending_timestamp, region,

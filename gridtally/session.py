@@ -50,7 +50,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     All of them have ended when this returns their results, or raises the first error.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

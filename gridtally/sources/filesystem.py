@@ -7,6 +7,9 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start like this.
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A path on any file system that the session can reach: HDFS, an object store or a disk."""
@@ -16,6 +19,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -23,14 +30,25 @@ class Location:
         return self._files.isFile(self._path)
 
     def listing(self) -> dict[str, int]:
-        """Names and sizes of a folder's entries, but for those that Spark treats as hidden."""
+        """Names and sizes of a folder's entries, but for the hidden ones."""
         if not self.exists():
             return {}
         sizes = {
             entry.getPath().getName(): entry.getLen()
             for entry in self._files.listStatus(self._path)
         }
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+        return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
+
+    def size(self) -> int:
+        """The bytes under this path, found without bringing a listing into Python."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def any_data_file(self) -> str | None:
+        """The path of one file in the folder that is not hidden."""
+        for entry in self._files.listStatus(self._path):
+            if not (name := entry.getPath().getName()).startswith(_HIDDEN):
+                return f"{self.path}/{name}"
+        return None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -50,8 +68,8 @@ class Location:
 class OwnFolder(Location):
     """A folder with a new, unique name. It is the only kind of path that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.name = uuid4().hex
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:

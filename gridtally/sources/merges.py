@@ -4,45 +4,79 @@ Each function can be stopped and run again. Those with a `before_write` argument
 the table changes, so that a job can first note what it will have to refresh.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridtally.functions.values import is_among
 from gridtally.operators.changes import new_rows, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
+from gridtally.operators.skew import large_group_rows
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import Dates, Table, distinct_dates
 
-Merge = Callable[[DataFrame], DataFrame]
-
 
 def upsert_into(
     table: Table,
     changes: DataFrame,
-    merge: Merge,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
     before_write: Callable[[Dates], None] | None = None,
     progress: Mapping[str, int] | None = None,
 ) -> Dates | None:
     """Merge changes into the table, and return the dates they name.
 
-    `merge` reduces stored rows and changes together to the new rows, keeping each on its date. If
-    it is not idempotent, record `progress` and check it before applying the changes again.
+    `merge` reduces stored rows and changes together to the new rows. It may combine only rows with
+    equal `keys`, which are never null, and must keep each on its date. If it is not idempotent,
+    record `progress` and check it before applying the changes again.
     """
     table.recover()
     date_column = table.layout.date_column
-    dates = distinct_dates(changes, date_column) if date_column else None
+    counts = dict(changes.groupBy(date_column).count().collect()) if date_column else {}
+    dates = set(counts) if date_column else None
     if before_write:
         before_write(dates)
-    if table.exists() and (dates is None or dates & table.dates()):
-        both = table.read(dates).unionByName(changes, allowMissingColumns=True)
-        table.rewrite(merge(both), dates, progress)
-    elif progress:
-        table.rewrite(merge(changes), dates, progress)
-    else:
-        table.overwrite(merge(changes), dates)
+
+    if not table.exists() or (date_column and dates.isdisjoint(table.dates())):
+        # No stored row is at stake, so only recording progress calls for staging.
+        if progress:
+            table.rewrite(merge(changes), dates, progress)
+        else:
+            table.overwrite(merge(changes), dates)
+        return dates
+
+    affected, unaffected = _split_stored_rows(table, changes, keys, counts)
+    merged = merge(affected.unionByName(changes, allowMissingColumns=True))
+    table.rewrite(merged.unionByName(unaffected), dates, progress)
     return dates
 
 
+def _split_stored_rows(
+    table: Table, changes: DataFrame, keys: Sequence[str], counts: Mapping[date | None, int]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the changes' dates that must go through the merge, and the others.
+
+    A batch typically fills a date or two and corrects a few rows of many more. On the dates with
+    the fewest changes, the changed keys are broadcast, and all other rows skip the merge's shuffle.
+    """
+    date_column = table.layout.date_column
+    if not date_column:
+        return table.read(), table.read().limit(0)
+    quietest_first = sorted(table.dates() & counts.keys(), key=counts.get)
+    totals = accumulate(counts[day] for day in quietest_first)
+    # The counts bound the broadcast.
+    quiet = set(quietest_first[: bisect_right(list(totals), large_group_rows(table.spark))])
+    named = F.broadcast(changes.where(is_among(date_column, quiet)).select(*keys))
+    stored = table.read(quiet)
+    busy = table.read(counts.keys() - quiet)
+    affected = busy.unionByName(stored.join(named, list(keys), "left_semi"))
+    return affected, stored.join(named, list(keys), "left_anti")
+
+
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
     """Append the rows that a date-partitioned table does not hold yet.
 

@@ -6,12 +6,29 @@ from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridtally.sources.filesystem import OwnFolder
+
+LOOKUP_SETTING = "spark.gridtally.lookupBytes"
+DEFAULT_LOOKUP_BYTES = 32 * 2**20
+
+# The folder that this process has made under each shared folder.
+_own_folders: dict[str, OwnFolder] = {}
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach, under one folder per Spark application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/gridtally-{application}/{label}-{uuid4().hex}"
+    """A new path that every executor can reach. It lasts until `clear_scratch`."""
+    root = _shared_root(spark).rstrip("/")
+    if root not in _own_folders:
+        _own_folders.setdefault(root, OwnFolder(spark, root, prefix="gridtally-"))
+    return f"{_own_folders[root].path}/{label}-{uuid4().hex}"
+
+
+def clear_scratch() -> None:
+    """Remove what this process has put in the shared folder, once no DataFrame still needs it."""
+    while _own_folders:
+        _own_folders.popitem()[1].remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if their files are small; else a join shuffles as usual."""
+    limit = int(stored.sparkSession.conf.get(LOOKUP_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    return F.broadcast(stored) if scanned_bytes(stored) <= limit else stored
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store rows that are expected to be few, so that their true size can decide the join."""
+    return broadcast_if_small(materialize(rows))
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The stored size of everything the query reads; huge where Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -38,6 +38,7 @@ class Table:
         self.path = str(path).rstrip("/")
         self.data_path = f"{self.path}/data"
         self.layout = layout
+        self._staging_path = f"{self.path}/staging"
         self._state = Note(spark, f"{self.path}/state")
 
     def exists(self) -> bool:
@@ -61,10 +62,10 @@ class Table:
 
     def file_sizes(self, day: date | None) -> dict[str, int]:
         """Names and sizes of the data files of one date."""
-        return Location(self.spark, self._date_path(day)).listing()
+        return self._date_folder(day).listing()
 
     def largest_date_bytes(self, dates: Dates) -> int:
-        return max((sum(self.file_sizes(day).values()) for day in dates), default=0)
+        return max((self._date_folder(day).size() for day in dates), default=0)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows, or those of some dates; the folders of other dates are not even listed."""
@@ -132,7 +133,7 @@ class Table:
         """
         state = self.recover()
         rows = rows if dates is None else _conform(rows, state)
-        staging = OwnFolder(self.spark, f"{self.path}/staging")
+        staging = OwnFolder(self.spark, self._staging_path)
         rows.write.parquet(staging.path)
         names = None if dates is None else sorted(map(_format_date, dates))
         self._state.write(
@@ -155,8 +156,8 @@ class Table:
             self._state.write(state)
         elif staged := state.pop("staged", None):
             rows = self._scan_staging(StructType.fromJson(state["schema"]), staged["folder"])
-            files = Location(self.spark, f"{self.path}/staging/{staged['folder']}").listing()
-            self._replace(arrange(rows, sum(files.values()), self.layout), _staged_dates(staged))
+            size = Location(self.spark, f"{self._staging_path}/{staged['folder']}").size()
+            self._replace(arrange(rows, size, self.layout), _staged_dates(staged))
             self._state.write(state)
         return state
 
@@ -165,11 +166,11 @@ class Table:
         if dates is None:
             writer.option("partitionOverwriteMode", "static").parquet(self.data_path)
             return
-        before = {day: self.file_sizes(day) for day in self.dates().intersection(dates)}
+        old_files = {day: self._date_folder(day).any_data_file() for day in self.dates() & {*dates}}
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.data_path)
         # Spark leaves a date as it was if the new rows have nothing for it.
-        for day, files in before.items():
-            if files == self.file_sizes(day):
+        for day, old_file in old_files.items():
+            if old_file and Location(self.spark, old_file).exists():
                 nothing = no_rows(self.spark, arranged.schema).drop(self.layout.date_column)
                 nothing.write.mode("overwrite").parquet(self._date_path(day))
 
@@ -184,14 +185,17 @@ class Table:
     def _scan(self, schema: StructType, dates: Dates | None) -> DataFrame:
         paths = [self.data_path] if Location(self.spark, self.data_path).exists() else []
         if dates is not None:
-            paths = sorted(self._date_path(day) for day in self.dates().intersection(dates))
+            paths = sorted(self._date_path(day) for day in self.dates() & {*dates})
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
         return reader.parquet(*paths).select(*schema.names)
 
     def _scan_staging(self, schema: StructType, folder: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/staging/{folder}")
+        return self.spark.read.schema(schema).parquet(f"{self._staging_path}/{folder}")
+
+    def _date_folder(self, day: date | None) -> Location:
+        return Location(self.spark, self._date_path(day))
 
     def _date_path(self, day: date | None) -> str:
         return f"{self.data_path}/{self.layout.date_column}={_format_date(day)}"

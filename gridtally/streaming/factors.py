@@ -27,7 +27,7 @@ def track_factors(updates: DataFrame, table: Table, initial: DataFrame) -> None:
         return rows.where(all_present(*FACTOR_KEY)).withColumnRenamed("update_id", "last_update_id")
 
     merge = partial(latest_rows, keys=FACTOR_KEY, order_by=["last_update_id"])
-    upsert_streams({"voltage_updates": updates}, table, prepare, merge)
+    upsert_streams({"voltage_updates": updates}, table, FACTOR_KEY, prepare, merge)
 
 
 def stream_factor_upsert(

@@ -46,7 +46,7 @@ def track_traffic(feeds: Streams, table: Table) -> None:
         )
 
     merge = partial(_add_traffic, period="slot_start")
-    upsert_streams(feeds, table, prepare, merge, idempotent=False)
+    upsert_streams(feeds, table, ["feed", "slot_start"], prepare, merge, idempotent=False)
 
 
 def sliding_traffic(quarter_hours: DataFrame) -> DataFrame:
@@ -67,12 +67,12 @@ def _add_traffic(rows: DataFrame, period: ColumnOrName) -> DataFrame:
 
 def track_sessions(feeds: Streams, table: Table) -> None:
     """Keep each meter's sessions, cut at midnight so that a batch rewrites only its own dates."""
+    keys = ["meter_id", "reading_date"]
 
     def merge(parts: DataFrame) -> DataFrame:
         # Parts that start within one gap-long period belong together. Adding them up first leaves
         # the window 48 rows per meter and date at most.
         period = period_no("session_start", SESSION_GAP).alias("period")
-        keys = ["meter_id", "reading_date"]
         return join_sessions(_add_sessions(parts, [*keys, period]), keys)
 
     def prepare(deliveries: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def track_sessions(feeds: Streams, table: Table) -> None:
             F.lit(1).alias("deliveries"),
         )
 
-    upsert_streams(feeds, table, prepare, merge, idempotent=False)
+    upsert_streams(feeds, table, keys, prepare, merge, idempotent=False)
 
 
 def join_sessions(parts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -123,7 +123,7 @@ def track_newest_readings(feeds: Streams, table: Table) -> None:
             arrival.alias("last_arrival"),
         )
 
-    upsert_streams(feeds, table, prepare, merge)
+    upsert_streams(feeds, table, ["meter_id"], prepare, merge)
 
 
 def flag_silent_meters(newest: DataFrame, topology: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def track_confirmations(feeds: Streams, table: Table, main_feed: int = 1) -> Non
         usable = deliveries.where(is_usable())
         return usable.select(*READING_KEY, "arrival_timestamp", *flags, reading_date())
 
-    upsert_streams(feeds, table, prepare, merge)
+    upsert_streams(feeds, table, READING_KEY, prepare, merge)
 
 
 def stream_sliding_traffic(

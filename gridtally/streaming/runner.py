@@ -1,6 +1,6 @@
 """Feed several streams, batch by batch, to one function that keeps tables up to date."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,9 +55,14 @@ def drain(
 
 
 def upsert_streams(
-    streams: Streams, table: Table, prepare: Transform, merge: Transform, idempotent: bool = True
+    streams: Streams,
+    table: Table,
+    keys: Sequence[str],
+    prepare: Transform,
+    merge: Transform,
+    idempotent: bool = True,
 ) -> None:
-    """Keep a keyed table current: `prepare` turns rows into changes, `merge` folds them in.
+    """Keep a table current: `prepare` turns rows into changes, `merge` folds them in by key.
 
     A merge that counts or adds is not `idempotent`. The table then records each batch's number
     together with its rows, and a batch that comes again is skipped.
@@ -66,9 +71,9 @@ def upsert_streams(
     def apply(batch: Batch) -> None:
         table.recover()
         if idempotent:
-            upsert_into(table, batch.rows, merge)
+            upsert_into(table, batch.rows, keys, merge)
         elif table.progress(batch.source) != batch.number:
-            upsert_into(table, batch.rows, merge, progress={batch.source: batch.number})
+            upsert_into(table, batch.rows, keys, merge, progress={batch.source: batch.number})
 
     drain(streams, table, apply, prepare)
 

@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.session import build_session
+from gridtally.sources.scratch import LOOKUP_SETTING
 from tests.made_up import odd_tables, write_tables
 
+# Settings under which everything counts as too large to broadcast.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", LOOKUP_SETTING: "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

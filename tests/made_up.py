@@ -87,18 +87,21 @@ def write_tables(data_dir: Path | str, tables: Mapping[str, Sequence[tuple]]) ->
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """All input tables, dense with ties, repeats, nulls, overlaps and values that are no numbers."""
+    """All input tables, dense with ties, repeats, nulls, overlaps and non-finite values."""
     rng = random.Random(seed)
     copies = _topology_copies(rng)
     present = copies.pop()
     deliveries = _deliveries(rng)
-    numbered = [(*row, no) for no, copy in zip((-2, 1, 4, 5, 9), copies, strict=True) for row in copy]
+    numbers = (-2, 1, 4, 5, 9)
+    numbered = [(*row, no) for no, copy in zip(numbers, copies, strict=True) for row in copy]
     updates = [_damaged(rng, _factor(rng), 0.1) for _ in range(60)]
     updates += [(HOT_METER, rng.choice([1, 2, None]), day(0)) for _ in range(12)]
     visits = [(rng.choice(METERS), day(rng.randrange(8)), rng.random() < 0.3) for _ in range(60)]
     return {
         **{name: _with_repeats(rng, rng.sample(deliveries, 1_800)) for name in FEEDS.values()},
-        "meter_voltage": _with_repeats(rng, [_damaged(rng, _factor(rng), 0.05) for _ in range(170)]),
+        "meter_voltage": _with_repeats(
+            rng, [_damaged(rng, _factor(rng), 0.05) for _ in range(170)]
+        ),
         "voltage_updates": _with_serials(rng, updates),
         "meter_topology": present,
         # Copy 0 has no usable row at all.

@@ -19,7 +19,7 @@ def stopped_at(owner: object, method: str, after: bool = False) -> Iterator[None
             original(*args, **kwargs)
         raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, method, stop)
         yield
 

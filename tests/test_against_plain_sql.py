@@ -6,6 +6,7 @@ from gridtally import queries
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.plain_sql import plain_sql
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import NO_BROADCAST
 
 ALL = [getattr(queries, name) for name in queries.__all__]
 STATED = [query for query in ALL if plain_sql(query)]
@@ -16,6 +17,7 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.enriched_readings_table,
     queries.enrichment_coverage_audit,
     queries.factor_change_feed,
+    queries.feed_onboarding,
     queries.feed_validation_quarantine,
     queries.load_duration_curve,
     queries.meter_id_range_audit,
@@ -47,7 +49,7 @@ def test_on_odd_rows(spark, odd_dir, query):
 
 @pytest.mark.parametrize("query", WITH_A_PATH_FOR_LARGE_GROUPS)
 def test_with_groups_sliced_and_nothing_broadcast(spark, odd_dir, configure, query):
-    configure({LARGE_GROUP_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({LARGE_GROUP_SETTING: "3", **NO_BROADCAST})
     check(spark, query, odd_dir)
 
 

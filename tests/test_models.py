@@ -190,8 +190,8 @@ class TestForecast:
     def test_later_readings_do_not_change_the_forecast(self, spark, odd_dir):
         values = current_values(Inputs(spark, odd_dir).deliveries())
         history = values.where(F.col("reading_date") < day(2))
-        whole, blind = (forecast_day(rows, day(2)).drop("actual_value") for rows in (values, history))
-        assert_same_rows(whole, blind)
+        whole, blind = forecast_day(values, day(2)), forecast_day(history, day(2))
+        assert_same_rows(whole.drop("actual_value"), blind.drop("actual_value"))
         assert np.isfinite(whole.toPandas().forecast_value).all()
 
 
@@ -200,8 +200,8 @@ class TestFaults:
         model_dir = str(tmp_path / "model")
         scores = queries.meter_fault_classifier(spark, medium_dir, model_dir)
         inputs = Inputs(spark, medium_dir)
-        visits = inputs.table("meter_inspections")
-        visits = visits.where(F.isnotnull("meter_id") & (visits.inspection_date >= date(2024, 3, 3)))
+        visits = inputs.table("meter_inspections").dropna(subset="meter_id")
+        visits = visits.where(visits.inspection_date >= date(2024, 3, 3))
 
         judged = scores.join(visits.dropna(), "inspection_id").toPandas()
         assert share_of_pairs_ranked_right(judged.fault_score, judged.faulty) >= 0.85
@@ -231,8 +231,8 @@ class TestFaults:
 class TestAnomalies:
     def test_faulty_days_score_higher_without_any_label(self, spark, medium_dir):
         scores = queries.meter_day_anomaly_scores(spark, medium_dir).toPandas()
-        visits = select("SELECT *, inspection_date AS reading_date FROM meter_inspections", medium_dir)
-        judged = scores.merge(visits.dropna(), on=["meter_id", "reading_date"])
+        visits = select("FROM meter_inspections", medium_dir).dropna()
+        judged = scores.merge(visits.rename(columns={"inspection_date": "reading_date"}))
         assert share_of_pairs_ranked_right(judged.anomaly_score, judged.faulty.astype(bool)) >= 0.85
 
     def test_every_odd_meter_day_gets_a_finite_score(self, spark, odd_dir):
@@ -250,7 +250,8 @@ class TestAnomalies:
         values = current_values(inputs.deliveries()).withColumn(
             "reading_value", F.col("reading_value") * F.when(tampered, 0.3).otherwise(1)
         )
-        scores = anomaly_scores(values, inputs.table("meter_voltage"), inputs.table("meter_topology"))
+        factors, topology = inputs.table("meter_voltage"), inputs.table("meter_topology")
+        scores = anomaly_scores(values, factors, topology)
         found = scores.where(tampered).first()
         assert found.main_signal == "level"
         assert found.anomaly_score > scores.toPandas().anomaly_score.quantile(0.95)

@@ -111,8 +111,9 @@ class TestChanges:
 class TestIntervals:
     def test_join_is_half_open_and_keeps_gaps_and_overlaps(self, spark, any_group_size):
         spans = [(1, 6, 12, "N"), (1, 12, 18, "S"), (1, 11, 13, "W"), (1, 30, 31, "E")]
-        spans += [(1, 7, None, "open"), (1, 9, 3, "inverted"), (2, 0, 99, "other"), (None, 0, 9, "")]
-        facts = frame(spark, [(1, 5), (1, 6), (1, 12), (1, 18), (2, 1), (None, 6)], "key int, t int")
+        spans += [(1, 7, None, "open"), (1, 9, 3, "inverted"), (2, 0, 9, "other"), (None, 0, 9, "")]
+        points = [(1, 5), (1, 6), (1, 12), (1, 18), (2, 1), (None, 6)]
+        facts = frame(spark, points, "key int, t int")
         intervals = frame(spark, spans, "key bigint, low int, high int, label string")
         assert rows_of(interval_join(facts, intervals, ["key"], "t", "low", "high")) == [
             (1, 5, None),
@@ -129,9 +130,9 @@ class TestIntervals:
             interval_join(spark.range(1), spark.range(1), [], "id", "id", "id")
 
     def test_only_a_cut_strictly_inside_splits(self, spark):
-        intervals = frame(spark, [(1, 0, 90, "N"), (2, 0, 2, "N")], "key int, a int, b int, r string")
+        spans = frame(spark, [(1, 0, 90, "N"), (2, 0, 2, "N")], "key int, a int, b int, r string")
         cuts = frame(spark, [(1, 0, 90, 2), (2, 0, 2, 2)], "key int, a int, b int, cut int")
-        pieces = split_intervals(intervals, cuts, ["key"], "a", "b", "cut", {"r": ("r", F.lit("S"))})
+        pieces = split_intervals(spans, cuts, ["key"], "a", "b", "cut", {"r": ("r", F.lit("S"))})
         assert rows_of(pieces) == [(1, 0, 2, "N"), (1, 2, 90, "S"), (2, 0, 2, "N")]
 
 
@@ -172,7 +173,8 @@ class TestOrdered:
     def test_runs_of_equal_values(self, spark, any_group_size, pairs):
         rows, groups = self.groups(pairs)
         runs = [list(run) for own in groups for _, run in groupby(own, lambda row: row[2])]
-        found = equal_value_runs(frame(spark, rows, self.SCHEMA), ["key"], "place", "value", None, 2)
+        values = frame(spark, rows, self.SCHEMA)
+        found = equal_value_runs(values, ["key"], "place", "value", min_rows=2)
         assert rows_of(found, "key", "run_start", "value", "run_end", "run_rows") == [
             (*run[0], run[-1][1], len(run)) for run in runs if len(run) >= 2
         ]
@@ -234,7 +236,9 @@ class TestFunctions:
 
     def test_draws_are_even_and_within_their_bounds(self, spark):
         draws = spark.range(6_000).select(
-            uniform(1, "id", low=10, high=500), uniform_int(2, "id", low=1, high=4), pick("AB", 3, "id")
+            uniform(1, "id", low=10, high=500),
+            uniform_int(2, "id", low=1, high=4),
+            pick("AB", 3, "id"),
         )
         doubles, integers, labels = zip(*draws.collect(), strict=True)
         assert 10 <= min(doubles) < 11 and 499 < max(doubles) < 500

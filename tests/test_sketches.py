@@ -84,8 +84,8 @@ def test_screen_finds_every_stored_key_and_few_others(spark, data_dir):
 def test_screen_of_off_tick_keys_is_small_and_can_be_opened_again(spark, tmp_path):
     def keys(first, count):
         instant = F.timestamp_micros(F.unix_micros(F.lit(at())) + F.col("id") * 1_000 + 1)
-        rows = spark.range(first, first + count)
-        return rows.select(F.lit(7).cast("long").alias("meter_id"), instant.alias("reading_timestamp"))
+        columns = {"meter_id": F.lit(7).cast("long"), "reading_timestamp": instant}
+        return spark.range(first, first + count).withColumns(columns)
 
     KeyScreen(spark, tmp_path).build(keys(0, 100_000))
     screen = KeyScreen(spark, tmp_path)

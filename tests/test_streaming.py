@@ -34,7 +34,8 @@ STREAMED = (*FEEDS.values(), "voltage_updates")
 def test_two_runs_with_a_replayed_batch_equal_one(spark, tmp_path, job, write):
     """The second run is stopped after its write, but before Spark learns that the batch is done."""
     tables = odd_tables(seed=3)
-    data_dir = write_tables(tmp_path / "in", tables | {name: tables[name][::2] for name in STREAMED})
+    first_halves = {name: tables[name][::2] for name in STREAMED}
+    data_dir = write_tables(tmp_path / "in", tables | first_halves)
     out_dir = str(tmp_path / "out")
     job(spark, data_dir, out_dir)
 
@@ -64,13 +65,15 @@ def test_each_row_is_delivered_once_as_feeds_join(spark, tmp_path):
 
 
 def test_a_late_correction_rewrites_only_its_date_and_bad_rows_are_kept(spark, tmp_path):
-    first = [(1, at(days), 20.0, "A", at(400)) for days in (0, 1, 399)] + [(1, at(), 9.0, "A", None)]
+    first = [(1, at(days), 20.0, "A", at(400)) for days in (0, 1, 399)]
+    first.append((1, at(), 9.0, "A", None))
     inputs = Inputs(spark, write_tables(tmp_path / "in", {FEEDS[1]: first}))
     readings = CurrentReadings(spark, str(tmp_path / "out"))
     readings.ingest(inputs.feed_streams())
     before = data_files(readings.table)
 
-    late = [(1, at(), 30.0, "B", at(401)), (1, at(), 99.0, "A", at(1)), (None, at(), 8.0, "A", at())]
+    late = [(1, at(), 30.0, "B", at(401)), (1, at(), 99.0, "A", at(1))]
+    late.append((None, at(), 8.0, "A", at()))
     append_file(inputs.data_dir, FEEDS[3], late)
     readings.ingest(inputs.feed_streams())
 

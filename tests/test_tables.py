@@ -73,7 +73,8 @@ class TestTable:
 
     @pytest.mark.parametrize("dates", [None, [day(0), day(1), None]])
     def test_a_stopped_rewrite_loses_no_rows_and_is_applied_once(self, spark, table, dates):
-        doubled = table.read(dates).withColumn("voltage_multiplier", F.col("voltage_multiplier") * 2)
+        stored = table.read(dates)
+        doubled = stored.withColumn("voltage_multiplier", stored.voltage_multiplier * 2)
         with stopped_while_replacing(table):
             table.rewrite(doubled, dates, {"source": 7})
 
@@ -85,8 +86,9 @@ class TestTable:
         assert rows_of(spark.read.parquet(table.data_path)) == expected
 
     def test_a_failing_query_leaves_the_table_as_it_was(self, table):
+        failing = table.read().where(F.raise_error("bad row").isNull())
         with pytest.raises(Exception, match="bad row"):
-            table.rewrite(table.read().where(F.raise_error("bad row").isNull()), None, {"source": 7})
+            table.rewrite(failing, progress={"source": 7})
         assert rows_of(table.read()) == ROWS
         assert table.progress("source") is None
 
@@ -193,7 +195,7 @@ class TestCatalog:
 
 
 class TestInputTables:
-    def test_merge_reports_rivals_survives_a_stop_and_spares_other_dates(self, spark, table, caplog):
+    def test_merge_warns_survives_a_stop_and_spares_other_dates(self, spark, table, caplog):
         updates = [(1, 1, 8, day(0)), (2, 1, 9, day(0)), (3, 5, 9, day(1)), (4, 3, 9, None)]
         updates = frame(spark, updates, SCHEMAS["voltage_updates"])
         before = data_files(table)

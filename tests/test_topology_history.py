@@ -31,15 +31,16 @@ def trace_one_by_one(snapshots, present):
         return {row[:3] for row in rows if None not in row[:3] and row[1] < row[2]}
 
     numbers = sorted({row[5] for row in snapshots})
-    copies = [proper(row for row in snapshots if row[5] == no) for no in numbers] + [proper(present)]
+    copies = [proper(row for row in snapshots if row[5] == no) for no in numbers]
+    copies.append(proper(present))
     numbers.append(max(numbers, default=0) + 1)
     traced = []
     for interval in copies[-1]:
         (meter, start, end), copy, reshapings = interval, len(copies) - 1, 0
         while copy > 0:
             if (meter, start, end) not in copies[copy - 1]:
-                vanished = copies[copy - 1] - copies[copy]
-                around = [(e - s, s, e) for m, s, e in vanished if m == meter and s <= start < end <= e]
+                vanished = [row for row in copies[copy - 1] - copies[copy] if row[0] == meter]
+                around = [(e - s, s, e) for _, s, e in vanished if s <= start and end <= e]
                 if not around:
                     break
                 _, start, end = min(around)
@@ -76,4 +77,5 @@ def test_lineage_of_an_interval_reshaped_in_every_copy(spark, tmp_path, copies):
     snapshots = [(1, at(no), at(99), "North", at(), no) for no in range(copies)]
     present = [(1, at(50), at(99), "North", at())]
     data_dir = write_tables(tmp_path, {"topology_snapshots": snapshots, "meter_topology": present})
-    assert_same_rows(queries.interval_lineage(spark, data_dir), trace_one_by_one(snapshots, present))
+    expected = trace_one_by_one(snapshots, present)
+    assert_same_rows(queries.interval_lineage(spark, data_dir), expected)
