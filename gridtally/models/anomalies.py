@@ -15,7 +15,7 @@ from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.factors import FACTOR_KEY, largest_factors
 from gridtally.plans.readings import current_values
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import as_lookup, materialize
 
 # The factors that a meter normally has.
 USUAL_FACTORS = (1, 2, 3)
@@ -63,7 +63,8 @@ def anomaly_scores(readings: DataFrame, factors: DataFrame, topology: DataFrame)
 
 
 def _signals(readings: DataFrame, factors: DataFrame, topology: DataFrame) -> DataFrame:
-    days = meter_days(readings).withColumn("noon", shift(midnight("reading_date"), 12 * HOUR))
+    noon = shift(midnight("reading_date"), 12 * HOUR)
+    days = materialize(meter_days(readings)).withColumn("noon", noon)
     like_days = Window.partitionBy("meter_id", is_weekend("reading_date"))
     coverage = F.col("coverage")
 
@@ -84,7 +85,7 @@ def _signals(readings: DataFrame, factors: DataFrame, topology: DataFrame) -> Da
     regional = compared.groupBy("region", "reading_date").agg(
         F.when(F.count("*") >= 10, F.percentile_approx("level_change", 0.5)).alias("common_change")
     )
-    compared = lookup_join(compared, regional, ["region", "reading_date"])
+    compared = lookup_join(compared, as_lookup(regional), ["region", "reading_date"])
     own_change = F.col("level_change") - F.coalesce("common_change", F.lit(0.0))
     usual_factor = F.coalesce(F.col("voltage_multiplier").isin(*USUAL_FACTORS), F.lit(False))
     # A day with hours missing has another mean and shape for that reason alone.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import is_weekend
 from gridtally.models.features import meter_days
-from gridtally.operators.joins import lookup_join
+from gridtally.operators.joins import salted_lookup_join
 from gridtally.plans.readings import current_values
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import materialize, scratch_dir
@@ -43,7 +43,7 @@ def with_fault_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("implausible_share"),
         F.col("coverage"),
     ]
-    joined = lookup_join(
+    joined = salted_lookup_join(
         visits,
         days.withColumnRenamed("reading_date", "inspection_date"),
         ["meter_id", "inspection_date"],

@@ -7,13 +7,10 @@ region's other meters stood against their usual values in that very hour, and `m
 meter itself stood in the rest of that day.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import (
-    DAY,
     HOUR,
     TICK,
     is_weekend,
@@ -26,15 +23,19 @@ from gridtally.functions.values import is_finite, latest_value
 from gridtally.models.features import HOURS, hourly_means
 from gridtally.operators import slots
 from gridtally.operators.joins import lookup_join
+from gridtally.operators.sets import union_all
 from gridtally.plans.enrichment import with_one_region
-from gridtally.plans.readings import READING_KEY, is_usable, with_time_keys
-from gridtally.reports.completeness import LONGEST_INTERPOLATED_GAP
+from gridtally.plans.readings import (
+    EARLIEST_DELIVERY,
+    LATEST_DELIVERY,
+    READING_KEY,
+    is_plausible,
+    is_usable,
+    with_time_keys,
+)
+from gridtally.reports.completeness import LONGEST_INTERPOLATED_GAP, interpolate_gaps
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
-
-# A reading whose first delivery came earlier or later than this has a wrong clock. Taken at its
-# word, it would open a gap of years.
-EARLIEST_DELIVERY, LATEST_DELIVERY = -DAY, timedelta(days=365)
+from gridtally.sources.scratch import as_lookup, materialize
 
 # An index is drawn towards 1 as if this many more hours had been exactly as usual.
 _PRIOR_HOURS = 4
@@ -44,10 +45,12 @@ _METER_DAY = ("meter_id", "reading_date")
 
 
 def estimate_long_gaps(
-    deliveries: DataFrame, topology: DataFrame, longer_than: int = LONGEST_INTERPOLATED_GAP
+    known: DataFrame, topology: DataFrame, longer_than: int = LONGEST_INTERPOLATED_GAP
 ) -> DataFrame:
-    """One row per tick of each gap of more than `longer_than` ticks between two known points."""
-    known = materialize(_known_points(deliveries))
+    """One row per tick of each gap of more than `longer_than` ticks between two known points.
+
+    `known` is read more than once, so it should be stored.
+    """
     hours = materialize(hourly_means(known))
     usual = materialize(_usual_values(hours))
 
@@ -59,7 +62,8 @@ def estimate_long_gaps(
         (F.col("mean") / F.col("usual_value")).alias("ratio"),
     )
     ratios = materialize(with_one_region(ratios, topology, "hour_start"))
-    by_region = ratios.groupBy(*_REGION_HOUR).agg(_index(F.col("ratio")).alias("region_index"))
+    region_index = _index(F.col("ratio")).alias("region_index")
+    by_region = as_lookup(ratios.groupBy(*_REGION_HOUR).agg(region_index))
     own_ratio = F.col("ratio") / F.coalesce("region_index", F.lit(1.0))
     by_meter = (
         lookup_join(ratios, by_region, _REGION_HOUR)
@@ -82,8 +86,27 @@ def estimate_long_gaps(
     )
 
 
-def _known_points(deliveries: DataFrame) -> DataFrame:
-    """The readings on a tick with a finite value and a believable time."""
+def complete_series(known: DataFrame, topology: DataFrame) -> DataFrame:
+    """Every tick from a meter's first to its last known point, with a value and its `quality`.
+
+    That is "actual", "interpolated" in a short gap, or "estimated" in a long one.
+    """
+    parts = {
+        "actual": (known, "reading_value"),
+        "interpolated": (interpolate_gaps(known), "estimated_value"),
+        "estimated": (estimate_long_gaps(known, topology), "estimated_value"),
+    }
+    return union_all(
+        rows.select(*READING_KEY, F.col(value).alias("value"), F.lit(quality).alias("quality"))
+        for quality, (rows, value) in parts.items()
+    )
+
+
+def known_points(deliveries: DataFrame) -> DataFrame:
+    """The readings on a tick with a finite value and a believable time.
+
+    Taken at its word, a wrong clock would open a gap of years.
+    """
     instant = F.col("reading_timestamp")
     readings = (
         deliveries.where(is_usable() & on_tick(instant))
@@ -144,4 +167,12 @@ def _index(ratio: Column) -> Column:
 def long_gap_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate gaps of more than two hours from the meter's own history and its region's load."""
     inputs = Inputs(spark, data_dir)
-    return estimate_long_gaps(inputs.deliveries(), inputs.table("meter_topology"))
+    known = materialize(known_points(inputs.deliveries()))
+    return estimate_long_gaps(known, inputs.table("meter_topology"))
+
+
+def settlement_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give settlement an unbroken series per meter, with gaps and implausible values estimated."""
+    inputs = Inputs(spark, data_dir)
+    known = materialize(known_points(inputs.deliveries()).where(is_plausible()))
+    return complete_series(known, inputs.table("meter_topology"))

@@ -2,7 +2,7 @@
 
 No side is ever forced into a broadcast, because dimensions grow with the fleet. Spark broadcasts
 one that is under its size threshold and shuffles otherwise. Where one key may hold many of the
-facts, pass both sides through `skew.salt_hot_keys` first.
+facts, use `salted_lookup_join`, or pass the sides of several joins through `salt_hot_keys` once.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import all_of
-from gridtally.operators.skew import find_cuts, large_group_rows
+from gridtally.operators.skew import SALT, find_cuts, large_group_rows, salt_hot_keys
 
 # A fact is tested against every interval of its key. Keys with more are cut into time slices.
 _INTERVALS_PER_KEY = 1_000
@@ -23,6 +23,12 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
     return facts.join(dimension, list(keys), "left").select(*facts.columns, *payload)
 
 
+def salted_lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `lookup_join` in which one key, null included, may hold any share of the facts."""
+    facts, dimension = salt_hot_keys(facts, [dimension], keys)
+    return lookup_join(facts, dimension, [*keys, SALT]).drop(SALT)
+
+
 def interval_join(
     facts: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:

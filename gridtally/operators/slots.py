@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import ColumnOrName, as_column, bit, floor_div
+from gridtally.operators.joins import salted_lookup_join
 
 # Twelve hours of quarter-hours: one upload of a meter collapses into one word before the shuffle.
 SLOTS_PER_WORD = 48
@@ -57,17 +58,17 @@ def with_slots_before(
     """Add `slots_before` to each probe: in how many earlier slots its key has rows."""
     probes = probes.withColumn("word", word_no(slot))
     words = (
-        rows.join(probes.select(*keys).distinct(), list(keys), "left_semi")
-        .select(*keys, word_no(slot).alias("word"), slot_bit(slot).alias("bits"))
+        rows.select(*keys, word_no(slot).alias("word"), slot_bit(slot).alias("bits"))
         .unionByName(probes.select(*keys, "word", F.lit(0).alias("bits")))
         .groupBy(*keys, "word")
         .agg(F.bit_or("bits").alias("bits"))
+        .join(probes.select(*keys).distinct(), list(keys), "left_semi")
     )
     through = F.sum(F.bit_count("bits")).over(Window.partitionBy(*keys).orderBy("word"))
     words = words.withColumn("slots_before", through - F.bit_count("bits"))
     within_word = F.bit_count(F.col("bits").bitwiseAND(slot_bit(slot) - 1))
     return (
-        probes.join(words, [*keys, "word"])
+        salted_lookup_join(probes, words, [*keys, "word"])
         .withColumn("slots_before", F.col("slots_before") + within_word)
         .drop("word", "bits")
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import utc, utc_date
 from gridtally.functions.values import all_present
-from gridtally.operators.joins import lookup_join
+from gridtally.operators.joins import salted_lookup_join
 from gridtally.operators.sets import except_distinct, union_all
-from gridtally.operators.skew import SALT, salt_hot_keys
 from gridtally.plans.readings import CHANNELS, READING_KEY, is_plausible, reading_date
 from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
@@ -68,7 +67,6 @@ def with_failure_reason(deliveries: DataFrame, topology: DataFrame) -> DataFrame
     # The unknown meters are normally few, so that the deliveries need no shuffle to meet them.
     unknown = except_distinct(deliveries.select("meter_id"), topology.select("meter_id"))
     unknown = materialize(unknown).withColumn("unknown", F.lit(True))
-    salted, unknown = salt_hot_keys(deliveries, [unknown], ["meter_id"])
     rules = {
         "null_key": ~all_present(*READING_KEY),
         "null_arrival": F.isnull("arrival_timestamp"),
@@ -78,7 +76,7 @@ def with_failure_reason(deliveries: DataFrame, topology: DataFrame) -> DataFrame
         "unknown_meter": F.col("unknown"),
     }
     reason = F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
-    judged = lookup_join(salted, unknown, ["meter_id", SALT])
+    judged = salted_lookup_join(deliveries, unknown, ["meter_id"])
     return judged.select(*deliveries.columns, reason.alias("reason"))
 
 

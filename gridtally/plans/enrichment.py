@@ -12,7 +12,7 @@ from gridtally.operators.joins import interval_join, lookup_join
 from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
 from gridtally.plans.factors import FACTOR_KEY
 from gridtally.plans.readings import current_readings, current_values
-from gridtally.plans.topology import END, INTERVAL_KEY, START, keyed_intervals
+from gridtally.plans.topology import END, START, keyed_intervals
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.scratch import scratch_dir
@@ -29,7 +29,7 @@ def enrich(
     intervals: DataFrame,
     dates: Collection[date] | None = None,
 ) -> DataFrame:
-    """Add the factor, the scaled and the tripled value, the region and its `update_timestamp`.
+    """Add the factor, the scaled and the tripled value, and the attributes of the interval.
 
     A reading appears once per combination of its factor rows and covering intervals. Lacking
     either, it stays, with nulls.
@@ -39,7 +39,7 @@ def enrich(
     are shuffled once. Give their `dates` where they are known, which spares a pass to find them.
     """
     factors = factors.select(*FACTOR_KEY, "voltage_multiplier")
-    intervals = intervals.select(*INTERVAL_KEY, "region", "update_timestamp")
+    intervals = intervals.drop("starting_date", "ending_date")
     factor_keys, interval_keys = [*FACTOR_KEY, SALT], ["meter_id", SALT]
     if not fits_broadcast(intervals):
         dates = distinct_dates(readings, "reading_date") if dates is None else dates
@@ -75,7 +75,8 @@ def with_covered_dates(intervals: DataFrame, dates: Collection[date]) -> DataFra
 
 def with_one_region(rows: DataFrame, topology: DataFrame, at: str) -> DataFrame:
     """The distinct rows, each with the `region` of the last written interval that covers it."""
-    claimed = interval_join(rows, keyed_intervals(topology), ["meter_id"], at, START, END)
+    salted, intervals = salt_hot_keys(rows, [keyed_intervals(topology)], ["meter_id"])
+    claimed = interval_join(salted, intervals, ["meter_id", SALT], at, START, END)
     region = F.max(F.struct("update_timestamp", "region"))["region"]
     return claimed.groupBy(*rows.columns).agg(region.alias("region"))
 

@@ -8,7 +8,7 @@ largest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.time import utc_date, utc_hour
+from gridtally.functions.time import DAY, utc_date, utc_hour
 from gridtally.functions.values import all_present, latest_value
 from gridtally.operators.reshape import spread
 from gridtally.operators.upsert import latest_values, without_bookkeeping
@@ -30,6 +30,9 @@ LOWEST_VALUE, HIGHEST_VALUE = 10.0, 500.0
 # Values have two decimals. Half a hundredth keeps floating-point noise from deciding a comparison.
 VALUE_TOLERANCE = 0.005
 
+# A reading that is first delivered earlier or later than this after its time has a wrong clock.
+EARLIEST_DELIVERY, LATEST_DELIVERY = -DAY, 365 * DAY
+
 READINGS_LAYOUT = Layout("reading_date", (("reading_hour", "reading_timestamp"), "meter_id"))
 
 

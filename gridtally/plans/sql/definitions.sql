@@ -82,4 +82,16 @@ WITH deliveries AS (
     FROM meter_topology ANTI JOIN oldest_cuts USING (meter_id, starting_timestamp, ending_timestamp)
     UNION SELECT meter_id, starting_timestamp, cut, first_region, requested_at FROM oldest_cuts
     UNION SELECT meter_id, cut, ending_timestamp, second_region, requested_at FROM oldest_cuts
+), typed_instants AS (
+    SELECT typed, try_cast(trim(typed, ' ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS instant
+    FROM (SELECT from_text AS typed FROM reread_requests UNION SELECT to_text FROM reread_requests)
+    WHERE regexp_full_match(typed, ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')
+      AND trim(typed, ' ') NOT LIKE '0000%'
+), requests AS (
+    SELECT DISTINCT request_id, meter_id, f.instant AS from_timestamp, t.instant AS to_timestamp,
+           CASE WHEN f.instant IS NULL OR t.instant IS NULL THEN 'unreadable'
+                WHEN f.instant > t.instant THEN 'reversed' ELSE 'ok' END AS status
+    FROM reread_requests
+    LEFT JOIN typed_instants f ON f.typed = from_text
+    LEFT JOIN typed_instants t ON t.typed = to_text
 )

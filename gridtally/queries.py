@@ -6,9 +6,9 @@ from gridtally.models.faults import meter_fault_classifier
 from gridtally.models.forecast import meter_day_ahead_forecast
 from gridtally.models.limits import meter_limits_by_clipping
 from gridtally.models.load_shapes import load_shape_clusters, similar_load_meters
-from gridtally.models.long_gaps import long_gap_estimation
+from gridtally.models.long_gaps import long_gap_estimation, settlement_series
 from gridtally.plans.archive import feed_append_resume, feed_validation_quarantine
-from gridtally.plans.cuts import chained_cut_replay, topology_interval_split
+from gridtally.plans.cuts import chained_cut_replay, cut_request_outcomes, topology_interval_split
 from gridtally.plans.enrichment import enriched_readings_table
 from gridtally.plans.factors import factor_merge_update, factor_table_first_load
 from gridtally.plans.key_screen import approx_known_key_screen
@@ -27,7 +27,6 @@ from gridtally.reports.completeness import (
     expected_reading_grid,
     gap_interpolation,
     reading_gap_runs,
-    reread_request_coverage,
 )
 from gridtally.reports.consumption import (
     channel_daily_totals,
@@ -51,14 +50,20 @@ from gridtally.reports.feeds import (
     feed_high_water_marks,
     newest_rows_preview,
 )
-from gridtally.reports.meters import meter_cohort_assignment, meter_id_range_audit
+from gridtally.reports.meters import (
+    meter_clock_audit,
+    meter_cohort_assignment,
+    meter_id_range_audit,
+)
 from gridtally.reports.outages import regional_outage_events
 from gridtally.reports.regional_load import (
     coincident_peak_shares,
     region_calendar_subtotals,
     regional_daily_peak,
+    settled_regional_totals,
     top_meters_per_region,
 )
+from gridtally.reports.rereads import reread_missing_ranges, reread_request_coverage
 from gridtally.reports.sketches import (
     approx_heavy_senders,
     approx_reporting_meters,
@@ -111,6 +116,7 @@ __all__ = [
     "coincident_peak_shares",
     "cross_feed_reconciliation",
     "current_readings_stream_upsert",
+    "cut_request_outcomes",
     "daily_completeness",
     "daily_meter_totals",
     "daily_totals_as_known",
@@ -137,6 +143,7 @@ __all__ = [
     "load_shape_clusters",
     "long_gap_estimation",
     "meter_baseline_fit",
+    "meter_clock_audit",
     "meter_cohort_assignment",
     "meter_day_ahead_forecast",
     "meter_day_anomaly_scores",
@@ -160,9 +167,12 @@ __all__ = [
     "regional_daily_peak",
     "regional_instant_totals",
     "regional_outage_events",
+    "reread_missing_ranges",
     "reread_request_coverage",
     "rolling_day_consumption",
     "sequence_tie_conflicts",
+    "settled_regional_totals",
+    "settlement_series",
     "similar_load_meters",
     "stream_drop_resends",
     "stream_factor_upsert",

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import (
     TICK,
     TICKS_PER_DAY,
-    micros,
     on_tick,
-    parse_utc,
     period_no,
     period_offset,
     period_start,
     utc,
 )
-from gridtally.functions.values import all_of, floor_div, is_finite
+from gridtally.functions.values import all_of, is_finite
 from gridtally.operators import slots
-from gridtally.operators.joins import lookup_join
 from gridtally.operators.reshape import with_ticks
 from gridtally.plans.readings import (
     CHANNELS,
@@ -30,7 +27,6 @@ from gridtally.plans.readings import (
 )
 from gridtally.plans.topology import registered_meters
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
 
 # The longest gap, in ticks, that a straight line may bridge.
 LONGEST_INTERPOLATED_GAP = 8
@@ -120,49 +116,6 @@ def completeness_per_day(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def request_coverage(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Parse each request's range, and count its ticks and those for which a value is held.
-
-    Requests are not expanded into ticks or joined with readings. The held ticks are counted up
-    once per meter, and a request takes the difference of two lookups, whatever its length.
-    """
-    start, end = F.col("from_timestamp"), F.col("to_timestamp")
-    status = F.when(start <= end, "ok").when(start > end, "reversed").otherwise("unreadable")
-    ticks = floor_div(F.unix_micros(end) - F.unix_micros(start), micros(TICK)) + 1
-    parsed = (
-        requests.select(
-            "request_id",
-            "meter_id",
-            parse_utc("from_text").alias("from_timestamp"),
-            parse_utc("to_text").alias("to_timestamp"),
-        )
-        .distinct()
-        .withColumns({"status": status, "ticks_expected": F.when(start <= end, ticks)})
-    )
-    parsed = materialize(parsed)
-
-    # Ticks follow from the request's start, so each offset from the quarter-hour is its own grid.
-    first = period_no(start, TICK)
-    bounds = F.create_map(F.lit(-1), first, F.lit(1), first + F.col("ticks_expected"))
-    probes = parsed.where((start <= end) & F.isnotnull("meter_id")).select(
-        "request_id",
-        "meter_id",
-        period_offset(start, TICK).alias("offset"),
-        F.explode(bounds).alias("sign", "slot"),
-    )
-    held = deliveries.where(is_usable() & F.isnotnull("reading_value")).select(
-        "meter_id",
-        period_offset("reading_timestamp", TICK).alias("offset"),
-        period_no("reading_timestamp", TICK).alias("slot"),
-    )
-    counted = slots.with_slots_before(probes, held, ["meter_id", "offset"], "slot")
-    totals = counted.groupBy("request_id").agg(
-        F.sum(F.col("sign") * F.col("slots_before")).alias("ticks_held")
-    )
-    held_or_none = F.when(start <= end, F.coalesce("ticks_held", F.lit(0)))
-    return lookup_join(parsed, totals, ["request_id"]).withColumn("ticks_held", held_or_none)
-
-
 def expected_reading_grid(
     spark: SparkSession,
     data_dir: str,
@@ -188,9 +141,3 @@ def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how complete each meter's day is, in quarter-hours and in channels."""
     return completeness_per_day(Inputs(spark, data_dir).deliveries())
-
-
-def reread_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many ticks of each hand-typed time range the feeds already hold."""
-    inputs = Inputs(spark, data_dir)
-    return request_coverage(inputs.table("reread_requests"), inputs.deliveries())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import differs
-from gridtally.operators.joins import lookup_join
+from gridtally.operators.joins import salted_lookup_join
 from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.reshape import with_dates
 from gridtally.operators.upsert import latest_rows
@@ -27,7 +27,7 @@ def change_log(factors: DataFrame, updates: DataFrame) -> DataFrame:
         previous["new_multiplier"]
     )
     outcome = F.when(~matched, "unmatched").when(differs(before, new), "changed")
-    return lookup_join(chained, stored, FACTOR_KEY).select(
+    return salted_lookup_join(chained, stored, FACTOR_KEY).select(
         "update_id",
         *FACTOR_KEY,
         F.when(matched, before).alias("old_multiplier"),

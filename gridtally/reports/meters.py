@@ -1,4 +1,4 @@
-"""The fleet of meters: which ids are in use, and which trial cohort each meter is in."""
+"""The fleet of meters: which ids are in use, whose clock is off, and who is in which cohort."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import pick, uniform, uniform_int
+from gridtally.functions.time import TICK, micros, on_tick, period_offset, shift
+from gridtally.functions.values import floor_div
 from gridtally.operators.ordered import Running, with_running
+from gridtally.plans.readings import EARLIEST_DELIVERY, LATEST_DELIVERY, READING_KEY, is_usable
 from gridtally.reports.feeds import BATCH_SPAN
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import materialize
@@ -69,6 +72,44 @@ def id_ranges(deliveries: DataFrame, topology: DataFrame) -> DataFrame:
     return runs.select(F.inline(F.array_compact(F.array(used, free)))).withColumn("id_count", width)
 
 
+def clock_faults(deliveries: DataFrame) -> DataFrame:
+    """One row per meter with a reading off the quarter-hour or far from its first arrival.
+
+    `usual_offset_minutes` is the most common number of whole minutes, the smallest on ties, by
+    which its off-tick readings follow a quarter-hour. `usual_offset_share` is their share of them:
+    near 1 for a clock that is set wrong, and near 1/15 for a meter that reports at any time.
+    """
+    instant, arrival = F.col("reading_timestamp"), F.col("first_arrival")
+    minutes = floor_div(period_offset(instant, TICK), micros(timedelta(minutes=1)))
+    per_offset = (
+        deliveries.where(is_usable())
+        .groupBy(*READING_KEY)
+        .agg(F.min("arrival_timestamp").alias("first_arrival"))
+        .groupBy("meter_id", F.when(~on_tick(instant), minutes.cast("int")).alias("minutes"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(arrival < shift(instant, EARLIEST_DELIVERY)).alias("ahead"),
+            F.count_if(arrival > shift(instant, LATEST_DELIVERY)).alias("behind"),
+        )
+    )
+    off_tick = F.when(F.isnotnull("minutes"), F.col("count")).otherwise(0)
+    faults = {
+        "off_tick_readings": F.sum(off_tick),
+        "readings_far_ahead": F.sum("ahead"),
+        "readings_far_behind": F.sum("behind"),
+    }
+    return (
+        per_offset.groupBy("meter_id")
+        .agg(
+            F.sum("count").alias("readings"),
+            *[count.alias(name) for name, count in faults.items()],
+            F.min_by("minutes", F.struct(-off_tick, "minutes")).alias("usual_offset_minutes"),
+            F.try_divide(F.max(off_tick), F.sum(off_tick)).alias("usual_offset_share"),
+        )
+        .where(F.greatest(*faults) > 0)
+    )
+
+
 def meter_cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every meter a repeatable trial cohort and an upload minute within the batch."""
     inputs = Inputs(spark, data_dir)
@@ -80,3 +121,8 @@ def meter_id_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the range of meter ids for blocks that are free, silent or unregistered."""
     inputs = Inputs(spark, data_dir)
     return id_ranges(inputs.deliveries(), inputs.table("meter_topology"))
+
+
+def meter_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the meters whose clock is minutes or years off, so that it can be set."""
+    return clock_faults(Inputs(spark, data_dir).deliveries())

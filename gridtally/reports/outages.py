@@ -14,7 +14,7 @@ from gridtally.operators import slots
 from gridtally.plans.readings import is_usable
 from gridtally.plans.topology import END, START
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import as_lookup, materialize
 
 
 def outage_events(
@@ -34,7 +34,7 @@ def outage_events(
         silent * min_share.denominator >= F.col("members") * min_share.numerator
     )
     in_order = Window.partitionBy("region").orderBy("first_slot")
-    timeline = materialize(
+    timeline = as_lookup(
         slots.stack_ranges(states, ["region"], members=F.lit(1), silent="silent")
         .withColumns({"dark": dark, "opens": dark & ~F.lag(dark, 1, False).over(in_order)})
         .withColumn("event", F.count_if("opens").over(in_order))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import TICK, period_no, period_start, utc_date
 from gridtally.operators.rollups import top_per_group
-from gridtally.plans.enrichment import enrich_from_inputs, enriched_values
-from gridtally.plans.readings import current_readings
+from gridtally.plans.enrichment import enrich, enrich_from_inputs, enriched_values
+from gridtally.plans.factors import largest_factors
+from gridtally.plans.readings import current_readings, current_values
+from gridtally.reports.topology import repaired_timeline
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import as_lookup, materialize
 
@@ -80,6 +82,20 @@ def top_meters(enriched: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select(*keys, "rank_no", "meter_id", "scaled_sum")
 
 
+def settled_totals(readings: DataFrame, factors: DataFrame, topology: DataFrame) -> DataFrame:
+    """Consumption per date and region, with each reading counted exactly once.
+
+    Of several factors the largest counts, and of overlapping intervals the one written last.
+    """
+    enriched = enrich(readings, largest_factors(factors), materialize(repaired_timeline(topology)))
+    return enriched.groupBy("reading_date", "region").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.isnull("voltage_multiplier")).alias("readings_without_factor"),
+        F.sum("reading_value").alias("raw_sum"),
+        F.sum("reading_value_multiplier").alias("scaled_sum"),
+    )
+
+
 def _slot_values(enriched: DataFrame) -> DataFrame:
     value = F.col("reading_value_multiplier")
     slot = period_no("reading_timestamp", TICK)
@@ -119,3 +135,10 @@ def coincident_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_meters_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten largest consumers of each region and day."""
     return top_meters(enriched_values(Inputs(spark, data_dir)))
+
+
+def settled_regional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each region's day so that repeated factors and overlaps count no reading twice."""
+    inputs = Inputs(spark, data_dir)
+    factors, topology = inputs.table("meter_voltage"), inputs.table("meter_topology")
+    return settled_totals(current_values(inputs.deliveries()), factors, topology)

@@ -104,7 +104,7 @@ def update_into(
         raise ValueError("The key must include the date that the table is partitioned by.")
     table.recover()
     updates = materialize(updates)
-    named = table.read(distinct_dates(updates, date_column))
+    named = table.read(distinct_dates(updates, date_column)).select(*keys).distinct()
     dates = distinct_dates(named.join(updates, list(keys), "left_semi"), date_column)
     if before_write:
         before_write(dates)

@@ -109,10 +109,13 @@ class Table:
         is about the size of the largest date at most; by default, that of all the query reads.
         """
         file_bytes = self.layout.file_bytes
-        if file_bytes and (scanned_bytes(rows) if date_bytes is None else date_bytes) > file_bytes:
-            # Sizing and clustering files takes several passes, so compute the rows only once.
-            self.rewrite(rows, dates)
-            return
+        if file_bytes:
+            # Sizing and clustering many files takes several passes over the rows, and Spark clears
+            # a whole table before it computes them. Staging answers both.
+            many_files = (scanned_bytes(rows) if date_bytes is None else date_bytes) > file_bytes
+            if many_files or (dates is None and self.exists()):
+                self.rewrite(rows, dates)
+                return
         state = self.recover()
         rows = rows if dates is None else _conform(rows, state)
         arranged = one_file_per_date(rows, self.layout, len(dates or ())) if file_bytes else rows

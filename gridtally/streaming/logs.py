@@ -46,7 +46,7 @@ def overloads(
     factors = factors.where(is_among("reading_date", distinct_dates(delivered, "reading_date")))
     delivered, factors = salt_hot_keys(delivered, [largest_factors(factors)], FACTOR_KEY)
     scaled = F.col("reading_value") * F.col("voltage_multiplier")
-    alerts = (
+    alerts = materialize(
         delivered.join(factors, [*FACTOR_KEY, SALT])
         .where(is_finite(scaled) & (scaled > limit))
         .select(*columns, "voltage_multiplier", scaled.alias("scaled_value"), "reading_date")
@@ -64,7 +64,7 @@ def log_overloads(
     """Append each batch's new `overloads`. A later correction withdraws no alert."""
 
     def apply(batch: Batch) -> None:
-        alerts = materialize(overloads(batch.rows, factors, topology, limit))
+        alerts = overloads(batch.rows, factors, topology, limit)
         append_unseen(log, alerts, [*READING_KEY, "arrival_timestamp", "reading_value"])
 
     drain(feeds, log, apply)

@@ -17,6 +17,7 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.enriched_readings_table,
     queries.enrichment_coverage_audit,
     queries.factor_change_feed,
+    queries.factor_merge_update,
     queries.feed_onboarding,
     queries.feed_validation_quarantine,
     queries.load_duration_curve,
@@ -24,9 +25,11 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.meter_job_end_to_end,
     queries.ninety_day_period_grid,
     queries.reading_spike_outliers,
+    queries.reread_request_coverage,
     queries.stream_overload_alerts,
     queries.stuck_meter_runs,
     queries.topology_interval_audit,
+    queries.topology_interval_split,
     queries.topology_timeline_repair,
 ]
 

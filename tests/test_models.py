@@ -17,7 +17,7 @@ from gridtally.models.faults import score_visits, train_fault_model, with_fault_
 from gridtally.models.forecast import forecast_day
 from gridtally.models.limits import clipped_limits
 from gridtally.models.load_shapes import segment_meters
-from gridtally.models.long_gaps import estimate_long_gaps
+from gridtally.models.long_gaps import estimate_long_gaps, known_points
 from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.plain_sql import with_definitions
 from gridtally.plans.readings import current_values, with_time_keys
@@ -264,9 +264,8 @@ class TestLongGaps:
         meters = random.Random(0).sample(sorted(truth.meter_id.unique().tolist()), 25)
         first, last = at(0, 5), at(0, 16)
         hidden = F.col("meter_id").isin(meters) & F.col("reading_timestamp").between(first, last)
-        estimates = estimate_long_gaps(
-            inputs.deliveries().where(~hidden), inputs.table("meter_topology")
-        )
+        known = known_points(inputs.deliveries().where(~hidden))
+        estimates = estimate_long_gaps(known, inputs.table("meter_topology"))
 
         truth = truth.sort_values("reading_timestamp")
         outside = truth.reading_value.mask(truth.reading_timestamp.between(first, last))
@@ -286,3 +285,23 @@ class TestLongGaps:
         assert rows_of(result, "reading_timestamp", "estimated_value", "gap_ticks") == [
             (at() + tick * TICK, 50.0, 9) for tick in range(10, 19)
         ]
+
+    def test_settlement_series_has_every_tick_once(self, spark, odd_dir):
+        expected = """
+            WITH known AS (
+                SELECT meter_id, reading_timestamp AS known_at,
+                       arg_max(reading_value, (arrival_timestamp, reading_value)) AS amount,
+                       (epoch(lead(known_at) OVER (PARTITION BY meter_id ORDER BY known_at))
+                        - epoch(known_at))::BIGINT // 900 AS ticks
+                FROM usable WHERE epoch_us(reading_timestamp) % 900000000 = 0
+                GROUP BY meter_id, known_at
+                HAVING amount BETWEEN 10 AND 500 AND min(arrival_timestamp)
+                       BETWEEN known_at - INTERVAL 1 DAY AND known_at + INTERVAL 365 DAY)
+            SELECT meter_id, known_at + step * INTERVAL 15 MINUTE AS reading_timestamp,
+                   if(step = 0, amount, NULL) AS value,
+                   if(step = 0, 'actual', if(ticks <= 9, 'interpolated', 'estimated')) AS quality
+            FROM (SELECT *, unnest(range(coalesce(ticks, 1))) AS step FROM known)"""
+        series = queries.settlement_series(spark, odd_dir)
+        only_actual = series.withColumn("value", F.when(series.quality == "actual", series.value))
+        assert_same_rows(only_actual, run_sql(with_definitions(expected), odd_dir))
+        assert (series.toPandas()["value"] > 0).all()

@@ -4,7 +4,7 @@ import pytest
 
 from gridtally import queries
 from gridtally.functions.time import DAY
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import arrow_table, at, odd_tables, write_tables
 
 BOUNDS = "meter_id bigint, starting_timestamp timestamp, ending_timestamp timestamp"
@@ -65,6 +65,34 @@ def test_replay_of_a_long_chain_that_other_intervals_join(spark, tmp_path):
     assert_same_rows(queries.chained_cut_replay(spark, data_dir), replay_one_by_one(topology, cuts))
 
 
+def test_outcomes_of_odd_requests(spark, tmp_path):
+    tables = odd_tables(seed=2)
+    tables["meter_topology"].append((77, at(0), at(8), "North", at()))
+    for cut_id, end in ((9_001, 4), (9_002, 8)):
+        tables["topology_cuts"].append((cut_id, 77, at(0), at(end), at(end / 2), *[None] * 4))
+
+    present, gone = {row[:3] for row in tables["meter_topology"]}, set()
+    outcomes, missed = {}, {}
+    for cut_id, meter, start, end, cut, *_ in sorted(set(tables["topology_cuts"])):
+        key = (meter, start, end)
+        if None in key or not start < (cut := cut or start + 2 * DAY) < end:
+            outcomes[cut_id] = "invalid"
+        elif key in present:
+            outcomes[cut_id] = "applied"
+            present = present - {key} | {(meter, start, cut), (meter, cut, end)}
+            gone.add(key)
+        elif key in gone:
+            outcomes[cut_id] = "overtaken"
+        else:
+            missed[cut_id] = key
+    for cut_id, key in missed.items():
+        outcomes[cut_id] = "premature" if key in present | gone else "unknown"
+
+    result = queries.cut_request_outcomes(spark, write_tables(tmp_path, tables))
+    assert rows_of(result, "cut_id", "outcome") == sorted(outcomes.items())
+    assert len(set(outcomes.values())) == 5
+
+
 def test_lineage_of_odd_copies(spark, odd_dir, any_group_size):
     tables = odd_tables(seed=1)
     expected = trace_one_by_one(tables["topology_snapshots"], tables["meter_topology"])
