@@ -43,7 +43,8 @@ def interval_join(
     intervals = intervals.where(F.col(start) < F.col(end))
 
     limit = min(_INTERVALS_PER_KEY, large_group_rows(facts.sparkSession))
-    if cuts := find_cuts(intervals, keys, {"time": [start]}, limit):
+    unsalted = [key for key in keys if key != SALT]
+    if cuts := find_cuts(intervals, unsalted, {"time": [start]}, limit):
         facts = cuts.locate(facts, _slice=("time", [at])).fillna({"_slice": 0})
         intervals = (
             cuts.locate(intervals, _first=("time", [start]), _last=("time", [end]))

@@ -30,8 +30,9 @@ def latest_values(changes: DataFrame, keys: Sequence[str], order_by: Sequence[st
     """Give every column its own latest non-null value, so that null never overwrites.
 
     A change that is older than the row may still be the newest for one column. The output
-    therefore records, in a bookkeeping column beside each value, where in the order it came from.
-    To merge in more changes, union them with `allowMissingColumns=True` and call this again.
+    therefore has a bookkeeping column for each value: where in the order it came from, or null if
+    that is the row's own place. To merge in more changes, union them with the output, allowing
+    missing columns, and call this again.
     """
     columns = without_bookkeeping(changes).columns
     payload = [name for name in columns if name not in (*keys, *order_by)]
@@ -49,7 +50,7 @@ def latest_values(changes: DataFrame, keys: Sequence[str], order_by: Sequence[st
         *keys,
         last,
         *[F.col(name)["value"].alias(name) for name in payload],
-        *[F.col(name)["as_of"].alias(_AS_OF + name) for name in payload],
+        *[F.nullif(F.col(name)["as_of"], "_position").alias(_AS_OF + name) for name in payload],
     ).select(*columns, *[_AS_OF + name for name in payload])
 
 
