@@ -17,11 +17,16 @@ from gridtally.sources.tables import Dates, Table
 _TOLERATED_SPREAD = 2.0
 
 
-def is_compact(file_sizes: Collection[int], file_bytes: int) -> bool:
-    """Whether a date has about as few files as its size allows, and none far above the target."""
-    full_files = sum(file_sizes) / file_bytes
-    allowed = 1 if full_files < 0.5 else math.ceil(1.5 * full_files) + 1
-    return len(file_sizes) <= allowed and max(file_sizes, default=0) <= 2 * file_bytes
+def scattered_dates(table: Table) -> set[date | None]:
+    """The dates with many more files than their size calls for, or one far above the target."""
+    target = table.layout.file_bytes
+
+    def is_scattered(sizes: Collection[int]) -> bool:
+        full_files = sum(sizes) / target
+        allowed = 1 if full_files < 0.5 else math.ceil(1.5 * full_files) + 1
+        return len(sizes) > allowed or max(sizes, default=0) > 2 * target
+
+    return {day for day in table.dates() if is_scattered(table.file_sizes(day).values())}
 
 
 def recluster(table: Table, dates: Dates | None = None) -> None:
@@ -33,10 +38,10 @@ def recluster(table: Table, dates: Dates | None = None) -> None:
 def compact(table: Table) -> dict[date | None, tuple[int, int]]:
     """Rewrite the dates that are not compact; return each date's file count before and after."""
     table.recover()
-    sizes = {day: table.file_sizes(day).values() for day in table.dates()}
-    if scattered := {day for day in sizes if not is_compact(sizes[day], table.layout.file_bytes)}:
+    before = {day: len(table.file_sizes(day)) for day in table.dates()}
+    if scattered := scattered_dates(table):
         recluster(table, scattered)
-    return {day: (len(sizes[day]), len(table.file_sizes(day))) for day in sizes}
+    return {day: (count, len(table.file_sizes(day))) for day, count in before.items()}
 
 
 def compact_feed(table: Table) -> DataFrame:
@@ -66,7 +71,6 @@ def layout_report(readings: Table) -> DataFrame:
     instant or meter must open, going by each file's minimum and maximum. `ideal_spread` is that
     share if the files tiled time and meters evenly.
     """
-    file_bytes = readings.layout.file_bytes
     axes = {"time": F.unix_micros("reading_timestamp"), "meter": F.col("meter_id")}
     rows = readings.read().select(
         "reading_date",
@@ -103,9 +107,7 @@ def layout_report(readings: Table) -> DataFrame:
         )
         .withColumn("ideal_spread", 1 / F.sqrt("files"))
     )
-    full_files = F.col("total_bytes") / file_bytes
-    allowed = F.when(full_files < 0.5, 1).otherwise(F.ceil(1.5 * full_files) + 1)
-    scattered = (F.col("files") > allowed) | (F.col("largest_file_bytes") > 2 * file_bytes)
+    scattered = is_among("reading_date", scattered_dates(readings))
     mixed = F.greatest("time_spread", "meter_spread") > _TOLERATED_SPREAD * F.col("ideal_spread")
     action = F.when(scattered, "compact").when(mixed, "recluster").otherwise("keep")
     return report.withColumn("action", action)

@@ -73,13 +73,13 @@ def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
 
     day = F.col(layout.date_column) if layout.date_column else F.lit(None).cast("date")
     counts = dict(stored.groupBy(day).count().collect())
-    if not counts:
-        return stored
     file_rows = math.ceil(sum(counts.values()) * layout.file_bytes / stored_bytes)
     needed = [max(count / file_rows, 1) for count in counts.values()]
     files = [2 ** round(math.log2(n)) if layout.cluster_by else round(n) for n in needed]
+    if sum(files) == len(counts):
+        return one_file_per_date(stored, layout, len(counts))
 
-    rows = _with_position(stored, layout.axes if max(files) > 1 else [], layout, file_rows)
+    rows = _with_position(stored, layout, file_rows)
     if layout.date_column:
         # One row per date, so its size is bounded by the calendar.
         shares = stored.sparkSession.createDataFrame(
@@ -110,9 +110,7 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
     )
 
 
-def _with_position(
-    stored: DataFrame, axes: Sequence[tuple[str, ...]], layout: Layout, file_rows: int
-) -> DataFrame:
+def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFrame:
     """Add `_position`, spread evenly over [0, 1) within a date: in Z-order, or else at random."""
     file_no = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
     rows = stored.withColumn("_origin", file_no + F.col("_metadata.row_index")).withColumns(
@@ -123,7 +121,7 @@ def _with_position(
         }
     )
     # The salt spreads a hot value over as many ranks as its share of the rows is worth.
-    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(axes)}
+    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(layout.axes)}
     cuts = orderings and find_cuts(rows, layout.partition_by, orderings, file_rows // 2 + 1)
     if not cuts:
         return rows

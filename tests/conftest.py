@@ -1,16 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.session import build_session
-from gridtally.sources.scratch import LOOKUP_SETTING
 from tests.made_up import odd_tables, write_tables
-
-# Settings under which everything counts as too large to broadcast.
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", LOOKUP_SETTING: "-1"}
+from tests.settings import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -56,19 +54,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings until the end of the test."""
-    earlier = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

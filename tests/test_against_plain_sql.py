@@ -1,12 +1,15 @@
 """Every query with a plain SQL statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import ClassVar
+
 import pytest
 
 from gridtally import queries
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.plain_sql import plain_sql
 from tests.comparing import assert_same_rows, run_sql
-from tests.conftest import NO_BROADCAST
+from tests.settings import NO_BROADCAST, session_settings
 
 ALL = [getattr(queries, name) for name in queries.__all__]
 STATED = [query for query in ALL if plain_sql(query)]
@@ -34,32 +37,60 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
 ]
 
 
-def check(spark, query, data_dir):
-    expected = run_sql(plain_sql(query), data_dir)
-    assert_same_rows(query(spark, data_dir), expected)
-    return expected.num_rows
+class Comparison:
+    """Runs a class's selected queries several at a time, as small inputs leave the cores idle."""
+
+    data = "odd_dir"
+    settings: ClassVar[dict] = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark):
+        """For each query, a future of its rows and of those that its statement gives, if any."""
+        data_dir = request.getfixturevalue(cls.data)
+
+        def run(query):
+            statement = plain_sql(query)
+            return query(spark, data_dir).toArrow(), statement and run_sql(statement, data_dir)
+
+        tests = [item for item in request.session.items if item.cls is request.cls]
+        selected = [item.callspec.params["query"] for item in tests]
+        with session_settings(spark, cls.settings), ThreadPoolExecutor(4) as pool:
+            yield {query: pool.submit(run, query) for query in selected}
+            pool.shutdown(cancel_futures=True)
+
+
+class TestRealisticTables(Comparison):
+    data = "small_dir"
+
+    @pytest.mark.parametrize("query", STATED)
+    def test_rows(self, results, query):
+        assert_same_rows(*results[query].result())
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_realistic_tables(spark, small_dir, query):
-    check(spark, query, small_dir)
+class TestOddRows(Comparison):
+    @pytest.mark.parametrize("query", STATED)
+    def test_rows(self, results, query):
+        actual, expected = results[query].result()
+        assert expected.num_rows > 0
+        assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert check(spark, query, odd_dir) > 0
+class TestGroupsSlicedAndNothingBroadcast(Comparison):
+    settings: ClassVar[dict] = {LARGE_GROUP_SETTING: "3", **NO_BROADCAST}
 
+    @pytest.mark.parametrize("query", WITH_A_PATH_FOR_LARGE_GROUPS)
+    def test_rows(self, results, query):
+        assert_same_rows(*results[query].result())
 
-@pytest.mark.parametrize("query", WITH_A_PATH_FOR_LARGE_GROUPS)
-def test_with_groups_sliced_and_nothing_broadcast(spark, odd_dir, configure, query):
-    configure({LARGE_GROUP_SETTING: "3", **NO_BROADCAST})
-    check(spark, query, odd_dir)
 
+class TestEmptyTables(Comparison):
+    data = "empty_dir"
 
-@pytest.mark.parametrize("query", ALL)
-def test_on_empty_tables(spark, empty_dir, query):
-    if query in STATED:
-        check(spark, query, empty_dir)
-    else:
-        overall_rows = 1 if query is queries.approx_reporting_meters else 0
-        assert len(query(spark, empty_dir).collect()) == overall_rows
+    @pytest.mark.parametrize("query", ALL)
+    def test_rows(self, results, query):
+        actual, expected = results[query].result()
+        if query in STATED:
+            assert_same_rows(actual, expected)
+        else:
+            assert actual.num_rows == (1 if query is queries.approx_reporting_meters else 0)

@@ -11,7 +11,7 @@ from gridtally.plans.enrichment import enriched_values
 from gridtally.plans.readings import current_values
 from gridtally.sources.inputs import Inputs
 from tests.comparing import rows_of
-from tests.conftest import NO_BROADCAST
+from tests.settings import NO_BROADCAST
 
 
 @pytest.fixture
