@@ -20,10 +20,10 @@ SALT = "_salt"
 
 # A group of just the limit leaves this many rows in the sample, which sizes it to about 7%.
 _SAMPLED_AT_LIMIT = 200
-# However large a group is, it is spread over about this many tasks at most.
-_MOST_TASKS = 3_000
-# A binary search of this many steps covers 4,095 cuts.
-_SEARCH_STEPS = 12
+# However large a group is, it is spread over this many tasks at most.
+_MOST_TASKS = 4_096
+# A group's cuts are chosen from about this many sampled rows at most.
+_MOST_CANDIDATES = 20_000
 
 _SAMPLING_SEED, _THINNING_SEED = 1, 2
 
@@ -89,12 +89,12 @@ class Cuts:
 
     group_id: Column | None
     points: DataFrame
+    slices: int
 
     def locate(self, rows: DataFrame, **searches: tuple[str, Sequence[str]]) -> DataFrame:
         """Add a column per search `(ordering, columns)`: the number of the row's slice.
 
-        It counts from 0 and never falls as the columns rise. `_slices` says how many slices the
-        group has. Both are null in a group that is not large.
+        It is below `slices`, never falls as the columns rise, and is null in a small group.
         """
         columns = rows.columns
         if self.group_id is None:
@@ -103,8 +103,19 @@ class Cuts:
         else:
             rows = rows.join(self.points, self.group_id == F.col("_group"), "left")
         for name, (ordering, order) in searches.items():
-            rows = _binary_search(rows, name, F.col(f"_cuts_{ordering}"), _sort_key(order))
-        return rows.select(*columns, *searches, "_slices")
+            rows = self._search(rows, name, F.col(f"_cuts_{ordering}"), _sort_key(order))
+        return rows.select(*columns, *searches)
+
+    def _search(self, rows: DataFrame, name: str, cuts: Column, value: Column) -> DataFrame:
+        """Count the cuts up to the value by a binary search, unrolled to run in generated code."""
+        found = F.col(name)
+        rows = rows.withColumns({"_sought": value, name: F.when(cuts.isNotNull(), 0)})
+        for power in reversed(range((self.slices - 1).bit_length())):
+            passed = F.get(cuts, found + (2**power - 1)) <= F.col("_sought")
+            rows = rows.withColumn(name, found + F.when(passed, 2**power).otherwise(0))
+        # A one-row generator keeps later filters out of the steps. Pushed through them, a filter
+        # would double in size with each.
+        return rows.withColumn(name, F.explode(F.array(found)))
 
 
 def find_cuts(
@@ -112,33 +123,38 @@ def find_cuts(
     keys: Sequence[str],
     orderings: Mapping[str, Sequence[str]],
     limit: int | None = None,
+    slices: int | None = None,
 ) -> Cuts | None:
-    """Choose cuts for the groups with more than `limit` distinct rows; None if there are none."""
+    """Cut the groups with more than `limit` distinct rows into equal slices; None if none has.
+
+    By default there are enough `slices` for several of the largest group's to fit one task.
+    """
     columns = list(dict.fromkeys(name for order in orderings.values() for name in order))
     limit = limit or large_group_rows(rows.sparkSession)
     if _is_tiny(rows):
         return None
     sample = materialize(_sample(rows, keys, columns, limit))
     large = _sampled_sizes(sample, limit)
-    if large.isEmpty():
+    most_tasks = large.agg(F.max("_tasks")).first()[0]
+    if most_tasks is None:
         return None
+    slices = slices or min(4 * most_tasks, _MOST_TASKS)
+
     thinned = sample.join(as_lookup(large), "_group").where(
-        hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < _MOST_TASKS
+        hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < _MOST_CANDIDATES
     )
-    points = thinned.groupBy("_group").agg(
-        (F.count("*") + 1).alias("_slices"),
-        *[
-            F.sort_array(F.collect_list(_sort_key(order))).alias(f"_cuts_{name}")
-            for name, order in orderings.items()
-        ],
+    lists = {f"_cuts_{name}": _sort_key(order) for name, order in orderings.items()}
+    candidates = thinned.groupBy("_group").agg(
+        *[F.sort_array(F.collect_list(key)).alias(name) for name, key in lists.items()]
     )
-    return Cuts(_group_id(rows, keys) if keys else None, as_lookup(points))
+    points = candidates.withColumns({name: _quantiles(F.col(name), slices) for name in lists})
+    return Cuts(_group_id(rows, keys) if keys else None, as_lookup(points), slices)
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add `_slice`, which rises with `order` in large groups. None if no group is large."""
     cuts = find_cuts(rows, keys, {"order": order})
-    return cuts and cuts.locate(rows, _slice=("order", order)).drop("_slices")
+    return cuts and cuts.locate(rows, _slice=("order", order))
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame | None:
@@ -175,18 +191,13 @@ def _sampled_sizes(sample: DataFrame, limit: int) -> DataFrame:
     return sizes.where(F.col("_tasks") > 1)
 
 
-def _binary_search(rows: DataFrame, name: str, cuts: Column, value: Column) -> DataFrame:
-    """Count the cuts up to the value, unrolled so that it runs in generated code.
+def _quantiles(rising: Column, parts: int) -> Column:
+    """The entries at which a sorted array enters each of its equal parts but the first."""
 
-    Each step goes through a one-row generator. Through plain projections, the optimizer would
-    inline the steps into any later filter, at a size exponential in their number.
-    """
-    rows, found = rows.withColumn("_sought", value), F.when(cuts.isNotNull(), 0)
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        passed = F.get(cuts, found + (step - 1)) <= F.col("_sought")
-        advanced = found + F.when(passed, step).otherwise(0)
-        rows, found = rows.withColumn(name, F.explode(F.array(advanced))), F.col(name)
-    return rows
+    def part_of(place: Column) -> Column:
+        return F.floor(place * parts / F.size(rising))
+
+    return F.filter(rising, lambda _, place: (place > 0) & (part_of(place) > part_of(place - 1)))
 
 
 def _group_id(rows: DataFrame, keys: Sequence[str]) -> Column:

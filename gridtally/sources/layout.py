@@ -15,8 +15,6 @@ from gridtally.operators.skew import find_cuts
 
 FILE_BYTES = 128 * 2**20
 
-# Each axis is reduced to a rank of this many bits before the axes are interleaved.
-_RANK_BITS = 10
 # Small dates are dealt out to at least this many tasks.
 _FEWEST_TASKS = 16
 
@@ -79,7 +77,7 @@ def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
     if sum(files) == len(counts):
         return one_file_per_date(stored, layout, len(counts))
 
-    rows = _with_position(stored, layout, file_rows)
+    rows = _with_position(stored, layout, file_rows, max(files))
     if layout.date_column:
         # One row per date, so its size is bounded by the calendar.
         shares = stored.sparkSession.createDataFrame(
@@ -110,7 +108,7 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
     )
 
 
-def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFrame:
+def _with_position(stored: DataFrame, layout: Layout, file_rows: int, files: int) -> DataFrame:
     """Add `_position`, spread evenly over [0, 1) within a date: in Z-order, or else at random."""
     file_no = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
     rows = stored.withColumn("_origin", file_no + F.col("_metadata.row_index")).withColumns(
@@ -120,15 +118,17 @@ def _with_position(stored: DataFrame, layout: Layout, file_rows: int) -> DataFra
             "_position": hash_fraction(0, F.shiftright("_origin", 6)),
         }
     )
-    # The salt spreads a hot value over as many ranks as its share of the rows is worth.
-    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(layout.axes)}
-    cuts = orderings and find_cuts(rows, layout.partition_by, orderings, file_rows // 2 + 1)
-    if not cuts:
+    if not layout.axes:
         return rows
 
-    bits = min(_RANK_BITS, 52 // len(orderings))
+    # Each axis becomes a rank with just enough bits to tell the files apart. The salt spreads a
+    # hot value over as many ranks as its share of the rows is worth.
+    bits = math.ceil(math.log2(files) / len(layout.axes))
+    orderings = {f"axis_{no}": [*axis, "_salt"] for no, axis in enumerate(layout.axes)}
+    cuts = find_cuts(rows, layout.partition_by, orderings, file_rows // 2 + 1, 2**bits)
+    if cuts is None:
+        return rows
     searches = {f"_{name}": (name, order) for name, order in orderings.items()}
-    ranks = [(F.col(name) * 2**bits / F.col("_slices")).cast("long") for name in searches]
-    in_z_order = interleave_bits(ranks, bits) / 2.0 ** (bits * len(ranks))
-    ranked = cuts.locate(rows, **searches)
-    return ranked.withColumn("_position", F.coalesce(in_z_order, "_position"))
+    z_value = interleave_bits([F.col(name).cast("long") for name in searches], bits)
+    position = F.coalesce(z_value / 2.0 ** (bits * len(searches)), "_position")
+    return cuts.locate(rows, **searches).withColumn("_position", position)

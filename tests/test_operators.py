@@ -1,8 +1,9 @@
 """The general operators, on hand-sized cases and against brute force on generated ones."""
 
+import random
 from collections import Counter
 from datetime import date
-from itertools import groupby
+from itertools import chain, groupby
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -21,6 +22,7 @@ from gridtally.operators.reshape import spread, with_dates, with_periods, with_t
 from gridtally.operators.rollups import summarize
 from gridtally.operators.sampling import sample_exactly
 from gridtally.operators.sets import except_distinct
+from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.operators.upsert import latest_rows, latest_values, without_bookkeeping
 from tests.comparing import rows_of
 from tests.made_up import BAD_TEXTS, at, frame
@@ -138,23 +140,24 @@ class TestIntervals:
 
 class TestOrdered:
     SCHEMA = "key int, place int, value int"
-    keyed_values = st.lists(st.tuples(small_or_null, small_or_null), min_size=40)
 
-    @staticmethod
-    def groups(pairs):
-        rows = [(key, place, value) for place, (key, value) in enumerate(pairs)] + [(9, 0, 1)]
-        return rows, [[row for row in rows if row[0] == key] for key in (0, 1, 2, 9, None)]
-
-    @a_few_examples
-    @given(pairs=keyed_values)
-    def test_running_aggregates(self, spark, any_group_size, pairs):
+    @pytest.fixture(params=[1_000_000, 40, 3])
+    def groups(self, request, configure):
+        """Rows by key, of which the larger groups are whole, in slices, or a slice for each row."""
+        configure({LARGE_GROUP_SETTING: str(request.param)})
+        rng = random.Random(0)
+        lengths = [rng.choice([1, 1, 1, 2, 2, 3, 25]) for _ in range(200)]
+        values = [value for n in lengths for value in [rng.choice([None, *range(n + 1)])] * n]
+        sizes = {0: 400, 1: 1, 2: 30, None: 90}
+        return [[(key, i, values[size + i]) for i in range(size)] for key, size in sizes.items()]
+
+    def test_running_aggregates(self, spark, groups):
         def of(aggregate, rows):
             values = [value for *_, value in rows if value is not None]
             return aggregate(values) if values else None
 
-        rows, groups = self.groups(pairs)
         result = with_running(
-            frame(spark, rows, self.SCHEMA),
+            frame(spark, list(chain(*groups)), self.SCHEMA),
             ["key"],
             ["place"],
             before=Running(F.max, "value", "before"),
@@ -168,12 +171,9 @@ class TestOrdered:
             for i, row in enumerate(own)
         ]
 
-    @a_few_examples
-    @given(pairs=keyed_values)
-    def test_runs_of_equal_values(self, spark, any_group_size, pairs):
-        rows, groups = self.groups(pairs)
+    def test_runs_of_equal_values(self, spark, groups):
         runs = [list(run) for own in groups for _, run in groupby(own, lambda row: row[2])]
-        values = frame(spark, rows, self.SCHEMA)
+        values = frame(spark, list(chain(*groups)), self.SCHEMA)
         found = equal_value_runs(values, ["key"], "place", "value", min_rows=2)
         assert rows_of(found, "key", "run_start", "value", "run_end", "run_rows") == [
             (*run[0], run[-1][1], len(run)) for run in runs if len(run) >= 2
