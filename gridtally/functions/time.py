@@ -3,7 +3,8 @@
 Everything works on microseconds since 1970, so no result depends on the session's time zone.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def midnight(day: ColumnOrName) -> Column:
     return period_start(F.unix_date(day), DAY)
 
 
+def date_literal(day: date | None) -> Column:
+    """Unlike `F.lit`, which goes by Java's old calendar, this is right for dates of any age."""
+    return F.expr(f"DATE '{day.isoformat()}'") if day else F.lit(None).cast("date")
+
+
+def on_dates(column: ColumnOrName, dates: Collection[date | None]) -> Column:
+    """Whether the column holds one of the dates. `None` matches null; the result is never null."""
+    column = as_column(column)
+    listed = column.isin([date_literal(day) for day in dates if day])
+    return column.isNull() | listed if None in dates else column.isNotNull() & listed
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= 5
 

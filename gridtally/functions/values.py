@@ -33,13 +33,6 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~F.equal_null(left, right)
 
 
-def is_among(column: ColumnOrName, values: Iterable) -> Column:
-    """Like `isin`, but `None` matches null and the result is never null."""
-    column, values = as_column(column), list(values)
-    listed = column.isin([value for value in values if value is not None])
-    return column.isNull() | listed if None in values else column.isNotNull() & listed
-
-
 def latest_entry(value: ColumnOrName, order: ColumnOrName) -> Column:
     """Aggregate: `struct(as_of, value)` of the non-null value that comes last in `order`.
 

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.time import midnight, utc_date
-from gridtally.functions.values import is_among
+from gridtally.functions.time import date_literal, midnight, on_dates, utc_date
 from gridtally.operators.joins import interval_join, lookup_join
 from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
 from gridtally.plans.factors import FACTOR_KEY
@@ -45,7 +44,7 @@ def enrich(
         dates = distinct_dates(readings, "reading_date") if dates is None else dates
         intervals, interval_keys = with_covered_dates(intervals, dates), factor_keys
     if dates is not None:
-        factors = factors.where(is_among("reading_date", dates))
+        factors = factors.where(on_dates("reading_date", dates))
     readings, factors, intervals = salt_hot_keys(
         readings, [factors, intervals], ["meter_id"], ["reading_timestamp"]
     )
@@ -67,7 +66,7 @@ def enrich(
 def with_covered_dates(intervals: DataFrame, dates: Collection[date]) -> DataFrame:
     """Repeat each interval for those of the dates, as `reading_date`, that it covers in part."""
     covered = F.filter(
-        F.lit(sorted(dates)).cast("array<date>"),
+        F.array(*map(date_literal, sorted(dates))).cast("array<date>"),
         lambda day: (utc_date(START) <= day) & (midnight(day) < F.col(END)),
     )
     return intervals.where(F.col(START) < F.col(END)).withColumn("reading_date", F.explode(covered))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.values import is_among
+from gridtally.functions.time import on_dates
 from gridtally.plans.readings import READINGS_LAYOUT, current_values
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import scratch_dir
@@ -50,7 +50,7 @@ def compact_feed(table: Table) -> DataFrame:
     day, files = F.col("reading_date"), compact(table)
 
     def file_count(side: int) -> Column:
-        counts = [F.when(day.eqNullSafe(key), pair[side]) for key, pair in files.items()]
+        counts = [F.when(on_dates(day, [key]), pair[side]) for key, pair in files.items()]
         return F.coalesce(*counts, F.lit(0)).cast("long")
 
     return (
@@ -108,7 +108,7 @@ def layout_report(readings: Table) -> DataFrame:
         )
         .withColumn("ideal_spread", 1 / F.sqrt("files"))
     )
-    scattered = is_among("reading_date", scattered_dates(readings))
+    scattered = on_dates("reading_date", scattered_dates(readings))
     mixed = F.greatest("time_spread", "meter_spread") > _TOLERATED_SPREAD * F.col("ideal_spread")
     action = F.when(scattered, "compact").when(mixed, "recluster").otherwise("keep")
     return report.withColumn("action", action)

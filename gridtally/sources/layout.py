@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
+from gridtally.functions.time import date_literal
 from gridtally.operators.skew import find_cuts
 
 FILE_BYTES = 128 * 2**20
@@ -69,7 +70,7 @@ def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
     if stored_bytes <= layout.file_bytes:
         return one_file_per_date(stored, layout)
 
-    day = F.col(layout.date_column) if layout.date_column else F.lit(None).cast("date")
+    day = F.col(layout.date_column) if layout.date_column else date_literal(None)
     counts = dict(stored.groupBy(day).count().collect())
     file_rows = math.ceil(sum(counts.values()) * layout.file_bytes / stored_bytes)
     needed = [max(count / file_rows, 1) for count in counts.values()]

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.values import is_among
+from gridtally.functions.time import on_dates
 from gridtally.operators.changes import new_rows, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
 from gridtally.operators.skew import large_group_rows
@@ -70,7 +70,7 @@ def _split_stored_rows(
     totals = accumulate(counts[day] for day in quietest_first)
     # The counts bound the broadcast.
     quiet = set(quietest_first[: bisect_right(list(totals), large_group_rows(table.spark))])
-    named = F.broadcast(changes.where(is_among(date_column, quiet)).select(*keys))
+    named = F.broadcast(changes.where(on_dates(date_column, quiet)).select(*keys))
     stored = table.read(quiet)
     busy = table.read(counts.keys() - quiet)
     affected = busy.unionByName(stored.join(named, list(keys), "left_semi"))

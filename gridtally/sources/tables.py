@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.functions.values import is_among
+from gridtally.functions.time import on_dates
 from gridtally.session import configure
 from gridtally.sources.filesystem import Location, Note, OwnFolder
 from gridtally.sources.layout import Layout, arrange, one_file_per_date
@@ -80,7 +80,7 @@ class Table:
         # A rewrite was stopped. What it replaces is whole in the staging folder.
         rows = self._scan_staging(schema, staged["folder"])
         if dates is not None:
-            rows = rows.where(is_among(self.layout.date_column, dates))
+            rows = rows.where(on_dates(self.layout.date_column, dates))
         if staged["dates"] is None:
             return rows
         others = set(self.dates() if dates is None else dates) - _staged_dates(staged)

@@ -7,7 +7,8 @@ with the stored rows of the dates it names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.values import is_among, is_finite
+from gridtally.functions.time import on_dates
+from gridtally.functions.values import is_finite
 from gridtally.operators.skew import SALT, salt_hot_keys
 from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.factors import FACTOR_KEY, largest_factors
@@ -43,7 +44,7 @@ def overloads(
     """
     columns = [*READING_KEY, "arrival_timestamp", "reading_value"]
     delivered = deliveries.where(is_usable()).select(*columns, reading_date())
-    factors = factors.where(is_among("reading_date", distinct_dates(delivered, "reading_date")))
+    factors = factors.where(on_dates("reading_date", distinct_dates(delivered, "reading_date")))
     delivered, factors = salt_hot_keys(delivered, [largest_factors(factors)], FACTOR_KEY)
     scaled = F.col("reading_value") * F.col("voltage_multiplier")
     alerts = materialize(
