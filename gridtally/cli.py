@@ -1,4 +1,4 @@
-"""Run the meter job or any query from the command line."""
+"""Run the meter job, any query or a compaction from the command line."""
 
 import argparse
 import inspect
@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from gridtally import queries
+from gridtally.plans.maintenance import compact
 from gridtally.plans.meter_job import MeterJob
+from gridtally.scratch import clear_scratch
 from gridtally.session import build_session
 from gridtally.sources.inputs import CatalogInputs, Inputs
+from gridtally.sources.layout import Layout
 from gridtally.sources.schemas import FEEDS
-from gridtally.sources.scratch import clear_scratch
+from gridtally.sources.tables import Table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,6 +52,14 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
+def _run_compaction(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Table(spark, options.table, Layout(options.date_column, options.cluster_by))
+    if not table.exists():
+        raise SystemExit(f"There is no table at {table.path}.")
+    for day, (before, after) in compact(table).items():
+        print(f"{day}: {before} files before, {after} after")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gridtally", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; not under spark-submit")
@@ -74,4 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="new folder to write the whole result to, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show without --save")
     query.set_defaults(action=_run_query)
+
+    files = commands.add_parser("compact", help="merge the small files of a table written here")
+    files.add_argument("table", help="folder of the table")
+    files.add_argument("--date-column", default="reading_date", help="its partition column")
+    files.add_argument("--cluster-by", nargs="+", default=[], help="columns to cluster on")
+    files.set_defaults(action=_run_compaction)
     return parser

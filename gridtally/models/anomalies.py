@@ -14,8 +14,8 @@ from gridtally.operators.joins import lookup_join
 from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.factors import FACTOR_KEY, largest_factors
 from gridtally.plans.readings import current_values
+from gridtally.scratch import as_lookup, materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import as_lookup, materialize
 
 # The factors that a meter normally has.
 USUAL_FACTORS = (1, 2, 3)

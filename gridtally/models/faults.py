@@ -11,8 +11,8 @@ from gridtally.functions.time import is_weekend
 from gridtally.models.features import meter_days
 from gridtally.operators.joins import salted_lookup_join
 from gridtally.plans.readings import current_values
+from gridtally.scratch import materialize, scratch_dir
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize, scratch_dir
 
 # A day is compared with this many days before it.
 _HISTORY_DAYS = 28

@@ -16,9 +16,9 @@ from gridtally.operators.percentiles import value_counts
 from gridtally.operators.sets import union_all
 from gridtally.operators.skew import split_large_groups
 from gridtally.plans.readings import VALUE_TOLERANCE, current_values
+from gridtally.scratch import as_lookup, broadcast_if_small, materialize
 from gridtally.session import ship_with_tasks
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import as_lookup, broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from gridtally.models.features import HOURS, load_profiles
 from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.plans.readings import current_values
+from gridtally.scratch import broadcast_if_small, materialize, scratch_dir
 from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.scratch import broadcast_if_small, materialize, scratch_dir
 from gridtally.sources.tables import Table
 
 Centres = Sequence[Sequence[float]]

@@ -34,8 +34,8 @@ from gridtally.plans.readings import (
     with_time_keys,
 )
 from gridtally.reports.completeness import LONGEST_INTERPOLATED_GAP, interpolate_gaps
+from gridtally.scratch import as_lookup, materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import as_lookup, materialize
 
 # An index is drawn towards 1 as if this many more hours had been exactly as usual.
 _PRIOR_HOURS = 4

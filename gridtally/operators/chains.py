@@ -8,7 +8,7 @@ stored in the shared folder, which keeps plans short and survives the loss of ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.sources.scratch import materialize
+from gridtally.scratch import materialize
 
 
 def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.rollups import top_per_group
 from gridtally.operators.sampling import sample_exactly
+from gridtally.scratch import materialize
 from gridtally.session import ship_with_tasks
-from gridtally.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 

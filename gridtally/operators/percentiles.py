@@ -13,7 +13,7 @@ from gridtally.functions.values import floor_div
 from gridtally.operators.joins import lookup_join
 from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.skew import split_large_groups
-from gridtally.sources.scratch import as_lookup, materialize
+from gridtally.scratch import as_lookup, materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
-from gridtally.sources.scratch import as_lookup, materialize, scanned_bytes
+from gridtally.scratch import as_lookup, materialize, scanned_bytes
 
 LARGE_GROUP_SETTING = "spark.gridtally.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 250_000

@@ -10,11 +10,11 @@ from gridtally.functions.values import all_present
 from gridtally.operators.joins import salted_lookup_join
 from gridtally.operators.sets import except_distinct, union_all
 from gridtally.plans.readings import CHANNELS, READING_KEY, is_plausible, reading_date
+from gridtally.scratch import materialize, scratch_dir
 from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.schemas import FEEDS
-from gridtally.sources.scratch import materialize, scratch_dir
 from gridtally.sources.tables import Dates, Table
 
 

@@ -12,9 +12,9 @@ from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
 from gridtally.plans.factors import FACTOR_KEY
 from gridtally.plans.readings import current_readings, current_values
 from gridtally.plans.topology import END, START, keyed_intervals
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table, distinct_dates
 
 ENRICHED_LAYOUT = Layout(
@@ -39,18 +39,19 @@ def enrich(
     """
     factors = factors.select(*FACTOR_KEY, "voltage_multiplier")
     intervals = intervals.drop("starting_date", "ending_date")
-    factor_keys, interval_keys = [*FACTOR_KEY, SALT], ["meter_id", SALT]
-    if not fits_broadcast(intervals):
-        dates = distinct_dates(readings, "reading_date") if dates is None else dates
-        intervals, interval_keys = with_covered_dates(intervals, dates), factor_keys
+    join_by_date = not fits_broadcast(intervals)
+    if join_by_date and dates is None:
+        dates = distinct_dates(readings, "reading_date")
     if dates is not None:
         factors = factors.where(on_dates("reading_date", dates))
+
     readings, factors, intervals = salt_hot_keys(
         readings, [factors, intervals], ["meter_id"], ["reading_timestamp"]
     )
-    if interval_keys == factor_keys:
-        # Spark's size estimate misses that the intervals were multiplied.
-        intervals = intervals.hint("merge")
+    factor_keys, interval_keys = [*FACTOR_KEY, SALT], ["meter_id", SALT]
+    if join_by_date:
+        # The hint is needed because Spark's size estimate misses that the intervals multiply.
+        intervals, interval_keys = with_covered_dates(intervals, dates).hint("merge"), factor_keys
 
     value = F.col("reading_value")
     scaled = lookup_join(readings, factors, factor_keys).withColumns(

@@ -1,6 +1,5 @@
 """The table of daily factors, by which each meter's readings of a date are scaled."""
 
-import logging
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -8,18 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import all_present
-from gridtally.operators.changes import check_keys
 from gridtally.operators.upsert import latest_rows
+from gridtally.scratch import scratch_dir
 from gridtally.sources import catalog
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.merges import update_into
+from gridtally.sources.merges import report_keys, update_into
 from gridtally.sources.schemas import FACTORS
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Dates, Table
 
-log = logging.getLogger(__name__)
-
 FACTOR_KEY = ("meter_id", "reading_date")
 FACTORS_LAYOUT = Layout("reading_date", ("meter_id",))
 
@@ -49,9 +45,7 @@ def merge_factor_updates(
     table: Table, updates: DataFrame, before_write: Callable[[Dates], None] | None = None
 ) -> None:
     """Set the stored rows of each key to its newest update. Nothing is inserted or deleted."""
-    report = check_keys(updates.select("update_id", *FACTOR_KEY).distinct(), FACTOR_KEY)
-    if any(report):
-        log.warning("%d factor updates have a null key; %d keys have several updates", *report)
+    report_keys(table, updates.distinct(), FACTOR_KEY, "updates")
     newest = latest_rows(updates.where(all_present(*FACTOR_KEY)), FACTOR_KEY, ["update_id"])
     update_into(table, newest.drop("update_id"), FACTOR_KEY, before_write)
 

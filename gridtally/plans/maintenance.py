@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import on_dates
 from gridtally.plans.readings import READINGS_LAYOUT, current_values
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Dates, Table
 
 # A date needs reclustering if a search opens this many times more of it than even tiles would.

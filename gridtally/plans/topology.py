@@ -1,6 +1,5 @@
 """The topology, which says in which region each meter is over which interval, and its tables."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,17 +9,14 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import utc_date
 from gridtally.functions.values import ColumnOrName, all_present, as_column
-from gridtally.operators.changes import check_keys
 from gridtally.operators.upsert import latest_rows
+from gridtally.scratch import scratch_dir
 from gridtally.session import side_by_side
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.merges import sync_into
-from gridtally.sources.scratch import scratch_dir
+from gridtally.sources.merges import report_keys, sync_into
 from gridtally.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 START, END = "starting_timestamp", "ending_timestamp"
 INTERVAL_KEY = ("meter_id", START, END)
 
@@ -98,10 +94,9 @@ def apply_copies(table: Table, copies: Mapping[int, DataFrame]) -> None:
     table.recover()
     applied = table.progress("topology")
     pending = [number for number in sorted(copies) if applied is None or number > applied]
-    checks = [partial(check_keys, copies[number], INTERVAL_KEY) for number in pending]
-    for number, report in zip(pending, side_by_side(table.spark, *checks), strict=True):
-        if any(report):
-            log.warning("Copy %d has %d rows with a null key and %d repeated keys", number, *report)
+    reports = [partial(report_keys, table, copies[n], INTERVAL_KEY, f"copy={n}") for n in pending]
+    side_by_side(table.spark, *reports)
+    for number in pending:
         sync_into(
             table,
             with_bound_dates(keyed_intervals(copies[number])),

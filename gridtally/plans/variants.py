@@ -7,10 +7,10 @@ from gridtally.functions.values import latest_entry, latest_value
 from gridtally.operators.reshape import gather
 from gridtally.operators.upsert import latest_rows
 from gridtally.plans.readings import CHANNELS, READING_KEY, is_usable, reading_date, shape
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.merges import upsert_into
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
 
 LATEST_ROWS_LAYOUT = Layout("reading_date", ("reading_timestamp", "meter_id"))

@@ -12,8 +12,8 @@ from gridtally.functions.values import floor_div
 from gridtally.operators.ordered import Running, with_running
 from gridtally.plans.readings import EARLIEST_DELIVERY, LATEST_DELIVERY, READING_KEY, is_usable
 from gridtally.reports.feeds import BATCH_SPAN
+from gridtally.scratch import materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
 
 COHORTS = ("A", "B", "C", "D")
 

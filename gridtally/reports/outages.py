@@ -13,8 +13,8 @@ from gridtally.functions.time import TICK, next_period_no, period_no, period_sta
 from gridtally.operators import slots
 from gridtally.plans.readings import is_usable
 from gridtally.plans.topology import END, START
+from gridtally.scratch import as_lookup, materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import as_lookup, materialize
 
 
 def outage_events(

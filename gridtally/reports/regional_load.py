@@ -11,8 +11,8 @@ from gridtally.plans.enrichment import enrich, enrich_from_inputs, enriched_valu
 from gridtally.plans.factors import largest_factors
 from gridtally.plans.readings import current_readings, current_values
 from gridtally.reports.topology import repaired_timeline
+from gridtally.scratch import as_lookup, materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import as_lookup, materialize
 
 CURRENT_VIEW = "current_readings"
 ENRICHED_VIEW = "enriched_readings"

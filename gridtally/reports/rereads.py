@@ -13,8 +13,8 @@ from gridtally.functions.values import floor_div
 from gridtally.operators import slots
 from gridtally.operators.joins import lookup_join
 from gridtally.plans.readings import is_usable
+from gridtally.scratch import materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
 
 _GRID = ("meter_id", "offset")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.values import all_present, is_finite
 from gridtally.plans.readings import CHANNELS, READING_KEY, reading_date
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in 8 kB.

@@ -10,8 +10,8 @@ from gridtally.operators.changes import snapshot_diff
 from gridtally.operators.intervals import shortest_enclosing
 from gridtally.operators.joins import lookup_join
 from gridtally.plans.topology import END, INTERVAL_KEY, START, TopologyCopies, keyed_intervals
+from gridtally.scratch import materialize
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import materialize
 
 _ATTRIBUTES = ("region", "update_timestamp")
 

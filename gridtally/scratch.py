@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.sources.filesystem import OwnFolder
+from gridtally.filesystem import OwnFolder
 
 LOOKUP_SETTING = "spark.gridtally.lookupBytes"
 DEFAULT_LOOKUP_BYTES = 32 * 2**20

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gridtally.filesystem import Location
 from gridtally.operators.sets import union_all
 from gridtally.session import configure
-from gridtally.sources.filesystem import Location
 from gridtally.sources.schemas import FEEDS, SCHEMAS
 
 # A longer backlog is read in several micro-batches, oldest files first, so that a stop costs one.

@@ -4,6 +4,7 @@ Each function can be stopped and run again. Those with a `before_write` argument
 the table changes, so that a job can first note what it will have to refresh.
 """
 
+import logging
 from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -13,12 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import on_dates
-from gridtally.operators.changes import new_rows, snapshot_diff, update_matched
+from gridtally.operators.changes import new_rows, problem_keys, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
 from gridtally.operators.skew import large_group_rows
-from gridtally.sources.scratch import materialize
+from gridtally.scratch import materialize
 from gridtally.sources.tables import Dates, Table, distinct_dates
 
+log = logging.getLogger(__name__)
+
+
+def report_keys(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> None:
+    """List the null and repeated keys of rows bound for a table in `key_reports/<label>`."""
+    path, problems = f"{table.path}/key_reports/{label}", problem_keys(rows, keys)
+    problems.write.mode("overwrite").parquet(path)
+    if not table.spark.read.schema(problems.schema).parquet(path).isEmpty():
+        log.warning("Some keys are null or repeated; they are listed in %s", path)
+
 
 def upsert_into(
     table: Table,

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.filesystem import Location, Note, OwnFolder
 from gridtally.functions.time import on_dates
+from gridtally.scratch import scanned_bytes
 from gridtally.session import configure
-from gridtally.sources.filesystem import Location, Note, OwnFolder
 from gridtally.sources.layout import Layout, arrange, one_file_per_date
-from gridtally.sources.scratch import scanned_bytes
 
 Dates = Collection[date | None]
 
@@ -57,8 +57,11 @@ class Table:
 
     def dates(self) -> set[date | None]:
         """The dates that have a folder."""
+        prefix = f"{self.layout.date_column}="
         names = Location(self.spark, self.data_path).listing()
-        return {_parse_date(name.partition("=")[2]) for name in names}
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.data_path} is not partitioned by {self.layout.date_column}")
+        return {_parse_date(name.removeprefix(prefix)) for name in names}
 
     def file_sizes(self, day: date | None) -> dict[str, int]:
         """Names and sizes of the data files of one date."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.values import all_present
 from gridtally.operators.upsert import latest_rows
 from gridtally.plans.factors import FACTOR_KEY, FACTORS_LAYOUT, largest_factors
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
 from gridtally.streaming.runner import upsert_streams
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import on_dates
 from gridtally.functions.values import is_finite
-from gridtally.operators.skew import SALT, salt_hot_keys
+from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
 from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.factors import FACTOR_KEY, largest_factors
 from gridtally.plans.readings import READING_KEY, is_usable, reading_date
+from gridtally.scratch import materialize, scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.merges import append_unseen
 from gridtally.sources.schemas import DELIVERY_COLUMNS
-from gridtally.sources.scratch import materialize, scratch_dir
 from gridtally.sources.tables import Table, distinct_dates
 from gridtally.streaming.runner import Batch, Streams, drain
 
@@ -44,7 +44,8 @@ def overloads(
     """
     columns = [*READING_KEY, "arrival_timestamp", "reading_value"]
     delivered = deliveries.where(is_usable()).select(*columns, reading_date())
-    factors = factors.where(on_dates("reading_date", distinct_dates(delivered, "reading_date")))
+    if not fits_broadcast(factors):
+        factors = factors.where(on_dates("reading_date", distinct_dates(delivered, "reading_date")))
     delivered, factors = salt_hot_keys(delivered, [largest_factors(factors)], FACTOR_KEY)
     scaled = F.col("reading_value") * F.col("voltage_multiplier")
     alerts = materialize(

@@ -12,9 +12,9 @@ from gridtally.functions.values import ColumnOrName, all_present, is_finite
 from gridtally.operators.joins import lookup_join
 from gridtally.plans.readings import READING_KEY, is_usable, reading_date
 from gridtally.plans.topology import registered_meters
+from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.scratch import scratch_dir
 from gridtally.sources.tables import Table
 from gridtally.streaming.runner import Streams, upsert_streams
 

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from gridtally.filesystem import Location
 from gridtally.operators.sets import union_all
-from gridtally.sources.filesystem import Location
 from gridtally.sources.merges import upsert_into
 from gridtally.sources.tables import Table, no_rows
 

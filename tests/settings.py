@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from gridtally.sources.scratch import LOOKUP_SETTING
+from gridtally.scratch import LOOKUP_SETTING
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", LOOKUP_SETTING: "-1"}
 

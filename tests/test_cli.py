@@ -8,7 +8,9 @@ from gridtally import queries
 from gridtally.cli import main
 from gridtally.plain_sql import plain_sql
 from gridtally.sources import catalog
+from gridtally.sources.layout import Layout
 from gridtally.sources.schemas import SCHEMAS
+from gridtally.sources.tables import Table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, day, frame
 
@@ -33,6 +35,17 @@ def test_tables_are_refused_for_a_query_that_keeps_none(spark, odd_dir, tmp_path
         main(["query", "audit_sample", "--inputs", odd_dir, "--tables", str(tmp_path)])
 
 
+def test_compact_merges_the_files_of_appends(spark, tmp_path, capsys):
+    table = Table(spark, tmp_path, Layout("reading_date"))
+    for meter in range(3):
+        table.append(frame(spark, [(meter, 2, day(0))], SCHEMAS["meter_voltage"]))
+    with pytest.raises(ValueError, match="not partitioned by arrival_date"):
+        main(["compact", str(tmp_path), "--date-column", "arrival_date"])
+    main(["compact", str(tmp_path)])
+    assert capsys.readouterr().out == f"{day(0)}: 3 files before, 1 after\n"
+    assert rows_of(table.read(), "meter_id") == [(0,), (1,), (2,)]
+
+
 def test_job_runs_from_catalog_to_catalog(spark, tmp_path):
     def deliver(name, *rows):
         catalog.append(frame(spark, rows, SCHEMAS[name]), f"utility.{name}")

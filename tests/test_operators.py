@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.draws import pick, uniform, uniform_int
 from gridtally.functions.time import DAY, TICK, parse_utc, utc, utc_date, utc_hour
 from gridtally.operators import slots
-from gridtally.operators.changes import check_keys, snapshot_diff, update_matched
+from gridtally.operators.changes import problem_keys, snapshot_diff, update_matched
 from gridtally.operators.intervals import split_intervals
 from gridtally.operators.joins import interval_join
 from gridtally.operators.ordered import Running, equal_value_runs, with_running
@@ -103,7 +103,7 @@ class TestChanges:
 
     def test_key_report(self, spark):
         rows = frame(spark, [("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 4)], self.SCHEMA)
-        assert check_keys(rows, ["key"]) == (2, 1)
+        assert rows_of(problem_keys(rows, ["key"])) == [("b", 2, "repeated"), (None, 2, "null")]
 
     def test_except_removes_repeats_and_matches_null(self, spark):
         rows = frame(spark, [(1,), (1,), (2,), (None,)], "n int")

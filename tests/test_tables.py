@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import queries
+from gridtally.filesystem import Note
 from gridtally.functions.time import TICK
 from gridtally.operators.reshape import with_ticks
 from gridtally.plain_sql import plain_sql
@@ -18,12 +19,11 @@ from gridtally.plans.factors import FACTORS_LAYOUT, merge_factor_updates
 from gridtally.plans.maintenance import compact, compact_feed, layout_report, recluster
 from gridtally.plans.readings import READINGS_LAYOUT, reading_date, with_time_keys
 from gridtally.plans.topology import INTERVALS_LAYOUT, TOPOLOGY_LAYOUT, apply_copies
+from gridtally.scratch import materialize
 from gridtally.sources import catalog
-from gridtally.sources.filesystem import Note
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
 from gridtally.sources.schemas import DELIVERIES, FACTORS, SCHEMAS, TOPOLOGY
-from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import Table, TableExistsError
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, day, frame
@@ -201,7 +201,9 @@ class TestInputTables:
         before = data_files(table)
         with caplog.at_level(logging.WARNING), stopped_while_replacing(table):
             merge_factor_updates(table, updates)
-        assert "1 keys have several updates" in caplog.text
+        assert "null or repeated" in caplog.text
+        report = spark.read.parquet(f"{table.path}/key_reports/updates")
+        assert rows_of(report) == [(1, day(0), 2, "repeated"), (3, None, 1, "null")]
         merge_factor_updates(table, updates)
         assert rows_of(table.read()) == [ROWS[1], (1, 9, day(0)), *ROWS[2:]]
         assert rewritten_dates(table, before) == {str(day(0))}
