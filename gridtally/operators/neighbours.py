@@ -53,7 +53,8 @@ def nearest_neighbours(
         return points.sparkSession.createDataFrame([], f"{_MATCHES}, rank_no int")
     centres = _matrix(sample_exactly(originals, wanted_centres, ["id"], seed=1).toPandas())
     # No cell is empty, so count + 1 cells always hold enough neighbours.
-    probes = max(_probes_for_recall(points, members, centres, count, recall), count + 1)
+    fewest = min(count + 1, len(centres))
+    probes = max(_probes_for_recall(points, members, centres, count, recall), fewest)
 
     def in_cells(rows: DataFrame, cells: int) -> DataFrame:
         placed = materialize(rows.select("id", "vector", _nearest_cells(centres, cells)))
@@ -116,7 +117,8 @@ def _nearest_cells(centres: np.ndarray, cells: int) -> Column:
         found = []
         for start in range(0, len(vectors), _MATRIX_ROWS):
             chunk = np.stack(vectors.iloc[start : start + _MATRIX_ROWS].to_numpy())
-            found.extend(_squared_distances(chunk, centres).argsort(axis=1)[:, :cells].tolist())
+            ranked = _squared_distances(chunk, centres).argpartition(cells - 1, axis=1)
+            found.extend(ranked[:, :cells].tolist())
         return pd.Series(found)
 
     return nearest("vector").alias("cells")

@@ -1,10 +1,12 @@
 """Tables of delivered rows: the raw archive, and the accepted and quarantined rows."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.filesystem import Note
 from gridtally.functions.time import utc, utc_date
 from gridtally.functions.values import all_present
 from gridtally.operators.joins import salted_lookup_join
@@ -24,34 +26,44 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self.rows = Table(spark, f"{path}/rows", Layout("arrival_date", file_bytes=None))
         self.without_arrival = Table(spark, f"{path}/without_arrival", Layout(file_bytes=None))
+        self._unfinished_load = Note(spark, f"{path}/unfinished_load")
 
-    def load(self, feeds: dict[int, DataFrame], loaded_at: datetime | None = None) -> None:
+    def load(self, feeds: Mapping[int, DataFrame], loaded_at: datetime | None = None) -> None:
         """Append each feed's rows that arrived after its latest archived arrival.
 
         They are stamped `loaded_at`, by default now. Rows without an arrival time have no place in
         that order, and are kept in `without_arrival`.
         """
-        stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
         arrival = F.col("arrival_timestamp")
-        marks = self._high_water_marks(set(feeds))
-        new, unplaced = [], []
-        for feed, rows in feeds.items():
-            rows = rows.withColumns({"feed": F.lit(feed), "loaded_at": stamp})
-            new.append(rows.where(arrival > marks[feed] if feed in marks else arrival.isNotNull()))
-            unplaced.append(rows.where(arrival.isNull()))
+        deliveries = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
+        # A load that was stopped may have appended only some of its files. The archive's marks are
+        # then too high, so that load is completed from the marks at which it began.
+        unfinished = self._unfinished_load.read()
+        marks = self._high_water_marks(set(feeds)) if unfinished is None else dict(unfinished)
+        is_new = arrival.isNotNull()
+        for feed, mark in marks.items():
+            is_new &= (F.col("feed") != feed) | (arrival > F.timestamp_micros(F.lit(mark)))
+        new = deliveries.where(is_new)
+        if unfinished is not None and self.rows.exists():
+            new = new.exceptAll(self.rows.read().where(is_new).select(*new.columns))
+
+        stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
+        new = new.withColumns({"loaded_at": stamp, "arrival_date": utc_date(arrival)})
+        unplaced = deliveries.where(arrival.isNull()).hint("rebalance")
+        self._unfinished_load.write(list(marks.items()))
         side_by_side(
             self.rows.spark,
-            lambda: self.rows.append(union_all(new).withColumn("arrival_date", utc_date(arrival))),
-            lambda: self.without_arrival.overwrite(union_all(unplaced).hint("rebalance")),
+            lambda: self.rows.append(new),
+            lambda: self.without_arrival.overwrite(unplaced),
         )
+        self._unfinished_load.write(None)
 
-    def _high_water_marks(self, feeds: set[int]) -> dict[int, Column]:
-        """Each feed's latest archived arrival. Mostly the last date is all that must be read."""
+    def _high_water_marks(self, feeds: set[int]) -> dict[int, int]:
+        """Each feed's latest archived arrival, in microseconds. Mostly the last date tells."""
 
-        def latest(dates: Dates | None) -> dict[int, Column]:
-            marks = self.rows.read(dates).groupBy("feed")
-            marks = marks.agg(F.unix_micros(F.max("arrival_timestamp"))).collect()
-            return {feed: F.timestamp_micros(F.lit(mark)) for feed, mark in marks}
+        def latest(dates: Dates | None) -> dict[int, int]:
+            by_feed = self.rows.read(dates).groupBy("feed")
+            return dict(by_feed.agg(F.unix_micros(F.max("arrival_timestamp"))).collect())
 
         if not self.rows.dates():
             return {}

@@ -19,7 +19,7 @@ _own_folders: dict[str, OwnFolder] = {}
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It lasts until `clear_scratch`."""
-    root = _shared_root(spark).rstrip("/")
+    root = shared_folder(spark).rstrip("/")
     if root not in _own_folders:
         _own_folders.setdefault(root, OwnFolder(spark, root, prefix="gridtally-"))
     return f"{_own_folders[root].path}/{label}-{uuid4().hex}"
@@ -60,7 +60,8 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without, and gets its own."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root

@@ -17,7 +17,7 @@ from gridtally.functions.time import on_dates
 from gridtally.operators.changes import new_rows, problem_keys, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
 from gridtally.operators.skew import large_group_rows
-from gridtally.scratch import materialize
+from gridtally.scratch import materialize, scanned_bytes
 from gridtally.sources.tables import Dates, Table, distinct_dates
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def upsert_into(
         if progress:
             table.rewrite(merge(changes), dates, progress)
         else:
-            table.overwrite(merge(changes), dates)
+            largest_share = max(counts.values()) / sum(counts.values()) if counts else 1
+            table.overwrite(merge(changes), dates, int(scanned_bytes(changes) * largest_share))
         return dates
 
     affected, unaffected = _split_stored_rows(table, changes, keys, counts)

@@ -47,6 +47,20 @@ def test_two_runs_with_a_replayed_batch_equal_one(spark, tmp_path, job, write):
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(plain_sql(job), data_dir))
 
 
+def test_a_backlog_in_several_micro_batches_equals_one(spark, tmp_path):
+    tables = odd_tables(seed=4)
+    data_dir = write_tables(tmp_path / "in", {})
+    for part in range(3):
+        for name in FEEDS.values():
+            append_file(data_dir, name, tables[name][part::3])
+    readings = CurrentReadings(spark, str(tmp_path / "out"))
+    readings.ingest(Inputs(spark, data_dir, batch_bytes=1).feed_streams())
+
+    assert readings.rejected().select("batch").distinct().count() >= 3
+    expected = run_sql(plain_sql(queries.current_readings_stream_upsert), data_dir)
+    assert_same_rows(readings.read(), expected)
+
+
 def test_each_row_is_delivered_once_as_feeds_join(spark, tmp_path):
     rows = {name: [(feed, at(), 1.0, "A", at(1))] for feed, name in FEEDS.items()}
     inputs, target = Inputs(spark, write_tables(tmp_path / "in", rows)), Table(spark, tmp_path)

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,15 +20,15 @@ from gridtally.plans.factors import FACTORS_LAYOUT, merge_factor_updates
 from gridtally.plans.maintenance import compact, compact_feed, layout_report, recluster
 from gridtally.plans.readings import READINGS_LAYOUT, reading_date, with_time_keys
 from gridtally.plans.topology import INTERVALS_LAYOUT, TOPOLOGY_LAYOUT, apply_copies
-from gridtally.scratch import materialize
+from gridtally.scratch import materialize, shared_folder
 from gridtally.sources import catalog
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.schemas import DELIVERIES, FACTORS, SCHEMAS, TOPOLOGY
+from gridtally.sources.schemas import DELIVERIES, DELIVERY_COLUMNS, FACTORS, SCHEMAS, TOPOLOGY
 from gridtally.sources.tables import Table, TableExistsError
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, day, frame
-from tests.stops import data_files, rewritten_dates, stopped_while_replacing
+from tests.stops import data_files, rewritten_dates, stopped_at, stopped_while_replacing
 
 ROWS = [(1, 1, day(0)), (1, 2, day(1)), (2, 3, day(2)), (3, 4, None)]
 
@@ -110,6 +111,15 @@ class TestTable:
         files = materialize(spark.range(3)).inputFiles()
         assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
+    def test_without_a_configured_folder_only_a_local_session_gets_one(self):
+        def session(master):
+            context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+            return SimpleNamespace(conf={}, sparkContext=context)
+
+        assert shared_folder(session("local[2]")).startswith("file:")
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(session("yarn"))
+
 
 class TestLayout:
     def test_reclustering_narrows_files_in_both_time_and_meter(self, spark, tmp_path):
@@ -258,6 +268,20 @@ class TestInputTables:
             (3, at(0), at(11)),
         ]
 
+    def test_archive_completes_a_load_that_was_only_partly_appended(self, spark, tmp_path):
+        rows = [(1, at(), 5.0, "A", at(n)) for n in (1, 2, 3, 3)]
+        archive = Archive(spark, tmp_path)
+        archive.load({1: frame(spark, rows[:1], DELIVERIES)})
+
+        stopping = Archive(spark, tmp_path)
+        newest = F.desc("arrival_timestamp")
+        stopping.rows.append = lambda new: archive.rows.append(new.orderBy(newest).limit(1))
+        with stopped_at(stopping.rows, "append", after=True):
+            stopping.load({1: frame(spark, rows, DELIVERIES)})
+
+        archive.load({1: frame(spark, rows, DELIVERIES)})
+        assert rows_of(archive.rows.read(), *DELIVERY_COLUMNS) == rows
+
     def test_every_row_is_either_accepted_or_quarantined(self, spark, odd_dir, tmp_path):
         quarantined = queries.feed_validation_quarantine(spark, odd_dir, tmp_path).drop("reason")
         accepted = Table(spark, tmp_path / "accepted").read()
