@@ -1,4 +1,4 @@
-"""Spark session settings that the jobs rely on."""
+"""Spark session settings that the jobs rely on, and helpers for running them."""
 
 import sys
 from collections.abc import Callable, Mapping
@@ -8,13 +8,21 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A reading takes about five bytes in a file and ten times that in memory. One task should therefore
+# get no more than this much of the files, and even a small file is worth several tasks.
+TASK_BYTES = 32 * 2**20
+
+_MOST_SHUFFLE_PARTITIONS = 100_000
+# The size that Spark reports for a source whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
+
 RUNTIME_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+    "spark.sql.files.openCostInBytes": "256k",
     # Spark's default, INT96, has no min/max statistics, so scans could not skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A reading takes about five bytes on disk, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -26,6 +34,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles wide enough for an input of this size, unless the user has set their width.
+
+    The width is only ever raised; adaptive execution narrows each shuffle to what it holds.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    # A query reads a few inputs of about this size at once.
+    wanted = min(4 * input_bytes // TASK_BYTES, _MOST_SHUFFLE_PARTITIONS)
+    if input_bytes < _UNKNOWN_SIZE and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        current = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+        if wanted > int(current):
+            spark.conf.set(setting, wanted)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

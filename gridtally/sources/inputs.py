@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from gridtally.filesystem import Location
 from gridtally.operators.sets import union_all
-from gridtally.session import configure
+from gridtally.scratch import scanned_bytes
+from gridtally.session import configure, fit_shuffles
 from gridtally.sources.schemas import FEEDS, SCHEMAS
 
 # A longer backlog is read in several micro-batches, oldest files first, so that a stop costs one.
@@ -29,15 +30,17 @@ class Inputs:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """All rows of a table."""
+        rows = self._read(name)
+        fit_shuffles(self.spark, scanned_bytes(rows))
+        return rows
 
     def stream(self, name: str) -> DataFrame:
         """The rows of the table's files that the consuming query has not yet seen."""
-        path = self.path(name)
-        if Location(self.spark, path).is_file():
-            # The file source refuses a plain file name, but takes a pattern that matches one.
-            path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return self._stream_reader().schema(SCHEMAS[name]).parquet(path)
+        fit_shuffles(self.spark, min(scanned_bytes(self._read(name)), self._batch_bytes))
+        # By default, Spark skips a new file whose modification time is a week behind the newest.
+        options = {"maxBytesPerTrigger": self._batch_bytes, "maxFileAge": "36500d"}
+        return self._read_stream(name, self.spark.readStream.options(**options))
 
     def check_schema(self, name: str) -> None:
         """Raise unless the files hold every declared column, with its declared type."""
@@ -58,11 +61,15 @@ class Inputs:
         """Each feed as a stream by its table name, with the feed's number in `feed`."""
         return {FEEDS[number]: _numbered(self.stream(FEEDS[number]), number) for number in numbers}
 
-    def _stream_reader(self) -> DataStreamReader:
-        # By default, Spark skips a new file whose modification time is a week behind the newest.
-        return self.spark.readStream.options(
-            maxBytesPerTrigger=self._batch_bytes, maxFileAge="36500d"
-        )
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _read_stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        path = self.path(name)
+        if Location(self.spark, path).is_file():
+            # The file source refuses a plain file name, but takes a pattern that matches one.
+            path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+        return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 class CatalogInputs(Inputs):
@@ -75,12 +82,11 @@ class CatalogInputs(Inputs):
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}"
 
-    def table(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self._namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
 
-    def stream(self, name: str) -> DataFrame:
-        rows = self._stream_reader().table(f"{self._namespace}.{name}")
-        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+    def _read_stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        return reader.table(f"{self._namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def _numbered(rows: DataFrame, number: int) -> DataFrame:

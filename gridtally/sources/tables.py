@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from gridtally.filesystem import Location, Note, OwnFolder
 from gridtally.functions.time import on_dates
 from gridtally.scratch import scanned_bytes
-from gridtally.session import configure
+from gridtally.session import TASK_BYTES, configure, fit_shuffles
 from gridtally.sources.layout import Layout, arrange, one_file_per_date
 
 Dates = Collection[date | None]
@@ -181,7 +181,9 @@ class Table:
                 nothing.write.mode("overwrite").parquet(self._date_path(day))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.layout.partition_by)
+        # Row groups of one task's size let a full file be read by several.
+        writer = rows.write.option("parquet.block.size", TASK_BYTES)
+        return writer.partitionBy(*self.layout.partition_by)
 
     def _record_schema(self, state: dict, rows: DataFrame) -> None:
         schema = rows.schema.toNullable().jsonValue()
@@ -195,7 +197,9 @@ class Table:
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*paths).select(*schema.names)
+        fit_shuffles(self.spark, scanned_bytes(rows))
+        return rows
 
     def _scan_staging(self, schema: StructType, folder: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._staging_path}/{folder}")
