@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.values import ColumnOrName, as_column
 
+DRAWS = 2**32
+
 
 def draw(seed: int, *keys: ColumnOrName) -> Column:
-    """An integer in [0, 2^32): the first eight hex digits of the MD5 of `seed|key|key...`."""
+    """An integer below `DRAWS`: the first eight hex digits of the MD5 of `seed|key|key...`."""
     text = F.concat_ws("|", F.lit(str(seed)), *[as_column(key).cast("string") for key in keys])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
 def uniform(seed: int, *keys: ColumnOrName, low: float = 0.0, high: float = 1.0) -> Column:
     """A double in [low, high)."""
-    return draw(seed, *keys) / 2.0**32 * (high - low) + low
+    return draw(seed, *keys) / DRAWS * (high - low) + low
 
 
 def uniform_int(seed: int, *keys: ColumnOrName, low: int = 0, high: int) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtally.operators.rollups import top_per_group
@@ -48,10 +48,12 @@ def nearest_neighbours(
     members = materialize(top_per_group(rounded, ["key"], ["id"], count + 1, "copy").drop("key"))
     originals = members.where(F.col("copy") == 1)
 
-    wanted_centres = min(math.isqrt(originals.count()), _MOST_CENTRES)
-    if not wanted_centres:
+    distinct = originals.count()
+    if not distinct:
         return points.sparkSession.createDataFrame([], f"{_MATCHES}, rank_no int")
-    centres = _matrix(sample_exactly(originals, wanted_centres, ["id"], seed=1).toPandas())
+    cell_count = min(math.isqrt(distinct), _MOST_CENTRES)
+    chosen = sample_exactly(originals, cell_count, ["id"], seed=1, row_estimate=distinct)
+    centres = _matrix(chosen.toPandas())
     # No cell is empty, so count + 1 cells always hold enough neighbours.
     fewest = min(count + 1, len(centres))
     probes = max(_probes_for_recall(points, members, centres, count, recall), fewest)
@@ -95,7 +97,7 @@ def _search_cells(
     # One row per centre.
     shards = F.broadcast(shard_counts(searchers, "row").join(shard_counts(members, "col"), "cell"))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(shards, "cell")
             .withColumn(own, F.pmod(F.xxhash64("id"), own) + 1)

@@ -3,16 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridtally.functions.draws import draw
+from gridtally.functions.draws import DRAWS, draw
 from gridtally.functions.values import ColumnOrName
+from gridtally.scratch import materialize
+
+# A first try looks for this many times the rows needed, and each further one for as much more.
+_MARGIN = 16
 
 
 def sample_exactly(
-    rows: DataFrame, size: int, keys: Sequence[ColumnOrName], seed: int
+    rows: DataFrame, size: int, keys: Sequence[ColumnOrName], seed: int, row_estimate: int = 0
 ) -> DataFrame:
     """The `size` rows with the smallest `draw` for their unique keys; all, if there are fewer.
 
-    Each task keeps only its best `size` rows, so nothing is sorted whole.
+    A rough `row_estimate` tells how small those draws will be. The filter on them runs in the scan,
+    ahead of any aggregate by the keys, and is widened if too few rows pass. The result is the same.
     """
-    return rows.withColumn("draw", draw(seed, *keys)).orderBy("draw", *keys).limit(size)
+    drawn = rows.withColumn("draw", draw(seed, *keys))
+    share = _MARGIN * size / max(row_estimate, 1)
+    while share < 1 / _MARGIN:
+        candidates = materialize(drawn.where(F.col("draw") < share * DRAWS))
+        if candidates.count() >= size:
+            drawn = candidates
+            break
+        share *= _MARGIN
+    return drawn.orderBy("draw", *keys).limit(size)

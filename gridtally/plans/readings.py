@@ -42,6 +42,7 @@ def is_usable() -> Column:
 
 
 def is_plausible() -> Column:
+    """Whether the value is one that a working meter shows; NaN is not."""
     return F.col("reading_value").between(LOWEST_VALUE, HIGHEST_VALUE)
 
 

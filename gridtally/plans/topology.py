@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,17 @@ class TopologyCopies:
     numbers: list[int]
 
     @classmethod
-    def of(cls, snapshots: DataFrame, present: DataFrame) -> "TopologyCopies":
+    def of(cls, snapshots: DataFrame, present: DataFrame) -> Self:
+        """Find the copies' numbers; nothing else is collected."""
         earlier = sorted(no for (no,) in snapshots.select("snapshot_no").distinct().collect())
         return cls(snapshots, present, [*earlier, max(earlier, default=0) + 1])
 
     @classmethod
-    def read(cls, inputs: Inputs) -> "TopologyCopies":
+    def read(cls, inputs: Inputs) -> Self:
         return cls.of(inputs.table("topology_snapshots"), inputs.table("meter_topology"))
 
     def by_number(self) -> dict[int, DataFrame]:
+        """The rows of each copy by itself."""
         *earlier, last = self.numbers
         number = F.col("snapshot_no")
         copies = {no: self.snapshots.where(number == no).drop("snapshot_no") for no in earlier}

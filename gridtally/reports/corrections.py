@@ -109,10 +109,11 @@ def totals_as_known(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def draw_audit_sample(readings: DataFrame, size: int = 1_000, seed: int = 42) -> DataFrame:
-    """A uniform sample of readings, drawn from their meter and time in microseconds."""
+def draw_audit_sample(deliveries: DataFrame, size: int = 1_000, seed: int = 42) -> DataFrame:
+    """A uniform sample of the current readings, drawn from their meter and time in microseconds."""
+    readings = current_values(deliveries).select(*READING_KEY, "reading_value")
     keys = ["meter_id", F.unix_micros("reading_timestamp")]
-    return sample_exactly(readings.select(*READING_KEY, "reading_value"), size, keys, seed)
+    return sample_exactly(readings, size, keys, seed, row_estimate=deliveries.count())
 
 
 def _offers(deliveries: DataFrame) -> DataFrame:
@@ -150,4 +151,4 @@ def daily_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 1,000 current readings in a way that an auditor can repeat."""
-    return draw_audit_sample(current_values(Inputs(spark, data_dir).deliveries()))
+    return draw_audit_sample(Inputs(spark, data_dir).deliveries())

@@ -253,6 +253,12 @@ class TestFunctions:
         assert len(sample(1, 5)) == 20
         assert sample(1, 5) == sample(7, 5) != sample(7, 6)
 
+    @pytest.mark.parametrize("row_estimate", [50_000, 10**9])
+    def test_sample_is_the_same_under_a_right_or_wrong_estimate(self, spark, row_estimate):
+        rows = spark.range(50_000)
+        with_estimate = sample_exactly(rows, 20, ["id"], 5, row_estimate)
+        assert rows_of(with_estimate) == rows_of(sample_exactly(rows, 20, ["id"], 5))
+
     def test_decimal_sums_are_exact_and_null_without_values(self, spark):
         rows = frame(spark, [(1, 0.1), (1, 0.2), (1, None), (2, None)], "key int, value double")
         sums = summarize(rows, ["key"], {"total": "value"}, decimals=2)
