@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +19,21 @@ from gridtally.sources.schemas import FEEDS
 from gridtally.sources.tables import Table
 
 
+def _read_instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_READERS = {bool: json.loads, int: int, date: date.fromisoformat, datetime: _read_instant}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name in queries.__all__:
-            print(f"{name}: {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
+            query = getattr(queries, name)
+            parameters = [f"[{parameter}]" for parameter in _defaults(query)]
+            print(f"{name}:", inspect.getdoc(query).splitlines()[0], *parameters)
         return
     try:
         options.action(build_session(options.master), options)
@@ -43,15 +55,30 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = getattr(queries, options.name)
-    if options.tables and "out_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.name} keeps no tables between runs; leave out --tables.")
-    result = query(spark, options.inputs, **({"out_dir": options.tables} if options.tables else {}))
+    result = query(spark, options.inputs, **_keyword_arguments(query, options.set))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows)
 
 
+def _keyword_arguments(query: Callable, assignments: Sequence[str]) -> dict:
+    """Read each `name=value` as the type of that parameter's default."""
+    defaults = _defaults(query)
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name}, only {list(defaults)}.")
+        arguments[name] = _READERS.get(type(defaults[name]), str)(text)
+    return arguments
+
+
+def _defaults(query: Callable) -> dict:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def _run_compaction(spark: SparkSession, options: argparse.Namespace) -> None:
     table = Table(spark, options.table, Layout(options.date_column, options.cluster_by))
     if not table.exists():
@@ -66,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     inputs_help = "folder that holds the input tables as <name>.parquet"
 
-    commands.add_parser("list", help="list the queries")
+    commands.add_parser("list", help="list the queries with their parameters")
 
     job = commands.add_parser("run", help="bring the meter job's tables up to date")
     source = job.add_mutually_exclusive_group(required=True)
@@ -81,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query, and show or save its result")
     query.add_argument("name", choices=queries.__all__, metavar="name")
     query.add_argument("--inputs", required=True, help=inputs_help)
-    query.add_argument("--tables", help="folder in which a job keeps its tables between runs")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="its parameters")
     query.add_argument("--save", help="new folder to write the whole result to, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show without --save")
     query.set_defaults(action=_run_query)

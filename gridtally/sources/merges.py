@@ -18,7 +18,7 @@ from gridtally.operators.changes import new_rows, problem_keys, snapshot_diff, u
 from gridtally.operators.sets import except_distinct
 from gridtally.operators.skew import large_group_rows
 from gridtally.scratch import materialize, scanned_bytes
-from gridtally.sources.tables import Dates, Table, distinct_dates
+from gridtally.sources.tables import Dates, Table, distinct_dates, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,8 @@ def _split_stored_rows(
     """
     date_column = table.layout.date_column
     if not date_column:
-        return table.read(), table.read().limit(0)
+        stored = table.read()
+        return stored, no_rows(table.spark, stored.schema)
     quietest_first = sorted(table.dates() & counts.keys(), key=counts.get)
     totals = accumulate(counts[day] for day in quietest_first)
     # The counts bound the broadcast.

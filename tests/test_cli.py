@@ -30,9 +30,13 @@ def test_query_saves_its_result_and_clears_only_its_own_scratch(spark, odd_dir,
     assert (shared / "someone-elses").exists() and not list(shared.glob("gridtally-*"))
 
 
-def test_tables_are_refused_for_a_query_that_keeps_none(spark, odd_dir, tmp_path):
-    with pytest.raises(SystemExit, match="keeps no tables"):
-        main(["query", "audit_sample", "--inputs", odd_dir, "--tables", str(tmp_path)])
+def test_parameters_are_read_as_their_types(spark, odd_dir, tmp_path):
+    command = ["query", "expected_reading_grid", "--inputs", odd_dir, "--set"]
+    main([*command, "first=2024-02-28", "last=2024-02-28T01:15+01:00", "--save", f"{tmp_path}/out"])
+    ticks = spark.read.parquet(f"{tmp_path}/out").select("reading_timestamp").distinct()
+    assert rows_of(ticks) == [(at(),), (at(minutes=15),)]
+    with pytest.raises(SystemExit, match="has no parameter out_dir"):
+        main([*command, f"out_dir={tmp_path}"])
 
 
 def test_compact_merges_the_files_of_appends(spark, tmp_path, capsys):
