@@ -43,10 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_bytes(spark: SparkSession) -> int:
+    """The stored size up to which rows may be broadcast."""
+    return int(spark.conf.get(LOOKUP_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark stored rows for broadcast if their files are small; else a join shuffles as usual."""
-    limit = int(stored.sparkSession.conf.get(LOOKUP_SETTING, str(DEFAULT_LOOKUP_BYTES)))
-    return F.broadcast(stored) if scanned_bytes(stored) <= limit else stored
+    is_small = scanned_bytes(stored) <= lookup_bytes(stored.sparkSession)
+    return F.broadcast(stored) if is_small else stored
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

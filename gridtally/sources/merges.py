@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import on_dates
 from gridtally.operators.changes import new_rows, problem_keys, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
-from gridtally.operators.skew import large_group_rows
-from gridtally.scratch import materialize, scanned_bytes
+from gridtally.scratch import lookup_bytes, materialize, scanned_bytes
 from gridtally.sources.tables import Dates, Table, distinct_dates, no_rows
 
 log = logging.getLogger(__name__)
@@ -80,9 +79,9 @@ def _split_stored_rows(
         stored = table.read()
         return stored, no_rows(table.spark, stored.schema)
     quietest_first = sorted(table.dates() & counts.keys(), key=counts.get)
-    totals = accumulate(counts[day] for day in quietest_first)
-    # The counts bound the broadcast.
-    quiet = set(quietest_first[: bisect_right(list(totals), large_group_rows(table.spark))])
+    # The counts bound the broadcast: a key takes eight bytes per column.
+    sizes = list(accumulate(8 * len(keys) * counts[day] for day in quietest_first))
+    quiet = set(quietest_first[: bisect_right(sizes, lookup_bytes(table.spark))])
     named = F.broadcast(changes.where(on_dates(date_column, quiet)).select(*keys))
     stored = table.read(quiet)
     busy = table.read(counts.keys() - quiet)

@@ -4,6 +4,7 @@ import pytest
 
 from gridtally import queries
 from gridtally.plain_sql import plain_sql
+from gridtally.scratch import LOOKUP_SETTING
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.schemas import FEEDS
 from gridtally.sources.tables import Table
@@ -47,7 +48,9 @@ def test_two_runs_with_a_replayed_batch_equal_one(spark, tmp_path, job, write):
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(plain_sql(job), data_dir))
 
 
-def test_a_backlog_in_several_micro_batches_equals_one(spark, tmp_path):
+def test_a_backlog_in_several_micro_batches_equals_one(spark, tmp_path, configure):
+    """The changed keys of some of a batch's dates are few enough to broadcast, and others not."""
+    configure({LOOKUP_SETTING: "8000"})
     tables = odd_tables(seed=4)
     data_dir = write_tables(tmp_path / "in", {})
     for part in range(3):
