@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import ColumnOrName, as_column, differs
-from gridtally.operators.skew import with_slices
+from gridtally.operators.skew import large_group_rows, with_slices
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -33,10 +33,18 @@ class Running(NamedTuple):
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    largest_group: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates. `order` must tell the rows of a group apart."""
-    sliced = with_slices(rows, keys, order)
+    """Add running aggregates. `order` must tell the rows of a group apart.
+
+    A known bound on the `largest_group` can spare the pass that looks for large ones.
+    """
+    all_small = largest_group is not None and largest_group <= large_group_rows(rows.sparkSession)
+    sliced = None if all_small else with_slices(rows, keys, order)
     values = {name: as_column(spec.value) for name, spec in columns.items()}
     if sliced is None:
         return _aggregate_frames(rows.withColumns(values), keys, order, columns)

@@ -54,6 +54,11 @@ def reading_hour() -> Column:
     return utc_hour("reading_timestamp").alias("reading_hour")
 
 
+def batch_count(deliveries: DataFrame) -> int:
+    """About how many arrival times there are, and so how many any one reading can have."""
+    return deliveries.agg(F.approx_count_distinct("arrival_timestamp")).first()[0]
+
+
 def with_time_keys(rows: DataFrame) -> DataFrame:
     """Add the UTC `reading_date` and `reading_hour`."""
     return rows.select("*", reading_date(), reading_hour())

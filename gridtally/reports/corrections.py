@@ -1,18 +1,24 @@
-"""How readings came to their values: versions, ties, and what each batch changed.
-
-Windows here run over a reading's batches. Its deliveries are first aggregated per arrival, so they
-stay small however many copies of a row were sent.
-"""
+"""How readings came to their values: versions, ties, and what each batch changed."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import DAY, floor_time, shift
 from gridtally.functions.values import bit, differs, latest_value
+from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.sampling import sample_exactly
-from gridtally.plans.readings import CHANNELS, READING_KEY, current_values, is_usable, reading_date
+from gridtally.plans.readings import (
+    CHANNELS,
+    READING_KEY,
+    batch_count,
+    current_values,
+    is_usable,
+    reading_date,
+)
 from gridtally.sources.inputs import Inputs
 
 # How long after a day's end its first and its interim statement are drawn up.
@@ -22,31 +28,40 @@ INTERIM_STATEMENT = timedelta(hours=72)
 
 def version_history(deliveries: DataFrame) -> DataFrame:
     """Every value of a corrected reading, from its arrival to the next that changed it."""
-    offers = _offers(deliveries.where(F.isnotnull("reading_value")))
-    changes = offers.withColumn("previous", F.lag("reading_value").over(_by_arrival()))
-    versions = changes.where(differs("reading_value", "previous")).select(
+    by_arrival = _running_by_arrival(deliveries)
+    offers = by_arrival(
+        _offers(deliveries.where(F.isnotnull("reading_value"))),
+        previous=Running(F.max, F.struct("arrival_timestamp", "reading_value"), "before"),
+        offers=Running(F.sum, F.lit(1), "whole"),
+    )
+    versions = by_arrival(
+        offers.where((F.col("offers") > 1) & differs("reading_value", "previous.reading_value")),
+        version_no=Running(F.sum, F.lit(1), "through"),
+        valid_to=Running(F.min, "arrival_timestamp", "after"),
+    )
+    return versions.where((F.col("version_no") > 1) | F.isnotnull("valid_to")).select(
         *READING_KEY,
-        F.row_number().over(_by_arrival()).alias("version_no"),
+        F.col("version_no").cast("int"),
         "reading_value",
         F.col("arrival_timestamp").alias("valid_from"),
-        F.lead("arrival_timestamp").over(_by_arrival()).alias("valid_to"),
+        "valid_to",
     )
-    return versions.where((F.col("version_no") > 1) | F.isnotnull("valid_to"))
 
 
 def upsert_metrics(deliveries: DataFrame) -> DataFrame:
     """Per arrival: the readings it inserted, corrected or left unchanged, and the dates touched."""
-    earlier = _by_arrival().rowsBetween(Window.unboundedPreceding, -1)
-    value_before = F.last("reading_value", ignorenulls=True).over(earlier)
+    has_value = F.isnotnull("reading_value")
+    offer = F.struct(has_value.alias("has_value"), "arrival_timestamp", "reading_value")
+    by_arrival = _running_by_arrival(deliveries)
+    offers = by_arrival(_offers(deliveries), standing=Running(F.max, offer, "before"))
     outcome = (
-        F.when(F.row_number().over(_by_arrival()) == 1, "inserted")
-        .when(F.isnotnull("reading_value") & differs("reading_value", value_before), "corrected")
+        F.when(F.isnull("standing"), "inserted")
+        .when(has_value & differs("reading_value", "standing.reading_value"), "corrected")
         .otherwise("unchanged")
     )
     outcomes = ("inserted", "corrected", "unchanged")
     per_date = (
-        _offers(deliveries)
-        .withColumn("outcome", outcome)
+        offers.withColumn("outcome", outcome)
         .groupBy("arrival_timestamp", reading_date())
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -125,8 +140,10 @@ def _offers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _by_arrival() -> WindowSpec:
-    return Window.partitionBy(*READING_KEY).orderBy("arrival_timestamp")
+def _running_by_arrival(deliveries: DataFrame) -> Callable[..., DataFrame]:
+    """`with_running` over each reading's offers, of which it has one per batch at most."""
+    order, batches = ["arrival_timestamp"], batch_count(deliveries)
+    return partial(with_running, keys=READING_KEY, order=order, largest_group=batches)
 
 
 def reading_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import DAY, SECOND, micros, shift, utc, utc_date
 from gridtally.functions.values import all_present, floor_div, latest_value
+from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.percentiles import percentiles_of_counts, value_counts
 from gridtally.operators.sets import except_distinct, union_all
-from gridtally.plans.readings import READING_KEY, reading_date
+from gridtally.plans.readings import READING_KEY, batch_count, reading_date
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.schemas import DELIVERY_COLUMNS, FEEDS
 
@@ -42,13 +43,15 @@ def high_water_marks(feeds: Mapping[int, DataFrame], origin: datetime = FEED_ORI
 def tick_inventory(deliveries: DataFrame) -> DataFrame:
     """Rows per feed, batch and reading instant, and whether an earlier batch had the instant."""
     times = ["arrival_timestamp", "reading_timestamp"]
-    first_arrival = F.min("arrival_timestamp").over(Window.partitionBy("feed", "reading_timestamp"))
-    return (
-        deliveries.where(all_present(*times))
-        .groupBy("feed", *times)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("sent_before", first_arrival < F.col("arrival_timestamp"))
+    timed = deliveries.where(all_present(*times))
+    ticks = with_running(
+        timed.groupBy("feed", *times).agg(F.count("*").alias("row_count")),
+        ["feed", "reading_timestamp"],
+        ["arrival_timestamp"],
+        largest_group=batch_count(deliveries),
+        earlier=Running(F.sum, "row_count", "before"),
     )
+    return ticks.withColumn("sent_before", F.isnotnull("earlier")).drop("earlier")
 
 
 def newest_rows(feeds: Mapping[int, DataFrame], count: int = 10) -> DataFrame:

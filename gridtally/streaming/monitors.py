@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import DAY, TICK, floor_time, micros, period_no, shift, utc_date
 from gridtally.functions.values import ColumnOrName, all_present, is_finite
 from gridtally.operators.joins import lookup_join
-from gridtally.plans.readings import READING_KEY, is_usable, reading_date
+from gridtally.operators.ordered import Running, with_running
+from gridtally.plans.readings import READING_KEY, batch_count, is_usable, reading_date
 from gridtally.plans.topology import registered_meters
 from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
@@ -135,34 +136,52 @@ def flag_silent_meters(newest: DataFrame, topology: DataFrame) -> DataFrame:
 
 
 def track_confirmations(feeds: Streams, table: Table, main_feed: int = 1) -> None:
-    """Keep, for each reading and arrival, how often the main feed delivered it around that time.
+    """Keep a row per reading and arrival, with the main feed's confirmations of other feeds' rows.
 
     `checked` marks the rows that another feed delivered, `in_main` those of the main feed.
     """
 
-    def merge(rows: DataFrame) -> DataFrame:
-        arrivals = rows.groupBy(*READING_KEY, "arrival_timestamp").agg(
-            F.bool_or("in_main").alias("in_main"), F.bool_or("checked").alias("checked")
-        )
-        # The window holds one row per batch that named the reading, however many copies it had.
-        reach = micros(CONFIRMATION_WINDOW)
-        by_arrival = Window.partitionBy(*READING_KEY).orderBy(F.unix_micros("arrival_timestamp"))
-        nearby = by_arrival.rangeBetween(-reach, reach)
-        main_arrival = F.when(F.col("in_main"), F.col("arrival_timestamp"))
-        return arrivals.select(
-            "*",
-            F.count(main_arrival).over(nearby).alias("confirmations"),
-            F.min(main_arrival).over(nearby).alias("confirmed_at"),
-            reading_date(),
-        )
-
     def prepare(deliveries: DataFrame) -> DataFrame:
         in_main = F.col("feed") == main_feed
         flags = [in_main.alias("in_main"), (~in_main).alias("checked")]
         usable = deliveries.where(is_usable())
         return usable.select(*READING_KEY, "arrival_timestamp", *flags, reading_date())
 
-    upsert_streams(feeds, table, READING_KEY, prepare, merge)
+    upsert_streams(feeds, table, READING_KEY, prepare, _count_confirmations)
+
+
+def _count_confirmations(rows: DataFrame) -> DataFrame:
+    """Sweep each reading's arrivals once, instead of pairing them.
+
+    A main arrival has `side` 0. A checked one is replaced by the start (-1) and the end (1) of its
+    window, and is confirmed by the main arrivals counted between the two.
+    """
+    side, arrival = F.col("side"), F.col("arrival_timestamp")
+    checked = F.col("checked")
+    sides = F.array(F.when(checked, -1), F.when(F.col("in_main"), 0), F.when(checked, 1))
+    marks = (
+        rows.groupBy(*READING_KEY, arrival)
+        .agg(F.bool_or("in_main").alias("in_main"), F.bool_or(checked).alias("checked"))
+        .select(*READING_KEY, arrival, F.explode(sides).alias("side"))
+        .where(side.isNotNull())
+        .withColumn("time", F.unix_micros(arrival) + side * micros(CONFIRMATION_WINDOW))
+    )
+    swept = with_running(
+        marks,
+        READING_KEY,
+        ["time", "side"],
+        largest_group=3 * batch_count(rows),
+        remaining=Running(F.sum, (side == 0).cast("int"), "after"),
+        next_main=Running(F.min, F.when(side == 0, arrival), "after"),
+    )
+    confirmations = F.sum(-side * F.coalesce("remaining", F.lit(0)))
+    return swept.groupBy(*READING_KEY, arrival).agg(
+        F.bool_or(side == 0).alias("in_main"),
+        F.bool_or(side != 0).alias("checked"),
+        confirmations.alias("confirmations"),
+        F.when(confirmations > 0, F.min("next_main")).alias("confirmed_at"),
+        reading_date(),
+    )
 
 
 def stream_sliding_traffic(

@@ -16,6 +16,8 @@ STATED = [query for query in ALL if plain_sql(query)]
 
 WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.arrival_lateness_profile,
+    queries.batch_tick_inventory,
+    queries.batch_upsert_metrics,
     queries.chained_cut_replay,
     queries.enriched_readings_table,
     queries.enrichment_coverage_audit,
@@ -28,7 +30,9 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.meter_job_end_to_end,
     queries.ninety_day_period_grid,
     queries.reading_spike_outliers,
+    queries.reading_version_history,
     queries.reread_request_coverage,
+    queries.stream_feed_confirmation,
     queries.stream_overload_alerts,
     queries.stuck_meter_runs,
     queries.topology_interval_audit,
