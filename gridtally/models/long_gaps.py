@@ -24,6 +24,7 @@ from gridtally.models.features import HOURS, hourly_means
 from gridtally.operators import slots
 from gridtally.operators.joins import lookup_join
 from gridtally.operators.sets import union_all
+from gridtally.operators.skew import over_all_cores
 from gridtally.plans.enrichment import with_one_region
 from gridtally.plans.readings import (
     EARLIEST_DELIVERY,
@@ -125,10 +126,11 @@ def known_points(deliveries: DataFrame) -> DataFrame:
 
 def _gap_ticks(known: DataFrame, longer_than: int) -> DataFrame:
     filled = slots.occupied_ranges(known, ["meter_id"], period_no("reading_timestamp", TICK))
+    length = F.col("end_slot") - F.col("first_slot")
+    gaps = slots.gaps_between(filled, ["meter_id"]).where(length > longer_than)
     ticks = (
-        slots.gaps_between(filled, ["meter_id"])
-        .withColumn("gap_ticks", F.col("end_slot") - F.col("first_slot"))
-        .where(F.col("gap_ticks") > longer_than)
+        over_all_cores(gaps, "meter_id", "first_slot")
+        .withColumn("gap_ticks", length)
         .withColumn("slot", F.explode(F.sequence("first_slot", F.col("end_slot") - 1)))
         .select("meter_id", period_start("slot", TICK).alias("reading_timestamp"), "gap_ticks")
     )

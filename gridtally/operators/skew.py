@@ -39,12 +39,17 @@ def fits_broadcast(dimension: DataFrame) -> bool:
     return 2 * scanned_bytes(dimension) <= limit
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def split_large_groups(
-    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and the other rows (None if there are none).
 
-    `row_key` tells the rows of a group apart.
+    Give a `row_key` if some columns tell a group's rows apart.
     """
     large = _large_groups(rows, keys, row_key)
     if large is None:

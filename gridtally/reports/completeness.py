@@ -17,6 +17,7 @@ from gridtally.functions.time import (
 from gridtally.functions.values import all_of, is_finite
 from gridtally.operators import slots
 from gridtally.operators.reshape import with_ticks
+from gridtally.operators.skew import over_all_cores
 from gridtally.plans.readings import (
     CHANNELS,
     READING_KEY,
@@ -36,6 +37,7 @@ def reading_grid(
     deliveries: DataFrame, meters: DataFrame, first: datetime, last: datetime
 ) -> DataFrame:
     """One row per meter and tick from `first` to `last`, with what was delivered for it."""
+    meters = over_all_cores(meters, "meter_id")
     expected = with_ticks(meters, "reading_timestamp", first, last, TICK)
     instant = F.col("reading_timestamp")
     on_grid = period_offset(instant, TICK) == period_offset(F.lit(first), TICK)

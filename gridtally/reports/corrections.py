@@ -11,6 +11,7 @@ from gridtally.functions.time import DAY, floor_time, shift
 from gridtally.functions.values import bit, differs, latest_value
 from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.sampling import sample_exactly
+from gridtally.operators.skew import split_large_groups
 from gridtally.plans.readings import (
     CHANNELS,
     READING_KEY,
@@ -25,6 +26,8 @@ from gridtally.sources.inputs import Inputs
 FIRST_STATEMENT = timedelta(hours=1)
 INTERIM_STATEMENT = timedelta(hours=72)
 
+_CHANNEL_KEY = (*READING_KEY, "reading_type")
+
 
 def version_history(deliveries: DataFrame) -> DataFrame:
     """Every value of a corrected reading, from its arrival to the next that changed it."""
@@ -76,8 +79,14 @@ def upsert_metrics(deliveries: DataFrame) -> DataFrame:
 
 def tie_conflicts(deliveries: DataFrame) -> DataFrame:
     """The channels of readings whose latest arrival brought two or more different values."""
-    channel = [*READING_KEY, "reading_type"]
     valued = is_usable() & F.isnotnull("reading_value") & F.col("reading_type").isin(*CHANNELS)
+    small, large = split_large_groups(deliveries.where(valued), READING_KEY)
+    # One shuffle by reading serves all three aggregates; only a flooded reading needs three.
+    conflicts = _latest_ties(small.repartition(*READING_KEY))
+    return conflicts if large is None else conflicts.unionByName(_latest_ties(large))
+
+
+def _latest_ties(deliveries: DataFrame) -> DataFrame:
     measures = {
         "distinct_values": F.count("*"),
         "low_value": F.min("reading_value"),
@@ -85,12 +94,11 @@ def tie_conflicts(deliveries: DataFrame) -> DataFrame:
         "feed_count": F.bit_count(F.bit_or("feeds")),
     }
     return (
-        deliveries.where(valued)
-        .groupBy(*channel, "arrival_timestamp", "reading_value")
+        deliveries.groupBy(*_CHANNEL_KEY, "arrival_timestamp", "reading_value")
         .agg(F.bit_or(bit("feed")).alias("feeds"))
-        .groupBy(*channel, "arrival_timestamp")
+        .groupBy(*_CHANNEL_KEY, "arrival_timestamp")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .groupBy(*channel)
+        .groupBy(*_CHANNEL_KEY)
         .agg(
             F.max("arrival_timestamp").alias("arrival_timestamp"),
             *[F.max_by(name, "arrival_timestamp").alias(name) for name in measures],

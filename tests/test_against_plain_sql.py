@@ -32,6 +32,7 @@ WITH_A_PATH_FOR_LARGE_GROUPS = [
     queries.reading_spike_outliers,
     queries.reading_version_history,
     queries.reread_request_coverage,
+    queries.sequence_tie_conflicts,
     queries.stream_feed_confirmation,
     queries.stream_overload_alerts,
     queries.stuck_meter_runs,
