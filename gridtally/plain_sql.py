@@ -2,6 +2,7 @@
 
 A query's statement lies in the `sql` folder beside its code, under the query's name. It is written
 for clarity, not for scale, and may use the shared definitions in `plans/sql/definitions.sql`.
+Run it with the time zone set to UTC.
 """
 
 import inspect

@@ -88,8 +88,8 @@ def with_failure_reason(deliveries: DataFrame, topology: DataFrame) -> DataFrame
         "unknown_meter": F.col("unknown"),
     }
     reason = F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
-    judged = salted_lookup_join(deliveries, unknown, ["meter_id"])
-    return judged.select(*deliveries.columns, reason.alias("reason"))
+    checked = salted_lookup_join(deliveries, unknown, ["meter_id"])
+    return checked.select(*deliveries.columns, reason.alias("reason"))
 
 
 def feed_append_resume(
@@ -122,14 +122,14 @@ def feed_validation_quarantine(
     inputs = Inputs(spark, data_dir)
     for name in FEEDS.values():
         inputs.check_schema(name)
-    judged = with_failure_reason(inputs.deliveries(), inputs.table("meter_topology"))
+    checked = with_failure_reason(inputs.deliveries(), inputs.table("meter_topology"))
 
     out_dir = out_dir or scratch_dir(spark, "validation")
     accepted = Table(spark, f"{out_dir}/accepted", Layout(file_bytes=None))
     quarantine = Table(spark, f"{out_dir}/quarantine", Layout(file_bytes=None))
     side_by_side(
         spark,
-        lambda: accepted.overwrite(judged.where(F.isnull("reason")).drop("reason")),
-        lambda: quarantine.overwrite(judged.where(F.isnotnull("reason")).hint("rebalance")),
+        lambda: accepted.overwrite(checked.where(F.isnull("reason")).drop("reason")),
+        lambda: quarantine.overwrite(checked.where(F.isnotnull("reason")).hint("rebalance")),
     )
     return quarantine.read()

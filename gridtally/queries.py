@@ -86,20 +86,18 @@ from gridtally.reports.topology_history import (
     topology_snapshot_diff,
     topology_version_history,
 )
+from gridtally.streaming.confirmations import stream_feed_confirmation
 from gridtally.streaming.factors import stream_factor_upsert
 from gridtally.streaming.live_totals import stream_live_region_hours
 from gridtally.streaming.logs import stream_drop_resends, stream_overload_alerts
-from gridtally.streaming.monitors import (
-    stream_feed_confirmation,
-    stream_reporting_sessions,
-    stream_silent_meters,
-    stream_sliding_traffic,
-)
 from gridtally.streaming.readings import (
     current_readings_stream_upsert,
     feed_onboarding,
     feed_stream_shaping,
 )
+from gridtally.streaming.sessions import stream_reporting_sessions
+from gridtally.streaming.silence import stream_silent_meters
+from gridtally.streaming.traffic import stream_sliding_traffic
 
 __all__ = [
     "approx_heavy_senders",

@@ -70,10 +70,13 @@ def upsert_streams(
 
     def apply(batch: Batch) -> None:
         table.recover()
+        applied = table.progress(batch.source)
         if idempotent:
             upsert_into(table, batch.rows, keys, merge)
-        elif table.progress(batch.source) != batch.number:
+        elif applied is None or batch.number > applied:
             upsert_into(table, batch.rows, keys, merge, progress={batch.source: batch.number})
+        elif batch.number < applied:
+            raise RuntimeError(f"{table.path} is ahead of its checkpoint; rows would count twice.")
 
     drain(streams, table, apply, prepare)
 

@@ -203,8 +203,8 @@ class TestFaults:
         visits = inputs.table("meter_inspections").dropna(subset="meter_id")
         visits = visits.where(visits.inspection_date >= date(2024, 3, 3))
 
-        judged = scores.join(visits.dropna(), "inspection_id").toPandas()
-        assert share_of_pairs_ranked_right(judged.fault_score, judged.faulty) >= 0.85
+        known = scores.join(visits.dropna(), "inspection_id").toPandas()
+        assert share_of_pairs_ranked_right(known.fault_score, known.faulty) >= 0.85
 
         described = with_fault_features(visits.drop("faulty"), current_values(inputs.deliveries()))
         assert_same_rows(score_visits(described, model_dir), scores)
@@ -232,8 +232,8 @@ class TestAnomalies:
     def test_faulty_days_score_higher_without_any_label(self, spark, medium_dir):
         scores = queries.meter_day_anomaly_scores(spark, medium_dir).toPandas()
         visits = select("FROM meter_inspections", medium_dir).dropna()
-        judged = scores.merge(visits.rename(columns={"inspection_date": "reading_date"}))
-        assert share_of_pairs_ranked_right(judged.anomaly_score, judged.faulty.astype(bool)) >= 0.85
+        known = scores.merge(visits.rename(columns={"inspection_date": "reading_date"}))
+        assert share_of_pairs_ranked_right(known.anomaly_score, known.faulty.astype(bool)) >= 0.85
 
     def test_every_odd_meter_day_gets_a_finite_score(self, spark, odd_dir):
         scores = queries.meter_day_anomaly_scores(spark, odd_dir).toArrow()
