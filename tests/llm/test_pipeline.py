@@ -27,7 +27,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, random, t
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, (None, "no id"), (70, "twice"), (70, "twice")]])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, small_dir, name, texts):
-    rows = [(id, text, "xx" if id else None, None, None) for id, text in numbered(texts)]
+    rows = [(id, text, None if id == 0 else "xx", None, None) for id, text in numbered(texts)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2))
     result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir))
 
