@@ -1,12 +1,14 @@
 """Learn from field visits which meters are faulty, and score other visits from readings alone."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridtally.filesystem import Note
 from gridtally.functions.time import is_weekend
 from gridtally.models.features import meter_days
 from gridtally.operators.joins import salted_lookup_join
@@ -14,8 +16,6 @@ from gridtally.plans.readings import current_values
 from gridtally.scratch import materialize, scratch_dir
 from gridtally.sources.inputs import Inputs
 
-# A day is compared with this many days before it.
-_HISTORY_DAYS = 28
 # The score where there is no verdict to learn from.
 _UNINFORMED_SCORE = 0.5
 
@@ -26,7 +26,7 @@ def with_fault_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
     They describe the known faults: a meter sticks at one value, turns erratic or reads low.
     """
     by_day = Window.partitionBy("meter_id").orderBy(F.unix_date("reading_date"))
-    earlier = by_day.rangeBetween(-_HISTORY_DAYS, -1)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     usual = {
         f"usual_{name}": F.percentile_approx(name, 0.5).over(earlier)
         for name in ("level", "roughness")
@@ -53,37 +53,54 @@ def with_fault_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def train_fault_model(visits: DataFrame, path: str) -> None:
-    """Fit a model to visits with `features` and a verdict in `faulty`, and store it at `path`."""
+    """Fit a model to visits with `features` and a verdict in `faulty`, and store it under `path`.
+
+    An earlier model there stays in force until the new one is stored in full.
+    """
     examples = visits.select(
         array_to_vector("features").alias("features"), F.col("faulty").cast("double").alias("label")
     )
-    LogisticRegression(family="binomial", regParam=0.01, tol=1e-5).fit(examples).save(path)
+    model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5).fit(examples)
+    name = uuid4().hex
+    model.save(f"{path}/{name}")
+    _current_model(visits.sparkSession, path).write(name)
 
 
 def score_visits(visits: DataFrame, path: str) -> DataFrame:
     """Add `fault_score`, from 0 to 1, to visits with `features`, by the model stored at `path`."""
     vectors = visits.withColumn("features", array_to_vector("features"))
-    scored = LogisticRegressionModel.load(path).transform(vectors)
+    name = _current_model(visits.sparkSession, path).read()
+    scored = LogisticRegressionModel.load(f"{path}/{name}").transform(vectors)
     score = vector_to_array("probability")[1].alias("fault_score")
     return scored.select(*visits.drop("features").columns, score)
 
 
+def _current_model(spark: SparkSession, path: str) -> Note:
+    return Note(spark, f"{path}/current")
+
+
 def meter_fault_classifier(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
     first_scored: date = date(2024, 3, 3),
+    retrain: bool = False,
 ) -> DataFrame:
-    """Train on the inspections before `first_scored`, store the model, and score the others."""
+    """Train on the inspections before `first_scored`, store the model, and score the others.
+
+    A model that `model_dir` already holds is used as it is, unless `retrain` is set.
+    """
     inputs = Inputs(spark, data_dir)
     inspections = inputs.table("meter_inspections").dropna(subset=["meter_id", "inspection_date"])
     visits = materialize(with_fault_features(inspections, current_values(inputs.deliveries())))
     is_later = F.col("inspection_date") >= first_scored
     examples, later = visits.where(~is_later & F.isnotnull("faulty")), visits.where(is_later)
-    if examples.isEmpty():
-        scored = later.withColumn("fault_score", F.lit(_UNINFORMED_SCORE))
-    else:
-        model_dir = model_dir or scratch_dir(spark, "fault-model")
+    model_dir = model_dir or scratch_dir(spark, "fault-model")
+    stored = _current_model(spark, model_dir)
+    if (retrain or not stored.read()) and not examples.isEmpty():
         train_fault_model(examples, model_dir)
+    if stored.read():
         scored = score_visits(later.drop("faulty"), model_dir)
+    else:
+        scored = later.withColumn("fault_score", F.lit(_UNINFORMED_SCORE))
     return scored.select("inspection_id", "meter_id", "inspection_date", "fault_score")

@@ -1,7 +1,8 @@
 """Each meter's normal level and range, found by discarding outliers until none is left.
 
 A value is an outlier if it is further from the mean of the remaining values than some population
-standard deviations.
+standard deviations. Both ways of finding them take the mean first and the squared distances from
+it second, in units of the largest remaining magnitude, so that nothing overflows.
 """
 
 import itertools
@@ -16,7 +17,7 @@ from gridtally.operators.percentiles import value_counts
 from gridtally.operators.sets import union_all
 from gridtally.operators.skew import split_large_groups
 from gridtally.plans.readings import VALUE_TOLERANCE, current_values
-from gridtally.scratch import as_lookup, broadcast_if_small, materialize
+from gridtally.scratch import broadcast_if_small, materialize
 from gridtally.session import ship_with_tasks
 from gridtally.sources.inputs import Inputs
 
@@ -56,12 +57,13 @@ def _clip(deviations: float, values: np.ndarray, counts: np.ndarray | None = Non
     counts = np.ones(len(values), dtype=np.int64) if counts is None else counts
     total = counts.sum()
     for passes in itertools.count():
-        kept = counts.sum()
-        mean = (values * counts).sum() / kept
-        distance = np.abs(values - mean)
-        far = distance > deviations * np.sqrt((distance**2 * counts).sum() / kept) + VALUE_TOLERANCE
+        kept, unit = counts.sum(), max(np.abs(values).max(), 1.0)
+        mean = (values / unit * counts).sum() / kept
+        distance = np.abs(values / unit - mean)
+        spread = np.sqrt((distance**2 * counts).sum() / kept)
+        far = distance > deviations * spread + VALUE_TOLERANCE / unit
         if not far.any():
-            return passes, kept, total - kept, mean, values.min(), values.max()
+            return passes, kept, total - kept, mean * unit, values.min(), values.max()
         values, counts = values[~far], counts[~far]
 
 
@@ -77,38 +79,35 @@ def _clip_within_tasks(rows: DataFrame, deviations: float, *columns: str) -> Dat
 
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     value, count = F.col("reading_value"), F.col("count")
-    # Squares are taken around the median, because raw ones would drown a small spread.
-    offset = value - F.col("median")
-    mean_offset = F.sum(offset * count) / F.sum(count)
-    variance = F.sum(offset * offset * count) / F.sum(count) - mean_offset * mean_offset
-
-    def describe(remaining: DataFrame, passes: int) -> DataFrame:
-        return remaining.groupBy("meter_id", "median", "total").agg(
-            F.lit(passes).alias("rounds"),
-            F.sum(count).alias("kept"),
-            (F.col("total") - F.sum(count)).alias("discarded"),
-            (F.col("median") + mean_offset).alias("mean_value"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"),
-            F.min(value).alias("low_limit"),
-            F.max(value).alias("high_limit"),
-        )
+    low, high, mean = F.col("low_limit"), F.col("high_limit"), F.col("mean")
+    unit = F.greatest(F.abs(low), F.abs(high), F.lit(1.0))
+    bounds = {"low_limit": F.min(value), "high_limit": F.max(value), "kept": F.sum(count)}
+
+    def updated(state: DataFrame, among: Column = F.lit(True), **aggregates: Column) -> DataFrame:
+        """Set columns of each meter's state from the values that it has left."""
+        rows = counts.join(broadcast_if_small(state), "meter_id")
+        unchanged = [name for name in state.columns if name not in aggregates]
+        grouped = rows.where(value.between(low, high) & among).groupBy(*unchanged)
+        return materialize(grouped.agg(*[each.alias(name) for name, each in aggregates.items()]))
+
+    def with_moments(state: DataFrame) -> DataFrame:
+        state = updated(state, mean=F.sum(value / unit * count) / F.sum(count))
+        squares = F.sum((value / unit - mean) ** 2 * count)
+        return updated(state, spread=F.sqrt(squares / F.sum(count)))
 
     def is_far(candidate: Column) -> Column:
-        allowed = deviations * F.col("spread") + VALUE_TOLERANCE
-        return F.abs(candidate - F.col("mean_value")) > allowed
-
-    meters = counts.groupBy("meter_id").agg(
-        F.percentile_approx(value, 0.5, 100).alias("median"), F.sum(count).alias("total")
-    )
-    state, passes = materialize(describe(counts.join(as_lookup(meters), "meter_id"), 0)), 0
-    low, high = F.col("low_limit"), F.col("high_limit")
-    unsettled = is_far(low) | is_far(high)
+        allowed = deviations * F.col("spread") + VALUE_TOLERANCE / unit
+        return F.abs(candidate / unit - mean) > allowed
+
+    meters = counts.groupBy("meter_id").agg(*[each.alias(name) for name, each in bounds.items()])
+    unclipped = meters.withColumns({"total": F.col("kept"), "rounds": F.lit(0)})
+    state = with_moments(materialize(unclipped))
+    unsettled, one_more = is_far(low) | is_far(high), F.max("rounds") + 1
     while not state.where(unsettled).isEmpty():
-        passes += 1
-        candidates = counts.join(broadcast_if_small(state.where(unsettled)), "meter_id")
-        remaining = candidates.where(value.between(low, high) & ~is_far(value))
-        state = materialize(state.where(~unsettled).unionByName(describe(remaining, passes)))
-    return state.select("meter_id", *_LIMITS)
+        clipped = updated(state.where(unsettled), ~is_far(value), rounds=one_more, **bounds)
+        state = materialize(state.where(~unsettled).unionByName(with_moments(clipped)))
+    results = {"discarded": F.col("total") - F.col("kept"), "mean_value": mean * unit}
+    return state.withColumns(results).select("meter_id", *_LIMITS)
 
 
 def meter_limits_by_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,21 @@ region's other meters stood against their usual values in that very hour, and `m
 meter itself stood in the rest of that day.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.time import (
+    DAY,
     HOUR,
     TICK,
+    floor_time,
     is_weekend,
-    on_tick,
     period_no,
     period_start,
     shift,
 )
 from gridtally.functions.values import is_finite, latest_value
-from gridtally.models.features import HOURS, hourly_means
+from gridtally.models.features import HOURS
 from gridtally.operators import slots
 from gridtally.operators.joins import lookup_join
 from gridtally.operators.sets import union_all
@@ -40,6 +41,8 @@ from gridtally.sources.inputs import Inputs
 
 # An index is drawn towards 1 as if this many more hours had been exactly as usual.
 _PRIOR_HOURS = 4
+# Readings further apart than this do not vouch for each other's clock.
+_FAR_APART = 31 * DAY
 
 _REGION_HOUR = ("region", "reading_date", "reading_hour")
 _METER_DAY = ("meter_id", "reading_date")
@@ -50,13 +53,14 @@ def estimate_long_gaps(
 ) -> DataFrame:
     """One row per tick of each gap of more than `longer_than` ticks between two known points.
 
-    `known` is read more than once, so it should be stored.
+    `known` are `quarter_hours`. They are read more than once, so they should be stored.
     """
-    hours = materialize(hourly_means(known))
+    by_hour = known.groupBy(*_METER_DAY, "reading_hour", "plausible")
+    hours = materialize(by_hour.agg(F.avg("reading_value").alias("mean")))
     usual = materialize(_usual_values(hours))
 
     hour_start = period_start(F.unix_date("reading_date") * HOURS + F.col("reading_hour"), HOUR)
-    ratios = _with_usual_value(hours, usual).select(
+    ratios = _with_usual_value(hours.where("plausible"), usual).select(
         *_METER_DAY,
         "reading_hour",
         hour_start.alias("hour_start"),
@@ -87,41 +91,88 @@ def estimate_long_gaps(
     )
 
 
-def complete_series(known: DataFrame, topology: DataFrame) -> DataFrame:
-    """Every tick from a meter's first to its last known point, with a value and its `quality`.
+def complete_series(points: DataFrame, topology: DataFrame) -> DataFrame:
+    """Every quarter-hour from a meter's first to its last, with a value and its `quality`.
 
-    That is "actual", "interpolated" in a short gap, or "estimated" in a long one.
+    * "actual": the sum of the quarter-hour's plausible readings.
+    * "interpolated", "estimated": it has none, and lies in a short or a long gap.
+    * "implausible": the readings as they are, of a meter that never shows a plausible one.
+    * "wrong_clock": real consumption under a time that cannot be right. It opens no gap.
+
+    `points` are stored `quarter_hours`.
     """
-    parts = {
-        "actual": (known, "reading_value"),
-        "interpolated": (interpolate_gaps(known), "estimated_value"),
-        "estimated": (estimate_long_gaps(known, topology), "estimated_value"),
-    }
+    ever_plausible = F.bool_or("plausible").over(Window.partitionBy("meter_id"))
+    settled = materialize(
+        points.withColumn("usable", F.col("plausible") | ~ever_plausible).where("usable")
+    )
+    known = settled.where(~F.col("wrong_clock"))
+    as_read = (
+        F.when(F.col("wrong_clock"), "wrong_clock")
+        .when(F.col("plausible"), "actual")
+        .otherwise("implausible")
+    )
+    parts = [
+        (settled, "reading_value", as_read),
+        (interpolate_gaps(known), "estimated_value", F.lit("interpolated")),
+        (estimate_long_gaps(known, topology), "estimated_value", F.lit("estimated")),
+    ]
     return union_all(
-        rows.select(*READING_KEY, F.col(value).alias("value"), F.lit(quality).alias("quality"))
-        for quality, (rows, value) in parts.items()
+        rows.select(*READING_KEY, F.col(value).alias("value"), quality.alias("quality"))
+        for rows, value, quality in parts
     )
 
 
-def known_points(deliveries: DataFrame) -> DataFrame:
-    """The readings on a tick with a finite value and a believable time.
+def quarter_hours(deliveries: DataFrame) -> DataFrame:
+    """One row per meter and quarter-hour with a finite reading, at any instant and of any age.
 
-    Taken at its word, a wrong clock would open a gap of years.
+    `reading_value` is the sum of its plausible readings. If it has none, `plausible` is false and
+    the value is the sum of the others. See `_with_clock_verdict` for `wrong_clock`.
     """
-    instant = F.col("reading_timestamp")
+    instant, value = F.col("reading_timestamp"), F.col("reading_value")
     readings = (
-        deliveries.where(is_usable() & on_tick(instant))
+        deliveries.where(is_usable())
         .groupBy(*READING_KEY)
         .agg(
-            latest_value("reading_value", "arrival_timestamp").alias("reading_value"),
+            latest_value(value, "arrival_timestamp").alias("reading_value"),
             F.min("arrival_timestamp").alias("first_arrival"),
         )
     )
     in_time = F.col("first_arrival").between(
         shift(instant, EARLIEST_DELIVERY), shift(instant, LATEST_DELIVERY)
     )
-    known = readings.where(is_finite("reading_value") & in_time)
-    return with_time_keys(known.drop("first_arrival"))
+    points = (
+        readings.where(is_finite(value))
+        .groupBy("meter_id", floor_time(instant, TICK).alias("reading_timestamp"))
+        .agg(
+            F.coalesce(F.sum(F.when(is_plausible(), value)), F.sum(value)).alias("reading_value"),
+            F.bool_or(is_plausible()).alias("plausible"),
+            F.bool_or(in_time).alias("in_time"),
+        )
+    )
+    return with_time_keys(_with_clock_verdict(points).drop("in_time"))
+
+
+def _with_clock_verdict(points: DataFrame) -> DataFrame:
+    """Add `wrong_clock`. Taken at its word, such a clock would open a gap of years.
+
+    A meter's points fall into stretches that lie far apart. A stretch has a wrong clock if nothing
+    in it was delivered in time, unless it is the meter's largest. A late reading among others, or
+    a whole history that is delivered years later, therefore counts like any other.
+    """
+    instant, meter = F.col("reading_timestamp"), Window.partitionBy("meter_id")
+    in_order, stretch = meter.orderBy(instant), Window.partitionBy("meter_id", "stretch")
+    standing = F.struct(
+        F.count("*").over(stretch).alias("points"),
+        F.bool_or("in_time").over(stretch).alias("timely"),
+        "stretch",
+    )
+    is_wrong = ~F.col("standing.timely") & (F.col("standing") < F.max("standing").over(meter))
+    return (
+        points.withColumn("opens", instant > shift(F.lag(instant).over(in_order), _FAR_APART))
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .withColumn("standing", standing)
+        .select(*points.columns, is_wrong.alias("wrong_clock"))
+    )
 
 
 def _gap_ticks(known: DataFrame, longer_than: int) -> DataFrame:
@@ -142,16 +193,23 @@ def _hour_of_kind(weekend: Column) -> Column:
 
 
 def _usual_values(hours: DataFrame) -> DataFrame:
-    """Per meter: a map from the hours of working days and weekends to their medians."""
-    return (
-        hours.groupBy("meter_id", _hour_of_kind(is_weekend("reading_date")).alias("hour"))
+    """Per meter: a map from the hours of working days and weekends to their medians.
+
+    They come from its plausible hours, and from the others only if it has none.
+    """
+    hour = _hour_of_kind(is_weekend("reading_date")).alias("hour")
+    both_kinds = (
+        hours.groupBy("meter_id", "plausible", hour)
         .agg(F.median("mean").alias("median"))
-        .groupBy("meter_id")
+        .groupBy("meter_id", "plausible")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("hour", "median"))).alias("medians"),
             F.avg("median").alias("overall"),
         )
     )
+    return both_kinds.groupBy("meter_id").agg(
+        *[F.max_by(name, "plausible").alias(name) for name in ("medians", "overall")]
+    )
 
 
 def _with_usual_value(rows: DataFrame, usual: DataFrame) -> DataFrame:
@@ -169,12 +227,12 @@ def _index(ratio: Column) -> Column:
 def long_gap_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate gaps of more than two hours from the meter's own history and its region's load."""
     inputs = Inputs(spark, data_dir)
-    known = materialize(known_points(inputs.deliveries()))
+    known = materialize(quarter_hours(inputs.deliveries()).where(~F.col("wrong_clock")))
     return estimate_long_gaps(known, inputs.table("meter_topology"))
 
 
 def settlement_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give settlement an unbroken series per meter, with gaps and implausible values estimated."""
     inputs = Inputs(spark, data_dir)
-    known = materialize(known_points(inputs.deliveries()).where(is_plausible()))
-    return complete_series(known, inputs.table("meter_topology"))
+    points = materialize(quarter_hours(inputs.deliveries()))
+    return complete_series(points, inputs.table("meter_topology"))

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from gridtally.models.faults import score_visits, train_fault_model, with_fault_
 from gridtally.models.forecast import forecast_day
 from gridtally.models.limits import clipped_limits
 from gridtally.models.load_shapes import segment_meters
-from gridtally.models.long_gaps import estimate_long_gaps, known_points
+from gridtally.models.long_gaps import estimate_long_gaps, quarter_hours
 from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.plain_sql import with_definitions
 from gridtally.plans.readings import current_values, with_time_keys
@@ -228,6 +229,24 @@ class TestFaults:
         assert rows_of(score_visits(visits, str(tmp_path / "model"))) == [(float(faulty),)] * 3
 
 
+class TestStoredFaultModel:
+    def test_it_scores_again_and_is_replaced_only_on_request(self, spark, tmp_path):
+        def score(verdict, **options):
+            visits = [(1, 1, day(0), verdict), (2, 1, day(9), None)]
+            data_dir = write_tables(tmp_path / uuid4().hex, {"meter_inspections": visits})
+            scored = queries.meter_fault_classifier(spark, data_dir, f"{tmp_path}/model", **options)
+            return scored.first().fault_score
+
+        assert [score(True), score(False), score(False, retrain=True)] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("huge", [1e200, -1.7e308])
+def test_a_value_too_large_to_square_is_clipped(spark, any_group_size, huge):
+    rows = [(1, at(hours=n), 100.0 + n % 9) for n in range(99)] + [(1, at(-1), huge)]
+    limits = rows_of(clipped_limits(readings(spark, rows)))
+    assert limits == [(1, 1, 99, 1, pytest.approx(104), 100, 108)]
+
+
 class TestAnomalies:
     def test_faulty_days_score_higher_without_any_label(self, spark, medium_dir):
         scores = queries.meter_day_anomaly_scores(spark, medium_dir).toPandas()
@@ -264,7 +283,7 @@ class TestLongGaps:
         meters = random.Random(0).sample(sorted(truth.meter_id.unique().tolist()), 25)
         first, last = at(0, 5), at(0, 16)
         hidden = F.col("meter_id").isin(meters) & F.col("reading_timestamp").between(first, last)
-        known = known_points(inputs.deliveries().where(~hidden))
+        known = quarter_hours(inputs.deliveries().where(~hidden)).where(~F.col("wrong_clock"))
         estimates = estimate_long_gaps(known, inputs.table("meter_topology"))
 
         truth = truth.sort_values("reading_timestamp")
@@ -279,29 +298,58 @@ class TestLongGaps:
     def test_only_long_gaps_between_believable_readings_are_filled(self, spark, tmp_path):
         ticks = [0, 9, 19, 20]
         rows = [(1, at() + tick * TICK, 50.0, "A", at(1)) for tick in ticks]
-        rows += [(1, at() + 12 * TICK, NAN, "A", at(1)), (1, at(minutes=200), 80.0, "A", at(1))]
+        rows += [(1, at() + 12 * TICK, NAN, "A", at(1)), (1, at(minutes=320), 50.0, "A", at(1))]
         rows += [(1, utc(2001, 1, 1), 50.0, "A", at(1)), (1, utc(2031, 1, 1), 50.0, "A", at(1))]
         result = queries.long_gap_estimation(spark, write_tables(tmp_path, {"iot_source_2": rows}))
         assert rows_of(result, "reading_timestamp", "estimated_value", "gap_ticks") == [
             (at() + tick * TICK, 50.0, 9) for tick in range(10, 19)
         ]
 
-    def test_settlement_series_has_every_tick_once(self, spark, odd_dir):
-        expected = """
-            WITH known AS (
-                SELECT meter_id, reading_timestamp AS known_at,
-                       arg_max(reading_value, (arrival_timestamp, reading_value)) AS amount,
-                       (epoch(lead(known_at) OVER (PARTITION BY meter_id ORDER BY known_at))
-                        - epoch(known_at))::BIGINT // 900 AS ticks
-                FROM usable WHERE epoch_us(reading_timestamp) % 900000000 = 0
-                GROUP BY meter_id, known_at
-                HAVING amount BETWEEN 10 AND 500 AND min(arrival_timestamp)
-                       BETWEEN known_at - INTERVAL 1 DAY AND known_at + INTERVAL 365 DAY)
-            SELECT meter_id, known_at + step * INTERVAL 15 MINUTE AS reading_timestamp,
-                   if(step = 0, amount, NULL) AS value,
-                   if(step = 0, 'actual', if(ticks <= 9, 'interpolated', 'estimated')) AS quality
-            FROM (SELECT *, unnest(range(coalesce(ticks, 1))) AS step FROM known)"""
-        series = queries.settlement_series(spark, odd_dir)
-        only_actual = series.withColumn("value", F.when(series.quality == "actual", series.value))
-        assert_same_rows(only_actual, run_sql(with_definitions(expected), odd_dir))
-        assert (series.toPandas()["value"] > 0).all()
+    def test_a_meter_that_reads_too_high_is_estimated_from_its_own_values(self, spark, tmp_path):
+        rows = [(1, at() + tick * TICK, 600.0, "A", at(1)) for tick in (0, 12)]
+        result = queries.long_gap_estimation(spark, write_tables(tmp_path, {"iot_source_1": rows}))
+        assert rows_of(result, "estimated_value") == [(600.0,)] * 11
+
+    def test_settlement_keeps_readings_off_the_tick_and_of_any_age(self, spark, tmp_path):
+        def sent(meter, minutes, value, arrival=at(1)):
+            return meter, at(minutes=minutes), value, "A", arrival
+
+        slow_clock = [sent(1, 3, 20.0), sent(1, 18, 30.0), sent(1, 48, 50.0)]
+        bulk = [sent(2, 0.01, 400.0), sent(2, 7, 300.0), sent(2, 8, 9_999.0), sent(2, 15, 10.0)]
+        late = [sent(3, 0, 50.0), sent(3, 15, 400.0, at(366)), sent(3, 30, 50.0)]
+        late.append((3, utc(2001, 1, 1), 70.0, "A", at(1)))
+        too_high = [sent(4, 0, 600.0), sent(4, 30, 700.0)]
+        backfilled = [sent(5, 15 * n, value, at(900)) for n, value in enumerate([20.0, 0.0, 40.0])]
+        rows = slow_clock + bulk + late + too_high + backfilled
+        series = queries.settlement_series(spark, write_tables(tmp_path, {"iot_source_1": rows}))
+        assert rows_of(series) == [
+            (1, at(), 20.0, "actual"),
+            (1, at(minutes=15), 30.0, "actual"),
+            (1, at(minutes=30), 40.0, "interpolated"),
+            (1, at(minutes=45), 50.0, "actual"),
+            (2, at(), 700.0, "actual"),
+            (2, at(minutes=15), 10.0, "actual"),
+            (3, utc(2001, 1, 1), 70.0, "wrong_clock"),
+            (3, at(), 50.0, "actual"),
+            (3, at(minutes=15), 400.0, "actual"),
+            (3, at(minutes=30), 50.0, "actual"),
+            (4, at(), 600.0, "implausible"),
+            (4, at(minutes=15), 650.0, "interpolated"),
+            (4, at(minutes=30), 700.0, "implausible"),
+            (5, at(), 20.0, "actual"),
+            (5, at(minutes=15), 30.0, "interpolated"),
+            (5, at(minutes=30), 40.0, "actual"),
+        ]
+
+    @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+    def test_settlement_is_unbroken_and_reconciles_with_the_readings(self, spark, request, tables):
+        data_dir = request.getfixturevalue(tables)
+        series = queries.settlement_series(spark, data_dir).toArrow().to_pandas()
+        plausible = select("FROM readings WHERE reading_value BETWEEN 10 AND 500", data_dir)
+        measured = series[series.quality.isin(["actual", "wrong_clock"])]
+        assert measured.groupby("meter_id").value.sum().to_dict() == pytest.approx(
+            plausible.groupby("meter_id").reading_value.sum().to_dict()
+        )
+        timeline = series[series.quality != "wrong_clock"].sort_values("reading_timestamp")
+        assert (timeline.groupby("meter_id").reading_timestamp.diff().dropna() == TICK).all()
+        assert (series.value > 0).all()
