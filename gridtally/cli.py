@@ -47,10 +47,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         inputs = Inputs(spark, options.inputs)
     job = MeterJob(spark, options.output, decimals=options.decimals)
-    feeds = inputs.feed_streams(options.feeds)
-    job.run(feeds, inputs.table("meter_voltage"), inputs.table("meter_topology"))
+    unreadable = job.run_from(inputs, options.feeds)
     if options.publish:
         job.publish(options.publish)
+    if unreadable:
+        raise SystemExit(f"The tables are up to date but for these feeds: {', '.join(unreadable)}.")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

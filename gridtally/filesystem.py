@@ -45,7 +45,7 @@ class Location:
 
     def any_data_file(self) -> str | None:
         """The path of one file in the folder that is not hidden."""
-        for entry in self._files.listStatus(self._path):
+        for entry in self._files.listStatus(self._path) if self.exists() else ():
             if not (name := entry.getPath().getName()).startswith(_HIDDEN):
                 return f"{self.path}/{name}"
         return None

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import all_of
-from gridtally.operators.skew import SALT, find_cuts, large_group_rows, salt_hot_keys
+from gridtally.operators.skew import SALT, Cuts, find_cuts, large_group_rows, salt_hot_keys
 
 # A fact is tested against every interval of its key. Keys with more are cut into time slices.
 _INTERVALS_PER_KEY = 1_000
@@ -42,19 +42,47 @@ def interval_join(
     columns = [f"fact.`{name}`" for name in facts.columns] + [f"span.`{name}`" for name in payload]
     intervals = intervals.where(F.col(start) < F.col(end))
 
-    limit = min(_INTERVALS_PER_KEY, large_group_rows(facts.sparkSession))
-    unsalted = [key for key in keys if key != SALT]
-    if cuts := find_cuts(intervals, unsalted, {"time": [start]}, limit):
+    if cuts := _time_cuts(intervals, [key for key in keys if key != SALT], start):
         facts = cuts.locate(facts, _slice=("time", [at])).fillna({"_slice": 0})
-        intervals = (
-            cuts.locate(intervals, _first=("time", [start]), _last=("time", [end]))
-            .fillna({"_first": 0, "_last": 0})
-            .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
-        )
-        keys = [*keys, "_slice"]
+        intervals, keys = _in_each_slice(intervals, cuts, start, end), [*keys, "_slice"]
 
     same_key = all_of(F.col(f"fact.`{key}`") == F.col(f"span.`{key}`") for key in keys)
     instant = F.col(f"fact.`{at}`")
     covers = (F.col(f"span.`{start}`") <= instant) & (instant < F.col(f"span.`{end}`"))
     joined = facts.alias("fact").join(intervals.alias("span"), same_key & covers, "left")
     return joined.select(*columns)
+
+
+def overlap_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str
+) -> DataFrame:
+    """One row per pair of intervals with equal keys that overlap, with the bounds of the overlap.
+
+    A key with many intervals on the right is cut into time slices, and pairs meet within those.
+    """
+    columns = list(dict.fromkeys(left.columns + right.columns))
+    starts = F.greatest(f"left.{start}", f"right.{start}")
+    ends = F.least(f"left.{end}", f"right.{end}")
+    overlaps = starts < ends
+    if cuts := _time_cuts(right, keys, start):
+        left, right = (_in_each_slice(side, cuts, start, end) for side in (left, right))
+        # A pair counts only in the slice where its overlap begins.
+        overlaps &= F.col("_slice") == F.greatest("left._first", "right._first")
+        keys = [*keys, "_slice"]
+    pairs = left.alias("left").join(right.alias("right"), list(keys)).where(overlaps)
+    bounds = {start: starts.alias(start), end: ends.alias(end)}
+    return pairs.select(*[bounds.get(name, name) for name in columns])
+
+
+def _time_cuts(intervals: DataFrame, keys: Sequence[str], start: str) -> Cuts | None:
+    limit = min(_INTERVALS_PER_KEY, large_group_rows(intervals.sparkSession))
+    return find_cuts(intervals, keys, {"time": [start]}, limit)
+
+
+def _in_each_slice(intervals: DataFrame, cuts: Cuts, start: str, end: str) -> DataFrame:
+    """Repeat each interval for every `_slice` that it reaches, from `_first` to `_last`."""
+    return (
+        cuts.locate(intervals, _first=("time", [start]), _last=("time", [end]))
+        .fillna({"_first": 0, "_last": 0})
+        .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
+    )

@@ -20,10 +20,10 @@ SALT = "_salt"
 
 # A group of just the limit leaves this many rows in the sample, which sizes it to about 7%.
 _SAMPLED_AT_LIMIT = 200
-# However large a group is, it is spread over this many tasks at most.
-_MOST_TASKS = 4_096
-# A group's cuts are chosen from about this many sampled rows at most.
-_MOST_CANDIDATES = 20_000
+# No shuffle has more tasks than this, so more slices of one group would not spread it further.
+_MOST_SLICES = 2**17
+# A group's cuts are chosen from about this many sampled rows, or from more if it has many slices.
+_CANDIDATES, _CANDIDATES_PER_SLICE = 20_000, 5
 
 _SAMPLING_SEED, _THINNING_SEED = 1, 2
 
@@ -63,14 +63,17 @@ def salt_hot_keys(
     dimensions: Sequence[DataFrame],
     keys: Sequence[str],
     row_key: Sequence[str] = (),
+    outline: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Give facts and dimensions the column `SALT`, to be joined on together with the keys.
 
     The facts of a hot key are dealt out to as many salts as they fill tasks, and that key's
     dimension rows are repeated for each. All other rows get salt 0, as do all rows if the
-    dimensions will be broadcast. Give a `row_key` if some columns tell a key's facts apart.
+    dimensions will be broadcast. Give a `row_key` if some columns tell a key's facts apart, and
+    the result of `store_outline` if there is one, which spares a pass over the facts.
     """
-    large = None if all(map(fits_broadcast, dimensions)) else _large_groups(facts, keys, row_key)
+    all_fit = all(map(fits_broadcast, dimensions))
+    large = None if all_fit else _large_groups(facts, keys, row_key, outline)
     if large is None:
         return [rows.withColumn(SALT, F.lit(0)) for rows in (facts, *dimensions)]
 
@@ -88,6 +91,15 @@ def salt_hot_keys(
     ]
 
 
+def store_outline(
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], label: str
+) -> DataFrame:
+    """In one pass, store the sample that sizes the groups, and every value of `label`."""
+    sampled = _is_sampled(keys, row_key, large_group_rows(rows.sparkSession))
+    columns = [F.when(sampled, F.col(name)).alias(name) for name in (*keys, *row_key)]
+    return materialize(rows.select(label, *columns).distinct())
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Sorted cut points of every large group, for one or more orderings of its rows."""
@@ -143,10 +155,11 @@ def find_cuts(
     most_tasks = large.agg(F.max("_tasks")).first()[0]
     if most_tasks is None:
         return None
-    slices = slices or min(4 * most_tasks, _MOST_TASKS)
+    slices = slices or min(4 * most_tasks, _MOST_SLICES)
 
+    wanted = max(_CANDIDATES, _CANDIDATES_PER_SLICE * slices)
     thinned = sample.join(as_lookup(large), "_group").where(
-        hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < _MOST_CANDIDATES
+        hash_fraction(_THINNING_SEED, *columns) * F.col("_sampled") < wanted
     )
     lists = {f"_cuts_{name}": _sort_key(order) for name, order in orderings.items()}
     candidates = thinned.groupBy("_group").agg(
@@ -162,12 +175,15 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return cuts and cuts.locate(rows, _slice=("order", order))
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame | None:
+def _large_groups(
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], outline: DataFrame | None = None
+) -> DataFrame | None:
     """Each large `_group` with the `_tasks` it needs."""
     if _is_tiny(rows):
         return None
     limit = large_group_rows(rows.sparkSession)
-    large = as_lookup(_sampled_sizes(_sample(rows, keys, row_key, limit), limit))
+    sample = _sample(rows if outline is None else outline, keys, row_key, limit)
+    large = as_lookup(_sampled_sizes(sample, limit))
     return None if large.isEmpty() else large
 
 
@@ -178,21 +194,21 @@ def _is_tiny(rows: DataFrame) -> bool:
 
 def _sample(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> DataFrame:
     """Sample the distinct values of the columns within each `_group`; without any, the rows."""
-    share = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = _group_id(rows, keys).alias("_group")
     if not columns:
-        return rows.select(group).sample(share, _SAMPLING_SEED)
-    # Unlike `sample()`, a filter on a hash is pushed through aggregates down to the scan.
-    chosen = rows.where(hash_fraction(_SAMPLING_SEED, *keys, *columns) < share)
-    return chosen.select(group, *columns).distinct()
+        return rows.select(group).sample(min(1.0, _SAMPLED_AT_LIMIT / limit), _SAMPLING_SEED)
+    return rows.where(_is_sampled(keys, columns, limit)).select(group, *columns).distinct()
+
+
+def _is_sampled(keys: Sequence[str], columns: Sequence[str], limit: int) -> Column:
+    """Unlike `sample()`, a filter on a hash is pushed through aggregates down to the scan."""
+    return hash_fraction(_SAMPLING_SEED, *keys, *columns) < _SAMPLED_AT_LIMIT / limit
 
 
 def _sampled_sizes(sample: DataFrame, limit: int) -> DataFrame:
     """The groups above the limit, with their rows in the sample and the tasks they would fill."""
     tasks = F.ceil(F.count("*") / min(limit, _SAMPLED_AT_LIMIT))
-    sizes = sample.groupBy("_group").agg(
-        F.count("*").alias("_sampled"), F.least(tasks, F.lit(_MOST_TASKS)).alias("_tasks")
-    )
+    sizes = sample.groupBy("_group").agg(F.count("*").alias("_sampled"), tasks.alias("_tasks"))
     return sizes.where(F.col("_tasks") > 1)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import date_literal, midnight, on_dates, utc_date
 from gridtally.operators.joins import interval_join, lookup_join
-from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys
+from gridtally.operators.skew import SALT, fits_broadcast, salt_hot_keys, store_outline
 from gridtally.plans.factors import FACTOR_KEY
 from gridtally.plans.readings import current_readings, current_values
 from gridtally.plans.topology import END, START, keyed_intervals
@@ -18,7 +18,7 @@ from gridtally.sources.layout import Layout
 from gridtally.sources.tables import Table, distinct_dates
 
 ENRICHED_LAYOUT = Layout(
-    "reading_date", (("reading_hour", "reading_timestamp"), "meter_id", "region")
+    "reading_date", (("reading_hour", "reading_timestamp"), "meter_id", "region"), in_parts=True
 )
 
 
@@ -35,18 +35,20 @@ def enrich(
 
     Where the dimensions are too large to broadcast, hot meters are salted and the intervals are
     spread over the readings' dates. Both joins are then on meter, date and salt, and the readings
-    are shuffled once. Give their `dates` where they are known, which spares a pass to find them.
+    are shuffled once. One narrow pass finds the hot meters, and the `dates` unless they are given.
     """
     factors = factors.select(*FACTOR_KEY, "voltage_multiplier")
     intervals = intervals.drop("starting_date", "ending_date")
     join_by_date = not fits_broadcast(intervals)
+    keys, row_key, outline = ["meter_id"], ["reading_timestamp"], None
     if join_by_date and dates is None:
-        dates = distinct_dates(readings, "reading_date")
+        outline = store_outline(readings, keys, row_key, "reading_date")
+        dates = distinct_dates(outline, "reading_date")
     if dates is not None:
         factors = factors.where(on_dates("reading_date", dates))
 
     readings, factors, intervals = salt_hot_keys(
-        readings, [factors, intervals], ["meter_id"], ["reading_timestamp"]
+        readings, [factors, intervals], keys, row_key, outline
     )
     factor_keys, interval_keys = [*FACTOR_KEY, SALT], ["meter_id", SALT]
     if join_by_date:

@@ -33,7 +33,9 @@ VALUE_TOLERANCE = 0.005
 # A reading that is first delivered earlier or later than this after its time has a wrong clock.
 EARLIEST_DELIVERY, LATEST_DELIVERY = -DAY, 365 * DAY
 
-READINGS_LAYOUT = Layout("reading_date", (("reading_hour", "reading_timestamp"), "meter_id"))
+READINGS_LAYOUT = Layout(
+    "reading_date", (("reading_hour", "reading_timestamp"), "meter_id"), in_parts=True
+)
 
 
 def is_usable() -> Column:
@@ -84,6 +86,19 @@ def merge_readings(changes: DataFrame) -> DataFrame:
     return with_time_keys(latest_values(narrow, READING_KEY, ["arrival_timestamp"]))
 
 
+def merge_with_rejects(deliveries: DataFrame) -> DataFrame:
+    """In one pass: `merge_readings` of the usable deliveries, and the others set apart.
+
+    Each of the latter has a row of its own, which holds it whole in the struct `rejected`.
+    """
+    # The id keeps equal rejects apart. A scan that is run again gives each row the same one.
+    whole = F.struct(*deliveries.columns, F.monotonically_increasing_id().alias("_row"))
+    tagged = deliveries.select(*DELIVERY_COLUMNS, F.when(~is_usable(), whole).alias("rejected"))
+    spread_out = spread(tagged, "reading_type", "reading_value", CHANNELS)
+    merged = latest_values(spread_out, [*READING_KEY, "rejected"], ["arrival_timestamp"])
+    return with_time_keys(merged.withColumn("rejected", F.col("rejected").dropFields("_row")))
+
+
 def current_readings(deliveries: DataFrame) -> DataFrame:
     """One row per reading, with value, type, latest arrival, channels, date and hour."""
     return without_bookkeeping(merge_readings(as_changes(deliveries)))

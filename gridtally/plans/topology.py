@@ -22,7 +22,7 @@ START, END = "starting_timestamp", "ending_timestamp"
 INTERVAL_KEY = ("meter_id", START, END)
 
 TOPOLOGY_LAYOUT = Layout(cluster_by=("meter_id",))
-INTERVALS_LAYOUT = Layout(cluster_by=("meter_id", ("starting_date", "ending_date")))
+INTERVALS_LAYOUT = Layout(cluster_by=("meter_id", ("starting_date", "ending_date")), in_parts=True)
 
 
 def with_bound_dates(intervals: DataFrame) -> DataFrame:

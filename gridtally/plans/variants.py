@@ -13,7 +13,7 @@ from gridtally.sources.layout import Layout
 from gridtally.sources.merges import upsert_into
 from gridtally.sources.tables import Table
 
-LATEST_ROWS_LAYOUT = Layout("reading_date", ("reading_timestamp", "meter_id"))
+LATEST_ROWS_LAYOUT = Layout("reading_date", ("reading_timestamp", "meter_id"), in_parts=True)
 
 
 def upsert_whole_rows(table: Table, deliveries: DataFrame) -> None:

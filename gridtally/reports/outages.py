@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import TICK, next_period_no, period_no, period_start
 from gridtally.operators import slots
+from gridtally.operators.joins import overlap_join
 from gridtally.plans.readings import is_usable
 from gridtally.plans.topology import END, START
 from gridtally.scratch import as_lookup, materialize
@@ -64,13 +65,8 @@ def _member_states(deliveries: DataFrame, topology: DataFrame) -> DataFrame:
         ["meter_id", "region"],
         next_period_no(START, TICK),
         next_period_no(END, TICK),
-    ).withColumnsRenamed({"first_slot": "joins", "end_slot": "leaves"})
-    shared = {
-        "first_slot": F.greatest("first_slot", "joins"),
-        "end_slot": F.least("end_slot", "leaves"),
-    }
-    both = service.join(membership, "meter_id").withColumns(shared)
-    return both.where(F.col("first_slot") < F.col("end_slot")).drop("joins", "leaves")
+    )
+    return overlap_join(service, materialize(membership), ["meter_id"], "first_slot", "end_slot")
 
 
 def _affected_meters(silences: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -15,14 +18,12 @@ DEFAULT_LOOKUP_BYTES = 32 * 2**20
 
 # The folder that this process has made under each shared folder.
 _own_folders: dict[str, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It lasts until `clear_scratch`."""
-    root = shared_folder(spark).rstrip("/")
-    if root not in _own_folders:
-        _own_folders.setdefault(root, OwnFolder(spark, root, prefix="gridtally-"))
-    return f"{_own_folders[root].path}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def clear_scratch() -> None:
@@ -31,6 +32,18 @@ def clear_scratch() -> None:
         _own_folders.popitem()[1].remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, as after each micro-batch."""
+    folder = OwnFolder(spark, _own_folder(spark).path, prefix="step-")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
@@ -38,7 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets Spark prune columns and choose a join strategy from the true size.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "rows")
+    scope = _scope.get()
+    path = f"{scope.path}/{uuid4().hex}" if scope else scratch_dir(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -75,6 +89,13 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_local_root().name).as_uri()
 
 
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    root = shared_folder(spark).rstrip("/")
+    if root not in _own_folders:
+        _own_folders.setdefault(root, OwnFolder(spark, root, prefix="gridtally-"))
+    return _own_folders[root]
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="gridtally-")

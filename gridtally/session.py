@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -73,7 +74,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     All of them have ended when this returns their results, or raises the first error.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_thread = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
     return [step.result() for step in running]
 
 

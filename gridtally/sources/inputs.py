@@ -1,7 +1,7 @@
 """The input tables, read in batch or as streams with their declared schemas."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from gridtally.filesystem import Location
 from gridtally.operators.sets import union_all
 from gridtally.scratch import scanned_bytes
 from gridtally.session import configure, fit_shuffles
+from gridtally.sources.catalog import table_location
 from gridtally.sources.schemas import FEEDS, SCHEMAS
 
 # A longer backlog is read in several micro-batches, oldest files first, so that a stop costs one.
@@ -19,15 +20,25 @@ BATCH_BYTES = 256 * 2**30
 
 
 class Inputs:
-    """Input tables stored as `<data_dir>/<table>.parquet`, each one file or a folder of files."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES):
+    """Input tables stored as `<data_dir>/<table>.parquet`, each one file or a folder of files.
+
+    `paths` names the tables that lie elsewhere.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        batch_bytes: int = BATCH_BYTES,
+        paths: Mapping[str, str] | None = None,
+    ):
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self._batch_bytes = batch_bytes
+        self._paths = dict(paths or {})
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return self._paths.get(name, f"{self.data_dir}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -49,6 +60,16 @@ class Inputs:
         if lacking:
             raise ValueError(f"{name} lacks the declared columns: {', '.join(lacking)}")
 
+    def file_versions(self, name: str, date_column: str = "reading_date") -> dict[str, str]:
+        """A digest of the names, sizes and times of a table's files, none of which is opened.
+
+        There is one for each date that has a folder, and one under "" for all other files.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        day = F.regexp_extract("path", f"/{date_column}=([^/]+)/", 1)
+        digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20)"))
+        return dict(files.load(self.path(name)).groupBy(day).agg(digest.cast("string")).collect())
+
     def feeds(self) -> dict[int, DataFrame]:
         """Each reading feed by its number."""
         return {number: self.table(name) for number, name in FEEDS.items()}
@@ -80,7 +101,7 @@ class CatalogInputs(Inputs):
         self._namespace = namespace
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}"
+        return table_location(self.spark, f"{self._namespace}.{name}")
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self._namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))

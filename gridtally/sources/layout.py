@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from gridtally.functions.draws import hash_fraction
 from gridtally.functions.time import date_literal
 from gridtally.operators.skew import find_cuts
+from gridtally.scratch import scanned_bytes
 
 FILE_BYTES = 128 * 2**20
+# The number of a file within its date.
+PART = "part"
 
 # Small dates are dealt out to at least this many tasks.
 _FEWEST_TASKS = 16
@@ -29,11 +32,20 @@ class Layout:
     tuple of columns that rise together, such as an hour and its timestamps.
 
     With `file_bytes=None`, rows are written as they come, without a shuffle.
+
+    `in_parts` makes each file a partition of its own, in a folder `part=<number>` under its date.
+    Spark can then replace one file and leave the date's others alone.
     """
 
     date_column: str | None = None
     cluster_by: Sequence[str | tuple[str, ...]] = ()
     file_bytes: int | None = FILE_BYTES
+    in_parts: bool = False
+
+    @property
+    def date(self) -> Column:
+        """Each row's date; null in a table that has none."""
+        return F.col(self.date_column) if self.date_column else date_literal(None)
 
     @property
     def partition_by(self) -> list[str]:
@@ -50,33 +62,47 @@ class Layout:
 
 def one_file_per_date(rows: DataFrame, layout: Layout, dates: int = 0) -> DataFrame:
     """Arrange rows of which each date is known to fit one file; `dates` says how many there are."""
-    if layout.date_column:
-        rows = rows.repartitionById(max(dates, _FEWEST_TASKS), F.unix_date(layout.date_column))
-    else:
-        rows = rows.repartition(1)
-    order = [*layout.partition_by, *layout.cluster_columns]
-    return rows.sortWithinPartitions(*order) if order else rows
+    return _in_file_order(_task_per_date(rows, layout, dates), layout)
+
 
+def one_file_per_part(rows: DataFrame, layout: Layout, parts: int) -> DataFrame:
+    """Deal out rows that already have their `PART`, as input to `arrange`."""
+    return rows.repartition(max(parts, 1), *layout.partition_by, PART)
 
-def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
+
+def arrange(stored: DataFrame, layout: Layout, dealt: DataFrame | None = None) -> DataFrame:
     """Arrange the rows of a Parquet scan, whose measured size tells how many fill a file.
 
     A clustered date gets a power of two of files, each an equal part of the Z-order. Such a part
     is a box, so every file is narrow on every axis; ranges cut anywhere else would straddle the
-    jumps of the curve.
+    jumps of the curve. `PART` numbers a date's files. Rows that are `dealt` already join the write.
     """
-    if layout.file_bytes is None:
-        return stored
+    is_arranged = layout.file_bytes is not None
+    rows = _task_per_file(stored, layout) if is_arranged else stored.withColumn(PART, F.lit(0))
+    if dealt is not None:
+        rows = rows.unionByName(dealt, allowMissingColumns=True)
+    return _in_file_order(rows, layout) if is_arranged else rows
+
+
+def _task_per_date(rows: DataFrame, layout: Layout, dates: int = 0) -> DataFrame:
+    if layout.date_column:
+        rows = rows.repartitionById(max(dates, _FEWEST_TASKS), F.unix_date(layout.date_column))
+    else:
+        rows = rows.repartition(1)
+    return rows.withColumn(PART, F.lit(0))
+
+
+def _task_per_file(stored: DataFrame, layout: Layout) -> DataFrame:
+    stored_bytes = scanned_bytes(stored)
     if stored_bytes <= layout.file_bytes:
-        return one_file_per_date(stored, layout)
+        return _task_per_date(stored, layout)
 
-    day = F.col(layout.date_column) if layout.date_column else date_literal(None)
-    counts = dict(stored.groupBy(day).count().collect())
+    counts = dict(stored.groupBy(layout.date).count().collect())
     file_rows = math.ceil(sum(counts.values()) * layout.file_bytes / stored_bytes)
     needed = [max(count / file_rows, 1) for count in counts.values()]
     files = [2 ** round(math.log2(n)) if layout.cluster_by else round(n) for n in needed]
     if sum(files) == len(counts):
-        return one_file_per_date(stored, layout, len(counts))
+        return _task_per_date(stored, layout, len(counts))
 
     rows = _with_position(stored, layout, file_rows, max(files))
     if layout.date_column:
@@ -84,17 +110,19 @@ def arrange(stored: DataFrame, stored_bytes: int, layout: Layout) -> DataFrame:
         shares = stored.sparkSession.createDataFrame(
             zip(counts, files, accumulate(files), strict=True), "_date date, _files int, _end int"
         )
-        rows = rows.join(F.broadcast(shares), day.eqNullSafe(F.col("_date")))
+        rows = rows.join(F.broadcast(shares), layout.date.eqNullSafe(F.col("_date")))
     else:
         rows = rows.withColumns({"_files": F.lit(files[0]), "_end": F.lit(files[0])})
-    file_no = F.col("_end") - F.col("_files") + (F.col("_position") * F.col("_files")).cast("int")
-    # A partitioned write keeps the sort only if it starts with the partition column.
-    return (
-        rows.select(*stored.columns, "_origin", file_no.alias("_file"))
-        .repartitionById(sum(files), "_file")
-        .sortWithinPartitions(*layout.partition_by, *(layout.cluster_columns or ["_origin"]))
-        .select(*stored.columns)
-    )
+    part = (F.col("_position") * F.col("_files")).cast("int")
+    file_no = F.col("_end") - F.col("_files") + part
+    rows = rows.select(*stored.columns, part.alias(PART), "_origin", file_no.alias("_file"))
+    return rows.repartitionById(sum(files), "_file").drop("_file")
+
+
+def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:
+    # A partitioned write keeps the sort only if it starts with the partition columns.
+    within_file = layout.cluster_columns or [name for name in rows.columns if name == "_origin"]
+    return rows.sortWithinPartitions(*layout.partition_by, PART, *within_file).drop("_origin")
 
 
 def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:

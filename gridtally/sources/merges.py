@@ -1,4 +1,4 @@
-"""Apply changes to a stored table. Only the dates that the changes name are read and rewritten.
+"""Apply changes to a stored table, rewriting only the parts whose rows they change.
 
 Each function can be stopped and run again. Those with a `before_write` argument call it before
 the table changes, so that a job can first note what it will have to refresh.
@@ -16,11 +16,22 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import on_dates
 from gridtally.operators.changes import new_rows, problem_keys, snapshot_diff, update_matched
 from gridtally.operators.sets import except_distinct
-from gridtally.scratch import lookup_bytes, materialize, scanned_bytes
-from gridtally.sources.tables import Dates, Table, distinct_dates, no_rows
+from gridtally.scratch import (
+    as_lookup,
+    broadcast_if_small,
+    lookup_bytes,
+    materialize,
+    scanned_bytes,
+)
+from gridtally.sources.layout import PART
+from gridtally.sources.tables import Dates, Patch, Table, distinct_dates
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+# Told the dates that are about to change and, if only some of their rows do, those rows' keys.
+Notice = Callable[[Dates | None, DataFrame | None], None]
+
 
 def report_keys(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> None:
     """List the null and repeated keys of rows bound for a table in `key_reports/<label>`."""
@@ -34,59 +45,128 @@ def upsert_into(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-    before_write: Callable[[Dates], None] | None = None,
+    merge: Transform,
+    before_write: Notice | None = None,
     progress: Mapping[str, int] | None = None,
+    premerged: bool = False,
 ) -> Dates | None:
     """Merge changes into the table, and return the dates they name.
 
     `merge` reduces stored rows and changes together to the new rows. It may combine only rows with
     equal `keys`, which are never null, and must keep each on its date. If it is not idempotent,
-    record `progress` and check it before applying the changes again.
+    record `progress` and check it before applying the changes again. `premerged` says that the
+    changes already are an output of `merge`.
+
+    A batch typically fills a date or two and corrects a few rows of many more. The former are
+    merged and clustered anew as a whole. On the latter, only the named keys go through the merge.
     """
     table.recover()
-    date_column = table.layout.date_column
-    counts = dict(changes.groupBy(date_column).count().collect()) if date_column else {}
-    dates = set(counts) if date_column else None
-    if before_write:
-        before_write(dates)
+    day = table.layout.date
+    counts = dict(changes.groupBy(day).count().collect())
+    dates = set(counts) if table.layout.date_column else None
 
-    if not table.exists() or (date_column and dates.isdisjoint(table.dates())):
+    if not table.exists() or counts.keys().isdisjoint(table.dates()):
+        if before_write:
+            before_write(dates, None)
+        rows = changes if premerged else merge(changes)
         # No stored row is at stake, so only recording progress calls for staging.
         if progress:
-            table.rewrite(merge(changes), dates, progress)
-        else:
+            table.rewrite(rows, set(counts), progress)
+        elif counts or not table.exists():
             largest_share = max(counts.values()) / sum(counts.values()) if counts else 1
-            table.overwrite(merge(changes), dates, int(scanned_bytes(changes) * largest_share))
+            table.overwrite(rows, dates, int(scanned_bytes(changes) * largest_share))
         return dates
 
-    affected, unaffected = _split_stored_rows(table, changes, keys, counts)
-    merged = merge(affected.unionByName(changes, allowMissingColumns=True))
-    table.rewrite(merged.unionByName(unaffected), dates, progress)
+    quiet = _quiet_dates(table, counts, len(keys))
+    busy, few = counts.keys() - quiet, changes.where(on_dates(day, quiet))
+    rows = patch = None
+    if quiet:
+        patch = plan_patch(
+            table,
+            F.broadcast(few.select(*keys)),
+            lambda held: merge(held.unionByName(few, allowMissingColumns=True)),
+            quiet,
+            before_write,
+        )
+    if busy:
+        if before_write:
+            before_write(busy, None)
+        many = changes.where(on_dates(day, busy))
+        rows = merge(table.read(busy).unionByName(many, allowMissingColumns=True))
+    if busy or patch:
+        table.rewrite(rows, busy, progress, patch)
+    else:
+        table.record_progress(progress)
     return dates
 
 
-def _split_stored_rows(
-    table: Table, changes: DataFrame, keys: Sequence[str], counts: Mapping[date | None, int]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the changes' dates that must go through the merge, and the others.
+def replace_keys(
+    table: Table,
+    named: DataFrame,
+    rows: DataFrame,
+    dates: Dates | None = None,
+    before_write: Notice | None = None,
+    progress: Mapping[str, int] | None = None,
+) -> None:
+    """Replace the rows with the `named` keys, which lie on `dates`; a key without new rows goes.
 
-    A batch typically fills a date or two and corrects a few rows of many more. On the dates with
-    the fewest changes, the changed keys are broadcast, and all other rows skip the merge's shuffle.
+    `named` is read more than once, so it should be stored.
     """
-    date_column = table.layout.date_column
-    if not date_column:
-        stored = table.read()
-        return stored, no_rows(table.spark, stored.schema)
+    if patch := plan_patch(table, broadcast_if_small(named), lambda _: rows, dates, before_write):
+        table.rewrite(None, progress=progress, patch=patch)
+    else:
+        table.record_progress(progress)
+
+
+def plan_patch(
+    table: Table, named: DataFrame, renew: Transform, dates: Dates | None, notice: Notice | None
+) -> Patch | None:
+    """The parts as they are once `renew` has replaced the rows with the `named` keys.
+
+    A key stays in its part, so that the parts stay narrow, and a new one joins the smallest. Keys
+    whose rows come out the same count for nothing; if all do, there is no patch.
+    """
+    table.recover()
+    keys = list(dict.fromkeys(named.columns + table.layout.partition_by))
+    held = materialize(table.read_parts(table.parts(dates)).join(named, named.columns, "left_semi"))
+    renewed = materialize(renew(held.drop(PART)))
+
+    old, new = held.withColumn("_sign", F.lit(-1)), renewed.withColumn("_sign", F.lit(1))
+    homes = F.array_distinct(F.flatten(F.collect_set("_homes")))
+    changed = as_lookup(
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*renewed.columns)
+        .agg((F.sum("_sign") != 0).alias("_differs"), F.collect_set(PART).alias("_homes"))
+        .groupBy(*keys)
+        .agg(F.bool_or("_differs").alias("_differs"), homes.alias("_homes"))
+        .where("_differs")
+    )
+    # At most one row for each file of the dates, and one for each date with a new key.
+    found = changed.select(table.layout.date, F.explode_outer("_homes")).distinct().collect()
+    if not found:
+        return None
+    spare = {day: table.smallest_part(day) for day, number in found if number is None}
+    parts = {(day, spare[day] if number is None else number) for day, number in found}
+    if notice:
+        notice({date_ for day, _ in parts}, changed.select(*keys))
+
+    # The rows of a key that fills several parts are dealt out among them again.
+    place = F.pmod(F.hash(*renewed.columns), F.greatest(F.size("_homes"), F.lit(1)))
+    spares = [F.when(on_dates(table.layout.date, [day]), number) for day, number in spare.items()]
+    part = F.coalesce(F.get("_homes", place), *spares).alias(PART)
+    placed = renewed.join(changed, keys).select(*renewed.columns, part)
+    kept = table.read_parts(parts).join(changed, keys, "left_anti")
+    return Patch(kept.unionByName(placed), parts)
+
+
+def _quiet_dates(table: Table, counts: Mapping[date | None, int], key_columns: int) -> set:
+    """The stored dates with the fewest changes, as many as keep their keys fit to broadcast."""
     quietest_first = sorted(table.dates() & counts.keys(), key=counts.get)
-    # The counts bound the broadcast: a key takes eight bytes per column.
-    sizes = list(accumulate(8 * len(keys) * counts[day] for day in quietest_first))
-    quiet = set(quietest_first[: bisect_right(sizes, lookup_bytes(table.spark))])
-    named = F.broadcast(changes.where(on_dates(date_column, quiet)).select(*keys))
-    stored = table.read(quiet)
-    busy = table.read(counts.keys() - quiet)
-    affected = busy.unionByName(stored.join(named, list(keys), "left_semi"))
-    return affected, stored.join(named, list(keys), "left_anti")
+    # A key takes eight bytes per column. Were all of a date's keys new, they must fit half a file.
+    sizes = [8 * key_columns * counts[day] for day in quietest_first]
+    few = bisect_right(list(accumulate(sizes)), lookup_bytes(table.spark))
+    fitting = bisect_right(sizes, (table.layout.file_bytes or 0) / 2)
+    return set(quietest_first[: min(few, fitting)])
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
@@ -105,10 +185,7 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str] | None = No
 
 
 def update_into(
-    table: Table,
-    updates: DataFrame,
-    keys: Sequence[str],
-    before_write: Callable[[Dates], None] | None = None,
+    table: Table, updates: DataFrame, keys: Sequence[str], before_write: Notice | None = None
 ) -> None:
     """Update the matching rows of a date-partitioned table; `updates` has one row per key."""
     date_column = table.layout.date_column
@@ -117,10 +194,10 @@ def update_into(
     table.recover()
     updates = materialize(updates)
     named = table.read(distinct_dates(updates, date_column)).select(*keys).distinct()
-    dates = distinct_dates(named.join(updates, list(keys), "left_semi"), date_column)
-    if before_write:
-        before_write(dates)
-    if dates:
+    matched = named.join(updates, list(keys), "left_semi")
+    if dates := distinct_dates(matched, date_column):
+        if before_write:
+            before_write(dates, matched)
         table.rewrite(update_matched(table.read(dates), updates, keys), dates)
 
 
@@ -135,7 +212,7 @@ def sync_into(
     """Make the table equal to a snapshot with one row per key, by insert, update and delete.
 
     `stamp` gives further columns, which are set on inserted and updated rows only. `before_write`
-    gets the keys that change. If none do, no data is written.
+    gets the keys that change. If none do, no data is written, and if few do, only their parts are.
     """
     table.recover()
     stamp = dict(stamp or {})
@@ -148,11 +225,15 @@ def sync_into(
 
     stored = table.read()
     changes = materialize(snapshot_diff(stored, snapshot, keys))
-    if changes.isEmpty():
+    counts = dict(changes.groupBy(table.layout.date).count().collect())
+    if not counts:
         table.record_progress(progress)
         return
     if before_write:
         before_write(changes.select(*keys))
-    unchanged = stored.join(changes, list(keys), "left_anti")
-    rows = unchanged.unionByName(new_rows(changes, keys).withColumns(stamp))
-    table.rewrite(rows.select(*stored.columns), progress=progress)
+    written = new_rows(changes, keys).withColumns(stamp)
+    if len(table.parts()) > 1 and _quiet_dates(table, counts, len(keys)) == counts.keys():
+        replace_keys(table, changes.select(*keys), written, progress=progress)
+    else:
+        rows = stored.join(changes, list(keys), "left_anti").unionByName(written)
+        table.rewrite(rows.select(*stored.columns), progress=progress)

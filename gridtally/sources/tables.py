@@ -1,4 +1,4 @@
-"""Plain Parquet tables that jobs can replace, in whole or by date, without risking rows.
+"""Plain Parquet tables that jobs can replace, in whole, by date or by part, without risking rows.
 
     <path>/data/          the rows; any Parquet reader can use this folder
     <path>/staging/<id>/  new rows on their way into `data`
@@ -9,6 +9,7 @@ A table has one writer at a time. Readers are not isolated from a write in progr
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,32 @@ from pyspark.sql.types import StructType
 
 from gridtally.filesystem import Location, Note, OwnFolder
 from gridtally.functions.time import on_dates
-from gridtally.scratch import scanned_bytes
+from gridtally.scratch import materialize, scanned_bytes, scratch_scope
 from gridtally.session import TASK_BYTES, configure, fit_shuffles
-from gridtally.sources.layout import Layout, arrange, one_file_per_date
+from gridtally.sources.layout import PART, Layout, arrange, one_file_per_date, one_file_per_part
 
 Dates = Collection[date | None]
+# A date and a number within it. A table that is not `in_parts` has only the number 0.
+Parts = Collection[tuple[date | None, int]]
 
 # The name that Spark gives the partition of rows without a date.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The staging folders that this process has made, and may therefore remove, by name.
+_own_staging: dict[str, OwnFolder] = {}
+
 
 class TableExistsError(Exception):
     """The path holds a table, or files of someone else's, that the write must not replace."""
 
 
+class Patch(NamedTuple):
+    """All the new rows of some parts, each with its part's number in `PART`."""
+
+    rows: DataFrame
+    parts: Parts
+
+
 class Table:
     """A Parquet table with a layout. It is created by its first write."""
 
@@ -40,6 +53,12 @@ class Table:
         self.layout = layout
         self._staging_path = f"{self.path}/staging"
         self._state = Note(spark, f"{self.path}/state")
+        # A table keeps the depth of folders that it was created with.
+        self.in_parts = self._state.read({"in_parts": layout.in_parts}).get("in_parts", False)
+
+    @property
+    def partition_by(self) -> list[str]:
+        return self.layout.partition_by + [PART] * self.in_parts
 
     def exists(self) -> bool:
         """Whether a first write has gone through."""
@@ -56,16 +75,38 @@ class Table:
             self._state.write({**state, "progress": {**state.get("progress", {}), **progress}})
 
     def dates(self) -> set[date | None]:
-        """The dates that have a folder."""
+        """The dates that have a folder. A table without a date column has the one date None."""
+        if not self.layout.date_column:
+            return {None} if Location(self.spark, self.data_path).exists() else set()
         prefix = f"{self.layout.date_column}="
         names = Location(self.spark, self.data_path).listing()
         if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.data_path} is not partitioned by {self.layout.date_column}")
         return {_parse_date(name.removeprefix(prefix)) for name in names}
 
+    def parts(self, dates: Dates | None = None) -> set[tuple[date | None, int]]:
+        """The parts that have a folder, on all dates or on some."""
+        dates = self.dates() if dates is None else self.dates() & {*dates}
+        if not self.in_parts:
+            return {(day, 0) for day in dates}
+        return {
+            (day, int(name.removeprefix(f"{PART}=")))
+            for day in dates
+            for name in self._date_folder(day).listing()
+        }
+
     def file_sizes(self, day: date | None) -> dict[str, int]:
-        """Names and sizes of the data files of one date."""
-        return self._date_folder(day).listing()
+        """Paths and sizes of the data files of one date."""
+        return {
+            f"{folder}/{name}": size
+            for folder in (self._part_path(*part) for part in self.parts([day]))
+            for name, size in Location(self.spark, folder).listing().items()
+        }
+
+    def smallest_part(self, day: date | None) -> int:
+        """The number of the date's part that has the most room."""
+        paths = {number: self._part_path(day, number) for _, number in self.parts([day])}
+        return min(paths, key=lambda number: Location(self.spark, paths[number]).size(), default=0)
 
     def largest_date_bytes(self, dates: Dates) -> int:
         return max((self._date_folder(day).size() for day in dates), default=0)
@@ -76,18 +117,20 @@ class Table:
         if "schema" not in state:
             raise FileNotFoundError(f"There is no table at {self.path}")
         schema = StructType.fromJson(state["schema"])
-        staged = state.get("staged")
-        if not staged:
-            return self._scan(schema, dates)
-
-        # A rewrite was stopped. What it replaces is whole in the staging folder.
-        rows = self._scan_staging(schema, staged["folder"])
+        if "staged" in state:
+            return self._read_unfinished(schema, state["staged"], dates)
         if dates is not None:
-            rows = rows.where(on_dates(self.layout.date_column, dates))
-        if staged["dates"] is None:
-            return rows
-        others = set(self.dates() if dates is None else dates) - _staged_dates(staged)
-        return rows.unionByName(self._scan(schema, others))
+            return self._scan(schema, [self._date_path(day) for day in self.dates() & {*dates}])
+        return self._scan(schema, [self.data_path] * Location(self.spark, self.data_path).exists())
+
+    def read_parts(self, parts: Parts) -> DataFrame:
+        """The rows of some parts with their numbers in `PART`, to compute a `Patch` from."""
+        schema = StructType.fromJson(self.recover()["schema"])
+        stored = self.parts({day for day, _ in parts}) & {*parts}
+        paths = [self._part_path(*part) for part in stored]
+        if self.in_parts:
+            return self._scan(_with_part(schema), paths)
+        return self._scan(schema, paths).withColumn(PART, F.lit(0))
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table, and fail if there is one."""
@@ -101,56 +144,70 @@ class Table:
         rows = _conform(rows, state)
         # Noted first, so that rows appended just before a stop are never overlooked.
         self._record_schema(state, rows)
-        self._writer(rows).mode("append").parquet(self.data_path)
+        self._writer(rows.withColumn(PART, F.lit(0))).mode("append").parquet(self.data_path)
 
     def overwrite(
         self, rows: DataFrame, dates: Dates | None = None, date_bytes: int | None = None
     ) -> None:
         """Replace all rows, or those of some dates, by rows that do not come from this table.
 
-        The rows must lie on the given dates. If the write is stopped, run it again. `date_bytes`
-        is about the size of the largest date at most; by default, that of all the query reads.
+        The rows must lie on the given dates. The old ones stay until the new are computed; if the
+        write is stopped, run it again. `date_bytes` is about the size of the largest date at most;
+        by default, that of all the query reads.
         """
-        file_bytes = self.layout.file_bytes
-        if file_bytes:
-            # Sizing and clustering many files takes several passes over the rows, and Spark clears
-            # a whole table before it computes them. Staging answers both.
-            many_files = (scanned_bytes(rows) if date_bytes is None else date_bytes) > file_bytes
-            if many_files or (dates is None and self.exists()):
-                self.rewrite(rows, dates)
-                return
-        state = self.recover()
-        rows = rows if dates is None else _conform(rows, state)
-        arranged = one_file_per_date(rows, self.layout, len(dates or ())) if file_bytes else rows
-        self._replace(arranged, dates)
+        if dates is None and self.exists():
+            # Spark would clear the whole table before it computes the rows.
+            self.rewrite(rows)
+            return
+        state, file_bytes = self.recover(), self.layout.file_bytes
+        rows = _conform(rows, state)
+        with scratch_scope(self.spark):
+            if not file_bytes:
+                arranged = rows.withColumn(PART, F.lit(0))
+            elif (scanned_bytes(rows) if date_bytes is None else date_bytes) <= file_bytes:
+                arranged = one_file_per_date(rows, self.layout, len(dates or ()))
+            else:
+                # Sizing and clustering many files takes several passes over the rows.
+                arranged = arrange(materialize(rows), self.layout)
+            self._replace(arranged, None if dates is None else self.parts(dates))
         self._record_schema(state, rows)
 
     def rewrite(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None,
         dates: Dates | None = None,
         progress: Mapping[str, int] | None = None,
+        patch: Patch | None = None,
     ) -> None:
         """Like `overwrite`, but the rows may be computed from the table itself.
 
-        They are staged in full, then noted together with `progress`, and only then put in place.
-        A stop before the note changes nothing. After it, `read` already gives the new rows and the
+        A `patch` replaces parts of other dates in the same step; `rows` may then be None.
+        Everything is staged, then noted together with `progress`, and only then put in place. A
+        stop before the note changes nothing. After it, `read` already gives the new rows and the
         next write finishes the work.
         """
-        state = self.recover()
-        rows = rows if dates is None else _conform(rows, state)
+        state, dates = self.recover(), [] if rows is None else dates
+        schema = state.get("schema")
         staging = OwnFolder(self.spark, self._staging_path)
-        rows.write.parquet(staging.path)
-        names = None if dates is None else sorted(map(_format_date, dates))
-        self._state.write(
-            {
-                "schema": rows.schema.toNullable().jsonValue(),
-                "progress": {**state.get("progress", {}), **(progress or {})},
-                "staged": {"folder": staging.name, "dates": names},
-            }
-        )
+        try:
+            if rows is not None:
+                rows = rows if dates is None else _conform(rows, state)
+                rows.write.parquet(f"{staging.path}/rows")
+                schema = rows.schema.toNullable().jsonValue()
+            if patch:
+                patch.rows.write.parquet(f"{staging.path}/patch")
+        except BaseException:
+            staging.remove()
+            raise
+        _own_staging[staging.name] = staging
+        staged = {
+            "folder": staging.name,
+            "dates": None if dates is None else sorted(map(_format_date, dates)),
+            "parts": [(_format_date(day), number) for day, number in patch.parts] if patch else [],
+        }
+        progress = {**state.get("progress", {}), **(progress or {})}
+        self._state.write({**state, "schema": schema, "progress": progress, "staged": staged})
         self.recover()
-        staging.remove()
 
     def recover(self) -> dict:
         """Get ready to write: put any staged rows in place, and return the table's state."""
@@ -158,57 +215,85 @@ class Table:
         if state is None:
             if Location(self.spark, self.data_path).exists():
                 raise TableExistsError(f"{self.data_path} exists and was not written as a table")
-            state = {}
+            state = {"in_parts": self.in_parts}
             self._state.write(state)
         elif staged := state.pop("staged", None):
-            rows = self._scan_staging(StructType.fromJson(state["schema"]), staged["folder"])
-            size = Location(self.spark, f"{self._staging_path}/{staged['folder']}").size()
-            self._replace(arrange(rows, size, self.layout), _staged_dates(staged))
+            rows, patch = self._scan_staging(StructType.fromJson(state["schema"]), staged)
+            with scratch_scope(self.spark):
+                patched = one_file_per_part(patch.rows, self.layout, len(patch.parts))
+                self._replace(arrange(rows, self.layout, patched), self._replaced(staged))
             self._state.write(state)
+            if staging := _own_staging.pop(staged["folder"], None):
+                staging.remove()
         return state
 
-    def _replace(self, arranged: DataFrame, dates: Dates | None) -> None:
+    def _replace(self, arranged: DataFrame, parts: Parts | None) -> None:
         writer = self._writer(arranged).mode("overwrite")
-        if dates is None:
+        if parts is None or not self.partition_by:
             writer.option("partitionOverwriteMode", "static").parquet(self.data_path)
             return
-        old_files = {day: self._date_folder(day).any_data_file() for day in self.dates() & {*dates}}
+        folders = [Location(self.spark, self._part_path(*part)) for part in parts]
+        old_files = {folder.path: folder.any_data_file() for folder in folders}
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.data_path)
-        # Spark leaves a date as it was if the new rows have nothing for it.
-        for day, old_file in old_files.items():
+        # Spark leaves a partition as it was if the new rows have nothing for it.
+        for path, old_file in old_files.items():
             if old_file and Location(self.spark, old_file).exists():
-                nothing = no_rows(self.spark, arranged.schema).drop(self.layout.date_column)
-                nothing.write.mode("overwrite").parquet(self._date_path(day))
+                nothing = no_rows(self.spark, arranged.schema).write.partitionBy(PART)
+                nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        rows = arranged if self.in_parts else arranged.drop(PART)
         # Row groups of one task's size let a full file be read by several.
-        writer = rows.write.option("parquet.block.size", TASK_BYTES)
-        return writer.partitionBy(*self.layout.partition_by)
+        return rows.write.option("parquet.block.size", TASK_BYTES).partitionBy(*self.partition_by)
 
     def _record_schema(self, state: dict, rows: DataFrame) -> None:
         schema = rows.schema.toNullable().jsonValue()
         if state.get("schema") != schema:
             self._state.write({**state, "schema": schema})
 
-    def _scan(self, schema: StructType, dates: Dates | None) -> DataFrame:
-        paths = [self.data_path] if Location(self.spark, self.data_path).exists() else []
-        if dates is not None:
-            paths = sorted(self._date_path(day) for day in self.dates() & {*dates})
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        rows = reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*sorted(paths)).select(*schema.names)
         fit_shuffles(self.spark, scanned_bytes(rows))
         return rows
 
-    def _scan_staging(self, schema: StructType, folder: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._staging_path}/{folder}")
+    def _read_unfinished(self, schema: StructType, staged: dict, dates: Dates | None) -> DataFrame:
+        """A rewrite was stopped. What it replaces is whole in the staging folder."""
+        rows, patch = self._scan_staging(schema, staged)
+        rows = rows.unionByName(patch.rows.drop(PART))
+        if dates is not None:
+            rows = rows.where(on_dates(self.layout.date, dates))
+        if staged["dates"] is None:
+            return rows
+        others = self.parts(dates) - self._replaced(staged)
+        return rows.unionByName(self._scan(schema, [self._part_path(*part) for part in others]))
+
+    def _scan_staging(self, schema: StructType, staged: dict) -> tuple[DataFrame, Patch]:
+        def scan(name: str, columns: StructType, written: bool) -> DataFrame:
+            path = f"{self._staging_path}/{staged['folder']}/{name}"
+            reader = self.spark.read.schema(columns)
+            return reader.parquet(path) if written else no_rows(self.spark, columns)
+
+        parts = _staged_parts(staged)
+        patch = Patch(scan("patch", _with_part(schema), bool(parts)), parts)
+        return scan("rows", schema, staged["dates"] != []), patch
+
+    def _replaced(self, staged: dict) -> set[tuple[date | None, int]] | None:
+        if staged["dates"] is None:
+            return None
+        return self.parts([_parse_date(day) for day in staged["dates"]]) | _staged_parts(staged)
 
     def _date_folder(self, day: date | None) -> Location:
         return Location(self.spark, self._date_path(day))
 
     def _date_path(self, day: date | None) -> str:
-        return f"{self.data_path}/{self.layout.date_column}={_format_date(day)}"
+        column = self.layout.date_column
+        return f"{self.data_path}/{column}={_format_date(day)}" if column else self.data_path
+
+    def _part_path(self, day: date | None, number: int) -> str:
+        return self._date_path(day) + f"/{PART}={number}" * self.in_parts
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -218,8 +303,8 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def _conform(rows: DataFrame, state: dict) -> DataFrame:
@@ -233,8 +318,12 @@ def _conform(rows: DataFrame, state: dict) -> DataFrame:
     return rows.select(*stored)
 
 
-def _staged_dates(staged: dict) -> set[date | None] | None:
-    return None if staged["dates"] is None else set(map(_parse_date, staged["dates"]))
+def _with_part(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(PART, "integer")
+
+
+def _staged_parts(staged: dict) -> set[tuple[date | None, int]]:
+    return {(_parse_date(day), number) for day, number in staged["parts"]}
 
 
 def _format_date(day: date | None) -> str:

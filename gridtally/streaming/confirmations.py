@@ -16,7 +16,7 @@ from gridtally.sources.layout import Layout
 from gridtally.sources.tables import Table
 from gridtally.streaming.runner import Streams, upsert_streams
 
-CONFIRMATIONS_LAYOUT = Layout("reading_date", READING_KEY)
+CONFIRMATIONS_LAYOUT = Layout("reading_date", READING_KEY, in_parts=True)
 
 # A delivery is confirmed by those that arrive at most this much earlier or later.
 CONFIRMATION_WINDOW = DAY

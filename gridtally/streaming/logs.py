@@ -4,6 +4,8 @@
 with the stored rows of the dates it names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from gridtally.sources.layout import Layout
 from gridtally.sources.merges import append_unseen
 from gridtally.sources.schemas import DELIVERY_COLUMNS
 from gridtally.sources.tables import Table, distinct_dates
-from gridtally.streaming.runner import Batch, Streams, drain
+from gridtally.streaming.runner import Batch, Streams, all_rows, drain
 
 LOG_LAYOUT = Layout("reading_date")
 
@@ -29,8 +31,8 @@ OVERLOAD_LIMIT = 1_000.0
 def log_distinct_deliveries(feeds: Streams, log: Table) -> None:
     """Append the deliveries that no feed has brought before."""
 
-    def apply(batch: Batch) -> None:
-        append_unseen(log, batch.rows.select(*DELIVERY_COLUMNS, reading_date()))
+    def apply(batches: Sequence[Batch]) -> None:
+        append_unseen(log, all_rows(batches).select(*DELIVERY_COLUMNS, reading_date()))
 
     drain(feeds, log, apply)
 
@@ -65,8 +67,8 @@ def log_overloads(
 ) -> None:
     """Append each batch's new `overloads`. A later correction withdraws no alert."""
 
-    def apply(batch: Batch) -> None:
-        alerts = overloads(batch.rows, factors, topology, limit)
+    def apply(batches: Sequence[Batch]) -> None:
+        alerts = overloads(all_rows(batches), factors, topology, limit)
         append_unseen(log, alerts, [*READING_KEY, "arrival_timestamp", "reading_value"])
 
     drain(feeds, log, apply)

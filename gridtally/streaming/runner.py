@@ -1,17 +1,19 @@
 """Feed several streams, batch by batch, to one function that keeps tables up to date."""
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from queue import SimpleQueue
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from gridtally.filesystem import Location
 from gridtally.operators.sets import union_all
-from gridtally.sources.merges import upsert_into
+from gridtally.scratch import scratch_scope
+from gridtally.sources.merges import Transform, upsert_into
 from gridtally.sources.tables import Table, no_rows
 
 Streams = Mapping[str, DataFrame]
-Transform = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -22,36 +24,58 @@ class Batch(NamedTuple):
     number: int
 
 
+Apply = Callable[[Sequence[Batch]], None]
+
+
+class UnreadableStreamsError(Exception):
+    """Some streams failed. All the others were taken to their end."""
+
+    def __init__(self, errors: Mapping[str, BaseException]):
+        super().__init__("; ".join(f"{name} cannot be read: {why}" for name, why in errors.items()))
+        self.errors = dict(errors)
+
+
+def all_rows(batches: Sequence[Batch]) -> DataFrame:
+    return union_all(batch.rows for batch in batches)
+
+
 def drain(
-    streams: Streams,
-    target: Table,
-    apply: Callable[[Batch], None],
-    prepare: Transform = lambda rows: rows,
+    streams: Streams, target: Table, apply: Apply, prepare: Transform = lambda rows: rows
 ) -> None:
     """Apply everything that the named streams have gained since the last call, then return.
 
     `prepare` is the stateless part of the work. It runs on the streams themselves, where its
-    filters and projections reach the scan. The streams' positions are kept beside the target. A
-    batch that was not finished is delivered again, so `apply` must be safe to repeat.
+    filters and projections reach the scan. A batch that was not finished is delivered again, so
+    `apply` must be safe to repeat.
 
-    Streams that start together share a query, so that their rows cost one merge. Spark cannot add
-    a source to a checkpoint; streams that join later therefore get a query of their own, which
-    starts from their first row. The queries run in turn, which leaves the tables a single writer.
+    Each stream keeps its own position beside the target, so any of them can join, pause, fail or
+    retire without the others. They run at the same time, and `apply` gets the next batch of all of
+    them at once: their rows cost one merge, and the tables have a single writer.
     """
-    checkpoints = Location(target.spark, f"{target.path}/checkpoints")
-    for source in _sources(streams, checkpoints):
-
-        def apply_batch(rows: DataFrame, number: int, source: str = source) -> None:
-            apply(Batch(rows, source, number))
-
-        writer = prepare(union_all(streams[name] for name in source.split("+"))).writeStream
-        writer = writer.option("checkpointLocation", f"{checkpoints.path}/{source}")
-        writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+    if not streams or not all(name.isidentifier() and name[0] != "_" for name in streams):
+        raise ValueError("Give one or more streams, named by letters, digits and underscores.")
+    turns = _Turns(len(streams))
+
+    def run_stream(name: str) -> None:
+        try:
+            writer = prepare(streams[name]).writeStream.trigger(availableNow=True)
+            writer = writer.option("checkpointLocation", f"{target.path}/checkpoints/{name}")
+            writer = writer.foreachBatch(lambda rows, no: turns.offer(Batch(rows, name, no)))
+            writer.start().awaitTermination()
+        finally:
+            turns.leave()
+
+    with ThreadPoolExecutor(len(streams)) as pool:
+        in_thread = inheritable_thread_target(target.spark)
+        queries = {name: pool.submit(in_thread(run_stream), name) for name in streams}
+        turns.serve(lambda batches: _apply_readable(apply, batches))
 
     if not target.exists():
         # The streams have had no batch yet. An empty one creates the tables.
         nothing = no_rows(target.spark, union_all(streams.values()).schema)
-        apply(Batch(prepare(nothing), "no-stream", 0))
+        apply([Batch(prepare(nothing), "no-stream", 0)])
+    if errors := {name: query.exception() for name, query in queries.items() if query.exception()}:
+        raise UnreadableStreamsError(errors)
 
 
 def upsert_streams(
@@ -68,31 +92,72 @@ def upsert_streams(
     together with its rows, and a batch that comes again is skipped.
     """
 
-    def apply(batch: Batch) -> None:
-        table.recover()
+    def is_new(batch: Batch) -> bool:
         applied = table.progress(batch.source)
-        if idempotent:
-            upsert_into(table, batch.rows, keys, merge)
-        elif applied is None or batch.number > applied:
-            upsert_into(table, batch.rows, keys, merge, progress={batch.source: batch.number})
-        elif batch.number < applied:
+        if applied is not None and batch.number < applied:
             raise RuntimeError(f"{table.path} is ahead of its checkpoint; rows would count twice.")
+        return batch.number != applied
+
+    def apply(batches: Sequence[Batch]) -> None:
+        table.recover()
+        if idempotent:
+            upsert_into(table, all_rows(batches), keys, merge)
+        elif new := list(filter(is_new, batches)):
+            progress = {batch.source: batch.number for batch in new}
+            upsert_into(table, all_rows(new), keys, merge, progress=progress)
 
     drain(streams, table, apply, prepare)
 
 
-def _sources(streams: Streams, checkpoints: Location) -> list[str]:
-    """The groups of streams that share a query, each as its names joined by plus signs."""
-    if not streams or not all(name.isidentifier() and name[0] != "_" for name in streams):
-        raise ValueError("Give one or more streams, named by letters, digits and underscores.")
-    sources, unattached = [], set(streams)
-    for source in sorted(checkpoints.listing()):
-        names = set(source.split("+"))
-        if names <= unattached:
-            sources.append(source)
-            unattached -= names
-        elif names & unattached:
-            raise ValueError(f"The streams {sorted(names)} share a checkpoint; give all or none.")
-    if unattached:
-        sources.append("+".join(sorted(unattached)))
-    return sources
+class _Turns:
+    """Where the streams' threads meet. In each turn, every stream offers a batch or leaves."""
+
+    def __init__(self, streams: int):
+        self._running, self._events, self._closed = streams, SimpleQueue(), Future()
+
+    def offer(self, batch: Batch) -> None:
+        """Wait until the batch is applied. Raising instead keeps Spark from moving past it."""
+        outcome = Future()
+        self._events.put((batch, outcome))
+        wait([outcome, self._closed], return_when=FIRST_COMPLETED)
+        if error := outcome.result(timeout=0):
+            raise RuntimeError(error)
+
+    def leave(self) -> None:
+        self._events.put(None)
+
+    def serve(self, apply: Callable[[list[Batch]], Mapping[str, str]]) -> None:
+        """Run turns until all have left. `apply` returns why it left out any source's batch."""
+        try:
+            while offers := [offer for _ in range(self._running) if (offer := self._events.get())]:
+                self._running = len(offers)
+                errors = apply([batch for batch, _ in offers])
+                for batch, outcome in offers:
+                    outcome.set_result(errors.get(batch.source))
+        finally:
+            self._closed.set_result(None)
+
+
+def _apply_readable(apply: Apply, batches: list[Batch]) -> dict[str, str]:
+    """Apply the batches together. If a file cannot be read, find whose it is and do without."""
+    with scratch_scope(batches[0].rows.sparkSession):
+        if not (joint_error := _read_error(lambda: apply(batches))):
+            return {}
+        scans = {batch.source: batch.rows.write.format("noop").mode("append") for batch in batches}
+        errors = {name: str(why) for name, scan in scans.items() if (why := _read_error(scan.save))}
+        if not errors:
+            raise joint_error
+        if readable := [batch for batch in batches if batch.source not in errors]:
+            apply(readable)
+        return errors
+
+
+def _read_error(action: Callable[[], None]) -> Exception | None:
+    """Run the action, and return its error if that is a file which Spark cannot read."""
+    try:
+        action()
+    except Exception as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return error
+    return None

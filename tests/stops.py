@@ -29,7 +29,7 @@ def stopped_while_replacing(table: Table) -> Iterator[None]:
     """Stop at the worst moment: the old files are gone, and only one new row has arrived."""
     replace = table._replace
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(table, "_replace", lambda rows, dates: replace(rows.limit(1), dates))
+        patch.setattr(table, "_replace", lambda rows, parts: replace(rows.limit(1), parts))
         with stopped_at(table, "_replace", after=True):
             yield
 
@@ -39,4 +39,5 @@ def data_files(table: Table) -> set[Path]:
 
 
 def rewritten_dates(table: Table, files_before: set[Path]) -> set[str]:
-    return {path.parent.name.split("=")[1] for path in data_files(table) ^ files_before}
+    changed = data_files(table) ^ files_before
+    return {path.relative_to(table.data_path).parts[0].split("=")[1] for path in changed}

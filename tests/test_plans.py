@@ -1,15 +1,18 @@
 """Physical plans, and how evenly a hot key is spread over tasks."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally import queries
+from gridtally.operators.joins import overlap_join
 from gridtally.operators.skew import LARGE_GROUP_SETTING, SALT, salt_hot_keys, with_slices
-from gridtally.plans.enrichment import enriched_values
+from gridtally.plans.enrichment import enrich_from_inputs, enriched_values
 from gridtally.plans.readings import current_values
 from gridtally.sources.inputs import Inputs
+from gridtally.streaming.readings import CurrentReadings
 from tests.comparing import rows_of
 from tests.settings import NO_BROADCAST
 
@@ -32,6 +35,34 @@ def one_third_hot(spark, configure):
     return spark.range(90_000, numPartitions=30).withColumn("key", key)
 
 
+def counting_reads(rows):
+    """The rows, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def test_the_stream_upsert_reads_each_delivery_once(spark, odd_dir, tmp_path):
+    inputs, readings = Inputs(spark, odd_dir), CurrentReadings(spark, str(tmp_path))
+    for name, stream in inputs.feed_streams([1, 2]).items():
+        counted, reads = counting_reads(stream)
+        readings.ingest({name: counted})
+        assert reads.value == inputs.table(name).count()
+
+
+def test_enrichment_without_broadcasts_takes_one_more_pass(spark, odd_dir, configure):
+    configure({**NO_BROADCAST, LARGE_GROUP_SETTING: "100"})
+    inputs = Inputs(spark, odd_dir)
+    counted, reads = counting_reads(inputs.deliveries())
+    enrich_from_inputs(current_values(counted), inputs).toArrow()
+    assert reads.value == 2 * inputs.deliveries().count()
+
+
 def test_current_values_take_one_shuffle_and_read_only_their_columns(spark, small_dir, plan_of):
     plan = plan_of(current_values(Inputs(spark, small_dir).deliveries()))
     assert plan.count("Exchange") == 1
@@ -77,6 +108,27 @@ def test_salting_spreads_only_the_hot_key(spark, one_third_hot, row_key):
     assert facts.join(salted, ["key", SALT]).count() == 90_000
 
 
+def test_a_key_gets_as_many_salts_as_it_fills_tasks(spark, configure):
+    configure({**NO_BROADCAST, LARGE_GROUP_SETTING: "2"})
+    facts, dimension = (spark.range(count).withColumn("key", F.lit(1)) for count in (20_000, 1))
+    assert salt_hot_keys(facts, [dimension], ["key"], ["id"])[1].count() == 10_000
+
+
+def test_overlaps_of_one_key_are_found_without_pairing_all_its_intervals(spark, configure):
+    def spans(count, width):
+        return spark.range(count).selectExpr("1 AS key", f"id * {width} AS a", f"a + {width} AS b")
+
+    many = overlap_join(spans(300_000, 2), spans(200_000, 3), ["key"], "a", "b")
+    assert tuple(many.selectExpr("count(*)", "sum(b - a)").first()) == (400_000, 600_000)
+
+    configure({LARGE_GROUP_SETTING: "3"})
+    left, right = spans(9, 7).union(spans(2, 40)), spans(20, 3).union(spans(3, 25))
+    pairs = product(left.collect(), right.collect())
+    bounds = [(max(one.a, other.a), min(one.b, other.b)) for one, other in pairs]
+    found = rows_of(overlap_join(left, right, ["key"], "a", "b"), "a", "b")
+    assert found == sorted((start, end) for start, end in bounds if start < end)
+
+
 def test_slices_of_the_hot_key_are_small_and_in_order(one_third_hot):
     sliced = with_slices(one_third_hot, ["key"], ["id"]).where(F.isnotnull("_slice"))
     slices = rows_of(sliced.groupBy("key", "_slice").agg(F.min("id"), F.max("id"), F.count("*")))

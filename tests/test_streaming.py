@@ -9,7 +9,7 @@ from gridtally.sources.inputs import Inputs
 from gridtally.sources.schemas import FEEDS
 from gridtally.sources.tables import Table
 from gridtally.streaming.readings import CurrentReadings
-from gridtally.streaming.runner import drain
+from gridtally.streaming.runner import all_rows, drain
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import append_file, at, day, odd_tables, write_tables
 from tests.stops import data_files, rewritten_dates, stopped_at
@@ -64,21 +64,23 @@ def test_a_backlog_in_several_micro_batches_equals_one(spark, tmp_path, configur
     assert_same_rows(readings.read(), expected)
 
 
-def test_each_row_is_delivered_once_as_feeds_join(spark, tmp_path):
+def test_each_row_is_delivered_once_as_feeds_join_pause_and_return(spark, tmp_path):
     rows = {name: [(feed, at(), 1.0, "A", at(1))] for feed, name in FEEDS.items()}
     inputs, target = Inputs(spark, write_tables(tmp_path / "in", rows)), Table(spark, tmp_path)
 
     def meters_delivered(feeds):
         seen = []
-        drain(inputs.feed_streams(feeds), target, lambda batch: seen.extend(batch.rows.collect()))
+        drain(inputs.feed_streams(feeds), target, lambda new: seen.extend(all_rows(new).collect()))
         return sorted(row.meter_id for row in seen)
 
     assert meters_delivered([1, 2]) == [1, 2]
     append_file(inputs.data_dir, FEEDS[1], [(4, at(), 1.0, "A", at(2))])
     assert meters_delivered([1, 2, 3]) == [3, 4]
     assert meters_delivered([1, 2, 3]) == []
-    with pytest.raises(ValueError, match="share a checkpoint"):
-        meters_delivered([1, 3])
+    for feed in (1, 2):
+        append_file(inputs.data_dir, FEEDS[feed], [(4 + feed, at(), 1.0, "A", at(3))])
+    assert meters_delivered([1, 3]) == [5]
+    assert meters_delivered([2]) == [6]
 
 
 def test_a_late_correction_rewrites_only_its_date_and_bad_rows_are_kept(spark, tmp_path):
