@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.filesystem import Note
+from gridtally.filesystem import Location, Note
 from gridtally.functions.time import utc, utc_date
 from gridtally.functions.values import all_present
 from gridtally.operators.joins import salted_lookup_join
@@ -25,14 +26,14 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.rows = Table(spark, f"{path}/rows", Layout("arrival_date", file_bytes=None))
-        self.without_arrival = Table(spark, f"{path}/without_arrival", Layout(file_bytes=None))
+        self._set_aside = Location(spark, f"{path}/without_arrival")
         self._unfinished_load = Note(spark, f"{path}/unfinished_load")
 
     def load(self, feeds: Mapping[int, DataFrame], loaded_at: datetime | None = None) -> None:
         """Append each feed's rows that arrived after its latest archived arrival.
 
         They are stamped `loaded_at`, by default now. Rows without an arrival time have no place in
-        that order, and are kept in `without_arrival`.
+        that order, and replace those set aside from the same feed.
         """
         arrival = F.col("arrival_timestamp")
         deliveries = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
@@ -49,15 +50,26 @@ class Archive:
 
         stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
         new = new.withColumns({"loaded_at": stamp, "arrival_date": utc_date(arrival)})
-        unplaced = deliveries.where(arrival.isNull()).hint("rebalance")
+        unplaced = deliveries.where(arrival.isNull())
         self._unfinished_load.write(list(marks.items()))
         side_by_side(
             self.rows.spark,
             lambda: self.rows.append(new),
-            lambda: self.without_arrival.overwrite(unplaced),
+            *[partial(self._replace_set_aside, feed, unplaced) for feed in feeds],
         )
         self._unfinished_load.write(None)
 
+    def without_arrival(self) -> DataFrame:
+        """The rows that were set aside, of all feeds ever loaded."""
+        return union_all(self._set_aside_table(feed).read() for feed in self._set_aside.listing())
+
+    def _replace_set_aside(self, feed: int, unplaced: DataFrame) -> None:
+        own = unplaced.where(F.col("feed") == feed)
+        self._set_aside_table(feed).overwrite(own.hint("rebalance"))
+
+    def _set_aside_table(self, feed: int | str) -> Table:
+        return Table(self.rows.spark, f"{self._set_aside.path}/{feed}", Layout(file_bytes=None))
+
     def _high_water_marks(self, feeds: set[int]) -> dict[int, int]:
         """Each feed's latest archived arrival, in microseconds. Mostly the last date tells."""
 

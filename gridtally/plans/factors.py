@@ -1,6 +1,5 @@
 """The table of daily factors, by which each meter's readings of a date are scaled."""
 
-from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,9 @@ from gridtally.scratch import scratch_dir
 from gridtally.sources import catalog
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
-from gridtally.sources.merges import report_keys, update_into
+from gridtally.sources.merges import Notice, report_keys, update_into
 from gridtally.sources.schemas import FACTORS
-from gridtally.sources.tables import Dates, Table
+from gridtally.sources.tables import Table
 
 FACTOR_KEY = ("meter_id", "reading_date")
 FACTORS_LAYOUT = Layout("reading_date", ("meter_id",))
@@ -42,7 +41,7 @@ def set_up_factor_table(
 
 
 def merge_factor_updates(
-    table: Table, updates: DataFrame, before_write: Callable[[Dates], None] | None = None
+    table: Table, updates: DataFrame, before_write: Notice | None = None
 ) -> None:
     """Set the stored rows of each key to its newest update. Nothing is inserted or deleted."""
     report_keys(table, updates.distinct(), FACTOR_KEY, "updates")
@@ -70,11 +69,17 @@ def factor_table_first_load(
 
 
 def factor_merge_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Merge factor corrections into the stored factors, rewriting only the dates with a match."""
+    """Merge factor corrections into the stored factors, rewriting only the dates with a match.
+
+    With a `namespace`, those are the catalog table that `factor_table_first_load` made in it.
+    """
     inputs = Inputs(spark, data_dir)
-    table = Table(spark, out_dir or scratch_dir(spark, "factors"), FACTORS_LAYOUT)
+    if namespace:
+        table = catalog.CatalogTable(spark, f"{namespace}.meter_voltage", FACTORS_LAYOUT)
+    else:
+        table = Table(spark, out_dir or scratch_dir(spark, "factors"), FACTORS_LAYOUT)
     if not table.exists():
         table.create(inputs.table("meter_voltage"))
     merge_factor_updates(table, inputs.table("voltage_updates"))

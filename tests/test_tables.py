@@ -16,11 +16,12 @@ from gridtally.operators.reshape import with_ticks
 from gridtally.plain_sql import plain_sql
 from gridtally.plans.archive import Archive
 from gridtally.plans.cuts import cut_stored_topology
+from gridtally.plans.dimensions import keep_dimensions
 from gridtally.plans.factors import FACTORS_LAYOUT, merge_factor_updates
 from gridtally.plans.maintenance import compact, compact_feed, layout_report, recluster
 from gridtally.plans.readings import READINGS_LAYOUT, reading_date, with_time_keys
 from gridtally.plans.topology import INTERVALS_LAYOUT, TOPOLOGY_LAYOUT, apply_copies
-from gridtally.scratch import materialize, shared_folder
+from gridtally.scratch import materialize, scratch_scope, shared_folder
 from gridtally.sources import catalog
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
@@ -111,6 +112,12 @@ class TestTable:
         files = materialize(spark.range(3)).inputFiles()
         assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
+    def test_intermediate_results_of_a_step_go_when_it_ends(self, spark):
+        with scratch_scope(spark):
+            file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+            assert file.exists()
+        assert not file.exists()
+
     def test_without_a_configured_folder_only_a_local_session_gets_one(self):
         def session(master):
             context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -193,6 +200,27 @@ class TestCatalog:
         assert_same_rows(load(small_dir), Inputs(spark, odd_dir).table("meter_voltage"))
         assert_same_rows(load(small_dir, True), Inputs(spark, small_dir).table("meter_voltage"))
 
+    def test_the_merge_updates_the_table_of_the_first_load(self, spark, odd_dir):
+        queries.factor_table_first_load(spark, odd_dir, "merged")
+        queries.factor_merge_update(spark, odd_dir, namespace="merged")
+        expected = run_sql(plain_sql(queries.factor_merge_update), odd_dir)
+        assert_same_rows(spark.table("merged.meter_voltage"), expected)
+
+    def test_upkeep_survives_stops_and_starts_over_with_a_dropped_table(self, spark, odd_dir):
+        inputs = Inputs(spark, odd_dir)
+        expected = run_sql(plain_sql(queries.topology_interval_split), odd_dir)
+        with stopped_at(catalog.CatalogTable, "_replace"):
+            keep_dimensions(inputs, "upkeep")
+        with stopped_at(Table, "rewrite", after=True):
+            keep_dimensions(inputs, "upkeep")
+        keep_dimensions(inputs, "upkeep")
+        assert_same_rows(spark.table("upkeep.meter_topology"), expected)
+
+        catalog.drop_table(spark, "upkeep.meter_topology")
+        for _ in range(2):
+            keep_dimensions(inputs, "upkeep")
+        assert_same_rows(spark.table("upkeep.meter_topology"), expected)
+
     def test_append_creates_the_table_and_then_matches_by_name(self, spark):
         catalog.create_namespace(spark, "appends")
         rows = frame(spark, [(1, 2)], "a int, b int")
@@ -242,6 +270,31 @@ class TestInputTables:
         expected = run_sql(plain_sql(queries.topology_interval_split), odd_dir)
         assert_same_rows(queries.topology_interval_split(spark, odd_dir, table.path), expected)
 
+    def test_each_cut_request_is_considered_once_whatever_its_id(self, spark, tmp_path):
+        def request(cut_id, meter, end, cut):
+            return cut_id, meter, at(0), at(end), at(cut), "A", "B", at(9), None
+
+        def ends_after(*more):
+            requests.extend(more)
+            cut_stored_topology(table, frame(spark, requests, SCHEMAS["topology_cuts"]))
+            rows = rows_of(table.read(), "meter_id", "ending_timestamp")
+            return [(meter, (end - at()).days) for meter, end in rows]
+
+        table, requests = Table(spark, tmp_path, TOPOLOGY_LAYOUT), []
+        table.create(frame(spark, [(meter, at(0), at(8), "N", None) for meter in (1, 2)], TOPOLOGY))
+        assert ends_after(request(5, 1, 8, 4), request(6, 1, 4, 1)) == [(1, 4), (1, 8), (2, 8)]
+        assert ends_after((99, *[None] * 8)) == [(1, 4), (1, 8), (2, 8)]
+        with stopped_at(table, "rewrite"):
+            ends_after(request(1, 2, 8, 3))
+        assert ends_after() == [(1, 4), (1, 8), (2, 3), (2, 8)]
+        assert ends_after(request(7, 1, 4, 2)) == [(1, 2), (1, 4), (1, 8), (2, 3), (2, 8)]
+
+    def test_rows_set_aside_survive_the_load_of_another_feed(self, spark, tmp_path):
+        archive = Archive(spark, tmp_path)
+        for feed in (1, 2, 2):
+            archive.load({feed: frame(spark, [(7, at(), 5.0, "A", None)], DELIVERIES)})
+        assert rows_of(archive.without_arrival(), "feed") == [(1,), (2,)]
+
     def test_topology_load_replaces_unless_it_may_only_create(self, spark, odd_dir, tmp_path):
         first = queries.topology_table_load(spark, odd_dir, tmp_path, create_only=True).toArrow()
         with pytest.raises(TableExistsError):
@@ -259,7 +312,7 @@ class TestInputTables:
         archive.load(whole, at(11))
         before = data_files(archive.rows)
         archive.load(whole)
-        assert data_files(archive.rows) == before and archive.without_arrival.read().count() == 1
+        assert data_files(archive.rows) == before and archive.without_arrival().count() == 1
         assert rows_of(archive.rows.read(), "feed", "arrival_timestamp", "loaded_at") == [
             (1, at(5), at(10)),
             *[(1, at(6), at(11))] * 2,
