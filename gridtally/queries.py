@@ -9,12 +9,14 @@ from gridtally.models.load_shapes import load_shape_clusters, similar_load_meter
 from gridtally.models.long_gaps import long_gap_estimation, settlement_series
 from gridtally.plans.archive import feed_append_resume, feed_validation_quarantine
 from gridtally.plans.cuts import chained_cut_replay, cut_request_outcomes, topology_interval_split
+from gridtally.plans.dimensions import catalog_dimension_upkeep
 from gridtally.plans.enrichment import enriched_readings_table
 from gridtally.plans.factors import factor_merge_update, factor_table_first_load
 from gridtally.plans.key_screen import approx_known_key_screen
 from gridtally.plans.maintenance import readings_clustered_rewrite, table_layout_report
 from gridtally.plans.meter_job import meter_job_end_to_end
 from gridtally.plans.restatements import (
+    meter_job_batch_withdrawal,
     refresh_after_factor_merge,
     refresh_after_late_readings,
     refresh_after_topology_change,
@@ -22,6 +24,7 @@ from gridtally.plans.restatements import (
 from gridtally.plans.topology import topology_snapshot_sync, topology_table_load
 from gridtally.plans.totals import daily_meter_totals, hourly_meter_totals, regional_instant_totals
 from gridtally.plans.variants import channel_rows_export, feed_priority_backfill, latest_row_upsert
+from gridtally.reports.billing import time_of_use_bill
 from gridtally.reports.completeness import (
     daily_completeness,
     expected_reading_grid,
@@ -99,95 +102,4 @@ from gridtally.streaming.sessions import stream_reporting_sessions
 from gridtally.streaming.silence import stream_silent_meters
 from gridtally.streaming.traffic import stream_sliding_traffic
 
-__all__ = [
-    "approx_heavy_senders",
-    "approx_known_key_screen",
-    "approx_reporting_meters",
-    "approx_value_quantiles",
-    "arrival_lateness_profile",
-    "audit_sample",
-    "batch_tick_inventory",
-    "batch_upsert_metrics",
-    "chained_cut_replay",
-    "channel_daily_totals",
-    "channel_rows_export",
-    "coincident_peak_shares",
-    "cross_feed_reconciliation",
-    "current_readings_stream_upsert",
-    "cut_request_outcomes",
-    "daily_completeness",
-    "daily_meter_totals",
-    "daily_totals_as_known",
-    "enriched_readings_table",
-    "enrichment_coverage_audit",
-    "expected_reading_grid",
-    "factor_calendar_fill",
-    "factor_change_feed",
-    "factor_merge_update",
-    "factor_table_first_load",
-    "factor_validity_runs",
-    "feed_append_resume",
-    "feed_exclusive_rows",
-    "feed_high_water_marks",
-    "feed_onboarding",
-    "feed_priority_backfill",
-    "feed_stream_shaping",
-    "feed_validation_quarantine",
-    "gap_interpolation",
-    "hourly_meter_totals",
-    "interval_lineage",
-    "latest_row_upsert",
-    "load_duration_curve",
-    "load_shape_clusters",
-    "long_gap_estimation",
-    "meter_baseline_fit",
-    "meter_clock_audit",
-    "meter_cohort_assignment",
-    "meter_day_ahead_forecast",
-    "meter_day_anomaly_scores",
-    "meter_fault_classifier",
-    "meter_id_range_audit",
-    "meter_job_end_to_end",
-    "meter_limits_by_clipping",
-    "monthly_meter_statement",
-    "newest_rows_preview",
-    "ninety_day_period_grid",
-    "reading_gap_runs",
-    "reading_spike_outliers",
-    "reading_version_history",
-    "readings_clustered_rewrite",
-    "refresh_after_factor_merge",
-    "refresh_after_late_readings",
-    "refresh_after_topology_change",
-    "region_calendar_subtotals",
-    "region_daily_meter_counts",
-    "region_transfer_counts",
-    "regional_daily_peak",
-    "regional_instant_totals",
-    "regional_outage_events",
-    "reread_missing_ranges",
-    "reread_request_coverage",
-    "rolling_day_consumption",
-    "sequence_tie_conflicts",
-    "settled_regional_totals",
-    "settlement_series",
-    "similar_load_meters",
-    "stream_drop_resends",
-    "stream_factor_upsert",
-    "stream_feed_confirmation",
-    "stream_live_region_hours",
-    "stream_overload_alerts",
-    "stream_reporting_sessions",
-    "stream_silent_meters",
-    "stream_sliding_traffic",
-    "stuck_meter_runs",
-    "table_layout_report",
-    "top_meters_per_region",
-    "topology_interval_audit",
-    "topology_interval_split",
-    "topology_snapshot_diff",
-    "topology_snapshot_sync",
-    "topology_table_load",
-    "topology_timeline_repair",
-    "topology_version_history",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -37,4 +37,9 @@ SCHEMAS = {
     "meter_inspections": (
         "inspection_id bigint, meter_id bigint, inspection_date date, faulty boolean"
     ),
+    "tariffs": (
+        "tariff_id bigint, band string, weekdays array<int>, from_hour int, to_hour int, "
+        "price double, valid_from date, valid_to date"
+    ),
+    "region_time_zones": "entry_id bigint, region string, time_zone string",
 }

@@ -24,6 +24,8 @@ METERS = (-(2**61), -1, 0, 1, HOT_METER, 11, 12, 13, 15, 2**61)
 REGIONS = ("North", "North", "North", "north", "North ", "", "é", "é", "Ａ", "\U0001f50c")
 # Channel names, then deliberately corrupted ones.
 TYPES = ("A", "B", "C", "D") * 5 + ("a", " A", "E", "", "Ａ", "\U0001f50c", "fault " * 300)
+# Time zones, then names that are none in the IANA database.
+ZONES = ("Asia/Kathmandu", "America/St_Johns", "Asia/Almaty", "EST", "+01:00", "PST", "utc", "")
 # Deliberately malformed time bounds.
 BAD_TEXTS = (
     "",
@@ -47,6 +49,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "array<int>": pa.list_(pa.int32()),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -109,6 +112,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "topology_cuts": _with_serials(rng, _cuts(rng, present)),
         "reread_requests": _with_serials(rng, [_request(rng) for _ in range(150)]),
         "meter_inspections": [(no, *_damaged(rng, row, 0.1)) for no, row in enumerate(visits)],
+        "tariffs": _with_serials(rng, [_tariff(rng) for _ in range(40)]),
+        "region_time_zones": _with_serials(
+            rng, [_damaged(rng, (rng.choice(REGIONS), zone), 0.1) for zone in ZONES[::-1] * 2]
+        ),
     }
 
 
@@ -198,6 +205,14 @@ def _cuts(rng: random.Random, topology: list[tuple]) -> list[tuple]:
     return requests
 
 
+def _tariff(rng: random.Random) -> tuple:
+    weekdays = rng.choices([*range(9), None], k=rng.randrange(9))
+    hours = rng.choices([0, 4, 6, 19, 22, 23, 24], k=2)
+    validity = day(rng.choice([-30_000, 0, 0, 1, 2])), day(rng.choice([1, 2, 8, 9_000]))
+    row = (rng.choice(["night", "Night", "peak", ""]), weekdays, *hours, rng.randrange(-2, 9) / 8)
+    return _damaged(rng, (*row, *validity), 0.1)
+
+
 def _request(rng: random.Random) -> tuple:
     def bound(instant: datetime) -> str:
         forms = [f"{instant:%Y-%m-%d %H:%M:%S}"] * 6
