@@ -148,7 +148,7 @@ def plan_patch(
     spare = {day: table.smallest_part(day) for day, number in found if number is None}
     parts = {(day, spare[day] if number is None else number) for day, number in found}
     if notice:
-        notice({date_ for day, _ in parts}, changed.select(*keys))
+        notice({day for day, _ in parts}, changed.select(*keys))
 
     # The rows of a key that fills several parts are dealt out among them again.
     place = F.pmod(F.hash(*renewed.columns), F.greatest(F.size("_homes"), F.lit(1)))
