@@ -118,7 +118,8 @@ class ItemIndex:
         for (width, stride), members in by_shape.items():
             rows, places = unroll(self._lengths[members] - width + 1)
             items = np.array(members)[rows]
-            index = HammingIndex(fingerprints.at(self._bounds[items] + places, width), matching.radius)
+            starts = self._bounds[items] + places
+            index = HammingIndex(fingerprints.at(starts, width), matching.radius)
             self._shapes.append((width, stride, index, items, places))
 
     def matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -76,7 +76,7 @@ class _Splitter:
         self._shared_depth = 0
 
     def split(self, html: str) -> list[Block]:
-        parts = [*_MARKUP.split(html.removeprefix("﻿")), None, None, None]
+        parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, None, None]
         for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
             if text and not self._paths[-1] & HIDDEN:
                 self._add_leaf(text)

@@ -23,16 +23,28 @@ from gridtally.llm.extraction.markup import (
 Example = tuple[list[Block], list[float]]
 
 # A character of private use that marks the article's text in a composed page.
-_MARK = ""
+_MARK = "\ue000"
 _SEMANTIC_TAGS = {
-    "content": "article", "header": "header", "menu": "nav", "footer": "footer",
-    "sidebar": "aside", "form": "form",
+    "content": "article",
+    "header": "header",
+    "menu": "nav",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
 }
+_WITHIN_ARTICLES = ("advert", "sidebar", "form", "notice", "footer", "comments")
+# Ways to mark up a reader's name and comment.
+_COMMENT_SHAPES = (
+    "<div><b>{}</b><p>{}</p></div>",
+    "<li><div>{}</div>{}</li>",
+    "<p>{}: {}</p>",
+    "<article><footer>{}</footer><div class=content><p>{}</p></div></article>",
+)
 
 
 def label_by_markup(page: list[Block]) -> list[float]:
     """1 for the blocks that surely are the article, 0 for those that surely are not, else NaN."""
-    plain = [block for block in page if block.path & (CUES["content"] | FURNITURE) == CUES["content"]]
+    plain = [block for block in page if block.path & CUES["content"] and not block.path & FURNITURE]
     if not plain:
         return [math.nan] * len(page)
     has_article = any(block.path & TAG_BITS["article"] for block in plain)
@@ -126,7 +138,7 @@ class _Composer:
             "<table><tbody><tr><th>{}<tr><td>{}</table>".format(items[0], "<td>".join(items)),
         ]
         if self._chance(0.12):
-            kind = self._random.choice(["advert", "sidebar", "form", "notice", "footer", "comments"])
+            kind = self._random.choice(_WITHIN_ARTICLES)
             return self._part(kind, self._furniture(kind), telling=True)
         return self._random.choice(inserts) if self._chance(0.25) else ""
 
@@ -138,20 +150,18 @@ class _Composer:
             case "menu":
                 choices = [self._links(2)]
             case "header":
-                choices = [short, f"<h1><a>{short}</a></h1>{self._links(2)}", f"<a>{short}</a>{text}"]
+                logo = f"<a>{short}</a>"
+                choices = [short, f"<h1>{logo}</h1>{self._links(2)}", logo + text]
             case "footer":
                 choices = [f"© {sentence}", f"{self._links(2)}<p>© {short}</p>", text]
             case "sidebar":
-                choices = [heading + self._links(9), heading + text, heading + text + self._links(6)]
+                choices = [heading + rest for rest in (self._links(9), text, text + self._links(6))]
             case "form":
                 choices = [f"{heading}<label>{short}</label><button>{short}</button>", text]
             case "comments":
-                shape = self._random.choice(
-                    ["<div><b>{}</b><p>{}</p></div>", "<li><div>{}</div>{}</li>", "<p>{}: {}</p>",
-                     "<article><footer>{}</footer><div class=content><p>{}</p></div></article>"]
-                )
-                count = self._random.randint(1, 5)
-                choices = [heading + "".join(shape.format(short, self._prose()) for _ in range(count))]
+                shape, count = self._random.choice(_COMMENT_SHAPES), self._random.randint(1, 5)
+                comments = [shape.format(short, self._prose()) for _ in range(count)]
+                choices = [heading + "".join(comments)]
             case _:
                 choices = [text, f"<a>{sentence}</a>", f"{text} <a>{short}</a>", short]
         return self._random.choice(choices)
@@ -176,7 +186,7 @@ class _Composer:
 
     def _links(self, most_words: int) -> str:
         links = [f"<a>{self._phrase(1, most_words)}</a>" for _ in range(self._random.randint(2, 5))]
-        return "<ul><li>{}</ul>".format("<li>".join(links)) if self._chance(0.7) else " | ".join(links)
+        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
 
     def _prose(self, mark: str = "") -> str:
         link = f" <a>{self._phrase(1, 3)}</a>" if self._chance(0.2) else ""

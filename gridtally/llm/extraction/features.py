@@ -49,7 +49,8 @@ def _shapes(page: list[Block]) -> list[tuple]:
     titled = [box for block, box in zip(page, containers) if block.box.tag == "h1"]
     headed = max(titled, key=lambda box: box.prose, default=richest)
     shapes, earlier_depth, earlier_container = [], 0, None
-    for number, ((text, _, linked, box, shared_depth), container) in enumerate(zip(page, containers)):
+    for number, (text, _, linked, box, shared_depth) in enumerate(page):
+        container = containers[number]
         shapes.append((
             len(text) / (len(text) + 20),
             len(text) / (len(text) + 200),

@@ -114,8 +114,9 @@ class SequenceLabeller:
             gates[:, now] += state[:, :count] @ weights["recurrent"]
             gates[:, now, :-hidden] = _sigmoid(gates[:, now, :-hidden])
             candidate[:, now] = np.tanh(candidate[:, now])
-            cells[:, now] = cell = keep[:, now] * cell[:, :count] + admit[:, now] * candidate[:, now]
-            states[:, now] = state = show[:, now] * np.tanh(cell)
+            cell = keep[:, now] * cell[:, :count] + admit[:, now] * candidate[:, now]
+            state = show[:, now] * np.tanh(cell)
+            cells[:, now], states[:, now] = cell, state
 
         logits = dense @ weights["from_dense"] + weights["bias"]
         for places, outputs in zip(rows, states @ weights["from_states"]):

@@ -47,7 +47,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 def path_change(tag: str, attribute_text: str) -> tuple[int, int]:
     """The bits of its parent's vector that an element keeps, and those that it adds."""
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    pairs = _ATTRIBUTE.findall(attribute_text)
+    attributes = {name.lower(): "".join(value) for name, *value in pairs}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = [word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))]
 

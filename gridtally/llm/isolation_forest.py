@@ -47,7 +47,7 @@ class IsolationForest:
         return forest
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """From 0 to 1; ordinary points score 0.5 or less. A forest of under two points gives 0.5."""
+        """From 0 to 1; ordinary points score 0.5 or less. With nothing to go by, all do."""
         if self.sample_size < 2:
             return np.full(len(points), 0.5)
         trees, leaves = self.cuts.shape

@@ -171,7 +171,8 @@ def _rare_token_pairs(crowds: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(other_size).alias("other_size"), F.max(other_left).alias("other_left")
     )
 
-    may_link = (other_size <= size) & similarity.suffices(F.least(left, other_left), size, other_size)
+    most_overlap = F.least(left, other_left)
+    may_link = (other_size <= size) & similarity.suffices(most_overlap, size, other_size)
     return (
         larger.join(classes, "token")
         .where((F.col("root") != F.col("other_root")) & may_link)

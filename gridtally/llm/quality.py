@@ -188,4 +188,7 @@ def _count_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     repeats = worded.copy()
     repeats[np.unique(owners * len(lines) + codes(lines), return_index=True)[1]] = False
     bounds = offsets_of(split.value_lengths().to_numpy())
-    return {"n_lines": _count_between(worded, bounds), "n_dup_lines": _count_between(repeats, bounds)}
+    return {
+        "n_lines": _count_between(worded, bounds),
+        "n_dup_lines": _count_between(repeats, bounds),
+    }

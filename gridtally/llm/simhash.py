@@ -52,7 +52,7 @@ class HammingIndex:
         self._filled, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of probes and of entries near them, in portions. A pair may come up to 4 times."""
+        """Numbers of probes and of entries near them, in portions. A pair may come repeatedly."""
         cells = _cells(probes)
         live = np.flatnonzero(self._filled[cells])
         starts = self._offsets[cells[live]]

@@ -103,21 +103,18 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW))
     outcomes = [
         F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            dotted_host.endswith(f".{host}") & F.col("path").startswith(path),
+            F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict")),
         )
-        for rule in ranked
+        for verdict, host, path in ranked
     ]
     return F.coalesce(*outcomes, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
 def _seeds(located: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str]) -> DataFrame:
     verdict = _longest_rule(rules)["verdict"]
-    hosts = (
-        located.where(F.col("host") != "")
-        .groupBy("host")
-        .agg(*[(2 * F.count_if(verdict == kind) > F.count("*")).alias(kind) for kind in (ALLOW, BLOCK)])
-    )
+    most = [(2 * F.count_if(verdict == kind) > F.count("*")).alias(kind) for kind in (ALLOW, BLOCK)]
+    hosts = located.where(F.col("host") != "").groupBy("host").agg(*most)
     words = F.lit(list(blocked_words)).cast("array<string>")
     blocked = F.col(BLOCK) | F.arrays_overlap(F.split("host", "[^a-z]+"), words)
     return hosts.where(blocked | F.col(ALLOW)).select("host", (~blocked).alias("trusted"))

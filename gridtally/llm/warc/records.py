@@ -43,8 +43,8 @@ def _describe(fields: dict[str, str], block: bytes) -> dict:
 
     if fields.get("warc-type") == REVISIT:
         algorithm, _, value = fields.get("warc-payload-digest", "").partition(":")
-        size = _number(_parse_fields(http_header).get("content-length"))
-        payload, digest = None, value.lower() if algorithm == "sha256" and len(value) == 64 else None
+        payload, size = None, _number(_parse_fields(http_header).get("content-length"))
+        digest = value.lower() if algorithm == "sha256" and len(value) == 64 else None
     else:
         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     return {

@@ -44,8 +44,8 @@ def write_warc(
     """Write a record for each row into an empty folder. Returns each archive's `path` and `length`.
 
     The payload is the HTML in UTF-8, or the bytes of a binary column; null is empty. Of equal
-    payloads of at least `min_revisit_bytes`, that with the smallest id is a response, and the others
-    are revisits of it. Rows with a null id, and repeats of that smallest id, are responses too. A
+    payloads of at least `min_revisit_bytes`, that with the smallest id is a response, and the
+    others revisit it. Rows with a null id, and repeats of that smallest id, are responses too. A
     null URL is left out, and spaces and control characters in one are percent-encoded.
 
     A task writes under a hidden name and then moves the file to the name of its partition, so a
@@ -101,8 +101,8 @@ def _member(page: dict, date: str) -> bytes:
         PAGE_ID: page["id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
-    block = header_block("HTTP/1.1 200 OK", http_fields)
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
+    block = header_block("HTTP/1.1 200 OK", http)
     if is_revisit:
         fields["WARC-Profile"] = _REVISIT_PROFILE
         fields["WARC-Refers-To"] = record_id(page["original"])

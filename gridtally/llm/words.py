@@ -44,7 +44,8 @@ class Words:
 
     def phrases(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Runs of consecutive words, which may overlap, each as one string."""
-        data, offsets = bytes_of(binary_array(self.data, self.offsets).take(ranges(starts, lengths)))
+        words = binary_array(self.data, self.offsets)
+        data, offsets = bytes_of(words.take(ranges(starts, lengths)))
         return binary_array(data, offsets[offsets_of(lengths)])
 
     def windows(self, width: int, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:

@@ -45,7 +45,8 @@ def test_items_of_every_length_are_found_at_every_offset(spark, random):
         for item in items
         for offset in range(9)
     ]
-    marked = mark_contaminated(documents(spark, texts), benchmark_of(spark, items), block_bytes=9000)
+    benchmark = benchmark_of(spark, items)
+    marked = mark_contaminated(documents(spark, texts), benchmark, block_bytes=9000)
     assert in_order(marked, "doc_id", "item_ids", "similarity") == [
         (id, [id // 9], 1.0) for id in range(len(texts))
     ]
@@ -66,7 +67,8 @@ def test_light_edits_are_found_and_mere_likeness_is_not(spark, random):
 
 def test_odd_rows(spark, random, any_plan):
     item, unnamed = prose(random, 20), prose(random, 20)
-    benchmark = benchmark_of(spark, [None, "", "?!", (5, item), (5, item), (6, item), (None, unnamed)])
+    items = [None, "", "?!", (5, item), (5, item), (6, item), (None, unnamed)]
+    benchmark = benchmark_of(spark, items)
     texts = [*ODD_TEXTS, (50, item), (50, item), (50, "clean"), (51, unnamed), (None, item)]
     marked = mark_contaminated(
         with_clashing_columns(documents(spark, texts)), with_clashing_columns(benchmark)
@@ -74,7 +76,10 @@ def test_odd_rows(spark, random, any_plan):
     rows = in_order(marked, "doc_id", "contaminated", "item_ids")
     assert rows[: len(ODD_TEXTS)] == [(id, False, []) for id in range(len(ODD_TEXTS))]
     assert rows[len(ODD_TEXTS) :] == [
-        (50, False, []), (50, True, [5, 6]), (50, True, [5, 6]), (51, True, []), (None, True, [5, 6])
+        (50, False, []),
+        *[(50, True, [5, 6])] * 2,
+        (51, True, []),
+        (None, True, [5, 6]),
     ]
 
 

@@ -26,7 +26,7 @@ def test_a_small_site_keeps_its_text(spark):
 
 def test_null_sites_null_ids_and_repeated_rows(spark):
     long = "\n".join(f"ad\n{number}" for number in range(40_000))
-    rows = [(1, None, "ad"), (1, None, "ad"), (1, None, "x\nad"), (None, None, long), (2, "s", "ad")]
+    rows = [(1, None, "ad")] * 2 + [(1, None, "x\nad"), (None, None, long), (2, "s", "ad")]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     cleaned = drop_boilerplate_lines(pages, F.col("source"))
     assert in_order(cleaned, "doc_id", "text", "n_lines", "lines") == [

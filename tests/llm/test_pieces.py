@@ -10,7 +10,8 @@ from gridtally.llm.pieces import decode_pieces, encode_pieces, is_skipped
 from gridtally.llm.queries import PIECE_MODEL, load_vocabulary, piece_round_trip, read_table
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
-TRICKY = ["  two  spaces ", " " * 150 + "x", "<s></s><unk><0x41>", "=" * 99, "a;\r\n}\r\n", "𐍈\U0010ffff"]
+TRICKY = ["  two  spaces ", " " * 150 + "x", "<s></s><unk><0x41>"]
+TRICKY += ["=" * 99, "a;\r\n}\r\n", "𐍈\U0010ffff"]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(
 def test_dropout_follows_the_agenda(spark, random, vocabulary, processor, dropout):
     texts = ["the internationalisation of things", prose(random, 25), "thethingsing" * 9, " " * 70]
     encoded = encode_pieces(documents(spark, texts), vocabulary, dropout=dropout, seed=3)
-    for text, key, ids in encoded.select("text", F.xxhash64(F.lit(3), "doc_id"), "token_ids").collect():
+    keyed = encoded.select("text", F.xxhash64(F.lit(3), "doc_id"), "token_ids")
+    for text, key, ids in keyed.collect():
         assert ids == brute_force(processor, text, key, dropout)
 
 
@@ -87,4 +89,5 @@ def test_ids_that_spell_nothing_and_empty_tables(spark, vocabulary, processor):
     word, half = processor.piece_to_id("▁the"), processor.piece_to_id("<0xC3>")
     rows = spark.createDataFrame([([1, word, None, -4, 10**6, half, 2],)], "token_ids array<int>")
     assert in_order(decode_pieces(rows, vocabulary), "text") == [("the\ufffd",)]
-    assert decode_pieces(encode_pieces(documents(spark, []), vocabulary), vocabulary).collect() == []
+    nothing = encode_pieces(documents(spark, []), vocabulary)
+    assert decode_pieces(nothing, vocabulary).collect() == []

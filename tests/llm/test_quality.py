@@ -47,10 +47,10 @@ def test_verdicts_agree_with_labels_that_were_held_out(spark, medium_dir):
 
 def test_odd_rows_and_the_edges_of_the_base_rules(spark, random):
     phrase = prose(random, 5)
-    texts = [*ODD_TEXTS, prose(random, 9), prose(random, 10), prose(random, 80_000), "#|> a\n \n \n"]
+    texts = [*ODD_TEXTS, prose(random, 9), prose(random, 10), prose(random, 80_000)]
     texts += [f"{phrase} {prose(random, count)} {phrase}" for count in (39, 40)]
-    texts += [(None, phrase * 3), (70, phrase), (70, phrase)]
-    labels = spark.createDataFrame([(None, 1), (11, None), (12, 1), (12, 0), (15, 1)], LABELS)
+    texts += [(None, phrase * 3), (70, phrase), (70, phrase), "#|> a\n \n \n"]
+    labels = spark.createDataFrame([(None, 1), (11, None), (12, 1), (12, 0), (14, 1)], LABELS)
     judged = judge_quality(
         with_clashing_columns(documents(spark, texts)), with_clashing_columns(labels)
     )

@@ -77,7 +77,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 10_000])
 def test_every_record_has_one_owner_despite_false_magic_and_nested_archives(size):
-    payloads = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"no record"), member(98, b"a") + member(99, b"b")]
+    nested = member(98, b"a") + member(99, b"b")
+    payloads = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"no record"), nested]
     content = b"".join(member(id, payload) for id, payload in enumerate(payloads))
     assert read_in_ranges(content, size) == [0, 1, 2, 3]
 
@@ -85,7 +86,8 @@ def test_every_record_has_one_owner_despite_false_magic_and_nested_archives(size
 @pytest.mark.parametrize("size", [9_000, 70_000, 200_000])
 def test_a_long_nested_archive_is_not_mistaken_for_records(random, size):
     inner = b"".join(member(99, random.randbytes(900)) for _ in range(300))
-    content = b"".join(member(id, inner if id == 50 else random.randbytes(2000)) for id in range(99))
+    payloads = [inner if id == 50 else random.randbytes(2000) for id in range(99)]
+    content = b"".join(member(id, payload) for id, payload in enumerate(payloads))
     assert read_in_ranges(content, size) == list(range(99))
 
 
