@@ -41,7 +41,9 @@ def with_findings(
     null equals null. Findings are stored first, and broadcast only if they then prove small, which
     spares the texts a shuffle. Returns the rows and the name of the struct.
     """
-    name = spare_name(rows, "finding")
+    name, own = spare_name(rows, "finding"), {key: spare_name(rows, f"own_{key}") for key in keys}
     packed = as_lookup(findings).select(F.struct(*findings.columns).alias(name))
-    matches = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
-    return rows.join(packed, matches, "left"), name
+    # With the keys in columns of their own, a text that is only hashed stays out of any shuffle.
+    keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
+    matches = [F.col(own[key]).eqNullSafe(F.col(name)[key]) for key in keys]
+    return keyed.join(packed, matches, "left").drop(*own.values()), name
