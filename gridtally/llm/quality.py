@@ -108,13 +108,16 @@ def calibrate(labelled_scores: DataFrame) -> float:
 
 
 def _features() -> Column:
-    """Rates, damped so that a few characters cannot make a short text look extreme."""
+    """Rates, damped so that a few characters cannot make a short text look extreme.
+
+    A forest isolates whatever is rare, however harmless. So repeated words are left to the base
+    rule, and repeated lines count only beyond those of a header or footer.
+    """
     words, characters = F.col("n_words") + 20, F.col("word_chars") + 100
     return F.array(
         characters / words,
         (F.col("n_short_words") + 8) / words,
-        F.col("n_repeat_words") / words,
-        F.col("n_dup_lines") / (F.col("n_lines") + 5),
+        F.greatest(F.col("n_dup_lines") - 2, F.lit(0)) / (F.col("n_lines") + 5),
         *[F.col(name) / characters for name in _CHARACTERS],
     )
 
