@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py <folder of input tables> <new folder for the token ids>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from gridtally.llm.lines import drop_boilerplate_lines
 from gridtally.llm.near_duplicates import mark_near_duplicates
 from gridtally.llm.pieces import encode_pieces
 from gridtally.llm.queries import load_vocabulary, read_table
-from gridtally.scratch import materialize
+from gridtally.scratch import clear_scratch, scratch_dir, scratch_scope
+from gridtally.session import build_session
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -72,6 +77,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is stored as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_dir(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("inputs", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to write the token ids to")
+    options = parser.parse_args()
+    try:
+        run(build_session(), options.inputs).write.parquet(options.output)
+    finally:
+        clear_scratch()
+
+
+if __name__ == "__main__":
+    main()
