@@ -91,6 +91,7 @@ def encode_pieces(
     *,
     dropout: float = 0.1,
     seed: int = 0,
+    verify: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -99,16 +100,23 @@ def encode_pieces(
     Without dropout the ids are SentencePiece's own, except that the character U+2581, which it
     would turn into a space, is spelt in bytes. An empty text has no ids, and a null one null. Rows
     with equal ids, null included, and equal texts get equal segmentations.
+
+    With `verify`, the same task decodes the ids again, and `lossless` says if that gave the text.
     """
     shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def encode(texts: pa.Array, keys: pa.Array, missing: pa.Array) -> dict:
         ids, offsets = _encode(texts, keys.to_numpy(), shared.value, dropout)
-        return {"token_ids": pa.ListArray.from_arrays(offsets, ids, mask=missing)}
+        results = {"token_ids": pa.ListArray.from_arrays(offsets, ids, mask=missing)}
+        if verify:
+            decoded = _decode(results["token_ids"], shared.value.spellings).fill_null(b"")
+            results["lossless"] = pc.equal(decoded, texts.cast(pa.binary()))
+        return results
 
     key = F.xxhash64(F.lit(seed), F.col(id_column).cast("long"))
     inputs = [text_of(text_column), key, F.col(text_column).isNull()]
-    return with_computed(docs, encode, inputs, "token_ids array<int>")
+    schema = "token_ids array<int>, lossless boolean" if verify else "token_ids array<int>"
+    return with_computed(docs, encode, inputs, schema)
 
 
 def decode_pieces(
@@ -127,13 +135,7 @@ def decode_pieces(
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-        data, offsets = bytes_of(shared.value.take(pc.if_else(known, ids, None)))
-        spelt = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
-        unprefixed = pc.binary_replace_slice(spelt, 0, 1, b"")
-        texts = pc.if_else(pc.starts_with(spelt, " "), unprefixed, spelt)
-        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
+        return _decode(lists, shared.value)
 
     return rows.withColumn(text_column, F.make_valid_utf8(decode(ids_column).cast("string")))
 
@@ -248,3 +250,13 @@ def _encode(
     utf8 = np.frombuffer(spelt.tobytes().decode("utf-32-le").encode(), np.uint8)
     ids[ids == _UNKNOWN] = model.byte_ids[utf8]
     return ids, offsets_of(widths)[np.searchsorted(places, text_offsets)]
+
+
+def _decode(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    """The bytes that each list of ids spells, without the space that encoding puts in front."""
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    data, offsets = bytes_of(spellings.take(pc.if_else(known, ids, None)))
+    spelt = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
+    texts = pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, b""), spelt)
+    return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())

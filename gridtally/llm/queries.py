@@ -14,7 +14,7 @@ from gridtally.llm.extraction.main_text import extract_main_text, fit_block_labe
 from gridtally.llm.language import fit_language_model, identify_languages
 from gridtally.llm.lines import drop_boilerplate_lines
 from gridtally.llm.near_duplicates import mark_near_duplicates
-from gridtally.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
+from gridtally.llm.pieces import PieceVocabulary, encode_pieces
 from gridtally.llm.quality import judge_quality
 from gridtally.llm.substrings import remove_repeated_passages
 from gridtally.llm.urls import ALLOW, BLOCK, Rule, filter_urls
@@ -108,15 +108,10 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document with merge dropout, and check that its ids decode to the same text."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary, text_column="decoded")
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, load_vocabulary(tokenizer_dir), verify=True)
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "lossless")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
