@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
-from gridtally.llm.arrays import offsets_of
+from gridtally.llm.arrays import offsets_of, portions
 from gridtally.llm.batches import (
+    SLICE_BYTES,
     broadcast_model,
     configure_for_texts,
     sliced,
@@ -51,10 +52,11 @@ class LanguageModel:
 
     def word_log_likelihoods(self, words: Words) -> np.ndarray:
         """A row for each language, and a last one of zeros for chance: text in none of them."""
-        buckets = _gram_buckets(words)
         scores = np.zeros((len(self.languages) + 1, words.bounds[-1]), np.float32)
-        for row, ratios in zip(scores, self.log_ratios):
-            row[:] = np.add.reduceat(ratios.take(buckets).mean(axis=0), words.offsets[:-1])
+        for part, buckets in _grams_in_portions(words):
+            starts = words.offsets[part] - words.offsets[part.start]
+            for row, ratios in zip(scores, self.log_ratios):
+                row[part] = np.add.reduceat(ratios.take(buckets).mean(axis=0), starts)
         return scores
 
 
@@ -193,12 +195,18 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> dict:
     }
 
 
-def _gram_buckets(words: Words) -> np.ndarray:
+def _grams_in_portions(words: Words) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of words with their n-grams, which for a very long text would not fit all at once."""
+    for part in portions(np.diff(words.offsets), SLICE_BYTES):
+        yield part, _gram_buckets(words.data[words.offsets[part.start] : words.offsets[part.stop]])
+
+
+def _gram_buckets(data: np.ndarray) -> np.ndarray:
     """For each length from two bytes on, the bucket of the n-gram that ends at each byte.
 
     An n-gram reaches as far as the spaces around its word, never into another word.
     """
-    letters = words.data.astype(np.uint32)
+    letters = data.astype(np.uint32)
     inside = letters[:-1] != SPACE
     buckets = np.empty((_LONGEST_GRAM - 1, len(letters)), np.intp)
     grams = letters
@@ -215,8 +223,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():
             for part in sliced([batch.filter(pc.equal(batch["language"], language))]):
-                buckets = _gram_buckets(plain_words(part["text"], keep_digits=False))
-                counts[language.as_py()] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
+                for _, buckets in _grams_in_portions(plain_words(part["text"], keep_digits=False)):
+                    counts[language.as_py()] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
     for language, table in counts.items():
         seen = np.flatnonzero(table)
         yield pa.record_batch(

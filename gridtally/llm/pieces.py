@@ -19,8 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.arrays import mix, offsets_of, ranges, unroll
-from gridtally.llm.batches import broadcast_model, text_of, with_computed
+from gridtally.llm.arrays import mix, offsets_of, portions, ranges, unroll
+from gridtally.llm.batches import SLICE_BYTES, broadcast_model, text_of, with_computed
 from gridtally.llm.words import binary_array, bytes_of
 
 _SPACE_MARK = "▁"
@@ -146,7 +146,7 @@ def is_skipped(place_keys: np.ndarray, pieces: np.ndarray, dropout: float) -> np
 
 
 class _Symbols:
-    """A linked list of symbols, each stored at the place of its first character."""
+    """A linked list of symbols, each stored at the place of its first character in `ids`."""
 
     def __init__(self, ids: np.ndarray, keys: np.ndarray, model: PieceVocabulary, dropout: float):
         self.ids, self.alive = ids, np.ones(len(ids), bool)
@@ -154,7 +154,16 @@ class _Symbols:
         self._next, self._previous = np.arange(len(ids)) + 1, np.arange(len(ids)) - 1
         self._offers = np.append(model.merged(ids[:-1], ids[1:]), np.int32(_UNKNOWN))
 
-    def merge_in_step(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
+    def merge(self, edges: np.ndarray) -> None:
+        """Work off the agenda of each stretch between two edges."""
+        starts, lengths = edges[:-1], np.diff(edges)
+        for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
+            fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            self._merge_in_step(starts[fitting], lengths[fitting], width)
+        for stretch in np.flatnonzero(lengths > _WIDTHS[-1]):
+            self._merge_by_heap(int(edges[stretch]), int(edges[stretch + 1]))
+
+    def _merge_in_step(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Work off many short stretches at once; each step takes the best pair of every one."""
         priorities, count, stops = self._model.priorities, len(starts), starts + lengths
         columns, places = unroll(lengths - 1)
@@ -185,10 +194,11 @@ class _Symbols:
             self._previous[after[followed]] = left[followed]
 
             firsts = np.concatenate([left[followed], self._previous[left[preceded]]])
-            self._offers[firsts] = self._model.merged(self.ids[firsts], self.ids[self._next[firsts]])
+            seconds = self._next[firsts]
+            self._offers[firsts] = self._model.merged(self.ids[firsts], self.ids[seconds])
             enter(np.concatenate([column[followed], column[preceded]]), firsts)
 
-    def merge_by_heap(self, start: int, stop: int) -> None:
+    def _merge_by_heap(self, start: int, stop: int) -> None:
         """Work off one long stretch, for which steps over the whole agenda would be quadratic."""
         agenda = []
 
@@ -205,7 +215,7 @@ class _Symbols:
             enter(left)
         while agenda:
             _, left, piece = heapq.heappop(agenda)
-            if offer(left) != piece or is_skipped(self._keys[left : left + 1], piece, self._dropout):
+            if offer(left) != piece or is_skipped(self._keys[[left]], piece, self._dropout):
                 continue
             right = self._next[left]
             self.ids[left], self.alive[right] = piece, False
@@ -223,30 +233,30 @@ def _encode(
     prefixed = [text and f" {text}" for text in texts.to_pylist()]
     sizes = np.array([len(text) for text in prefixed], np.int64)
     points = np.frombuffer("".join(prefixed).encode("utf-32-le"), np.uint32)
-    place_keys = mix(np.repeat(keys, sizes), ranges(0, sizes))
-    symbols = _Symbols(model.character_ids[points], place_keys, model, dropout)
+    ids, text_offsets = model.character_ids[points], offsets_of(sizes)
+    unknown, alive = ids == _UNKNOWN, np.ones(len(ids), bool)
 
     # No piece reaches across texts, unknown characters or, in most models, the start of a word.
-    unknown, text_offsets = symbols.ids == _UNKNOWN, offsets_of(sizes)
     cuts = np.append(unknown, True) | np.append(True, unknown)
     cuts[text_offsets] = True
     if model.splits_at_words:
         spaces = points == ord(" ")
         cuts[1:-1] |= spaces[1:] > spaces[:-1]
     edges = np.flatnonzero(cuts)
-    starts, lengths = edges[:-1], np.diff(edges)
 
-    for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
-        fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
-        symbols.merge_in_step(starts[fitting], lengths[fitting], width)
-    for stretch in np.flatnonzero(lengths > _WIDTHS[-1]):
-        symbols.merge_by_heap(int(edges[stretch]), int(edges[stretch + 1]))
+    # Even a very long text is thus merged in portions of bounded size.
+    for part in portions(np.diff(edges), SLICE_BYTES):
+        low, high = edges[part.start], edges[part.stop]
+        counts = np.diff(np.clip(text_offsets, low, high))
+        places = ranges(np.maximum(low - text_offsets[:-1], 0), counts)
+        symbols = _Symbols(ids[low:high], mix(np.repeat(keys, counts), places), model, dropout)
+        symbols.merge(edges[part.start : part.stop + 1] - low)
+        alive[low:high] = symbols.alive
 
-    places = np.flatnonzero(symbols.alive)
-    spelt = points[unknown]
+    places, spelt = np.flatnonzero(alive), points[unknown]
     widths = np.ones(len(places), np.int64)
     widths[unknown[places]] = np.searchsorted([0x80, 0x800, 0x10000], spelt, "right") + 1
-    ids = np.repeat(symbols.ids[places], widths)
+    ids = np.repeat(ids[places], widths)
     utf8 = np.frombuffer(spelt.tobytes().decode("utf-32-le").encode(), np.uint8)
     ids[ids == _UNKNOWN] = model.byte_ids[utf8]
     return ids, offsets_of(widths)[np.searchsorted(places, text_offsets)]

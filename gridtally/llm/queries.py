@@ -118,7 +118,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def _held_out() -> Column:
