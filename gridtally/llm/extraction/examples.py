@@ -38,14 +38,17 @@ _COMMENT_SHAPES = (
     "<div><b>{}</b><p>{}</p></div>",
     "<li><div>{}</div>{}</li>",
     "<p>{}: {}</p>",
+    "<div><a>{}</a><div>{}</div><a>Reply</a></div>",
+    "<div><h4>{}</h4><div><p>{}</p></div></div>",
     "<article><footer>{}</footer><div class=content><p>{}</p></div></article>",
 )
 
 
 def label_by_markup(page: list[Block]) -> list[float]:
     """1 for the blocks that surely are the article, 0 for those that surely are not, else NaN."""
-    plain = [block for block in page if block.path & CUES["content"] and not block.path & FURNITURE]
-    if not plain:
+    candidates = [block for block in page if not block.path & FURNITURE]
+    plain = [block for block in candidates if block.path & CUES["content"]]
+    if 2 * sum(len(block.text) for block in plain) <= sum(len(block.text) for block in candidates):
         return [math.nan] * len(page)
     has_article = any(block.path & TAG_BITS["article"] for block in plain)
     article = TAG_BITS["article"] if has_article else CUES["content"]
@@ -93,11 +96,16 @@ class _Composer:
             tag = "main" if main and self._chance(self._semantic) else "div"
             column = self._element(tag, column, "content" if main else "")
         columns = [self._some(sidebar=0.2, menu=0.1), column, self._some(sidebar=0.4, advert=0.2)]
-        middle = "".join(columns)
-        if self._chance(0.15):
-            middle = "<table><tr>{}</tr></table>".format("".join(f"<td>{c}</td>" for c in columns))
-        body = self._some(notice=0.3, header=0.6, menu=0.7, advert=0.3) + middle
-        body += self._some(comments=0.1, footer=0.9, notice=0.2)
+        top = self._some(notice=0.3, header=0.6, menu=0.7, advert=0.3)
+        bottom = self._some(comments=0.1, footer=0.9, notice=0.2)
+        body = top + "".join(columns) + bottom
+        if self._chance(0.2):
+            rows = [self._furniture("header"), "<td>".join(columns), self._furniture("footer")]
+            rows = rows[self._chance(0.5) : 2 + self._chance(0.5)]
+            table = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
+            body = top * self._chance(0.5) + table + bottom
+        if self._chance(0.04):
+            body = self._element(self._random.choice(["form", "div"]), body, "sidebar")
         for _ in range(self._random.randrange(3)):
             body = self._element("div", body)
         return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
@@ -115,6 +123,8 @@ class _Composer:
             body = "".join(parts)
         if self._chance(0.3):
             body = self._element("div", body, "content" if self._chance(self._telling / 2) else "")
+        if self._chance(0.1):
+            body += self._element("div", self._links(self._random.choice([1, 9])))
 
         tag = "h1" if self._chance(0.85) else "h2"
         title = self._element(tag, _MARK + self._phrase(1, 12)) if self._chance(0.85) else ""
@@ -150,12 +160,17 @@ class _Composer:
             case "menu":
                 choices = [self._links(2)]
             case "header":
-                logo = f"<a>{short}</a>"
-                choices = [short, f"<h1>{logo}</h1>{self._links(2)}", logo + text]
+                logo = self._random.choice([short, f"<a>{short}</a>"])
+                logo = self._element(self._random.choice(["h1", "h1", "h2", "div"]), logo)
+                choices = [short, logo, logo + self._links(2), logo + text]
             case "footer":
                 choices = [f"© {sentence}", f"{self._links(2)}<p>© {short}</p>", text]
             case "sidebar":
-                choices = [heading + rest for rest in (self._links(9), text, text + self._links(6))]
+                teasers = f"<div><h4><a>{short}</a></h4><p>{self._phrase(5, 25)}</p></div>" * 3
+                bodies = [self._links(9), text, text + self._links(6), teasers]
+                choices = [heading + body for body in bodies]
+            case "notice":
+                choices = [text, f"{text} <a>{short}</a>", f"{text}<button>{short}</button>"]
             case "form":
                 choices = [f"{heading}<label>{short}</label><button>{short}</button>", text]
             case "comments":
