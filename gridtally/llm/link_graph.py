@@ -18,15 +18,15 @@ def propagate_trust(
     a host answers for where it links to, but not for who links to it.
 
     Each seed starts with one unit, so that scores do not shrink as the graph grows. At each step a
-    host divides `damping` of what it has just received among its neighbours. The walk ends when no
-    host passes on as much as `tolerance`, or the damping has left less than that of each unit.
+    host divides `damping` of what it has just received among its neighbours. The walk ends when
+    less than `tolerance` is still moving, or the damping has left less than that of each unit.
     Returns `host`, `trust` and `distrust` for the hosts reached.
     """
     configure(edges.sparkSession)
     moves = materialize(_moves(edges))
     starts = seeds.select("host", "trusted").dropna().distinct()
     arrivals = [materialize(starts.withColumn("mass", F.lit(1.0)))]
-    while damping ** len(arrivals) >= tolerance and _has_mass(arrivals[-1], tolerance):
+    while damping ** len(arrivals) >= tolerance and _total_mass(arrivals[-1]) >= tolerance:
         passed = moves.join(broadcast_if_small(arrivals[-1]), ["host", "trusted"])
         received = passed.groupBy(F.col("neighbour").alias("host"), "trusted").agg(
             F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")
@@ -57,5 +57,5 @@ def _moves(edges: DataFrame) -> DataFrame:
     return both_ways.join(broadcast_if_small(degrees), ["host", "trusted"])
 
 
-def _has_mass(arrivals: DataFrame, tolerance: float) -> bool:
-    return not arrivals.where(F.col("mass") >= tolerance).isEmpty()
+def _total_mass(arrivals: DataFrame) -> float:
+    return arrivals.agg(F.sum("mass")).first()[0] or 0.0

@@ -76,6 +76,13 @@ def test_scores_solve_the_pagerank_equations(spark, random):
         assert found == pytest.approx(exact, abs=2e-3)
 
 
+def test_trust_that_is_spread_thin_still_gathers_again(spark):
+    edges = [edge for host in range(2, 500) for edge in [(0, host), (host, 1)]]
+    seeds = spark.createDataFrame([(0, True)], "host int, trusted boolean")
+    scores = propagate_trust(spark.createDataFrame(edges, "source int, target int"), seeds)
+    assert scores.where("host = 1").first().trust == pytest.approx(0.85**2)
+
+
 def test_only_hyperlinks_that_name_a_host_are_edges(spark):
     html = """<A class=x HREF='//B.test'> <a href=HTTP://c.test/p> <a href="/here">
               <a data-href="//d.test"> <link href="//e.test"> <a href="mailto:x@f.test">"""
