@@ -36,6 +36,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 # Deflate copies at most this many bytes of a payload verbatim without a header of its own.
 _STORED_BLOCK_BYTES = 2**16
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 2**17, 2**27
 _READ_BYTES = 2**20
 _INFLATE_BYTES = 2**13
 _BATCH_BYTES = 4 * 2**20
@@ -50,13 +51,14 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(
-    archives: DataFrame, columns: Sequence[str] = tuple(COLUMNS), *, split_bytes: int = 16 * 2**20
+    archives: DataFrame, columns: Sequence[str] = tuple(COLUMNS), *, split_bytes: int | None = None
 ) -> DataFrame:
     """One row for each record of the archives, which are given by `path` and `length`.
 
-    The result does not depend on `split_bytes`. `payload_bytes` and `payload_digest` (SHA-256) are
-    computed from the payload; a revisit has none, and gives those that its headers state. `fields`
-    holds the WARC header under lower-case names. Only the `columns` asked for leave the task.
+    `payload_bytes` and `payload_digest` (SHA-256) are computed from the payload; a revisit has
+    none, and gives those that its headers state. `fields` holds the WARC header under lower-case
+    names. Only the `columns` asked for leave the task. The result does not depend on `split_bytes`,
+    which by default gives each core a few ranges of up to 128 MB.
 
     A stretch that is not a valid record gives one row of the type `damaged`, and reading goes on
     behind it. Empty archives and rows with a null path give nothing; one listed twice is read once.
@@ -64,18 +66,16 @@ def read_warc(
     schema = StructType.fromDDL(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
     arrow_schema = to_arrow_schema(schema)
     files = archives.select("path", "length").dropna().where(F.col("length") > 0).distinct()
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    splits = files.select("path", F.explode(starts).alias("start"))
     size = files.agg(F.sum("length")).first()[0] or 0
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    tasks = max(size // max(split_bytes, _READ_BYTES), cores)
+    even_share = size // (4 * archives.sparkSession.sparkContext.defaultParallelism)
+    split_bytes = split_bytes or min(max(even_share, _SMALLEST_SPLIT), _LARGEST_SPLIT)
 
     def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for split in (split for batch in batches for split in batch.to_pylist()):
             store, path = FileSystem.from_uri(quote(split["path"], safe="/:@"))
             with store.open_input_file(path) as file:
-                for member in Archive(file).members(split["start"], split["start"] + split_bytes):
+                for member in Archive(file).members(split["start"], split["stop"] or file.size()):
                     place = {"path": split["path"], "offset": member.offset}
                     rows += [place | record for record in member.records]
                     held += member.size
@@ -84,7 +84,16 @@ def read_warc(
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return splits.repartition(tasks).mapInArrow(read_task, schema)
+    splits = _byte_ranges(files, split_bytes).repartition(size // split_bytes + 1)
+    return splits.mapInArrow(read_task, schema)
+
+
+def _byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Each range's `path`, `start` and `stop`. A file's last range has no stop."""
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    stop = F.col("start") + split_bytes
+    ranges = files.withColumn("start", F.explode(starts))
+    return ranges.select("path", "start", F.when(stop < F.col("length"), stop).alias("stop"))
 
 
 class Member(NamedTuple):
