@@ -61,9 +61,13 @@ def drop_boilerplate_lines(
 
 
 def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The keys of the boilerplate lines. Both counts are summed before their shuffles."""
+    """The keys of the boilerplate lines.
+
+    Both counts are summed before their shuffles. The totals are stored, so that they are either
+    broadcast or joined in a way that lets adaptive execution split a large site.
+    """
     site_key = F.xxhash64("site").alias("site_key")
-    totals = pages.groupBy(site_key).agg(F.count("*").alias("site_pages"))
+    totals = as_lookup(pages.groupBy(site_key).agg(F.count("*").alias("site_pages")))
     on_page = F.array_distinct(F.transform("lines", _line_key))
     counts = (
         pages.select(site_key, F.explode(on_page).alias("line_key"))
