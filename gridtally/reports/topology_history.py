@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.chains import chain_ends
-from gridtally.operators.changes import snapshot_diff
+from gridtally.functions.values import differs
+from gridtally.operators.changes import change_type
 from gridtally.operators.intervals import shortest_enclosing
 from gridtally.operators.joins import lookup_join
 from gridtally.plans.topology import END, INTERVAL_KEY, START, TopologyCopies, keyed_intervals
@@ -17,11 +18,20 @@ _ATTRIBUTES = ("region", "update_timestamp")
 
 
 def changes_between_copies(copies: TopologyCopies) -> DataFrame:
-    """The intervals that each copy inserted, updated or deleted, all copies in one join."""
-    copy = F.col("copy")
-    intervals = keyed_intervals(copies.stacked(), "copy")
-    previous = intervals.where(copy < copies.last_copy).withColumn("copy", copy + 1)
-    changes = snapshot_diff(previous, intervals.where(copy > 0), ["copy", *INTERVAL_KEY])
+    """The intervals that each copy inserted, updated or deleted, from one scan of all copies."""
+    copy, state = F.col("copy"), F.struct(*_ATTRIBUTES)
+    in_order = Window.partitionBy(*INTERVAL_KEY).orderBy(copy)
+    before = F.when(F.lag(copy).over(in_order) == copy - 1, F.lag(state).over(in_order))
+    stays = F.lead(copy).over(in_order).eqNullSafe(copy + 1)
+    held = keyed_intervals(copies.stacked(), "copy").withColumns({"old": before, "stays": stays})
+
+    arrival = F.struct(copy, "old", state.alias("new"))
+    departure = F.struct((copy + 1).alias("copy"), state.alias("old"), F.lit(None).alias("new"))
+    changes = (
+        held.select(*INTERVAL_KEY, F.inline(F.array(arrival, F.when(~F.col("stays"), departure))))
+        .where(copy.between(1, copies.last_copy) & differs("old", "new"))
+        .withColumn("change_type", change_type())
+    )
     sides = [
         F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in _ATTRIBUTES
     ]
