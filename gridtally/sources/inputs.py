@@ -60,15 +60,18 @@ class Inputs:
         if lacking:
             raise ValueError(f"{name} lacks the declared columns: {', '.join(lacking)}")
 
-    def file_versions(self, name: str, date_column: str = "reading_date") -> dict[str, str]:
+    def file_versions(self, name: str, date_column: str = "reading_date") -> dict[str, str] | None:
         """A digest of the names, sizes and times of a table's files, none of which is opened.
 
-        There is one for each date that has a folder, and one under "" for all other files.
+        There is one for each date that has a folder, and one under "" for all other files. A view
+        has no files of its own, and gives None.
         """
+        if not (path := self.path(name)):
+            return None
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         day = F.regexp_extract("path", f"/{date_column}=([^/]+)/", 1)
         digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20)"))
-        return dict(files.load(self.path(name)).groupBy(day).agg(digest.cast("string")).collect())
+        return dict(files.load(path).groupBy(day).agg(digest.cast("string")).collect())
 
     def feeds(self) -> dict[int, DataFrame]:
         """Each reading feed by its number."""

@@ -65,6 +65,9 @@ def upsert_into(
     counts = dict(changes.groupBy(day).count().collect())
     dates = set(counts) if table.layout.date_column else None
 
+    if table.exists() and not counts:
+        table.record_progress(progress)
+        return dates
     if not table.exists() or counts.keys().isdisjoint(table.dates()):
         if before_write:
             before_write(dates, None)
@@ -72,7 +75,7 @@ def upsert_into(
         # No stored row is at stake, so only recording progress calls for staging.
         if progress:
             table.rewrite(rows, set(counts), progress)
-        elif counts or not table.exists():
+        else:
             largest_share = max(counts.values()) / sum(counts.values()) if counts else 1
             table.overwrite(rows, dates, int(scanned_bytes(changes) * largest_share))
         return dates

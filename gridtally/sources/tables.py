@@ -229,7 +229,7 @@ class Table:
 
     def _replace(self, arranged: DataFrame, parts: Parts | None) -> None:
         writer = self._writer(arranged).mode("overwrite")
-        if parts is None or not self.partition_by:
+        if parts is None:
             writer.option("partitionOverwriteMode", "static").parquet(self.data_path)
             return
         folders = [Location(self.spark, self._part_path(*part)) for part in parts]
@@ -281,7 +281,7 @@ class Table:
         return scan("rows", schema, staged["dates"] != []), patch
 
     def _replaced(self, staged: dict) -> set[tuple[date | None, int]] | None:
-        if staged["dates"] is None:
+        if staged["dates"] is None or not self.partition_by:
             return None
         return self.parts([_parse_date(day) for day in staged["dates"]]) | _staged_parts(staged)
 

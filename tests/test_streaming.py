@@ -48,6 +48,13 @@ def test_two_runs_with_a_replayed_batch_equal_one(spark, tmp_path, job, write):
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(plain_sql(job), data_dir))
 
 
+def test_a_batch_without_a_usable_row_changes_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {FEEDS[1]: [(1, at(), 20.0, "A", at(1))]})
+    before = rows_of(queries.stream_sliding_traffic(spark, data_dir, str(tmp_path / "out")))
+    append_file(data_dir, FEEDS[1], [(None,) * 5])
+    assert rows_of(queries.stream_sliding_traffic(spark, data_dir, str(tmp_path / "out"))) == before
+
+
 def test_a_backlog_in_several_micro_batches_equals_one(spark, tmp_path, configure):
     """The changed keys of some of a batch's dates are few enough to broadcast, and others not."""
     configure({LOOKUP_SETTING: "8000"})
