@@ -22,14 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape. Every pass is stored, so a lost executor repeats only its own tasks. Which of its nodes
     becomes a component's root is arbitrary.
     """
-    passes = []
-    while True:
-        roots = materialize(_local_roots(edges.toDF("node", "other"), order=len(passes)))
+    is_edge = F.col("node") != F.col("other")
+    edges, passes = materialize(edges.toDF("node", "other").where(is_edge)), []
+    while (size := edges.count()) or not passes:
+        roots = materialize(_local_roots(edges, size, order=len(passes)))
         passes.append(roots.select("node", F.array_min("roots").alias("root")))
-        disputed = roots.where(F.size("roots") > 1)
-        if disputed.isEmpty():
-            break
-        edges = disputed.select(F.array_min("roots"), F.explode("roots"))
+        ties = roots.select(F.array_min("roots"), F.explode("roots"))
+        edges = ties.toDF("node", "other").where(is_edge)
 
     components = passes[0]
     for later in passes[1:]:
@@ -40,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _local_roots(edges: DataFrame, order: int) -> DataFrame:
+def _local_roots(edges: DataFrame, size: int, order: int) -> DataFrame:
     """The roots that each node gets: at most one from each portion of the edges that it is in."""
 
     def contract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,10 +52,13 @@ def _local_roots(edges: DataFrame, order: int) -> DataFrame:
         if held:
             yield _contract(pa.Table.from_batches(held), order)
 
+    # The fewer portions a shrinking graph is dealt into, the more of it each one contracts.
+    portion = F.pmod(F.xxhash64("node", F.lit(order)), F.lit(2 * size // _EDGES_AT_ONCE + 1))
     return (
-        edges.where(F.col("node") != F.col("other"))
-        .selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        .hint("rebalance", "node")
+        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .withColumn("portion", portion)
+        .hint("rebalance", "portion")
+        .drop("portion")
         .sortWithinPartitions("node")
         .mapInArrow(contract_task, "node long, root long")
         .groupBy("node")

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.llm import components as contraction
 from gridtally.llm.components import connected_components
 from gridtally.llm.darts import dart_signatures
 from gridtally.llm.groups import shared_groups
@@ -103,7 +104,8 @@ def test_an_empty_table_has_no_classes(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_components_of_a_long_path_and_a_large_star(spark, any_plan):
+def test_components_of_a_long_path_and_a_large_star(spark, any_plan, monkeypatch):
+    monkeypatch.setattr(contraction, "_EDGES_AT_ONCE", 100)
     path = spark.range(300).select("id", F.col("id") + 1)
     star = spark.range(1000, 4000).select("id", F.lit(2000).cast("long"))
     components = connected_components(path.union(star)).groupBy("root")
