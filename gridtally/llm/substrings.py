@@ -8,10 +8,12 @@ windows would be thirteen times. Each bucket then sorts its windows and compares
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ from gridtally.llm.words import (
 _PHRASE_WORDS = 3
 _SAMPLE_SHARE = 1 / 32
 _FEWEST_BUCKETS = 32
+_BUCKETS_PER_TASK, _MOST_TASKS = 4, 100_000
 # Bounds the list that is broadcast. It only evens out the buckets; no result depends on it.
 _MOST_HEAVY_MINIMISERS = 500_000
 # A task gathers this many bytes of runs before it packs them, one parcel to a bucket.
 _PACKING_BYTES = 16 * 2**20
+# The more buckets, the fewer runs a parcel has. A shared dictionary compresses even a single one.
+_DICTIONARY_BYTES, _DICTIONARY_TEXTS = 2**16, 128
 
 # Where a run comes from. A run that is `settled` is known to repeat, and travels without words.
 _ORIGIN = np.dtype(
@@ -76,18 +81,22 @@ def remove_repeated_passages(
     texts = docs.where(F.col(id_column).isNotNull()).select(
         *[value.alias(name) for name, value in key.items()], text_of(text_column).alias("text")
     )
-    routing = broadcast_model(spark, _plan_routing(texts, window, bucket_bytes))
+    routing = _plan_routing(texts, window, bucket_bytes)
+    shared, dictionary = broadcast_model(spark, routing), _train_dictionary(texts, routing)
+    tasks = min(routing.buckets // _BUCKETS_PER_TASK, _MOST_TASKS)
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _scatter(batches, routing.value)
+        return _scatter(batches, shared.value, dictionary)
 
     def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _find_repeats(parcels, window, 2 * bucket_bytes)
+        return _find_repeats(_unpack(parcels, dictionary), window, 2 * bucket_bytes)
 
     # A document's ranges of repeated windows never overlap, so bounds that meet can cancel.
     starts, stops = F.collect_set("start"), F.collect_set("stop")
     repeats = (
-        texts.mapInArrow(scatter, "bucket long, runs long, size long, packed binary")
+        texts.mapInArrow(scatter, "bucket int, packed binary")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(find_repeats, "id long, version int, start int, stop int")
         .groupBy(*key)
@@ -133,6 +142,17 @@ class Routing:
         first = np.flatnonzero(opens)
         return texts[first], starts[first], np.diff(first, append=len(keys)), keys[first]
 
+    def address(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The bucket, origin and words of each super-k-mer of some documents."""
+        words = split_words(batch["text"])
+        texts, starts, windows, keys = self.runs(words)
+        origins = np.zeros(len(keys), _ORIGIN)
+        origins["id"] = batch["id"].to_numpy()[texts]
+        origins["version"] = batch["version"].to_numpy()[texts]
+        origins["start"], origins["windows"] = starts - words.bounds[texts], windows
+        buckets = (mix(keys) % self.buckets).astype(np.int32)
+        return buckets, origins, words.phrases(starts, windows + self.window - 1)
+
 
 def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> Routing:
     """Size the buckets from all the texts' lengths, and find the heavy minimisers in a sample."""
@@ -165,70 +185,80 @@ def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> Routing:
     return Routing(window, max(int(total // bucket_bytes), _FEWEST_BUCKETS), np.sort(heavy))
 
 
-def _scatter(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+def _train_dictionary(texts: DataFrame, routing: Routing) -> bytes:
+    """A compression dictionary from the runs of a few texts; empty if they are too few."""
+    few = texts.where(F.octet_length("text") <= _DICTIONARY_BYTES).take(_DICTIONARY_TEXTS)
+    if not few:
+        return b""
+    _, origins, strings = routing.address(pa.RecordBatch.from_pylist([row.asDict() for row in few]))
+    examples = [_parcel(origins[at : at + 1], run) for at, run in enumerate(strings.to_pylist())]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _scatter(
+    batches: Iterator[pa.RecordBatch], routing: Routing, dictionary: bytes
+) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
+    )
     gathered, size = [], 0
     for batch in sliced(batches):
-        words = split_words(batch["text"])
-        texts, starts, windows, keys = routing.runs(words)
-        origins = np.zeros(len(keys), _ORIGIN)
-        origins["id"] = batch["id"].to_numpy()[texts]
-        origins["version"] = batch["version"].to_numpy()[texts]
-        origins["start"], origins["windows"] = starts - words.bounds[texts], windows
-        strings = words.phrases(starts, windows + routing.window - 1)
-        gathered.append(((mix(keys) % routing.buckets).astype(np.int64), origins, strings))
-        size += strings.nbytes
+        gathered.append(routing.address(batch))
+        size += sum(part.nbytes for part in gathered[-1])
         if size >= _PACKING_BYTES:
-            yield _pack(*zip(*gathered))
+            yield _pack(gathered, compressor)
             gathered, size = [], 0
     if gathered:
-        yield _pack(*zip(*gathered))
+        yield _pack(gathered, compressor)
 
 
-def _pack(buckets: tuple, origins: tuple, strings: tuple) -> pa.RecordBatch:
+def _pack(gathered: list[tuple], compressor: zstandard.ZstdCompressor) -> pa.RecordBatch:
     """Compress the runs of each bucket into a parcel. Of equal runs, the earliest has the words."""
+    buckets, origins, strings = zip(*gathered)
     buckets, origins = np.concatenate(buckets), np.concatenate(origins)
     strings = pa.concat_arrays(strings)
-    origins["settled"] = _has_earlier(codes(strings), origins["id"])
-    settled = origins[origins["settled"]]
+    origins["settled"] = settled = _has_earlier(codes(strings), origins["id"])
     # Settled runs can go anywhere, so they join random others and do not pile up in one bucket.
-    buckets[origins["settled"]] = buckets[~origins["settled"]][
-        mix(settled["id"], settled["start"]) % max(len(origins) - len(settled), 1)
-    ]
+    hosts = buckets[~settled]
+    draws = mix(origins["id"][settled], origins["start"][settled])
+    buckets[settled] = hosts[draws % max(len(hosts), 1)]
 
     order = np.argsort(buckets, kind="stable")
     origins = origins[order]
-    data, offsets = bytes_of(strings.take(pa.array(order, mask=origins["settled"])))
+    data, offsets = bytes_of(strings.take(pa.array(order, mask=settled[order])))
     numbers, counts = np.unique(buckets, return_counts=True)
-    bounds, codec = offsets_of(counts), pa.Codec("zstd", 1)
     packed = [
-        codec.compress(origins[a:b].tobytes() + data[offsets[a] : offsets[b]].tobytes(), True)
-        for a, b in zip(bounds, bounds[1:])
+        compressor.compress(_parcel(origins[start:stop], data[offsets[start] : offsets[stop]]))
+        for start, stop in pairwise(offsets_of(counts).tolist())
     ]
-    sizes = counts * _ORIGIN.itemsize + np.diff(offsets[bounds])
-    return pa.record_batch(
-        {"bucket": numbers, "runs": counts, "size": sizes, "packed": pa.array(packed, pa.binary())}
-    )
+    return pa.record_batch({"bucket": numbers, "packed": pa.array(packed, pa.binary())})
+
+
+def _parcel(origins: np.ndarray, words: bytes | np.ndarray) -> bytes:
+    return b"".join([len(origins).to_bytes(4), origins.tobytes(), words])
 
 
-def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+def _unpack(batches: Iterator[pa.RecordBatch], dictionary: bytes) -> Iterator[tuple[bytes, bytes]]:
     """The origins and the words in each parcel."""
-    codec = pa.Codec("zstd")
-    for batch in parcels:
-        for parcel in batch.to_pylist():
-            content = codec.decompress(parcel["packed"], parcel["size"], asbytes=True)
-            border = parcel["runs"] * _ORIGIN.itemsize
-            yield content[:border], content[border:]
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    for batch in batches:
+        for parcel in map(decompressor.decompress, batch["packed"].to_pylist()):
+            border = 4 + int.from_bytes(parcel[:4]) * _ORIGIN.itemsize
+            yield parcel[4:border], parcel[border:]
 
 
 def _find_repeats(
-    parcels: Iterator[pa.RecordBatch], window: int, most_bytes: int
+    parcels: Iterator[tuple[bytes, bytes]], window: int, most_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of windows in one bucket that a document with a smaller id also has.
 
     A passage that very many tasks send is thinned out whenever `most_bytes` have come together.
     """
     heads, data = bytearray(), bytearray()
-    for more_heads, more_data in _unpack(parcels):
+    for more_heads, more_data in parcels:
         heads += more_heads
         data += more_data
         if len(heads) + len(data) > most_bytes:
