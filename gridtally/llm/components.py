@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     becomes a component's root is arbitrary.
     """
     is_edge = F.col("node") != F.col("other")
-    edges, passes = materialize(edges.toDF("node", "other").where(is_edge)), []
+    edges, passes = materialize(edges.toDF("node", "other").where(is_edge).distinct()), []
     while (size := edges.count()) or not passes:
         roots = materialize(_local_roots(edges, size, order=len(passes)))
         passes.append(roots.select("node", F.array_min("roots").alias("root")))
