@@ -48,6 +48,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         inputs = Inputs(spark, options.inputs)
     job = MeterJob(spark, options.output, decimals=options.decimals)
     unreadable = job.run_from(inputs, options.feeds)
+    if options.key_screen:
+        job.readings.keep_key_screen()
     if options.publish:
         job.publish(options.publish)
     if unreadable:
@@ -104,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--feeds", type=int, nargs="+", choices=FEEDS, default=list(FEEDS))
     job.add_argument("--decimals", type=int, help="add exactly, at this many decimal places")
     job.add_argument("--publish", help="catalog namespace to offer the job's tables in")
+    job.add_argument(
+        "--key-screen", action="store_true", help="let new readings skip the merge in later runs"
+    )
     job.set_defaults(action=_run_job)
 
     query = commands.add_parser("query", help="run one query, and show or save its result")

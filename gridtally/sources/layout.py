@@ -70,15 +70,20 @@ def one_file_per_part(rows: DataFrame, layout: Layout, parts: int) -> DataFrame:
     return rows.repartition(max(parts, 1), *layout.partition_by, PART)
 
 
-def arrange(stored: DataFrame, layout: Layout, dealt: DataFrame | None = None) -> DataFrame:
+def arrange(
+    stored: DataFrame, layout: Layout, dealt: DataFrame | None = None, first_part: int = 0
+) -> DataFrame:
     """Arrange the rows of a Parquet scan, whose measured size tells how many fill a file.
 
     A clustered date gets a power of two of files, each an equal part of the Z-order. Such a part
     is a box, so every file is narrow on every axis; ranges cut anywhere else would straddle the
-    jumps of the curve. `PART` numbers a date's files. Rows that are `dealt` already join the write.
+    jumps of the curve. `PART` numbers a date's files from `first_part` on. Rows that are `dealt`
+    already join the write.
     """
     is_arranged = layout.file_bytes is not None
     rows = _task_per_file(stored, layout) if is_arranged else stored.withColumn(PART, F.lit(0))
+    if first_part:
+        rows = rows.withColumn(PART, F.col(PART) + first_part)
     if dealt is not None:
         rows = rows.unionByName(dealt, allowMissingColumns=True)
     return _in_file_order(rows, layout) if is_arranged else rows

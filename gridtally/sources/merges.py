@@ -103,6 +103,34 @@ def upsert_into(
     return dates
 
 
+def upsert_screened(
+    table: Table,
+    changes: DataFrame,
+    maybe_stored: DataFrame,
+    merge: Transform,
+    before_write: Notice | None = None,
+) -> Dates:
+    """Upsert premerged changes into a dated table that holds at most the keys `maybe_stored`.
+
+    Where a date gets many of the others, they skip the merge and become new parts. To run this
+    again after a stop, name all keys as maybe stored.
+    """
+    table.recover()
+    day, keys, named = table.layout.date, maybe_stored.columns, broadcast_if_small(maybe_stored)
+    new = changes.join(named, keys, "left_anti")
+    counts = dict(new.groupBy(day).count().collect())
+    filling = counts.keys() - _quiet_dates(table, counts, len(keys))
+    fills = on_dates(day, filling)
+
+    rest = changes.where(~fills).unionByName(changes.where(fills).join(named, keys, "left_semi"))
+    dates = upsert_into(table, materialize(rest), keys, merge, before_write, premerged=True)
+    if filling:
+        if before_write:
+            before_write(filling, None)
+        table.append_parts(new.where(fills), filling)
+    return {*dates, *filling}
+
+
 def replace_keys(
     table: Table,
     named: DataFrame,

@@ -146,6 +146,16 @@ class Table:
         self._record_schema(state, rows)
         self._writer(rows.withColumn(PART, F.lit(0))).mode("append").parquet(self.data_path)
 
+    def append_parts(self, rows: DataFrame, dates: Dates) -> None:
+        """Add rows that lie on the given dates, clustered into files and parts of their own."""
+        state = self.recover()
+        rows = _conform(rows, state)
+        first_part = max((number + 1 for _, number in self.parts(dates)), default=0)
+        with scratch_scope(self.spark):
+            arranged = arrange(materialize(rows), self.layout, first_part=first_part)
+            self._record_schema(state, rows)
+            self._writer(arranged).mode("append").parquet(self.data_path)
+
     def overwrite(
         self, rows: DataFrame, dates: Dates | None = None, date_bytes: int | None = None
     ) -> None:

@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import queries
+from gridtally.functions.time import on_tick
 from gridtally.plain_sql import with_definitions
 from gridtally.plans.key_screen import KeyScreen
 from gridtally.reports.sketches import heavy_senders
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at
+from tests.stops import data_files, rewritten_dates
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -81,14 +83,53 @@ def test_screen_finds_every_stored_key_and_few_others(spark, data_dir):
     assert both[~both.known].maybe_known.sum() <= 0.01 * (~both.known).sum() + 10
 
 
+def off_tick_keys(spark, first, count):
+    instant = F.timestamp_micros(F.unix_micros(F.lit(at())) + F.col("id") * 1_000 + 1)
+    columns = {"meter_id": F.lit(7).cast("long"), "reading_timestamp": instant}
+    return spark.range(first, first + count).withColumns(columns)
+
+
+def count_known(screen, keys):
+    return screen.screen(keys).where("maybe_known").count()
+
+
 def test_screen_of_off_tick_keys_is_small_and_can_be_opened_again(spark, tmp_path):
-    def keys(first, count):
-        instant = F.timestamp_micros(F.unix_micros(F.lit(at())) + F.col("id") * 1_000 + 1)
-        columns = {"meter_id": F.lit(7).cast("long"), "reading_timestamp": instant}
-        return spark.range(first, first + count).withColumns(columns)
+    KeyScreen(spark, tmp_path).add(off_tick_keys(spark, 0, 100_000))
+    screen = KeyScreen(spark, tmp_path)
+    assert count_known(screen, off_tick_keys(spark, 0, 100_000)) == 100_000
+    assert count_known(screen, off_tick_keys(spark, 100_000, 100_000)) < 500
+    assert sum(file.stat().st_size for file in data_files(screen.blocks)) < 2 * 100_000
+
 
-    KeyScreen(spark, tmp_path).build(keys(0, 100_000))
+def test_screen_stays_selective_as_it_grows(spark, tmp_path):
+    screen, added = KeyScreen(spark, tmp_path), 0
+    for count in (500, 400, 400, 5_000, 50_000):
+        screen.add(off_tick_keys(spark, added, count))
+        added += count
+    assert count_known(screen, off_tick_keys(spark, 0, added)) == added
+    assert count_known(screen, off_tick_keys(spark, added, 100_000)) < 700
+    assert screen.blocks.read().select("layer").distinct().count() == 4
+
+
+def test_screen_is_exact_on_ticks_and_rewrites_only_the_dates_added(spark, tmp_path):
+    def keys(rows):
+        return spark.createDataFrame(rows, "meter_id long, reading_timestamp timestamp")
+
+    grid = [(meter, at(0, 0, 15 * tick)) for meter in range(-5, 6) for tick in range(2 * 96)]
+    first, later = grid[::7], [key for key in grid[::5] if key[1] >= at(1)]
     screen = KeyScreen(spark, tmp_path)
-    assert screen.screen(keys(0, 100_000)).where("maybe_known").count() == 100_000
-    assert screen.screen(keys(100_000, 100_000)).where("maybe_known").count() < 500
-    assert screen.words.read().count() < 40_000
+    screen.add(keys(first))
+    files = data_files(screen.blocks)
+    screen.add(keys(later))
+    assert rewritten_dates(screen.blocks, files) == {"2024-02-29"}
+    assert count_known(screen, keys(first + later)) == len({*first, *later})
+    assert count_known(screen, keys(grid)) == len({*first, *later})
+
+
+def test_a_stored_screen_goes_on_to_a_later_cutoff(spark, small_dir, tmp_path):
+    def known_on_ticks(out_dir):
+        screened = queries.approx_known_key_screen(spark, small_dir, out_dir)
+        return rows_of(screened.where(on_tick("reading_timestamp")))
+
+    queries.approx_known_key_screen(spark, small_dir, str(tmp_path), cutoff=at(2))
+    assert known_on_ticks(str(tmp_path)) == known_on_ticks(None)
