@@ -1,7 +1,8 @@
 """Find the documents that hold a benchmark item, verbatim or lightly edited.
 
 Windows of about an item's size slide over every document. Those whose SimHash is near that of the
-item are candidates, and the exact weighted Jaccard similarity of their word shingles decides.
+item are candidates, and the exact weighted Jaccard similarity of their word shingles decides. It is
+taken of a passage as long as the item, and of one fitted to a copy that has gained or lost words.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.arrays import mix, portions, ranges, unroll
+from gridtally.llm.arrays import mix, portions, ranges, unroll, window_hashes
 from gridtally.llm.batches import configure_for_texts, sliced, text_of
 from gridtally.llm.groups import with_findings
 from gridtally.llm.simhash import HammingIndex, WindowFingerprints
@@ -124,13 +125,12 @@ class ItemIndex:
 
     def matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The text, item and similarity of the verified passages, in portions."""
-        hashes, counts = words.hashes(), words.counts()
+        hashes = words.hashes()
         for texts, items, starts in self._candidates(words, hashes):
             for part in portions(self._lengths[items], MOST_BAGS):
                 text, item = texts[part], items[part]
-                lengths = np.minimum(self._lengths[item], counts[text])
-                first = np.clip(starts[part], words.bounds[text], words.bounds[text + 1] - lengths)
-                similarity = self._similarity(item, hashes[ranges(first, lengths)], lengths)
+                bounds = words.bounds[text], words.bounds[text + 1]
+                similarity = self._verify(item, hashes, starts[part], *bounds)
                 close = similarity >= self._matching.threshold
                 yield text[close], item[close], similarity[close]
 
@@ -143,6 +143,43 @@ class ItemIndex:
                 found = np.stack([texts[probe], items[entry], starts[probe] - places[entry]])
                 yield np.unique(found, axis=1)
 
+    def _verify(
+        self,
+        items: np.ndarray,
+        hashes: np.ndarray,
+        starts: np.ndarray,
+        text_starts: np.ndarray,
+        text_stops: np.ndarray,
+    ) -> np.ndarray:
+        """The similarity of each candidate, at the item's length or fitted, whichever is more."""
+        lengths = np.minimum(self._lengths[items], text_stops - text_starts)
+        starts = np.clip(starts, text_starts, text_stops - lengths)
+        similarity = self._similarity(items, hashes[ranges(starts, lengths)], lengths)
+
+        edited = np.flatnonzero((similarity > 0) & (similarity < 1))
+        if len(edited):
+            # A passage that is any longer than this cannot reach the threshold.
+            slack = np.ceil(lengths / self._matching.threshold).astype(np.int64) - lengths
+            low = np.maximum(starts - slack, text_starts)[edited]
+            high = np.minimum(starts + lengths + slack, text_stops)[edited]
+            starts, lengths = self._shared_spans(items[edited], hashes, low, high)
+            fitted = self._similarity(items[edited], hashes[ranges(starts, lengths)], lengths)
+            similarity[edited] = np.maximum(similarity[edited], fitted)
+        return similarity
+
+    def _shared_spans(
+        self, items: np.ndarray, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each passage from its first shingle of the item to its last."""
+        width = self._matching.shingle_words
+        pairs, places, keys = _placed_shingles(hashes, starts, stops, width)
+        own = _placed_shingles(self._hashes, self._bounds[items], self._bounds[items + 1], width)[2]
+        shared = np.isin(keys, own)
+        first, last = stops.copy(), starts.copy()
+        np.minimum.at(first, pairs[shared], places[shared])
+        np.maximum.at(last, pairs[shared], places[shared] + width)
+        return first, np.maximum(last - first, 0)
+
     def _similarity(self, items: np.ndarray, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The weighted Jaccard similarity of each passage with its item."""
         width, item_lengths = self._matching.shingle_words, self._lengths[items]
@@ -151,7 +188,19 @@ class ItemIndex:
         item_pairs, item_tokens = unit_tokens(shingle_bags(item_hashes, item_lengths, width))
         common = np.isin(mix(tokens, pairs), mix(item_tokens, item_pairs), assume_unique=True)
         overlap = np.bincount(pairs[common], minlength=len(items))
-        return overlap / (np.bincount(pairs) + np.bincount(item_pairs) - overlap)
+        sizes = np.bincount(pairs, minlength=len(items)) + np.bincount(item_pairs)
+        return overlap / (sizes - overlap)
+
+
+def _placed_shingles(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage and first word of each shingle of some passages, and a key of it in that one."""
+    passages, places = unroll(stops - starts)
+    places += starts[passages]
+    whole = np.flatnonzero(places + width <= stops[passages])
+    keys = mix(window_hashes(hashes[places], width)[whole], passages[whole])
+    return passages[whole], places[whole], keys
 
 
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:

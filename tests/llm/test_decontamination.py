@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from gridtally.llm.decontamination import mark_contaminated
+from gridtally.llm.decontamination import Matching, mark_contaminated
 from gridtally.llm.queries import benchmark_contamination, read_table
 from gridtally.llm.simhash import HammingIndex, WindowFingerprints
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -65,6 +65,25 @@ def test_light_edits_are_found_and_mere_likeness_is_not(spark, random):
     assert in_order(marked, "doc_id", "similarity") == [(0, 1), (1, 51 / 61), (2, 0), (3, 0)]
 
 
+def test_copies_that_gained_or_lost_words_are_measured_at_their_own_length(spark, random):
+    words = prose(random, 100).split()
+    passages = [
+        [*words[:94], "three", "more", "words", *words[94:]],
+        [*words[:91], *words[94:]],
+        words[:88],
+        words[:70],
+    ]
+    texts = [f"{prose(random, 30)} {' '.join(part)} {prose(random, 30)}" for part in passages]
+    benchmark = benchmark_of(spark, [" ".join(words)])
+    marked = mark_contaminated(documents(spark, texts), benchmark, Matching(radius=11))
+    assert in_order(marked, "doc_id", "similarity") == [
+        (0, 92 / 103),
+        (1, 89 / 100),
+        (2, 84 / 96),
+        (3, 0),
+    ]
+
+
 def test_odd_rows(spark, random, any_plan):
     item, unnamed = prose(random, 20), prose(random, 20)
     items = [None, "", "?!", (5, item), (5, item), (6, item), (None, unnamed)]
