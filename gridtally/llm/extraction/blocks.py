@@ -8,7 +8,7 @@ from functools import cache
 from html import unescape
 from typing import NamedTuple
 
-from gridtally.llm.extraction.markup import HIDDEN, LINK, TAG_BITS, path_change
+from gridtally.llm.extraction.markup import ANY_CUE, HEADINGS, HIDDEN, LINK, TAG_BITS, path_change
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -20,6 +20,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _PADDED_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_MOST_CARD_BLOCKS = 4
 
 # Elements that have no content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -47,6 +48,11 @@ class Box:
     stop: float = float("inf")
     prose: int = 0
     """The characters outside links in its own text and in that of its children."""
+    named: "Box | None" = None
+    """The innermost box, this one or one around it, whose tag or names say what it is."""
+
+    def holds(self, number: int) -> bool:
+        return self.start <= number < self.stop
 
 
 class Block(NamedTuple):
@@ -66,6 +72,23 @@ def split_pages(pages: Iterable[str]) -> list[list[Block]]:
     return [_Splitter(describe).split(html) for html in pages]
 
 
+def groups_of(page: list[Block]) -> list[Box]:
+    """For each block, the innermost box that it shares with another: mere wrappers do not count."""
+    groups = []
+    for block in page:
+        box = block.box
+        while box.parent and min(box.stop, len(page)) - box.start == 1:
+            box = box.parent
+        groups.append(box)
+    return groups
+
+
+def is_card(group: Box, page: list[Block]) -> bool:
+    """Whether a box is short and opens with a linked heading, as the teaser of another page is."""
+    opener, size = page[group.start], min(group.stop, len(page)) - group.start
+    return size <= _MOST_CARD_BLOCKS and opener.box.tag in HEADINGS and opener.linked_share > 0.5
+
+
 class _Splitter:
     def __init__(self, describe: Callable[[str, str], tuple[int, int]]):
         self._describe = describe
@@ -108,7 +131,9 @@ class _Splitter:
         self._paths.append(self._paths[-1] & kept | added)
         self._open[tag] += 1
         if tag in TAG_BITS:
-            self._box = Box(tag, self._box, self._box.depth + 1, len(self._blocks))
+            box = Box(tag, self._box, self._box.depth + 1, len(self._blocks))
+            box.named = box if added & ANY_CUE else self._box.named
+            self._box = box
 
     def _end(self, tag: str) -> None:
         """Close the innermost open element with this tag, and all that are open within it."""

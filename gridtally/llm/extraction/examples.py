@@ -10,8 +10,9 @@ from html import escape
 from random import Random
 from string import ascii_lowercase
 
-from gridtally.llm.extraction.blocks import Block, split_pages
+from gridtally.llm.extraction.blocks import Block, groups_of, is_card, split_pages
 from gridtally.llm.extraction.markup import (
+    ANY_CUE,
     CUE_WORDS,
     CUES,
     FURNITURE,
@@ -54,16 +55,16 @@ def label_by_markup(page: list[Block]) -> list[float]:
     article = TAG_BITS["article"] if has_article else CUES["content"]
     article_header = CUES["content"] | CUES["header"]
 
-    def label(block: Block) -> float:
-        if block.path & sum(CUES.values()) == article_header and block.box.tag in HEADINGS:
+    def label(block: Block, in_card: bool) -> float:
+        if block.path & ANY_CUE == article_header and block.box.tag in HEADINGS:
             return math.nan
         if block.path & FURNITURE:
             return 0
         if block.path & article and not block.path & IN_UNKNOWN_BOX and block.linked_share < 0.5:
-            return 1
+            return math.nan if in_card else 1
         return math.nan if block.path & CUES["content"] or block.box.tag == "h1" else 0
 
-    return [label(block) for block in page]
+    return [label(block, is_card(group, page)) for block, group in zip(page, groups_of(page))]
 
 
 def compose_examples(words: Sequence[str], count: int, seed: int) -> list[Example]:
@@ -90,6 +91,8 @@ class _Composer:
 
     def page(self) -> str:
         column = self._some(menu=0.2, advert=0.2, notice=0.1) + self._article()
+        if self._chance(0.15):
+            column += self._element(self._random.choice(["div", "section"]), self._teasers())
         column += self._some(sidebar=0.3, advert=0.2, comments=0.5, form=0.2)
         if self._chance(0.6):
             main = self._chance(self._telling * 0.7)
@@ -98,7 +101,10 @@ class _Composer:
         columns = [self._some(sidebar=0.2, menu=0.1), column, self._some(sidebar=0.4, advert=0.2)]
         top = self._some(notice=0.3, header=0.6, menu=0.7, advert=0.3)
         bottom = self._some(comments=0.1, footer=0.9, notice=0.2)
-        body = top + "".join(columns) + bottom
+        middle = "".join(columns)
+        if self._chance(0.06):
+            middle = self._element("div", middle, self._random.choice(["advert", "sidebar"]))
+        body = top + middle + bottom
         if self._chance(0.2):
             rows = [self._furniture("header"), "<td>".join(columns), self._furniture("footer")]
             rows = rows[self._chance(0.5) : 2 + self._chance(0.5)]
@@ -115,8 +121,10 @@ class _Composer:
         if self._chance(0.1):
             body = "<br>".join(self._prose(_MARK) for _ in range(count))
         else:
-            tag = "div" if self._chance(0.1) else "p"
-            parts = [f"<{tag}>{self._prose(_MARK)}</{tag}>{self._insert()}" for _ in range(count)]
+            shapes = ["<p>{}</p>", self._element("div", "{}"), self._element("div", "<p>{}</p>")]
+            shapes.append(self._element("p", "{}"))
+            (shape,) = self._random.choices(shapes, weights=[7, 1, 1, 1])
+            parts = [shape.format(self._prose(_MARK)) + self._insert() for _ in range(count)]
             if self._chance(0.15):
                 halves = parts[: count // 2], parts[count // 2 :]
                 parts = [self._element("section", "".join(half)) for half in halves]
@@ -127,11 +135,12 @@ class _Composer:
             body += self._element("div", self._links(self._random.choice([1, 9])))
 
         tag = "h1" if self._chance(0.85) else "h2"
-        title = self._element(tag, _MARK + self._phrase(1, 12)) if self._chance(0.85) else ""
+        kind = "content" if self._chance(self._telling / 2) else ""
+        title = self._element(tag, _MARK + self._phrase(1, 12), kind) if self._chance(0.85) else ""
         if self._chance(0.1):
             return title + self._part("content", body)
         if self._chance(0.2 * self._telling):
-            return f"<article><header>{title}</header>{body}</article>"
+            return self._element("article", self._element("header", title, kind) + body, kind)
         return title + body if self._chance(0.05) else self._part("content", title + body)
 
     def _insert(self) -> str:
@@ -166,9 +175,8 @@ class _Composer:
             case "footer":
                 choices = [f"© {sentence}", f"{self._links(2)}<p>© {short}</p>", text]
             case "sidebar":
-                teasers = f"<div><h4><a>{short}</a></h4><p>{self._phrase(5, 25)}</p></div>" * 3
-                bodies = [self._links(9), text, text + self._links(6), teasers]
-                choices = [heading + body for body in bodies]
+                bodies = [self._links(9), text, text + self._links(6), f"<p>{self._prose()}</p>"]
+                choices = [*[heading + body for body in bodies], self._teasers()]
             case "notice":
                 choices = [text, f"{text} <a>{short}</a>", f"{text}<button>{short}</button>"]
             case "form":
@@ -181,6 +189,14 @@ class _Composer:
                 choices = [text, f"<a>{sentence}</a>", f"{text} <a>{short}</a>", short]
         return self._random.choice(choices)
 
+    def _teasers(self) -> str:
+        """Cards that lead to other pages, each with a linked heading and a line of its text."""
+        tag, level = self._random.choice(["article", "div", "li"]), self._random.randint(2, 4)
+        card = self._element(tag, f"<h{level}><a>{{}}</a></h{level}><p>{{}}.</p>")
+        count = self._random.randint(1, 5)
+        cards = [card.format(self._phrase(2, 9), self._phrase(5, 30)) for _ in range(count)]
+        return f"<h2>{self._phrase(1, 3)}</h2>" * self._chance(0.6) + "".join(cards)
+
     def _some(self, **chances: float) -> str:
         kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
         return "".join(self._part(kind, self._furniture(kind)) for kind in kinds)

@@ -1,15 +1,17 @@
 """The vector that the network reads for each block: tag path, hashed words and shape."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 
 from gridtally.llm.arrays import row_numbers
-from gridtally.llm.extraction.blocks import Block, Box
+from gridtally.llm.extraction.blocks import Block, Box, groups_of, is_card
 from gridtally.llm.extraction.markup import NAME_BITS, PATH_BITS
 from gridtally.llm.words import split_words
 
 _WORD_BUCKETS = 64
-_SHAPE_VALUES = 11
+_SHAPE_VALUES = 16
 _PATH_BYTES = (PATH_BITS + 7) // 8
 # Elements that hold paragraphs, and are not one themselves even where they have text of their own.
 _CONTAINER_TAGS = frozenset({"", "article", "body", "div", "main", "section", "td"})
@@ -48,9 +50,17 @@ def _shapes(page: list[Block]) -> list[tuple]:
     richest = max(containers, key=lambda box: box.prose)
     titled = [box for block, box in zip(page, containers) if block.box.tag == "h1"]
     headed = max(titled, key=lambda box: box.prose, default=richest)
-    shapes, earlier_depth, earlier_container = [], 0, None
+    groups, group_prose = groups_of(page), Counter()
+    for block, group in zip(page, groups):
+        group_prose[group] += len(block.text) * (1 - block.linked_share)
+    most_group_prose = max(group_prose.values())
+    cards = {group for group in group_prose if is_card(group, page)}
+    titles = [number for number, block in enumerate(page) if block.box.tag == "h1"]
+    title = max(titles or range(len(page)), key=lambda number: group_prose[groups[number]])
+
+    shapes, earlier_depth, earlier_container, earlier_group = [], 0, None, None
     for number, (text, _, linked, box, shared_depth) in enumerate(page):
-        container = containers[number]
+        container, group = containers[number], groups[number]
         shapes.append((
             len(text) / (len(text) + 20),
             len(text) / (len(text) + 200),
@@ -61,10 +71,15 @@ def _shapes(page: list[Block]) -> list[tuple]:
             container is earlier_container,
             container is richest,
             container.prose / (richest.prose + 1),
-            richest.start <= number < richest.stop,
-            headed.start <= number < headed.stop,
+            richest.holds(number),
+            headed.holds(number),
+            group is earlier_group,
+            group is groups[title],
+            group_prose[group] / (most_group_prose + 1),
+            group in cards,
+            box.named is None or box.named.holds(title),
         ))
-        earlier_depth, earlier_container = box.depth, container
+        earlier_depth, earlier_container, earlier_group = box.depth, container, group
     return shapes
 
 

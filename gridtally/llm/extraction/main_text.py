@@ -26,8 +26,8 @@ def fit_block_labeller(
     *,
     sample_pages: int = 256,
     sample_page_bytes: int = 2**18,
-    composed_pages: int = 1500,
-    steps: int = 400,
+    composed_pages: int = 3000,
+    steps: int = 600,
     seed: int = 0,
     id_column: str = "page_id",
     html_column: str = "html",

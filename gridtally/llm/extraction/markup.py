@@ -17,12 +17,20 @@ CUE_WORDS = {
     "header": "header masthead",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular related share side sidebar social tags teaser widget",
+    "sidebar": (
+        "aside complementary popular recommended related share sharing side sidebar social tags "
+        "teaser trending widget widgets"
+    ),
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "advert": "ad ads advert advertisement adverts banner promo promotion sponsor sponsored",
     "form": "button form login newsletter search select signup subscribe",
     "comments": "comment comments discussion feedback replies reply respond responses",
 }
+# Words that tell nothing, and that names run together with a cue word, as in "topnav" or "adbox".
+PLAIN_WORDS = frozenset("""
+    area bar block body bottom box container global holder inner item left links list page panel
+    reader right section site slot sub text top unit user wrap wrapper zone
+""".split())
 
 # The vector has the block tags on the path, then the innermost of them, then the hashed names on
 # the path, then the kinds of cue on it, and last some flags.
@@ -33,10 +41,13 @@ FURNITURE, CONTENT_IS_NEAREST, IN_UNKNOWN_BOX, LINK, HIDDEN = (
     1 << (NAME_BITS.stop + len(CUES) + number) for number in range(5)
 )
 PATH_BITS = HIDDEN.bit_length()
+ANY_CUE = sum(CUES.values())
 
 TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
 _INNERMOST_TAG = sum(TAG_BITS.values()) << len(BLOCK_TAGS)
 _CUE_OF_WORD = {word: CUES[kind] for kind, words in CUE_WORDS.items() for word in words.split()}
+_CUE_OF_PART = dict.fromkeys(PLAIN_WORDS, 0) | _CUE_OF_WORD
+_TWO_PARTS = re.compile("({0})({0})".format("|".join(sorted(_CUE_OF_PART))))
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -60,7 +71,7 @@ def path_change(tag: str, attribute_text: str) -> tuple[int, int]:
     for word in words:
         added |= 1 << (NAME_BITS.start + crc32(word.encode()) % _NAME_BUCKETS)
     for word in (tag, *words):
-        cues |= _CUE_OF_WORD.get(word, 0)
+        cues |= _cues_of(word)
 
     if cues == CUES["content"]:
         cleared, added = cleared | IN_UNKNOWN_BOX, added | cues | CONTENT_IS_NEAREST
@@ -73,3 +84,9 @@ def path_change(tag: str, attribute_text: str) -> tuple[int, int]:
     if is_invisible or tag in ("svg", "template"):
         added |= HIDDEN
     return ~cleared, added | LINK * (tag == "a")
+
+
+def _cues_of(word: str) -> int:
+    if word not in _CUE_OF_WORD and (parts := _TWO_PARTS.fullmatch(word)):
+        return _CUE_OF_PART[parts[1]] | _CUE_OF_PART[parts[2]]
+    return _CUE_OF_WORD.get(word, 0)

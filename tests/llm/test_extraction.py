@@ -41,6 +41,18 @@ LAYOUTS = [
     f"<nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header>{FIRST}{REST}<footer>{LINKS}",
     STORY,
 ]
+CARD = f"<article class=card><h3><a href=/ferry>Ferry fares rise</a></h3>{REMARK}</article>"
+WRAPPED = "".join(f"<div class=txt><p>{html.escape(p)}</p></div>" for p in PARAGRAPHS)
+MISLEADING_LAYOUTS = [
+    f"<nav>{LINKS}</nav><main><article>{STORY}</article><section>{CARD * 3}</section></main>",
+    f"""<div id=topnav>{LINKS}</div><div id=maincontent>{STORY}<div class=adbox>Buy one today, and
+        get another one for free.</div></div><div id=usercomments>{REMARK * 4}</div>""",
+    f"<div class=hd>{LINKS}</div><div class=bd><h1>{TITLE}</h1>{WRAPPED}</div><div>{LINKS}</div>",
+    f"""<nav>{LINKS}</nav><article class=post><header class=entry-header><h1 class=entry-title>
+        {TITLE}</h1></header><div class=entry-content>{FIRST}{REST}</div></article>""",
+    f"""<div class="layout sidebar-right"><div class=wide>{STORY}</div>
+        <div class=sidebar>{REMARK}{LINKS}</div></div><div class=footer>&copy; The Post</div>""",
+]
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +74,10 @@ def test_every_page_of_a_table_gives_its_article(spark, medium_dir):
     assert in_order(page_main_texts(spark, medium_dir), "*") == expected
 
 
-def test_layouts_that_were_not_trained_on(spark, labeller):
-    extracted = extract_main_text(spark.createDataFrame(enumerate(LAYOUTS), PAGES), labeller)
-    assert in_order(extracted, "page_id", "text") == [(id, ARTICLE) for id in range(len(LAYOUTS))]
+@pytest.mark.parametrize("layouts", [LAYOUTS, MISLEADING_LAYOUTS])
+def test_layouts_that_were_not_trained_on(spark, labeller, layouts):
+    extracted = extract_main_text(spark.createDataFrame(enumerate(layouts), PAGES), labeller)
+    assert in_order(extracted, "page_id", "text") == [(id, ARTICLE) for id in range(len(layouts))]
 
 
 def test_accuracy_on_held_out_composed_pages(labeller):
