@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators.parcels import sorted_groups
+from gridtally.plans.readings import current_readings
+from gridtally.sources import tables
+from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import SORT_SETTING, Layout, one_file_per_date
 from gridtally.sources.merges import replace_keys
 from gridtally.sources.tables import Table
+from gridtally.streaming.readings import CurrentReadings
 from tests.comparing import assert_same_rows
 from tests.made_up import day
 from tests.stops import data_files, stopped_while_replacing
@@ -69,3 +73,13 @@ def test_files_from_parcels_are_in_order_and_survive_a_stopped_patch(
     assert (len(table.parts()) > len(DATES)) == (file_bytes == 40_000)
     for file in data_files(table):
         assert is_in_order(pq.ParquetFile(file).read(), LAYOUT.cluster_columns)
+
+
+def test_a_first_load_clusters_the_stored_batch_without_copying_it(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "materialize", lambda _: pytest.fail("the batch was stored again"))
+    inputs, readings = Inputs(spark, odd_dir), CurrentReadings(spark, str(tmp_path), 2_000)
+    readings.ingest(inputs.feed_streams())
+    assert len(readings.table.parts()) > len(readings.table.dates())
+    assert_same_rows(readings.read(), current_readings(inputs.deliveries()))
