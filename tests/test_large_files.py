@@ -8,15 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators.parcels import sorted_groups
-from gridtally.plans.readings import current_readings
+from gridtally.plans.readings import (
+    READING_KEY,
+    READINGS_LAYOUT,
+    as_changes,
+    current_readings,
+    merge_readings,
+)
 from gridtally.sources import tables
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import SORT_SETTING, Layout, one_file_per_date
-from gridtally.sources.merges import replace_keys
+from gridtally.sources.merges import replace_keys, upsert_into
 from gridtally.sources.tables import Table
 from gridtally.streaming.readings import CurrentReadings
 from tests.comparing import assert_same_rows
 from tests.made_up import day
+from tests.settings import NO_BROADCAST
 from tests.stops import data_files, stopped_while_replacing
 
 LAYOUT = Layout("date", ("hour", "name", "id"), in_parts=True)
@@ -83,3 +90,21 @@ def test_a_first_load_clusters_the_stored_batch_without_copying_it(
     readings.ingest(inputs.feed_streams())
     assert len(readings.table.parts()) > len(readings.table.dates())
     assert_same_rows(readings.read(), current_readings(inputs.deliveries()))
+
+
+def test_merged_changes_meet_the_stored_rows_before_any_partial_result(
+    spark, odd_dir, tmp_path, configure, capsys
+):
+    def explained_merge(both):
+        merged = merge_readings(both)
+        merged.explain()
+        return merged
+
+    configure(NO_BROADCAST)
+    deliveries, table = Inputs(spark, odd_dir).deliveries(), Table(spark, tmp_path, READINGS_LAYOUT)
+    for feeds in ("feed < 3", "feed = 3"):
+        changes = merge_readings(as_changes(deliveries.where(feeds)))
+        upsert_into(table, changes, READING_KEY, explained_merge, premerged=True)
+    plan = capsys.readouterr().out
+    assert plan.index("partial_max") < plan.index("Exchange")
+    assert_same_rows(table.read(), merge_readings(as_changes(deliveries)))
