@@ -2,12 +2,15 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally import queries
 from gridtally.operators.parcels import sorted_groups
+from gridtally.plain_sql import plain_sql
 from gridtally.plans.readings import (
     READING_KEY,
     READINGS_LAYOUT,
@@ -15,19 +18,22 @@ from gridtally.plans.readings import (
     current_readings,
     merge_readings,
 )
-from gridtally.sources import tables
+from gridtally.sources import layout, tables
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import SORT_SETTING, Layout, one_file_per_date
 from gridtally.sources.merges import replace_keys, upsert_into
 from gridtally.sources.tables import Table
 from gridtally.streaming.readings import CurrentReadings
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import day
 from tests.settings import NO_BROADCAST
 from tests.stops import data_files, stopped_while_replacing
 
 LAYOUT = Layout("date", ("hour", "name", "id"), in_parts=True)
 DATES = [None, date(1, 1, 1), day(0)]
+WITH_LARGE_FILES = [
+    queries.enriched_readings_table,
+]
 
 
 @pytest.fixture
@@ -42,6 +48,14 @@ def rows(spark):
     )
 
 
+@pytest.fixture
+def parcel_writes(configure, monkeypatch):
+    """Count every file as large, and record the writes from parcels."""
+    configure({SORT_SETTING: "0"})
+    monkeypatch.setattr(layout, "sorted_groups", Mock(wraps=sorted_groups))
+    return layout.sorted_groups
+
+
 def is_in_order(rows, columns) -> bool:
     keys = rows.select(columns)
     return keys == keys.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
@@ -108,3 +122,9 @@ def test_merged_changes_meet_the_stored_rows_before_any_partial_result(
     plan = capsys.readouterr().out
     assert plan.index("partial_max") < plan.index("Exchange")
     assert_same_rows(table.read(), merge_readings(as_changes(deliveries)))
+
+
+@pytest.mark.parametrize("query", WITH_LARGE_FILES)
+def test_a_table_from_parcels_equals_its_plain_sql(spark, odd_dir, parcel_writes, query):
+    assert_same_rows(query(spark, odd_dir), run_sql(plain_sql(query), odd_dir))
+    assert parcel_writes.called
