@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtally import queries
 from gridtally.operators.parcels import sorted_groups
 from gridtally.plain_sql import plain_sql
+from gridtally.plans.maintenance import compact
 from gridtally.plans.readings import (
     READING_KEY,
     READINGS_LAYOUT,
@@ -128,3 +129,11 @@ def test_merged_changes_meet_the_stored_rows_before_any_partial_result(
 def test_a_table_from_parcels_equals_its_plain_sql(spark, odd_dir, parcel_writes, query):
     assert_same_rows(query(spark, odd_dir), run_sql(plain_sql(query), odd_dir))
     assert parcel_writes.called
+
+
+def test_compaction_from_parcels_keeps_every_row(spark, rows, tmp_path, parcel_writes):
+    table = Table(spark, tmp_path, Layout("date"))
+    table.append(rows.union(rows))
+    assert compact(table) == dict.fromkeys(DATES, (6, 1))
+    assert_same_rows(table.read(), rows.union(rows))
+    assert parcel_writes.called
