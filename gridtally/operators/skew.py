@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.draws import hash_fraction
 from gridtally.scratch import as_lookup, materialize, scanned_bytes
+from gridtally.session import task_count
 
 LARGE_GROUP_SETTING = "spark.gridtally.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.gridtally.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 
 SALT = "_salt"
 
+# About the least that a row takes in a file.
+_STORED_ROW_BYTES = 4
 # A group of just the limit leaves this many rows in the sample, which sizes it to about 7%.
 _SAMPLED_AT_LIMIT = 200
 # No shuffle has more tasks than this, so more slices of one group would not spread it further.
@@ -33,6 +38,11 @@ def large_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that a task gets where it has to hold them all."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Whether all that the dimension reads is well under Spark's own limit for broadcasting."""
     limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -44,6 +54,16 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key into tasks whose number grows with the input, so that their size does not.
+
+    This is for steps that hold their rows several times over, such as a chain of aggregates.
+    """
+    spark = rows.sparkSession
+    task_bytes = task_rows(spark) * _STORED_ROW_BYTES
+    return rows.repartition(task_count(spark, scanned_bytes(rows), task_bytes), *keys)
+
+
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -11,7 +11,7 @@ from gridtally.functions.time import DAY, floor_time, shift
 from gridtally.functions.values import bit, differs, latest_value
 from gridtally.operators.ordered import Running, with_running
 from gridtally.operators.sampling import sample_exactly
-from gridtally.operators.skew import split_large_groups
+from gridtally.operators.skew import in_small_tasks, split_large_groups
 from gridtally.plans.readings import (
     CHANNELS,
     READING_KEY,
@@ -82,7 +82,7 @@ def tie_conflicts(deliveries: DataFrame) -> DataFrame:
     valued = is_usable() & F.isnotnull("reading_value") & F.col("reading_type").isin(*CHANNELS)
     small, large = split_large_groups(deliveries.where(valued), READING_KEY)
     # One shuffle by reading serves all three aggregates; only a flooded reading needs three.
-    conflicts = _latest_ties(small.repartition(*READING_KEY))
+    conflicts = _latest_ties(in_small_tasks(small, *READING_KEY))
     return conflicts if large is None else conflicts.unionByName(_latest_ties(large))
 
 

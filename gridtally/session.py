@@ -59,6 +59,12 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
             spark.conf.set(setting, wanted)
 
 
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Enough tasks for all cores, and for so many bytes or rows if their number is known."""
+    needed = -(-work // work_per_task) if work < _UNKNOWN_SIZE else 0
+    return max(min(needed, _MOST_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
