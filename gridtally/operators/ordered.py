@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.functions.values import ColumnOrName, as_column, differs
-from gridtally.operators.skew import large_group_rows, with_slices
+from gridtally.operators.skew import in_small_tasks, large_group_rows, with_slices
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -71,8 +71,10 @@ def equal_value_runs(
     single = {"run_start": F.col(order), "run_end": F.col(until or order), "run_rows": F.lit(1)}
     long_enough = F.col("run_rows") >= min_rows
     if sliced is None:
-        return _join_runs(rows.withColumns(single), keys, value).where(long_enough)
+        dealt = in_small_tasks(rows, *keys) if keys else rows
+        return _join_runs(dealt.withColumns(single), keys, value).where(long_enough)
 
+    sliced = in_small_tasks(sliced, *keys, "_slice")
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("run_start")
     outermost = F.lag("run_rows").over(in_slice).isNull() | (
         F.lead("run_rows").over(in_slice).isNull()

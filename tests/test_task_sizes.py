@@ -29,3 +29,9 @@ def tasks_of(spark, odd_dir, configure, capsys):
 def test_tie_conflicts_take_as_many_tasks_as_the_deliveries_fill(spark, odd_dir, tasks_of):
     size = scanned_bytes(Inputs(spark, odd_dir).deliveries())
     assert tasks_of(queries.sequence_tie_conflicts, size // 160) >= 40
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_stuck_runs_take_as_many_tasks_as_the_deliveries_fill(spark, odd_dir, tasks_of):
+    size = scanned_bytes(Inputs(spark, odd_dir).deliveries())
+    assert tasks_of(queries.stuck_meter_runs, size // 160) >= 40
