@@ -34,6 +34,7 @@ LAYOUT = Layout("date", ("hour", "name", "id"), in_parts=True)
 DATES = [None, date(1, 1, 1), day(0)]
 WITH_LARGE_FILES = [
     queries.enriched_readings_table,
+    queries.current_readings_stream_upsert,
 ]
 
 
