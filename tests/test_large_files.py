@@ -35,6 +35,7 @@ DATES = [None, date(1, 1, 1), day(0)]
 WITH_LARGE_FILES = [
     queries.enriched_readings_table,
     queries.current_readings_stream_upsert,
+    queries.stream_live_region_hours,
 ]
 
 
