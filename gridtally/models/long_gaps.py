@@ -178,9 +178,9 @@ def _with_clock_verdict(points: DataFrame) -> DataFrame:
 def _gap_ticks(known: DataFrame, longer_than: int) -> DataFrame:
     filled = slots.occupied_ranges(known, ["meter_id"], period_no("reading_timestamp", TICK))
     length = F.col("end_slot") - F.col("first_slot")
-    gaps = slots.gaps_between(filled, ["meter_id"]).where(length > longer_than)
+    gaps = materialize(slots.gaps_between(filled, ["meter_id"]).where(length > longer_than))
     ticks = (
-        over_all_cores(gaps, "meter_id", "first_slot")
+        over_all_cores(gaps, "meter_id", "first_slot", growth=length)
         .withColumn("gap_ticks", length)
         .withColumn("slot", F.explode(F.sequence("first_slot", F.col("end_slot") - 1)))
         .select("meter_id", period_start("slot", TICK).alias("reading_timestamp"), "gap_ticks")

@@ -49,9 +49,13 @@ def fits_broadcast(dimension: DataFrame) -> bool:
     return 2 * scanned_bytes(dimension) <= limit
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def over_all_cores(rows: DataFrame, *keys: str, growth: Column) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size.
+
+    `growth` is the number of rows that each becomes. One pass adds it up, to size the tasks.
+    """
+    spark, total = rows.sparkSession, rows.agg(F.sum(growth)).first()[0]
+    return rows.repartition(task_count(spark, total or 0, task_rows(spark)), *keys)
 
 
 def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:

@@ -37,7 +37,7 @@ def reading_grid(
     deliveries: DataFrame, meters: DataFrame, first: datetime, last: datetime
 ) -> DataFrame:
     """One row per meter and tick from `first` to `last`, with what was delivered for it."""
-    meters = over_all_cores(meters, "meter_id")
+    meters = over_all_cores(meters, "meter_id", growth=F.lit((last - first) // TICK + 1))
     expected = with_ticks(meters, "reading_timestamp", first, last, TICK)
     instant = F.col("reading_timestamp")
     on_grid = period_offset(instant, TICK) == period_offset(F.lit(first), TICK)

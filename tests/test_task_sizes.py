@@ -35,3 +35,8 @@ def test_tie_conflicts_take_as_many_tasks_as_the_deliveries_fill(spark, odd_dir,
 def test_stuck_runs_take_as_many_tasks_as_the_deliveries_fill(spark, odd_dir, tasks_of):
     size = scanned_bytes(Inputs(spark, odd_dir).deliveries())
     assert tasks_of(queries.stuck_meter_runs, size // 160) >= 40
+
+
+def test_the_grid_takes_as_many_tasks_as_its_ticks_fill(spark, odd_dir, tasks_of):
+    ticks = run_sql(plain_sql(queries.expected_reading_grid), odd_dir).num_rows
+    assert tasks_of(queries.expected_reading_grid, ticks // 40) >= 40
