@@ -37,6 +37,7 @@ WITH_LARGE_FILES = [
     queries.current_readings_stream_upsert,
     queries.stream_live_region_hours,
     queries.stream_feed_confirmation,
+    queries.latest_row_upsert,
 ]
 
 
