@@ -78,6 +78,11 @@ def test_both_enrichment_joins_share_one_shuffle(spark, small_dir, configure, pl
     assert plan[: plan.index("SortAggregate")].count("Exchange") == 1
 
 
+def test_the_key_screen_hashes_a_key_once_for_all_its_words(spark, odd_dir, configure, plan_of):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    assert plan_of(queries.approx_known_key_screen(spark, odd_dir)).count("xxhash64(bits") == 1
+
+
 def test_top_meters_are_limited_before_their_shuffle(spark, small_dir, plan_of):
     plan = plan_of(queries.top_meters_per_region(spark, small_dir))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
