@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,15 @@ from gridtally.plans.readings import (
     shape,
 )
 from gridtally.plans.topology import keyed_intervals
-from gridtally.scratch import materialize
+from gridtally.scratch import LOOKUP_SETTING, materialize
 from gridtally.sources import tables
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import SORT_SETTING
 from gridtally.sources.schemas import DELIVERIES
+from gridtally.streaming.readings import CurrentReadings
+from gridtally.streaming.runner import Batch
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import at, frame, write_tables
+from tests.made_up import at, day, frame, write_tables
 from tests.settings import NO_BROADCAST
 from tests.stops import data_files
 from tests.test_incremental import fleet_tables
@@ -128,3 +131,19 @@ def test_the_job_clusters_enriched_readings_without_a_copy(spark, tmp_path, conf
 def test_a_packed_topology_refresh_equals_its_plain_sql(spark, odd_dir, configure):
     configure(PACKED)
     assert_equals_its_sql(spark, queries.refresh_after_topology_change, odd_dir)
+
+
+def test_a_withdrawal_rewrites_its_busy_date_and_patches_the_quiet_one(spark, tmp_path, configure):
+    good = [(meter, at(no), 10.0, "A", at(3)) for meter in range(40) for no in range(3)]
+    bad = [(meter, at(0), 99.0, "B", at(4)) for meter in range(20, 60)]
+    rows = frame(spark, [*good, *bad, (1, at(1), 99.0, "A", at(4))], DELIVERIES)
+    deliveries, notices = materialize(rows.withColumn("feed", F.lit(1))), Mock()
+    readings = CurrentReadings(spark, str(tmp_path), before_write=notices)
+    readings.apply([Batch(deliveries, "feed", 0)])
+
+    configure({PACK_SETTING: "0", LOOKUP_SETTING: "100"})
+    notices.reset_mock()
+    readings.withdraw(deliveries, 1, at(4))
+    told = [(dates, keys is None) for (dates, keys), _ in notices.call_args_list]
+    assert told == [({day(0)}, True), ({day(1)}, False)]
+    assert_same_rows(readings.read(), current_readings(frame(spark, good, DELIVERIES)))
