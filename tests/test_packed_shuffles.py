@@ -28,7 +28,7 @@ from gridtally.plans.readings import (
 )
 from gridtally.plans.topology import keyed_intervals
 from gridtally.scratch import LOOKUP_SETTING, materialize
-from gridtally.sources import tables
+from gridtally.sources import merges, tables
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import SORT_SETTING
 from gridtally.sources.schemas import DELIVERIES
@@ -147,3 +147,10 @@ def test_a_withdrawal_rewrites_its_busy_date_and_patches_the_quiet_one(spark, tm
     told = [(dates, keys is None) for (dates, keys), _ in notices.call_args_list]
     assert told == [({day(0)}, True), ({day(1)}, False)]
     assert_same_rows(readings.read(), current_readings(frame(spark, good, DELIVERIES)))
+
+
+def test_late_readings_meet_the_stored_ones_in_parcels(spark, odd_dir, configure, monkeypatch):
+    configure({PACK_SETTING: "0", LOOKUP_SETTING: "-1"})
+    monkeypatch.setattr(merges, "in_buckets", Mock(wraps=parcels.in_buckets))
+    assert_equals_its_sql(spark, queries.refresh_after_late_readings, odd_dir)
+    assert merges.in_buckets.called
