@@ -16,6 +16,7 @@ from gridtally.operators.parcels import PACK_SETTING
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.operators.upsert import latest_rows
 from gridtally.plain_sql import plain_sql
+from gridtally.plans import enrichment
 from gridtally.plans.enrichment import ENRICHED_LAYOUT, enrich
 from gridtally.plans.meter_job import MeterJob
 from gridtally.plans.readings import (
@@ -154,3 +155,10 @@ def test_late_readings_meet_the_stored_ones_in_parcels(spark, odd_dir, configure
     monkeypatch.setattr(merges, "in_buckets", Mock(wraps=parcels.in_buckets))
     assert_equals_its_sql(spark, queries.refresh_after_late_readings, odd_dir)
     assert merges.in_buckets.called
+
+
+def test_a_factor_refresh_packs_the_readings_like_the_build(spark, odd_dir, configure, monkeypatch):
+    configure({**NO_BROADCAST, PACK_SETTING: "0"})
+    monkeypatch.setattr(enrichment, "in_buckets", Mock(wraps=parcels.in_buckets))
+    assert_equals_its_sql(spark, queries.refresh_after_factor_merge, odd_dir)
+    assert enrichment.in_buckets.call_count >= 2
