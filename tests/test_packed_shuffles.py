@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import queries
-from gridtally.operators import parcels
+from gridtally.operators import parcels, upsert
 from gridtally.operators.parcels import PACK_SETTING
 from gridtally.operators.skew import LARGE_GROUP_SETTING
 from gridtally.operators.upsert import latest_rows
@@ -162,3 +162,22 @@ def test_a_factor_refresh_packs_the_readings_like_the_build(spark, odd_dir, conf
     monkeypatch.setattr(enrichment, "in_buckets", Mock(wraps=parcels.in_buckets))
     assert_equals_its_sql(spark, queries.refresh_after_factor_merge, odd_dir)
     assert enrichment.in_buckets.call_count >= 2
+
+
+@pytest.fixture
+def packed_shuffles_of(spark, odd_dir, configure, monkeypatch):
+    """How many of a query's merges and joins are packed; its result must equal the plain SQL."""
+
+    def run(query):
+        configure(PACKED)
+        packing = Mock(wraps=parcels.in_buckets)
+        for module in (upsert, enrichment):
+            monkeypatch.setattr(module, "in_buckets", packing)
+        assert_equals_its_sql(spark, query, odd_dir)
+        return packing.call_count
+
+    return run
+
+
+def test_the_enriched_table_packs_its_merge_and_its_join(packed_shuffles_of):
+    assert packed_shuffles_of(queries.enriched_readings_table) == 2
