@@ -181,3 +181,7 @@ def packed_shuffles_of(spark, odd_dir, configure, monkeypatch):
 
 def test_the_enriched_table_packs_its_merge_and_its_join(packed_shuffles_of):
     assert packed_shuffles_of(queries.enriched_readings_table) == 2
+
+
+def test_the_stream_upsert_packs_all_feeds_in_one_shuffle(packed_shuffles_of):
+    assert packed_shuffles_of(queries.current_readings_stream_upsert) == 1
