@@ -185,3 +185,7 @@ def test_the_enriched_table_packs_its_merge_and_its_join(packed_shuffles_of):
 
 def test_the_stream_upsert_packs_all_feeds_in_one_shuffle(packed_shuffles_of):
     assert packed_shuffles_of(queries.current_readings_stream_upsert) == 1
+
+
+def test_live_totals_pack_their_merge_and_their_join(packed_shuffles_of):
+    assert packed_shuffles_of(queries.stream_live_region_hours) == 2
