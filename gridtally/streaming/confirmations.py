@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import DAY, micros
 from gridtally.operators.ordered import Running, with_running
+from gridtally.operators.skew import in_small_tasks, large_group_rows
 from gridtally.plans.readings import READING_KEY, batch_count, is_usable, reading_date
 from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
@@ -46,10 +47,15 @@ def _count_confirmations(rows: DataFrame) -> DataFrame:
     side, arrival = F.col("side"), F.col("arrival_timestamp")
     checked = F.col("checked")
     sides = F.array(F.when(checked, -1), F.when(F.col("in_main"), 0), F.when(checked, 1))
+    arrivals = rows.groupBy(*READING_KEY, arrival).agg(
+        F.bool_or("in_main").alias("in_main"), F.bool_or(checked).alias("checked")
+    )
+    most_marks = 3 * batch_count(rows)
+    if most_marks <= large_group_rows(rows.sparkSession):
+        # The sweep holds its rows several times over, which their shuffled size does not show.
+        arrivals = in_small_tasks(arrivals, *READING_KEY)
     marks = (
-        rows.groupBy(*READING_KEY, arrival)
-        .agg(F.bool_or("in_main").alias("in_main"), F.bool_or(checked).alias("checked"))
-        .select(*READING_KEY, arrival, F.explode(sides).alias("side"))
+        arrivals.select(*READING_KEY, arrival, F.explode(sides).alias("side"))
         .where(side.isNotNull())
         .withColumn("time", F.unix_micros(arrival) + side * micros(CONFIRMATION_WINDOW))
     )
@@ -57,7 +63,7 @@ def _count_confirmations(rows: DataFrame) -> DataFrame:
         marks,
         READING_KEY,
         ["time", "side"],
-        largest_group=3 * batch_count(rows),
+        largest_group=most_marks,
         remaining=Running(F.sum, (side == 0).cast("int"), "after"),
         next_main=Running(F.min, F.when(side == 0, arrival), "after"),
     )

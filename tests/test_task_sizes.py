@@ -9,6 +9,7 @@ from gridtally.operators.skew import TASK_ROWS_SETTING
 from gridtally.plain_sql import plain_sql
 from gridtally.scratch import scanned_bytes
 from gridtally.sources.inputs import Inputs
+from gridtally.streaming import confirmations
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -40,3 +41,14 @@ def test_stuck_runs_take_as_many_tasks_as_the_deliveries_fill(spark, odd_dir, ta
 def test_the_grid_takes_as_many_tasks_as_its_ticks_fill(spark, odd_dir, tasks_of):
     ticks = run_sql(plain_sql(queries.expected_reading_grid), odd_dir).num_rows
     assert tasks_of(queries.expected_reading_grid, ticks // 40) >= 40
+
+
+def test_confirmations_take_as_many_tasks_as_the_feeds_fill(spark, odd_dir, tasks_of, monkeypatch):
+    def explained(rows, count=confirmations._count_confirmations):
+        counted = count(rows)
+        counted.explain()
+        return counted
+
+    monkeypatch.setattr(confirmations, "_count_confirmations", explained)
+    size = sum(scanned_bytes(Inputs(spark, odd_dir).feeds()[feed]) for feed in (1, 2))
+    assert tasks_of(queries.stream_feed_confirmation, size // 400) >= 40
