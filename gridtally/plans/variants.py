@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from gridtally.functions.values import latest_entry, latest_value
 from gridtally.operators.reshape import gather
 from gridtally.operators.upsert import latest_rows
-from gridtally.plans.readings import CHANNELS, READING_KEY, is_usable, reading_date, shape
+from gridtally.plans.readings import (
+    CHANNELS,
+    READING_KEY,
+    by_reading,
+    is_usable,
+    reading_date,
+    shape,
+)
 from gridtally.scratch import scratch_dir
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.layout import Layout
@@ -21,7 +28,7 @@ def upsert_whole_rows(table: Table, deliveries: DataFrame) -> None:
 
     def merge(rows: DataFrame) -> DataFrame:
         order = ["arrival_timestamp", "reading_value", "reading_type"]
-        latest = latest_rows(rows.drop("reading_date"), READING_KEY, order)
+        latest = latest_rows(by_reading(rows), READING_KEY, order)
         return latest.select("*", reading_date())
 
     changes = deliveries.where(is_usable()).select("*", reading_date())

@@ -189,3 +189,7 @@ def test_the_stream_upsert_packs_all_feeds_in_one_shuffle(packed_shuffles_of):
 
 def test_live_totals_pack_their_merge_and_their_join(packed_shuffles_of):
     assert packed_shuffles_of(queries.stream_live_region_hours) == 2
+
+
+def test_whole_rows_are_packed_for_each_feed(packed_shuffles_of):
+    assert packed_shuffles_of(queries.latest_row_upsert) == 3
