@@ -75,6 +75,24 @@ def test_a_parcel_holds_decimals_tightly_and_every_double_bit_for_bit(scale):
     assert list(map(repr, back["value"].to_pylist())) == list(map(repr, values.to_pylist()))
 
 
+def test_a_parcel_holds_a_value_once_though_its_channel_repeats_it():
+    draw = np.random.default_rng(0)
+    values, channel = draw.integers(50_000, size=20_000) / 100, draw.integers(4, size=20_000)
+    channels = {f"channel_{no}": pa.array(values, mask=channel != no) for no in range(4)}
+    rows = pa.table({"value": values, **channels})
+    parcel = parcels._wrap(rows)
+    assert parcels._unwrap(pa.scalar(parcel), rows.schema) == rows
+    assert len(parcel) < 1.1 * len(parcels._wrap(rows.drop("value")))
+
+
+def test_a_parcel_tells_repeats_from_doubles_that_only_compare_equal():
+    odd = [0.0, -0.0, np.nan, np.inf, 0.1 + 0.2, 0.3, None]
+    rows = pa.Table.from_pylist([{"value": a, "channel": b} for a in odd for b in odd])
+    for some in (rows, rows[3:40], rows[-len(odd) :]):
+        back = parcels._unwrap(pa.scalar(parcels._wrap(some)), rows.schema)
+        assert repr(back.to_pylist()) == repr(some.to_pylist())
+
+
 def test_deliveries_are_merged_where_their_parcels_arrive(spark, odd_dir, configure, is_packed):
     def merged():
         rows = merge_with_rejects(Inputs(spark, odd_dir).deliveries())
