@@ -81,6 +81,16 @@ def test_spark_shuffles_and_sorts_only_the_parcels_of_a_large_date(rows, capsys)
     assert "Sort" not in above + below and "Exchange" not in above + below
 
 
+def test_a_large_date_that_needs_no_order_is_never_gathered_in_a_sort(rows, capsys):
+    arranged = one_file_per_date(rows, Layout("date"), DATES, 100 * 2**20).drop(layout.PART)
+    arranged.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Sort" not in plan
+    found = arranged.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(found.drop("task"), rows)
+    assert len(found.group_by(["task", "date"]).aggregate([])) == len(found["task"].unique()) == 3
+
+
 @pytest.mark.parametrize("file_bytes", [2**27, 40_000])
 def test_files_from_parcels_are_in_order_and_survive_a_stopped_patch(
     spark, rows, configure, tmp_path, file_bytes
