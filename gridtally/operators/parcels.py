@@ -38,6 +38,8 @@ _GROUP, _PARCEL = "_group", "_parcel"
 _STORED_ROW_BYTES = 10
 # With more buckets, a portion has too few rows for each to be worth a parcel.
 _MOST_BUCKETS = 4096
+# Serial numbers that differ only in so many low bits are neighbours.
+_NEIGHBOUR_BITS = 10
 
 # A task sorts about this much at a time.
 _PORTION_BYTES = 64 * 2**20
@@ -60,14 +62,22 @@ def bucket_count(rows: DataFrame) -> int:
 
 
 def in_buckets(
-    rows: DataFrame, keys: Sequence[str], buckets: int, thin: Thinning | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    buckets: int,
+    thin: Thinning | None = None,
+    serial: str | None = None,
 ) -> DataFrame:
     """The rows with their key's `BUCKET`, and a partition for each bucket.
 
     A grouping that includes `BUCKET` then needs no shuffle, nor does a join on it with rows from
     `beside_buckets`. `thin` gets some of the rows in key order, and returns those worth sending.
+
+    Where keys have few rows each, name an integer among them as `serial`. Its neighbours then stay
+    together; strewn over all buckets, they compress the worse the more buckets there are. Such
+    buckets are not those of `beside_buckets`.
     """
-    grouped = rows.withColumn(_GROUP, _bucket_of(rows, keys, buckets))
+    grouped = rows.withColumn(_GROUP, _bucket_of(rows, keys, buckets, serial))
     schema = grouped.schema.toNullable()
     arrow_schema, order = to_arrow_schema(schema), [_GROUP, *keys]
     parcels = grouped.mapInArrow(
@@ -124,10 +134,14 @@ def sorted_groups(
     return unpacked.drop(_GROUP)
 
 
-def _bucket_of(rows: DataFrame, keys: Sequence[str], buckets: int) -> Column:
+def _bucket_of(
+    rows: DataFrame, keys: Sequence[str], buckets: int, serial: str | None = None
+) -> Column:
     """The keys are cast to their types in `rows`, so that equal keys of other frames hash alike."""
-    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    return F.pmod(F.hash(*typed), F.lit(buckets))
+    typed = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    if serial:
+        typed[serial] = F.shiftright(typed[serial], _NEIGHBOUR_BITS)
+    return F.pmod(F.hash(*typed.values()), F.lit(buckets))
 
 
 def _pack(

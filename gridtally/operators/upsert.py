@@ -28,15 +28,19 @@ _AS_OF = "_as_of_"
 _HOT_CHANGES = 64
 
 
-def gather_changes(changes: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+def gather_changes(
+    changes: DataFrame, keys: Sequence[str], order: str, value: str, serial: str | None = None
+) -> DataFrame:
     """Bring each key's changes together by a packed shuffle; a small input is left as it is.
 
     Of a hot key's changes that differ only in `order` and `value`, two are sent: the last in these
-    columns, and the last that has a value.
+    columns, and the last that has a value. See `in_buckets` for `serial`.
     """
     if not (buckets := bucket_count(changes)):
         return changes
-    return in_buckets(changes, keys, buckets, lambda rows: _contenders(rows, keys, order, value))
+    return in_buckets(
+        changes, keys, buckets, lambda rows: _contenders(rows, keys, order, value), serial
+    )
 
 
 def latest_rows(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -78,8 +78,8 @@ def as_changes(deliveries: DataFrame) -> DataFrame:
 
 def by_reading(changes: DataFrame, *more_keys: str) -> DataFrame:
     """`gather_changes` for deliveries, among which each reading may have one stored row."""
-    narrow = changes.drop("reading_date", "reading_hour")
-    return gather_changes(narrow, [*READING_KEY, *more_keys], "arrival_timestamp", "reading_value")
+    narrow, keys = changes.drop("reading_date", "reading_hour"), [*READING_KEY, *more_keys]
+    return gather_changes(narrow, keys, "arrival_timestamp", "reading_value", serial="meter_id")
 
 
 def merge_readings(changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally import queries
 from gridtally.operators import parcels, upsert
 from gridtally.operators.parcels import PACK_SETTING
-from gridtally.operators.skew import LARGE_GROUP_SETTING
+from gridtally.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from gridtally.operators.upsert import latest_rows
 from gridtally.plain_sql import plain_sql
 from gridtally.plans import enrichment
@@ -104,6 +104,22 @@ def test_deliveries_are_merged_where_their_parcels_arrive(spark, odd_dir, config
     assert_same_rows(merged(), expected)
 
 
+def test_neighbouring_meters_share_a_bucket_and_a_meters_instants_do_not(spark, configure):
+    deliveries = spark.range(200_000).selectExpr(
+        "id % 500 AS meter_id",
+        "timestamp_seconds(900 * (id DIV 500)) AS reading_timestamp",
+        "pmod(xxhash64(id), 50000) / 100 AS reading_value",
+        "'A' AS reading_type",
+        "timestamp_seconds(0) AS arrival_timestamp",
+    )
+    configure({PACK_SETTING: "0", TASK_ROWS_SETTING: "10000"})
+    gathered = by_reading(materialize(deliveries)).toArrow()
+    assert_same_rows(gathered.drop(parcels.BUCKET), deliveries)
+    assert len(gathered.group_by(["reading_timestamp", parcels.BUCKET]).aggregate([])) == 400
+    sizes = np.bincount(gathered[parcels.BUCKET].to_numpy())
+    assert len(sizes) > 4 and sizes.max() < 2 * sizes.mean()
+
+
 def test_a_hot_reading_sends_only_the_deliveries_that_can_win(spark, configure):
     draw = random.Random(0)
     values, types = [None, None, None, float("nan"), -1.0, 2.5, 7.0], [None, "A", "B", "é"]
